@@ -42,4 +42,4 @@ def literal_pattern(literal: str) -> str:
 def slugify(text: ColumnOrName, fallback: str = "document") -> Column:
     """Lower-case letters and digits joined by single underscores: safe in any file name."""
     slug = F.btrim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), F.lit("_"))
-    return F.coalesce(non_empty(slug), F.lit(fallback))
+    return F.coalesce(non_empty(slug), F.when(as_column(text).isNotNull(), fallback))

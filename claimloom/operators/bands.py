@@ -74,8 +74,9 @@ def _merge_across_blocks(pieces: DataFrame, keys: Sequence[str], position: str,
             *[merge(name).alias(name) for name, merge in facts.items()],
         )
     )
-    carried = F.max(BAND).over(Window.partitionBy(*keys).orderBy("first"))
-    return _merge_within(edges.withColumn(BAND, carried), keys, facts)
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    carried = {BAND: F.max(BAND).over(in_order), NEXT_BAND: F.coalesce(NEXT_BAND, F.lead(BAND).over(in_order))}
+    return _merge_within(edges.withColumns(carried), keys, facts)
 
 
 def _merge_within(pieces: DataFrame, scope: Sequence[str], facts: Facts) -> DataFrame:

@@ -85,14 +85,14 @@ def match_prints(
 def settle_downloads(log: DataFrame, wait: int = SETTLE_SECONDS, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Decide for each download when two polls in a row first saw the same size, or that the wait ran out.
 
-    Every block of time decides as if the download had been first seen in it, and the earliest block
-    counts. A leftover file that is polled for months thus never gathers in one task.
+    Every block of time that has polls of its own decides as if they were the first, and the earliest
+    block counts. A leftover file that is polled for months thus never gathers in one task.
     """
     in_order = Window.partitionBy(*DOWNLOAD, BLOCK).orderBy("logged_at", "log_id")
     polls = overlapping_blocks(sized_polls(log).distinct(), epoch_second("logged_at"), block_seconds, ahead=wait)
     compared = polls.withColumns(
         {
-            "first_seen": F.first("logged_at").over(in_order),
+            "first_seen": F.first(F.when(~F.col(BORROWED), F.col("logged_at"))).over(in_order),
             "unchanged": F.col("size_bytes").eqNullSafe(F.lag("size_bytes").over(in_order)),
             "next_poll": F.lead("logged_at").over(in_order),
         }

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.strings import non_empty
 from claimloom.operators.bands import BAND, NEXT_BAND, band_marks, spread_over_bands
-from claimloom.operators.blocks import BLOCK, BORROWED, overlapping_blocks, value_behind
+from claimloom.operators.blocks import BLOCK, BORROWED, overlapping_blocks
 from claimloom.plans.reports import layout
 from claimloom.plans.reports.layout import cell, cells
 
 BLOCK_ROWS = 16_384
 
+# The furthest that a value is printed above the row it belongs to.
+LOOK_BACK = 2
+
 
 def claim_headers(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per claim header, with its cells as printed, its heading, claim id and age."""
-    rows = _in_blocks(grid, block_rows).withColumn("heading", _heading())
+    rows = _in_blocks(grid, block_rows).withColumns(_rows_before()).withColumn("heading", _heading())
     return rows.where(~F.col(BORROWED) & layout.is_header()).select(
         "source_file",
         F.col("row_idx").alias("rownumber"),
@@ -37,7 +40,7 @@ def service_lines(grid: DataFrame) -> DataFrame:
 
 def range_rows(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per period of care, with its provider and location."""
-    rows = _in_blocks(grid, block_rows).withColumn("period", _period())
+    rows = _in_blocks(grid, block_rows).withColumns(_rows_before()).withColumn("period", _period())
     return rows.where(~F.col(BORROWED) & layout.is_range_row()).select("source_file", "period.*")
 
 
@@ -52,9 +55,9 @@ def claim_rows(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     is_header, is_line, is_range = map(F.col, kinds)
     own = ~F.col(BORROWED)
     marks = band_marks(["source_file"], "row_idx", own & is_header)
-    described = _in_blocks(grid.withColumns(kinds), block_rows).select(
-        *("source_file", BLOCK, BORROWED, "row_idx", *kinds),
-        *[mark.alias(name) for name, mark in marks.items()],
+    marked = _in_blocks(grid.withColumns(kinds), block_rows).withColumns(_rows_before() | marks)
+    described = marked.select(
+        *("source_file", BLOCK, BORROWED, "row_idx", *kinds, *marks),
         *cells([*layout.LINE_CELLS, "dosrange"]),
         F.when(is_header, F.struct(_heading().alias("heading"), *cells(layout.HEADER_CELLS))).alias("header"),
         F.when(is_range, _period()).alias("first_range"),
@@ -117,12 +120,24 @@ def register_claims(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 def _in_blocks(grid: DataFrame, block_rows: int) -> DataFrame:
     # Later joins imply this filter for one branch only. Stating it lets all branches share a shuffle.
     named = grid.where("source_file IS NOT NULL")
-    return overlapping_blocks(named, F.col("row_idx"), block_rows, behind=2)
+    return overlapping_blocks(named, F.col("row_idx"), block_rows, behind=LOOK_BACK).repartition("source_file", BLOCK)
 
 
-def _above(field: str, distance: int = 1) -> Column:
+def _rows_before() -> dict[str, Column]:
+    """The window columns that `_above` reads."""
     in_order = Window.partitionBy("source_file", BLOCK).orderBy("row_idx")
-    return value_behind(cell(field), F.col("row_idx"), distance, in_order)
+    return {
+        f"{name}_{back}": F.lag(name, back).over(in_order)
+        for name in ("row_idx", "cells")
+        for back in range(1, LOOK_BACK + 1)
+    }
+
+
+def _above(field: str, distance: int = 1) -> Column:
+    """A cell exactly `distance` sheet rows up. Absent rows count as empty ones, which `lag` alone would skip."""
+    wanted = F.col("row_idx") - distance
+    stored = range(1, distance + 1)
+    return F.coalesce(*[F.when(F.col(f"row_idx_{back}") == wanted, cell(field, f"cells_{back}")) for back in stored])
 
 
 def _heading() -> Column:

@@ -6,6 +6,7 @@ from claimloom.plans.reports.audit import audit_counts, audit_mismatches
 from claimloom.plans.reports.claims import claim_states, merge_claim_states
 from claimloom.plans.reports.flatten import flatten_claims
 from claimloom.session import cut_lineage
+from claimloom.sources.partitioned import write_per_key
 from claimloom.sources.stored import KeyedTable, Run
 
 
@@ -20,7 +21,7 @@ def flatten_reports(grid: DataFrame, output: str) -> DataFrame:
     run.save("audit_mismatches", audit_mismatches(grid))
     lines = cut_lineage(flatten_claims(grid))
     run.save("claims_without_lines", lines.where("cptrownumber IS NULL").select("source_file", "rownumber", "claimdetails"))
-    run.save("claim_lines", lines, partition_by=["source_file"])
+    write_per_key(lines, run.path("claim_lines"), "source_file")
     return lines
 
 

@@ -52,9 +52,9 @@ CLAIM_LINE_COLUMNS = (
 )
 
 
-def cell(field: str) -> Column:
+def cell(field: str, row: ColumnOrName = "cells") -> Column:
     """The cell in which a row would hold this field; null past the end of a short row."""
-    return F.get("cells", CELLS[field])
+    return F.get(row, CELLS[field])
 
 
 def cells(fields: Iterable[str]) -> list[Column]:

@@ -128,7 +128,7 @@ def write_files(files: DataFrame, root: str) -> int:
             for file_path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
                 if ".." in file_path.split("/"):
                     raise ValueError(f"{file_path!r} would leave the output folder")
-                _write_file(f"{root}/{file_path}", content.as_buffer())
+                write_file(f"{root}/{file_path}", content.as_buffer())
             yield pa.record_batch({"files": [len(batch)]})
 
     written = files.select("file_path", "file_bytes").mapInArrow(write, "files long")
@@ -142,7 +142,8 @@ def read_file(location: str) -> bytes:
         return stream.read()
 
 
-def _write_file(location: str, content: pa.Buffer) -> None:
+def write_file(location: str, content: bytes | pa.Buffer) -> None:
+    """Write one file under a temporary name, then give it its own."""
     filesystem, path = _locate(location)
     folder = posixpath.dirname(path)
     partial = f"{folder}/.{uuid.uuid4().hex}.partial"

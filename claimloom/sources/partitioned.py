@@ -1,0 +1,51 @@
+"""Writing a table as one Parquet folder per key, for very many keys.
+
+Spark's `partitionBy` commits every file through one process, which takes longer than all the rest
+of a job once there is a folder per source file. Here tasks put their files in place themselves.
+"""
+
+import itertools
+import re
+from collections.abc import Iterator
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from claimloom.sources.files import write_file, write_files
+from claimloom.sources.hadoop import qualified
+
+BATCHES_PER_FILE = 50
+
+# The characters that a partition folder's name holds as %XX.
+RESERVED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def write_per_key(rows: DataFrame, folder: str, key: str) -> None:
+    """Write the rows to `<folder>/<key>=<value>/`, which Spark reads back as one partitioned table.
+
+    The key must be non-null text. Files are named by partition, so that a retried task replaces its
+    own. That needs partitions that never change: checkpoint the rows first. A large key stays
+    spread over the partitions that it is in, and `_SUCCESS` appears last.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            keys, rest = pc.run_end_encode(batch[key]), batch.drop_columns([key])
+            bounds = itertools.pairwise([0, *keys.run_ends.to_pylist()])
+            yield from zip(keys.values.to_pylist(), (rest[start:end] for start, end in bounds), strict=True)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for value, group in itertools.groupby(runs(batches), itemgetter(0)):
+            name = RESERVED.sub(lambda char: f"%{ord(char[0]):02X}", value)
+            for number, chunk in enumerate(itertools.batched(map(itemgetter(1), group), BATCHES_PER_FILE)):
+                content = pa.BufferOutputStream()
+                pq.write_table(pa.Table.from_batches(chunk), content, store_schema=False)
+                file_path = f"{key}={name}/part-{TaskContext.get().partitionId():05d}-{number:03d}.parquet"
+                yield pa.record_batch({"file_path": [file_path], "file_bytes": [content.getvalue().to_pybytes()]})
+
+    write_files(rows.sortWithinPartitions(key).mapInArrow(encode, "file_path string, file_bytes binary"), folder)
+    write_file(f"{qualified(rows.sparkSession, folder)}/_SUCCESS", b"")

@@ -8,7 +8,7 @@ deleted. A table takes one writer at a time.
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Protocol
 
@@ -142,16 +142,16 @@ class Run:
         """The folder of one of this run's reports."""
         return f"{self.folder}/{report}/run={self.name}"
 
-    def save(self, report: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, report: str, rows: DataFrame) -> DataFrame:
         """Write a report, log its number of rows, and return it as stored."""
         path = self.path(report)
-        _write_parquet(rows, path, partition_by)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        _write_parquet(rows, path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+def _write_parquet(rows: DataFrame, path: str) -> int:
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+    writer = rows.observe(written, F.count("*").alias("rows")).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     log.info("wrote %d rows to %s", written.get["rows"], path)
     return written.get["rows"]

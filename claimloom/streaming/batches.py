@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.sources.datasets import SCHEMAS
 from claimloom.sources.hadoop import qualified
+from claimloom.sources.stored import KeyedTable
 
 FILES_PER_BATCH = 1000
 
@@ -35,6 +36,17 @@ class Schedule:
         writer = stream.writeStream.outputMode(mode).foreachBatch(named).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def start_upserts(self, aggregates: DataFrame, table: KeyedTable) -> StreamingQuery:
+        """Upsert the rows of a streaming aggregation into a table whenever they change."""
+
+        def upsert(changes: DataFrame, batch: str) -> None:
+            if batch in table.batches():
+                # The table has this batch already, but the state store advances only when its rows are read.
+                changes.write.format("noop").mode("append").save()
+            table.upsert(changes, batch)
+
+        return self.start(aggregates, upsert, "update")
+
 
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of a raw table, as its Parquet files land in a folder."""

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.paths import directly_in, is_pdf
@@ -38,8 +39,10 @@ def ingest_arrivals(
 
     def ingest(waiting: DataFrame, batch: str) -> None:
         linked = cut_lineage(linking.link_files(waiting.drop("file_bytes"), highest_orders()))
-        # Orders may come in before a replay. In this order that can only store a file already noted as rejected.
-        rejects.append(linking.rejects(linked), batch)
+        if batch in rejects.batches():
+            # An order may have come in since the stop, but a file once rejected must not be stored as well.
+            linked = linked.join(rejects.read().where(F.col("batch") == batch), "file_path", "left_anti")
+        rejects.append(linking.rejects(linked).withColumn("batch", F.lit(batch)), batch)
         store.add(waiting, linked, datetime.now(), batch)
 
     return schedule.start(linking.waiting_files(files, folder), ingest)

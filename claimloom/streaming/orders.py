@@ -27,7 +27,7 @@ def track_latest_orders(orders: DataFrame, table: KeyedTable, schedule: Schedule
         F.max_by("creation_date", "order_id").alias("creation_date"),
         F.count("*").alias("order_count"),
     )
-    return schedule.start(latest, table.upsert, "update")
+    return schedule.start_upserts(latest, table)
 
 
 def _merge_deadlines(facts: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def track_deadlines(
     due = orders.select("order_id", "practice_id", F.date_add(F.to_date("creation_date"), lookback_days).alias("due_day"))
     uploads = documents.select("order_id", F.col("update_time").alias("first_document_at")).dropna()
     facts = due.where("due_day IS NOT NULL").unionByName(uploads, allowMissingColumns=True)
-    return schedule.start(_merge_deadlines(facts).where("due_day IS NOT NULL"), table.upsert, "update")
+    return schedule.start_upserts(_merge_deadlines(facts).where("due_day IS NOT NULL"), table)
 
 
 def overdue_orders(deadlines: DataFrame, today: date) -> DataFrame:
