@@ -49,7 +49,8 @@ def convert_reports(config: Config) -> DataFrame:
 
 def extract_cells(config: Config) -> DataFrame:
     """Write every cell of the first sheet of all workbooks, and list the unreadable files."""
-    return Run(config["output"]).save("cells", workbooks.extract_cells(config.files("workbook_files"), config["output"]))
+    cells = workbooks.extract_cells(config.files("workbook_files"), config["output"])
+    return Run(config["output"]).save("cells", cells)
 
 
 def stage_workbooks(config: Config) -> DataFrame:
@@ -73,13 +74,17 @@ def merge_claims(config: Config) -> None:
 
 def worklist(config: Config) -> DataFrame:
     """List a practice's accounts whose recent orders lack a document."""
-    return write_worklist(_book(config), config["output"], config.today(), **config.given("practice_id", "lookback_days"))
+    return write_worklist(
+        _book(config), config["output"], config.today(), **config.given("practice_id", "lookback_days")
+    )
 
 
 def plan_documents(config: Config) -> DataFrame:
     """Choose and name the documents to fetch for a practice's worklist."""
     accounts = orders.worklist(_book(config), config.today(), **config.given("practice_id", "lookback_days"))
-    types = [DocumentType(**kind) for kind in config["document_types"]] if "document_types" in config else DOCUMENT_TYPES
+    types = DOCUMENT_TYPES
+    if "document_types" in config:
+        types = [DocumentType(**kind) for kind in config["document_types"]]
     return plan_fetches(accounts, config.table("chart_pages"), _waiting(config), config["output"], types)
 
 
@@ -102,12 +107,16 @@ def ingest_documents(config: Config) -> None:
 
 def resume_upload(config: Config) -> DataFrame:
     """Store those waiting documents that a stopped upload has not stored yet."""
-    return documents.resume_upload(_waiting(config), config.table("care_orders"), _store(config), config["output"], config.load_time())
+    return documents.resume_upload(
+        _waiting(config), config.table("care_orders"), _store(config), config["output"], config.load_time()
+    )
 
 
 def plan_tidying(config: Config) -> DataFrame:
     """Plan which files of the upload folder to archive and which to delete."""
-    return documents.plan_tidying(_waiting(config), config.table("care_orders"), config["output"], **config.given("backup_folder"))
+    return documents.plan_tidying(
+        _waiting(config), config.table("care_orders"), config["output"], **config.given("backup_folder")
+    )
 
 
 def plan_purge(config: Config) -> DataFrame:
@@ -117,7 +126,8 @@ def plan_purge(config: Config) -> DataFrame:
 
 def latest_orders(config: Config) -> DataFrame:
     """Fetch the highest order of each account that has a waiting document."""
-    return Run(config["output"]).save("latest_orders", databases.fetch_highest_orders(config.table("care_orders"), _waiting(config)))
+    highest = databases.fetch_highest_orders(config.table("care_orders"), _waiting(config))
+    return Run(config["output"]).save("latest_orders", highest)
 
 
 def copy_table(config: Config) -> databases.CopyReport:
@@ -130,7 +140,9 @@ def copy_table(config: Config) -> databases.CopyReport:
 def load_feed(config: Config) -> Table:
     """Load one feed's delimited files into the database table that its control sheets name."""
     options = config.given("delimiter", "header", "mode", "expected_columns")
-    return feeds.load_feed(_lines(config), _feed(config), lambda feed: _feed_table(config, feed), config["output"], **options)
+    return feeds.load_feed(
+        _lines(config), _feed(config), lambda feed: _feed_table(config, feed), config["output"], **options
+    )
 
 
 def load_feeds(config: Config) -> DataFrame:
@@ -141,7 +153,8 @@ def load_feeds(config: Config) -> DataFrame:
 
 def merge_policies(config: Config) -> None:
     """Merge eligibility files into the table of each policy's latest record."""
-    feeds.merge_eligibility(_lines(config), _feed(config), feeds.policy_table(config.spark, config["target"]), new_batch_name())
+    table = feeds.policy_table(config.spark, config["target"])
+    feeds.merge_eligibility(_lines(config), _feed(config), table, new_batch_name())
 
 
 def register_policies(config: Config) -> None:
@@ -174,7 +187,8 @@ def query(config: Config) -> DataFrame:
 
 def stream_new_pdfs(config: Config) -> None:
     """Note each arriving PDF once."""
-    document_streams.record_new_pdfs(config.arrivals("folder_files"), config.target(), config.schedule()).awaitTermination()
+    files = config.arrivals("folder_files")
+    document_streams.record_new_pdfs(files, config.target(), config.schedule()).awaitTermination()
 
 
 def stream_documents(config: Config) -> None:
@@ -192,7 +206,11 @@ def stream_documents(config: Config) -> None:
 def stream_reports(config: Config) -> None:
     """Flatten claim report workbooks into one table as they arrive."""
     document_streams.flatten_arrivals(
-        config.arrivals("workbook_files"), config.target(), config.target("rejects"), config.schedule(), **config.given("folder")
+        config.arrivals("workbook_files"),
+        config.target(),
+        config.target("rejects"),
+        config.schedule(),
+        **config.given("folder"),
     ).awaitTermination()
 
 
@@ -207,7 +225,8 @@ def stream_deadlines(config: Config) -> KeyedTable:
     """Keep each order's due day and first document up to date."""
     table = order_streams.deadline_table(config.spark, config["target"])
     streams = config.arrivals("care_orders"), config.arrivals("order_documents")
-    order_streams.track_deadlines(*streams, table, config.schedule(), **config.given("lookback_days")).awaitTermination()
+    window = config.given("lookback_days")
+    order_streams.track_deadlines(*streams, table, config.schedule(), **window).awaitTermination()
     return table
 
 

@@ -97,10 +97,11 @@ class Config:
 
     def files(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """The files directly in some folders, or all: listed under `share`, or else from a table of files."""
+        if folders is None:
+            return list_files(self.spark, self["share"], recursive=True) if "share" in self else self.table(table)
         if "share" in self:
-            return list_files(self.spark, self["share"], [""] if folders is None else folders, recursive=folders is None)
-        files = self.table(table)
-        return files if folders is None else files.where(directly_in("file_path", *folders))
+            return list_files(self.spark, self["share"], folders)
+        return self.table(table).where(directly_in("file_path", *folders))
 
     def arrivals(self, table: str) -> DataFrame:
         """A stream of the rows that land in the table's `landing` folder, or else of the files under `share`."""

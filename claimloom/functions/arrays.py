@@ -54,10 +54,11 @@ def multiples_of(items: ColumnOrName, divisor: int) -> Column:
 
 def paired_with(items: ColumnOrName, partners: ColumnOrName) -> Column:
     """A two-item list for each item with each of the partners, item by item."""
-    return let(
-        partners,
-        lambda others: F.flatten(F.transform(items, lambda item: F.transform(others, lambda other: F.array(item, other)))),
-    )
+
+    def pairs(others: Column) -> Column:
+        return F.transform(items, lambda item: F.transform(others, lambda other: F.array(item, other)))
+
+    return F.flatten(let(partners, pairs))
 
 
 def scale(vector: ColumnOrName, factor: float) -> Column:

@@ -5,7 +5,7 @@ So this one step runs in Python, in Arrow batches, and hands Spark nested lists
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -95,6 +95,8 @@ def scrape(html: ColumnOrName, rule: Rule) -> Column:
 class _Element:
     """An element. Its descendants are those from `index` + 1 to `end`, and likewise its pieces of text."""
 
+    __slots__ = ("attributes", "end", "end_text", "first_text", "index", "parent", "tag")
+
     def __init__(self, tag: str, attributes: str, index: int, first_text: int, parent: "_Element | None"):
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.index, self.end = index, index + 1
@@ -107,9 +109,9 @@ class _Element:
         return None
 
     def passes(self, step: Step) -> bool:
-        return all(self.get(name) == text for name, text in step.equals.items()) and all(
-            text in (self.get(name) or "") for name, text in step.contains.items()
-        )
+        if any(self.get(name) != text for name, text in step.equals.items()):
+            return False
+        return all(text in (self.get(name) or "") for name, text in step.contains.items())
 
 
 class _Page:
@@ -132,7 +134,7 @@ class _Page:
                 self._open.append(self.elements[-1])
         self._close(("",), (), len(self.texts))
 
-    def _close(self, tags: Sequence[str], barriers: Sequence[str], text_no: int) -> None:
+    def _close(self, tags: Container[str], barriers: Container[str], text_no: int) -> None:
         """End the innermost open element of one of the tags, with all that is open inside it."""
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth].tag in tags:
@@ -162,13 +164,14 @@ class _Page:
         pieces = self.texts[found[0].first_text : found[0].end_text]
         return SPACES.sub(" ", "".join(map(unescape, pieces))).strip(" ")
 
-    def _descendants(self, origins: Sequence[_Element], stop: int) -> Iterator[_Element]:
-        seen = 0
+    def _descendants(self, origins: Sequence[_Element], stop: int) -> list[_Element]:
+        inside, seen = [], 0
         for origin in origins:
-            yield from self.elements[max(origin.index + 1, seen) : min(origin.end, stop)]
+            inside += self.elements[max(origin.index + 1, seen) : min(origin.end, stop)]
             seen = max(seen, origin.end)
+        return inside
 
-    def _siblings(self, origins: Sequence[_Element], stop: int) -> Iterator[_Element]:
+    def _siblings(self, origins: Sequence[_Element], stop: int) -> list[_Element]:
         eldest = {origin.parent: origin.index for origin in reversed(origins)}
         later = self.elements[min(eldest.values(), default=stop) : stop]
-        return (element for element in later if element.index > eldest.get(element.parent, stop))
+        return [element for element in later if element.index > eldest.get(element.parent, stop)]

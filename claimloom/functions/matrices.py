@@ -44,7 +44,8 @@ def multiply(left: ColumnOrName, right: ColumnOrName) -> Column:
         return _total(F.zip_with(row, column, lambda a, b: a.cast("double") * b))
 
     return let(
-        transpose(right), lambda columns: F.transform(left, lambda row: F.transform(columns, lambda column: dot(row, column)))
+        transpose(right),
+        lambda columns: F.transform(left, lambda row: F.transform(columns, lambda column: dot(row, column))),
     )
 
 

@@ -13,7 +13,7 @@ VOWELS = "aeiou"
 
 def words(text: ColumnOrName) -> Column:
     """The longest runs without Unicode white space, punctuation included."""
-    return F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)
+    return F.array_remove(F.split(text, r"(?U)\s+"), "")
 
 
 def characters(text: ColumnOrName) -> Column:
@@ -64,7 +64,7 @@ def title_case(text: ColumnOrName) -> Column:
 
 def acronym(text: ColumnOrName) -> Column:
     """The upper-case initials of the words."""
-    return F.upper(F.array_join(F.regexp_extract_all(text, F.lit(r"(?U)(\S)\S*")), ""))
+    return F.array_join(F.transform(words(text), _initial), "")
 
 
 def _initial(word: Column) -> Column:

@@ -13,7 +13,11 @@ from claimloom.sources.stored import Run
 
 
 def plan_fetches(
-    accounts: DataFrame, pages: DataFrame, waiting: DataFrame, output: str, types: Sequence[DocumentType] = DOCUMENT_TYPES
+    accounts: DataFrame,
+    pages: DataFrame,
+    waiting: DataFrame,
+    output: str,
+    types: Sequence[DocumentType] = DOCUMENT_TYPES,
 ) -> DataFrame:
     """Choose the documents of some distinct accounts, and name each so that no waiting file has its name.
 

@@ -67,7 +67,8 @@ def link_list() -> Column:
     def links_of(folder: Column, index: Column) -> Column:
         place = [(index + 1).alias("folder_no"), folder["label"].alias("folder_label")]
         return F.transform(
-            folder["links"], lambda link: F.struct(*place, link["id"].alias("link_id"), link["label"].alias("link_label"))
+            folder["links"],
+            lambda link: F.struct(*place, link["id"].alias("link_id"), link["label"].alias("link_label")),
         )
 
     links = F.flatten(F.transform(scrape("html", CHART_FOLDERS), links_of))

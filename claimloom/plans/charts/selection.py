@@ -3,12 +3,12 @@
 A choice concerns one page, so it is made on that page's list of records and needs no shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions import computed_once
+from claimloom.functions import computed_once, let
 from claimloom.functions.dates import date_window
 from claimloom.functions.strings import trimmed
 from claimloom.operators.joins import lookup
@@ -43,17 +43,19 @@ def preferred_links(pages: DataFrame, types: Sequence[DocumentType] = DOCUMENT_T
     first document link. Types without either give no row.
     """
 
-    def first_link(wanted: Callable[[Column], Column]) -> Column:
-        return F.get(F.filter("links", lambda link: link["folder_label"].contains(F.col("folder_text")) & wanted(link["link_id"])), 0)
+    def is_candidate(link: Column) -> Column:
+        return link["folder_label"].contains(F.col("folder_text")) & link["link_id"].startswith(DOCUMENT_LINK)
 
-    type_table = F.array(*[F.struct(*map(F.lit, kind)) for kind in types]).cast(
-        "array<struct<search_term string, folder_text string, default_base string>>"
-    )
-    chosen = F.coalesce(first_link(lambda id_: id_ == PREFERRED_LINK), first_link(lambda id_: id_.startswith(DOCUMENT_LINK)))
+    def best(candidates: Column) -> Column:
+        preferred = F.filter(candidates, lambda link: link["link_id"] == PREFERRED_LINK)
+        return F.coalesce(F.get(preferred, 0), F.get(candidates, 0))
+
+    requests = [F.struct(*[F.lit(value).alias(name) for name, value in kind._asdict().items()]) for kind in types]
+    chosen = let(F.filter("links", is_candidate), best)
     return (
         current_pages(pages, "documents")
         .select("account", "page_id", computed_once(link_list()).alias("links"))
-        .select("*", F.inline(type_table))
+        .select("*", F.inline(F.array(*requests)))
         .withColumn("link", computed_once(chosen))
         .where("link IS NOT NULL")
         .select(

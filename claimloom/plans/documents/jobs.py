@@ -55,7 +55,9 @@ def ingest_documents(
     run.save("tidy_plan", linking.tidy_plan(linked, backup_folder))
 
 
-def resume_upload(waiting: DataFrame, orders: DataFrame, store: DocumentStore, output: str, load_time: datetime) -> DataFrame:
+def resume_upload(
+    waiting: DataFrame, orders: DataFrame, store: DocumentStore, output: str, load_time: datetime
+) -> DataFrame:
     """Store only those waiting documents that the table does not yet hold under the same name and bytes.
 
     Returns, and saves as `outcomes`, whether each was 'already_stored', 'added' or has 'no_order'.
@@ -66,12 +68,16 @@ def resume_upload(waiting: DataFrame, orders: DataFrame, store: DocumentStore, o
     linked = cut_lineage(mark_already_stored(linked, store.table.read()) if store.table.exists() else linked)
     store.add(waiting, linked, load_time, run.name)
     outcomes = linked.selectExpr(
-        "filename AS file_name", "if(load_state = 'loadable', 'added', load_state) AS outcome", "max_order_id AS order_id"
+        "filename AS file_name",
+        "if(load_state = 'loadable', 'added', load_state) AS outcome",
+        "max_order_id AS order_id",
     )
     return run.save("outcomes", outcomes)
 
 
-def plan_tidying(waiting: DataFrame, orders: DataFrame, output: str, backup_folder: str = linking.BACKUP_FOLDER) -> DataFrame:
+def plan_tidying(
+    waiting: DataFrame, orders: DataFrame, output: str, backup_folder: str = linking.BACKUP_FOLDER
+) -> DataFrame:
     """Write and return the `tidy_plan` for the upload folder, without uploading anything."""
     linked = linking.link_files(waiting, linking.highest_orders(orders))
     return Run(output).save("tidy_plan", linking.tidy_plan(linked, backup_folder))

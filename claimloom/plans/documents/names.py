@@ -53,7 +53,8 @@ def series_in(name: ColumnOrName) -> Column:
 
 def base_name(label: ColumnOrName, default: Column) -> Column:
     """A short slug of a document's label, or the default if the label is blank."""
-    return F.when(non_blank(label).isNull(), default).otherwise(slugify(F.substring(slugify(label), 1, MAX_BASE_LENGTH)))
+    shortened = F.substring(slugify(label), 1, MAX_BASE_LENGTH)
+    return F.when(non_blank(label).isNull(), default).otherwise(slugify(shortened))
 
 
 def name_prefix(base: ColumnOrName, search_term: ColumnOrName, account: ColumnOrName) -> Column:

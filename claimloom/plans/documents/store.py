@@ -53,7 +53,9 @@ def mark_already_stored(linked: DataFrame, documents: DataFrame) -> DataFrame:
     The files must be `fingerprinted`. Such a file takes the order of the earliest of those documents.
     """
     key = ["filename", "sha256"]
-    stored = fingerprinted(documents).select(F.col("documentpath").alias("filename"), "sha256", "document_id", "order_id")
+    stored = fingerprinted(documents).select(
+        F.col("documentpath").alias("filename"), "sha256", "document_id", "order_id"
+    )
     matched = linked.join(first_per_key(stored, key, ["document_id"]), key, "left")
     is_new = F.col("document_id").isNull()
     return matched.withColumns(

@@ -43,7 +43,11 @@ def pdf_polls(log: DataFrame) -> DataFrame:
 
 def sized_polls(log: DataFrame) -> DataFrame:
     """The sightings of a PDF that also tell its size."""
-    return pdf_polls(log).where("size_bytes IS NOT NULL").select("log_kind", "log_id", *DOWNLOAD, "logged_at", "size_bytes")
+    return (
+        pdf_polls(log)
+        .where("size_bytes IS NOT NULL")
+        .select("log_kind", "log_id", *DOWNLOAD, "logged_at", "size_bytes")
+    )
 
 
 def sighting_rank(seen_at: str) -> list[Column]:
@@ -112,7 +116,9 @@ def settle_downloads(log: DataFrame, wait: int = SETTLE_SECONDS, block_seconds:
 def name_prints(log: DataFrame, waiting: DataFrame, types: Sequence[DocumentType] = DOCUMENT_TYPES) -> DataFrame:
     """Name each printed document, in order of printing, with the smallest counter that is still free."""
     term = F.col("search_term")
-    default_base = F.coalesce(*[F.when(term == kind.search_term, kind.default_base) for kind in types], F.lit("document"))
+    default_base = F.coalesce(
+        *[F.when(term == kind.search_term, kind.default_base) for kind in types], F.lit("document")
+    )
     prefix = name_prefix(base_name("doc_label", default_base), term, "account")
     requests = prints(log).where("account IS NOT NULL").select("log_id", "logged_at", prefix.alias("prefix")).distinct()
     return with_free_names(requests, waiting, ["logged_at", "log_id"]).select("log_id", "series_no", "file_name")

@@ -35,7 +35,8 @@ UNION ALL SELECT unnest(['billed_only', 'symmetric_difference']), account FROM (
 
 DUPLICATE_PATIENT_GROUPS = f"""
 WITH RECURSIVE {_PATIENTS},
-people AS (SELECT DISTINCT patientid AS id, ssn, lower(firstname) AS family, lower(lastname) AS given, born FROM patients),
+people AS (
+    SELECT DISTINCT patientid AS id, ssn, lower(firstname) AS family, lower(lastname) AS given, born FROM patients),
 members AS (SELECT DISTINCT id FROM people),
 links AS (
     SELECT * FROM (SELECT x.id AS a, y.id AS b FROM people x JOIN people y USING (ssn)

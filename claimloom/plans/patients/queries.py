@@ -13,7 +13,8 @@ def report_patient_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_account_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with orders, reconciled with the accounts with claims."""
-    return identity.reconcile_accounts(read_table(spark, data_dir, "care_orders"), read_table(spark, data_dir, "report_rows"))
+    orders = read_table(spark, data_dir, "care_orders")
+    return identity.reconcile_accounts(orders, read_table(spark, data_dir, "report_rows"))
 
 
 def duplicate_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,22 +20,33 @@ PRIOR_PRECISION = 2.0
 
 
 def train(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn weights from the orders in `labels`, whose `prior_auth` is 0 or 1."""
-    eligible = labels.join(features.where(F.col("feature") == BASELINE), "order_id", "left_semi")
+    """Learn weights from the orders in `labels`, whose `prior_auth` is 0 or 1.
+
+    With nothing to tell the two labels apart, the model is just their smoothed odds.
+    """
+    is_baseline = F.col("feature") == BASELINE
+    eligible = labels.join(features.where(is_baseline), "order_id", "left_semi")
     examples = cut_lineage(features.join(eligible.select("order_id", "prior_auth"), "order_id"))
-    total, positive = examples.where(F.col("feature") == BASELINE).agg(F.count("*"), F.count_if(F.expr("prior_auth = 1"))).first()
-    vocabulary = _informative_features(examples, total, positive) if 0 < positive < total else []
+    total, positive = examples.where(is_baseline).selectExpr("count(*)", "count_if(prior_auth = 1)").first()
+    if 0 < positive < total and (vocabulary := _informative_features(examples, total, positive)):
+        weights = _fit(examples, vocabulary, penalty=PRIOR_PRECISION / total)
+    else:
+        weights = [(BASELINE, math.log((positive + 1) / (total - positive + 1)))]
+    return small_table(features.sparkSession, weights, "feature string, weight double")
+
 
-    weights = {BASELINE: math.log((positive + 1) / (total - positive + 1))}
-    if vocabulary:
-        known = small_table(features.sparkSession, [(name,) for name in (BASELINE, *vocabulary)], "feature string")
-        orders = examples.join(F.broadcast(known), "feature").groupBy("order_id", "prior_auth").agg(F.collect_list("feature").alias("names"))
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "names", "features").transform(orders)
-        fitted = LogisticRegression(
-            labelCol="prior_auth", regParam=PRIOR_PRECISION / total, standardization=False, maxIter=50, tol=1e-4
-        ).fit(cut_lineage(vectors.select("features", "prior_auth")))
-        weights = {BASELINE: fitted.intercept, **dict(zip(vocabulary, fitted.coefficients.toArray().tolist(), strict=True))}
-    return small_table(features.sparkSession, list(weights.items()), "feature string, weight double")
+def _fit(examples: DataFrame, vocabulary: list[str], penalty: float) -> list[tuple[str, float]]:
+    names = [BASELINE, *vocabulary]
+    known = small_table(examples.sparkSession, [(name,) for name in names], "feature string")
+    orders = (
+        examples.join(F.broadcast(known), "feature")
+        .groupBy("order_id", "prior_auth")
+        .agg(F.collect_list("feature").alias("names"))
+    )
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "names", "features").transform(orders)
+    learner = LogisticRegression(labelCol="prior_auth", regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
+    fitted = learner.fit(cut_lineage(vectors.select("features", "prior_auth")))
+    return list(zip(names, [fitted.intercept, *fitted.coefficients.toArray().tolist()], strict=True))
 
 
 def _informative_features(examples: DataFrame, total: int, positive: int) -> list[str]:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions import computed_once
 from claimloom.functions.dates import us_date
-from claimloom.functions.strings import matches, trimmed
+from claimloom.functions.strings import matches
 from claimloom.plans.reports import layout
 from claimloom.plans.reports.flatten import claim_rows
 from claimloom.plans.reports.layout import cell
@@ -45,7 +46,9 @@ def unattached_rows(grid: DataFrame) -> DataFrame:
         F.col("row_idx") > F.col("first_range.row_idx"), "later_range"
     )
     verdicts = [
-        F.struct(F.lit(kind).alias("row_kind"), F.when(F.col(flag), reason).alias("reason"), F.col(text).alias("cell_text"))
+        F.struct(
+            F.lit(kind).alias("row_kind"), F.when(F.col(flag), reason).alias("reason"), F.col(text).alias("cell_text")
+        )
         for kind, flag, reason, text in [
             ("line", "is_line", unclaimed, "dos"),
             ("range", "is_range", unused_range, "dosrange"),
@@ -56,25 +59,16 @@ def unattached_rows(grid: DataFrame) -> DataFrame:
 
 def date_faults(grid: DataFrame) -> DataFrame:
     """The service lines whose date is impossible, or cannot be placed inside their claim's period of care."""
-    period = F.col("first_range.dosrange")
-    lines = claim_rows(grid).where("is_line AND rownumber IS NOT NULL").withColumns(
-        {
-            "day": us_date("dos", century="20"),
-            "first_day": us_date(trimmed(F.substring_index(period, "-", 1)), century="20"),
-            "last_day": us_date(trimmed(F.substring_index(period, "-", -1)), century="20"),
-        }
-    )
+    ends = F.regexp_extract_all("first_range.dosrange", F.lit(layout.DATE), 0)
+    lines = claim_rows(grid).where("is_line AND rownumber IS NOT NULL")
+    texts = F.array_prepend(F.coalesce(ends, F.array()), F.col("dos"))
+    days = F.transform(texts, lambda text: us_date(text, century="20"))
     fault = F.expr(
-        """CASE WHEN day IS NULL THEN 'bad_date'
+        """CASE WHEN days[0] IS NULL THEN 'bad_date'
                 WHEN first_range IS NULL THEN 'no_range'
-                WHEN (first_day <= last_day) IS NOT TRUE THEN 'bad_range'
-                WHEN day NOT BETWEEN first_day AND last_day THEN 'outside_range' END"""
+                WHEN (days[1] <= days[2]) IS NOT TRUE THEN 'bad_range'
+                WHEN days[0] NOT BETWEEN days[1] AND days[2] THEN 'outside_range' END"""
     )
-    return lines.select(
-        "source_file",
-        "row_idx",
-        layout.claim_id("header.claimdetails").alias("claim_id"),
-        "dos",
-        period,
-        fault.alias("fault"),
-    ).where("fault IS NOT NULL")
+    faulty = lines.withColumn("days", computed_once(days)).withColumn("fault", fault).where("fault IS NOT NULL")
+    claim_id = layout.claim_id("header.claimdetails").alias("claim_id")
+    return faulty.select("source_file", "row_idx", claim_id, "dos", "first_range.dosrange", "fault")

@@ -155,5 +155,7 @@ def claim_states(grid: DataFrame) -> DataFrame:
 def merge_claim_states(states: DataFrame) -> DataFrame:
     """Fold states of the same claim into one. Neither their order nor repeats affect the result."""
     latest = F.struct("last_reported", "source_file", "rownumber", "heading", "policynumber", "age_days")
-    merged = states.groupBy("claim_id").agg(F.min("first_reported").alias("first_reported"), F.max(latest).alias("latest"))
+    merged = states.groupBy("claim_id").agg(
+        F.min("first_reported").alias("first_reported"), F.max(latest).alias("latest")
+    )
     return merged.select("claim_id", "first_reported", "latest.*")

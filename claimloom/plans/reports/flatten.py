@@ -4,44 +4,36 @@ A report is read in blocks of rows rather than file by file, so that one all-off
 shared among as many tasks as its size calls for.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.strings import non_empty
 from claimloom.operators.bands import BAND, NEXT_BAND, band_marks, spread_over_bands
 from claimloom.operators.blocks import BLOCK, BORROWED, overlapping_blocks
 from claimloom.plans.reports import layout
-from claimloom.plans.reports.layout import cell, cells
 
 BLOCK_ROWS = 16_384
-
-# The furthest that a value is printed above the row it belongs to.
-LOOK_BACK = 2
+FILLED_FROM_ABOVE = ("renderingprovider", "location")
 
 
 def claim_headers(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per claim header, with its cells as printed, its heading, claim id and age."""
-    rows = _in_blocks(grid, block_rows).withColumns(_rows_before()).withColumn("heading", _heading())
-    return rows.where(~F.col(BORROWED) & layout.is_header()).select(
-        "source_file",
-        F.col("row_idx").alias("rownumber"),
-        "heading",
-        *cells(layout.HEADER_CELLS),
-        layout.claim_id(cell("claimdetails")).alias("claim_id"),
-        layout.age_days(cell("claimage")).alias("age_days"),
+    headers = _read_rows(_in_blocks(grid, block_rows)).where("is_header")
+    return headers.selectExpr("source_file", "row_idx AS rownumber", "header.*").withColumns(
+        {"claim_id": layout.claim_id("claimdetails"), "age_days": layout.age_days("claimage")}
     )
 
 
 def service_lines(grid: DataFrame) -> DataFrame:
     """One row per service line, whether or not a claim stands above it."""
-    lines = grid.where(layout.is_service_line()).select("source_file", "row_idx", *cells(layout.LINE_CELLS))
-    return lines.fillna("", ["mods"])
+    lines = grid.where(layout.is_service_line())
+    return lines.select("source_file", "row_idx", *layout.cells(layout.LINE_CELLS)).fillna("", ["mods"])
 
 
 def range_rows(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per period of care, with its provider and location."""
-    rows = _in_blocks(grid, block_rows).withColumns(_rows_before()).withColumn("period", _period())
-    return rows.where(~F.col(BORROWED) & layout.is_range_row()).select("source_file", "period.*")
+    return _read_rows(_in_blocks(grid, block_rows)).where("is_range").select("source_file", "period.*")
 
 
 def claim_rows(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -51,26 +43,16 @@ def claim_rows(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     and `service_lines` and `range_rows` count its rows. Above a file's first claim, `rownumber` and
     `header` are null.
     """
-    kinds = {"is_header": layout.is_header(), "is_line": layout.is_service_line(), "is_range": layout.is_range_row()}
-    is_header, is_line, is_range = map(F.col, kinds)
-    own = ~F.col(BORROWED)
-    marks = band_marks(["source_file"], "row_idx", own & is_header)
-    marked = _in_blocks(grid.withColumns(kinds), block_rows).withColumns(_rows_before() | marks)
-    described = marked.select(
-        *("source_file", BLOCK, BORROWED, "row_idx", *kinds, *marks),
-        *cells([*layout.LINE_CELLS, "dosrange"]),
-        F.when(is_header, F.struct(_heading().alias("heading"), *cells(layout.HEADER_CELLS))).alias("header"),
-        F.when(is_range, _period()).alias("first_range"),
-        is_line.cast("long").alias("service_lines"),
-        is_range.cast("long").alias("range_rows"),
+    # The rows and the blocks' summaries need different cells. Shuffling whole rows lets them share one shuffle.
+    blocks = _in_blocks(grid, block_rows).repartition("source_file", BLOCK)
+    rows = (
+        _read_rows(blocks, **band_marks(["source_file"], "row_idx", F.col("is_header") & ~F.col(BORROWED)))
+        .where("is_header OR is_line OR is_range")
+        .selectExpr("*", "bigint(is_line) AS service_lines", "bigint(is_range) AS range_rows")
     )
-    banded = spread_over_bands(
-        described.where(own & (is_header | is_line | is_range)),
-        ["source_file"],
-        "row_idx",
-        {"header": F.min, "first_range": F.min, "service_lines": F.sum, "range_rows": F.sum},
-    )
-    return banded.withColumnsRenamed({BAND: "rownumber", NEXT_BAND: "next_rownumber"}).drop(BLOCK, BORROWED)
+    facts = {"header": F.min, "period": F.min, "service_lines": F.sum, "range_rows": F.sum}
+    banded = spread_over_bands(rows, ["source_file"], "row_idx", facts).drop(BLOCK)
+    return banded.withColumnsRenamed({BAND: "rownumber", NEXT_BAND: "next_rownumber", "period": "first_range"})
 
 
 def flatten_claims(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -118,34 +100,47 @@ def register_claims(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
 
 def _in_blocks(grid: DataFrame, block_rows: int) -> DataFrame:
-    # Later joins imply this filter for one branch only. Stating it lets all branches share a shuffle.
-    named = grid.where("source_file IS NOT NULL")
-    return overlapping_blocks(named, F.col("row_idx"), block_rows, behind=LOOK_BACK).repartition("source_file", BLOCK)
+    """The rows with their kinds, in blocks that also hold the two rows above them."""
+    # Later joins imply this filter for one branch only, which would give that branch a shuffle of its own.
+    classified = grid.where("source_file IS NOT NULL").withColumns(
+        {"is_header": layout.is_header(), "is_line": layout.is_service_line(), "is_range": layout.is_range_row()}
+    )
+    return overlapping_blocks(classified, F.col("row_idx"), block_rows, behind=2)
 
 
-def _rows_before() -> dict[str, Column]:
-    """The window columns that `_above` reads."""
+def _read_rows(blocks: DataFrame, **other_windows: Column) -> DataFrame:
+    """Each block's own rows with their line fields, and their `header` or `period` if they are one.
+
+    A header's `heading`, its insurer, stands one row up or else two. A period's provider and location
+    stand one row up when its own cells are null. Nothing is carried down any further.
+    """
+    cells = {_cell(field): layout.cell(field) for field in layout.CELLS}
     in_order = Window.partitionBy("source_file", BLOCK).orderBy("row_idx")
-    return {
-        f"{name}_{back}": F.lag(name, back).over(in_order)
-        for name in ("row_idx", "cells")
-        for back in range(1, LOOK_BACK + 1)
-    }
+    looked_up = {1: ["row_idx", *map(_cell, ("heading", *FILLED_FROM_ABOVE))], 2: ["row_idx", _cell("heading")]}
+    lags = {f"{name}_back_{back}": F.lag(name, back).over(in_order) for back in (1, 2) for name in looked_up[back]}
+    own_rows = blocks.withColumns(cells).withColumns(lags | other_windows).where(~F.col(BORROWED))
+
+    header = [f"coalesce(nullif({_above('heading', 1)}, ''), {_above('heading', 2)}) AS heading"]
+    header += _as_printed(layout.HEADER_CELLS)
+    period = ["row_idx", *_as_printed(["dosrange"])]
+    period += [f"coalesce({_cell(field)}, {_above(field, 1)}) AS {field}" for field in FILLED_FROM_ABOVE]
+    return own_rows.selectExpr(
+        *("source_file", BLOCK, "row_idx", "is_header", "is_line", "is_range", *other_windows),
+        *_as_printed([*layout.LINE_CELLS, "dosrange"]),
+        f"if(is_header, struct({', '.join(header)}), NULL) AS header",
+        f"if(is_range, struct({', '.join(period)}), NULL) AS period",
+    )
 
 
-def _above(field: str, distance: int = 1) -> Column:
-    """A cell exactly `distance` sheet rows up. Absent rows count as empty ones, which `lag` alone would skip."""
-    wanted = F.col("row_idx") - distance
-    stored = range(1, distance + 1)
-    return F.coalesce(*[F.when(F.col(f"row_idx_{back}") == wanted, cell(field, f"cells_{back}")) for back in stored])
+def _cell(field: str) -> str:
+    return f"cell_{layout.CELLS[field]}"
 
 
-def _heading() -> Column:
-    """A header's insurer stands one row up or else two. It is never carried over from further up."""
-    return F.coalesce(non_empty(_above("insurancedetails")), _above("insurancedetails", 2))
+def _as_printed(fields: Iterable[str]) -> list[str]:
+    return [f"{_cell(field)} AS {field}" for field in fields]
 
 
-def _period() -> Column:
-    """A range row. Its provider and location stand one row up when its own cells are null."""
-    filled = [F.coalesce(cell(field), _above(field)).alias(field) for field in ("renderingprovider", "location")]
-    return F.struct("row_idx", *cells(["dosrange"]), *filled)
+def _above(field: str, distance: int) -> str:
+    """A cell exactly `distance` sheet rows up. An absent row counts as an empty one, which a lag alone would skip."""
+    cases = [f"WHEN row_idx_back_{back} THEN {_cell(field)}_back_{back}" for back in range(1, distance + 1)]
+    return f"CASE row_idx - {distance} {' '.join(cases)} END"

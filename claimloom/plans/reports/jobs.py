@@ -20,7 +20,8 @@ def flatten_reports(grid: DataFrame, output: str) -> DataFrame:
     run.save("audit", audit_counts(grid))
     run.save("audit_mismatches", audit_mismatches(grid))
     lines = cut_lineage(flatten_claims(grid))
-    run.save("claims_without_lines", lines.where("cptrownumber IS NULL").select("source_file", "rownumber", "claimdetails"))
+    without_lines = lines.where("cptrownumber IS NULL").select("source_file", "rownumber", "claimdetails")
+    run.save("claims_without_lines", without_lines)
     write_per_key(lines, run.path("claim_lines"), "source_file")
     return lines
 

@@ -17,12 +17,12 @@ from claimloom.functions.strings import matches, trimmed
 HEADER_CELLS = {"patientdetails": 0, "patientdob": 4, "policynumber": 6, "claimdetails": 12, "claimage": 14}
 LINE_CELLS = {"dos": 0, "cpt": 1, "mods": 2, "reportingcode": 14}
 RANGE_CELLS = {"location": 0, "renderingprovider": 4, "dosrange": 9}
-CELLS = {"insurancedetails": 0, **HEADER_CELLS, **LINE_CELLS, **RANGE_CELLS}
+CELLS = {"heading": 0, **HEADER_CELLS, **LINE_CELLS, **RANGE_CELLS}
 
 # The printed forms of a claim id, a service date, a period of care and a patient.
 CLAIM = r"\s?[0-9]+\s?-\s?[A-Z]"
 DATE = r"[0-9]{2}/[0-9]{2}/[0-9]{2}"
-DATE_RANGE = rf"\s?({DATE})\s?-\s?({DATE})\s?"
+DATE_RANGE = rf"\s?{DATE}\s?-\s?{DATE}\s?"
 WORD = r"\p{L}\p{N}_"
 PATIENT = rf"([{WORD}\s-]+), ([{WORD}\s]+) \[([0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}\s?|None\s)/(\s?[0-9]+\s?)([^\n]*)"
 
@@ -52,9 +52,9 @@ CLAIM_LINE_COLUMNS = (
 )
 
 
-def cell(field: str, row: ColumnOrName = "cells") -> Column:
+def cell(field: str) -> Column:
     """The cell in which a row would hold this field; null past the end of a short row."""
-    return F.get(row, CELLS[field])
+    return F.get("cells", CELLS[field])
 
 
 def cells(fields: Iterable[str]) -> list[Column]:

@@ -21,7 +21,9 @@ def scrape_records(pages: DataFrame, config: Mapping[str, Mapping]) -> DataFrame
 
     def records_of(name: str, rule: Rule) -> Column:
         def described(record: Column, index: Column) -> Column:
-            values = [F.to_json(record[field]) if inner.fields else record[field] for field, inner in rule.fields.items()]
+            values = [
+                F.to_json(record[field]) if inner.fields else record[field] for field, inner in rule.fields.items()
+            ]
             fields = F.map_from_arrays(F.lit(list(rule.fields)), F.array(*values))
             return F.struct(F.lit(name).alias("rule_name"), (index + 1).alias("record_no"), fields.alias("_fields"))
 

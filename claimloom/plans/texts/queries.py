@@ -30,7 +30,11 @@ def letter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's numbers of vowels and of all other characters, and which vowels it has."""
     vowels = text.count_vowels("text")
     return _per_document(
-        spark, data_dir, vowels=vowels, other_chars=F.length("text") - vowels, distinct_vowels=text.distinct_vowels("text")
+        spark,
+        data_dir,
+        vowels=vowels,
+        other_chars=F.length("text") - vowels,
+        distinct_vowels=text.distinct_vowels("text"),
     )
 
 
@@ -42,7 +46,10 @@ def character_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_occurrences(spark: SparkSession, data_dir: str, needles: Sequence[str] = ("a", "ee", ". ")) -> DataFrame:
     """How often each of some literals occurs in each text."""
-    counts = [F.struct(F.lit(needle).alias("needle"), text.count_literal("text", needle).alias("occurrences")) for needle in needles]
+    counts = [
+        F.struct(F.lit(needle).alias("needle"), text.count_literal("text", needle).alias("occurrences"))
+        for needle in needles
+    ]
     return _per_document(spark, data_dir, F.inline(F.array(*counts)))
 
 

@@ -16,20 +16,23 @@ def finite_vectors(embeddings: DataFrame) -> DataFrame:
 def add_partners(vectors: DataFrame) -> DataFrame:
     """Each `vector` doubled, and added to its partner: the first vector with the same `label`."""
     partners = vectors.groupBy("label").agg(F.min_by("vector", "vec_id").alias("partner"))
-    results = F.arrays_zip(arrays.scale("vector", 2).alias("doubled"), arrays.add_vectors("vector", "partner").alias("summed"))
+    results = F.arrays_zip(
+        arrays.scale("vector", 2).alias("doubled"), arrays.add_vectors("vector", "partner").alias("summed")
+    )
     paired = lookup(vectors, partners, ["label"], null_is_key=True)
     return paired.select("vec_id", F.posexplode(results).alias("pos", "result")).select("vec_id", "pos", "result.*")
 
 
 def scattered(vectors: DataFrame) -> DataFrame:
     """Each `vector` reordered by its `indexes`. One with an index out of range gives just a `slot` of -1."""
-    result = vectors.select("vec_id", arrays.scatter("vector", "indexes").alias("slots")).where(F.size("vector") > 0)
+    result = vectors.where(F.size("vector") > 0).select("vec_id", arrays.scatter("vector", "indexes").alias("slots"))
     return result.select("vec_id", F.posexplode_outer("slots").alias("slot", "element")).fillna(-1, ["slot"])
 
 
 def traces(rows: DataFrame) -> DataFrame:
     """Whether each `matrix` is square and, if so, its trace."""
-    return rows.withColumns({"is_square": matrices.is_square("matrix"), "trace": matrices.trace("matrix")}).drop("matrix")
+    measures = {"is_square": matrices.is_square("matrix"), "trace": matrices.trace("matrix")}
+    return rows.withColumns(measures).drop("matrix")
 
 
 def transposes(rows: DataFrame) -> DataFrame:

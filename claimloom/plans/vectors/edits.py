@@ -21,13 +21,17 @@ def search_lists(lists: DataFrame, head: int, counted: int, sought: int) -> Data
         "vec_id",
         arrays.item_at("items", 0).alias("first_item"),
         arrays.item_at("items", -1).alias("last_item"),
-        *_listed(head_list=F.slice("items", 1, head), reversed_list=F.reverse("items"), sorted_list=F.sort_array("items")),
+        *_listed(
+            head_list=F.slice("items", 1, head), reversed_list=F.reverse("items"), sorted_list=F.sort_array("items")
+        ),
         arrays.count_of("items", counted).alias("occurrences"),
         arrays.position_of("items", sought).alias("found_at"),
     )
 
 
-def edit_lists(lists: DataFrame, append: int, prepend: int, extend: Sequence[int], remove: int, pop_at: int) -> DataFrame:
+def edit_lists(
+    lists: DataFrame, append: int, prepend: int, extend: Sequence[int], remove: int, pop_at: int
+) -> DataFrame:
     """Grow each list at both ends, then remove a value's first occurrence, take out one position, and clear it."""
     grown = F.concat(arrays.insert_at(F.array_append("items", append), 0, prepend), F.lit(list(extend)))
     edited = lists.withColumn("grown", grown).withColumn("pruned", arrays.remove_first("grown", remove))

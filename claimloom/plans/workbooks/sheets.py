@@ -31,7 +31,9 @@ def account_lists(files: DataFrame, title: str = ACCOUNT_TITLE) -> DataFrame:
         .agg(F.min("row_idx").alias("first_row"), F.count("*").alias("times_listed"))
     )
     list_pos = F.row_number().over(Window.partitionBy("file_path").orderBy("first_row"))
-    return accounts.select(name_of("file_path").alias("file_name"), "account", list_pos.alias("list_pos"), "times_listed")
+    return accounts.select(
+        name_of("file_path").alias("file_name"), "account", list_pos.alias("list_pos"), "times_listed"
+    )
 
 
 def load_settings(files: DataFrame) -> DataFrame:
@@ -56,6 +58,9 @@ def load_settings(files: DataFrame) -> DataFrame:
     )
     settings = rows.groupBy("file_path").agg(
         outcome.alias("outcome"),
-        *[F.min_by("value", F.when(parameter == name, F.col("row_idx"))).alias(column) for column, name in shown.items()],
+        *[
+            F.min_by("value", F.when(parameter == name, F.col("row_idx"))).alias(column)
+            for column, name in shown.items()
+        ],
     )
     return settings.select(name_of("file_path").alias("file_name"), "outcome", *shown)

@@ -69,6 +69,10 @@ def report_records(lines: DataFrame) -> DataFrame:
 
 def report_status(audit: DataFrame, records: DataFrame) -> DataFrame:
     """Each audited report with its number of `staging_rows` and its `status`: 'loaded', 'empty' or 'failed'."""
-    sizes = records.groupBy("source_file").agg(F.count("*").alias("staging_rows"), F.bool_or("too_long").alias("failed"))
+    sizes = records.groupBy("source_file").agg(
+        F.count("*").alias("staging_rows"), F.bool_or("too_long").alias("failed")
+    )
     status = F.expr("CASE WHEN failed THEN 'failed' WHEN staging_rows > 0 THEN 'loaded' ELSE 'empty' END")
-    return audit.join(sizes, "source_file", "left").withColumn("status", status).fillna(0, ["staging_rows"]).drop("failed")
+    return (
+        audit.join(sizes, "source_file", "left").withColumn("status", status).fillna(0, ["staging_rows"]).drop("failed")
+    )

@@ -68,7 +68,9 @@ def open_orders(book: OrderBook) -> DataFrame:
     return book.billable_orders().join(book.documented(), "order_id", "left_anti")
 
 
-def worklist(book: OrderBook, today: date, practice_id: int = PRACTICE_ID, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def worklist(
+    book: OrderBook, today: date, practice_id: int = PRACTICE_ID, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """The distinct accounts of a practice's recent open orders: those whose charts must be fetched."""
     recent = book.where((F.col("practice_id") == practice_id) & is_recent(today, lookback_days))
     return open_orders(recent).select("account").dropna().distinct()
@@ -77,7 +79,9 @@ def worklist(book: OrderBook, today: date, practice_id: int = PRACTICE_ID, lookb
 def backlog(book: OrderBook, today: date) -> DataFrame:
     """All open orders of all practices, with how long each has waited."""
     days_waiting = F.datediff(F.lit(today), F.to_date("creation_date")).alias("days_waiting")
-    return open_orders(book).select("order_id", "practice_id", "account", "insurer_name", "procedure_rows", days_waiting)
+    return open_orders(book).select(
+        "order_id", "practice_id", "account", "insurer_name", "procedure_rows", days_waiting
+    )
 
 
 def funnel(book: OrderBook, today: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

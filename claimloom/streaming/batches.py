@@ -24,7 +24,9 @@ class Schedule:
     checkpoint: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call `handle` with each micro-batch and a name for it, which a replay of that batch gets again."""
 
         def named(rows: DataFrame, number: int) -> None:

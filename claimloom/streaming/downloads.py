@@ -58,4 +58,6 @@ def _remember(rows: DataFrame, batch: str, history: Table, time: str, margin: in
     first, last = rows.agg(F.min(time), F.max(time)).toArrow().to_pylist()[0].values()
     if first is None:
         return rows
-    return history.read().where(F.col(time).between(wall_clock(first) - seconds(margin), wall_clock(last) + seconds(margin)))
+    return history.read().where(
+        F.col(time).between(wall_clock(first) - seconds(margin), wall_clock(last) + seconds(margin))
+    )

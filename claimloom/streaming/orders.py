@@ -51,7 +51,9 @@ def track_deadlines(
     The two streams are merged by one aggregation. A stream-to-stream join would have to keep every
     document, and could report an order without one only behind a watermark.
     """
-    due = orders.select("order_id", "practice_id", F.date_add(F.to_date("creation_date"), lookback_days).alias("due_day"))
+    due = orders.select(
+        "order_id", "practice_id", F.date_add(F.to_date("creation_date"), lookback_days).alias("due_day")
+    )
     uploads = documents.select("order_id", F.col("update_time").alias("first_document_at")).dropna()
     facts = due.where("due_day IS NOT NULL").unionByName(uploads, allowMissingColumns=True)
     return schedule.start_upserts(_merge_deadlines(facts).where("due_day IS NOT NULL"), table)

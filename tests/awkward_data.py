@@ -48,8 +48,12 @@ PATIENTS = [
     "Doe, Jo [None/60]",
     "Doe, Al [000-00-0006/٦١]",
 ]
-SERVICE_DATES = ["01/05/24", "01/06/24", "02/29/24", "02/29/23", "12/31/99", "00/10/24", "01/05/24\n", "1/5/24", "01/05/2024"]
-RANGES = ["01/05/24-01/05/24", " 01/06/24\xa0- 12/31/99\n", "02/30/24 - 03/01/24", "03/01/24-01/01/24", "01/05/24  - 01/06/24"]
+SERVICE_DATES = [
+    "01/05/24", "01/06/24", "02/29/24", "02/29/23", "12/31/99", "00/10/24", "01/05/24\n", "1/5/24", "01/05/2024"
+]
+RANGES = [
+    "01/05/24-01/05/24", " 01/06/24\xa0- 12/31/99\n", "02/30/24 - 03/01/24", "03/01/24-01/01/24", "01/05/24  - 01/06/24"
+]
 REPORT_FILES = [
     "north_2025-03-03.xls",
     "north_2025-03-03 (1).xls",
@@ -92,7 +96,9 @@ def _report(pick: random.Random, length: int) -> list[list[str | None]]:
         cells[4] = pick.choice(["01/02/1980", " 01/02/1980", "Dr One", "", None, None])
         cells[6] = pick.choice([*POLICIES, "unknown 1"])
         cells[9] = sometimes(0.25, RANGES)
-        cells[12] = sometimes(0.3, [f"{pick.randrange(25)}-A", f"\xa0{pick.randrange(25)} - Bx", "  1-A", "no 2-A", "3-a"])
+        cells[12] = sometimes(
+            0.3, [f"{pick.randrange(25)}-A", f"\xa0{pick.randrange(25)} - Bx", "  1-A", "no 2-A", "3-a"]
+        )
         cells[14] = pick.choice(["0", "30", " 31 ", "90", "120", "121", "999999999", "1234567890", "-4", "", None])
         rows.append(cells[: pick.choice([0, 5, 13, 15, 15, 15, 15, 15, 15, 17])])
     return rows
@@ -103,7 +109,9 @@ def _report_rows(pick: random.Random) -> list[tuple]:
     for name in REPORT_FILES:
         # The jumps land just before the ends of blocks, and skip whole blocks.
         positions = [start + step for start in (0, 16_370, 65_520, 2**33 - 9) for step in range(30)]
-        rows += [(name, at, cells) for at, cells in zip(positions, _report(pick, 120), strict=True) if pick.random() < 0.9]
+        rows += [
+            (name, at, cells) for at, cells in zip(positions, _report(pick, 120), strict=True) if pick.random() < 0.9
+        ]
     for name, length in [("fits_2025-01-06.xls", 4000), ("too_long.xls", 4001)]:
         rows += [(name, 0, ["😀" * length]), (name, 1, [*[None] * 12, "1-A"]), (name, 2, ["unused " * 900])]
     pick.shuffle(rows)
@@ -130,7 +138,9 @@ def _workbooks(pick: random.Random) -> dict[str, bytes]:
         "processed/long.xlsx": workbook(Sheet1=[["cpt"], ["1"], ["2" * 4001]]),
         "processed/upper.XLSX": workbook(Sheet1=[["cpt"], ["1"]]),
         "processed/text.xlsx": b"not a workbook",
-        "accounts/titled.xlsx": workbook(List=[["x", "Account_no", "Account_no"], *[["1", name, "2"] for name in ACCOUNTS]]),
+        "accounts/titled.xlsx": workbook(
+            List=[["x", "Account_no", "Account_no"], *[["1", name, "2"] for name in ACCOUNTS]]
+        ),
         "accounts/untitled.xlsx": workbook(List=[[], ["9"], [None, "8"], ["7"], ["9 "]]),
         "accounts/cut.xlsx": b"PK",
         "control/ok.xlsx": workbook(readme=[["x"]], server=[["value", "parameter", "value"], *settings]),
@@ -142,10 +152,29 @@ def _workbooks(pick: random.Random) -> dict[str, bytes]:
 
 
 def _folder_files(pick: random.Random) -> dict[str, bytes]:
-    names = [f"progress_notes_{account}_{series}.pdf" for account in ("100", "0100", "7", "9") for series in (1, 3, "02", 11)]
-    names += ["progress_notes_1.pdf", "progress_notes__1.pdf", "progress_notes_10_1.PDF", "progress_notes_100_" + "9" * 30 + ".pdf"]
-    names += ["_100_.pdf", ".x_8_final.Pdf", "100_1.pdf", "a_12a_1.pdf", "a_٣_1.pdf", "a_100_1.pdf.crdownload", "a_404_1.pdf"]
-    names += ["é 50%+#2:_11_1.pdf", "a\nb_12_1.pdf", "referrals_Referrals_100_2.pdf", ".sync", "..a", "a.", ".a.b", "LOCK", ".pdf"]
+    names = [
+        f"progress_notes_{account}_{series}.pdf" for account in ("100", "0100", "7", "9") for series in (1, 3, "02", 11)
+    ]
+    names += [
+        "progress_notes_1.pdf",
+        "progress_notes__1.pdf",
+        "progress_notes_10_1.PDF",
+        "progress_notes_100_" + "9" * 30 + ".pdf",
+    ]
+    names += [
+        "_100_.pdf", ".x_8_final.Pdf", "100_1.pdf", "a_12a_1.pdf", "a_٣_1.pdf", "a_100_1.pdf.crdownload", "a_404_1.pdf"
+    ]
+    names += [
+        "é 50%+#2:_11_1.pdf",
+        "a\nb_12_1.pdf",
+        "referrals_Referrals_100_2.pdf",
+        ".sync",
+        "..a",
+        "a.",
+        ".a.b",
+        "LOCK",
+        ".pdf",
+    ]
     paths = [f"notes/processed/{name}" for name in names]
     paths += [f"{folder}a_{n}_1.pdf" for folder in ("", "notes/processed/old/", "notes/processed2/") for n in (100, 9)]
     paths += ["temp/.hidden", "temp/subfolder/b.tar.gz", "temp/subfolder/keep/c", "templates/d.PDF"]
@@ -158,7 +187,8 @@ def _chart_page(pick: random.Random, kind: str) -> str | None:
 
     def hit() -> str:
         name = pick.choice(["Jo&nbsp;", " <b>A</b>\n &amp;lt; B", "", "<span>in</span>ner"])
-        return f"<tr><td class={pick.choice(['patientName', '"a patientName"', 'other'])}><SPAN ID='xpatientFName1'>{name}</SPAN></td></tr>"
+        css_class = pick.choice(["patientName", '"a patientName"', "other"])
+        return f"<tr><td class={css_class}><SPAN ID='xpatientFName1'>{name}</SPAN></td></tr>"
 
     def encounter() -> str:
         day = pick.choice(["03/12/2025", "03/11/2025", "03/27/2025", "03/28/2025", "02/30/2025", "3/12/2025", ""])
@@ -180,13 +210,17 @@ def _chart_page(pick: random.Random, kind: str) -> str | None:
 
     def folder() -> str:
         title = label(["Referrals", "Old  Referrals and Lab\nDocuments", "referrals", "IS_Radiology", "", None])
-        lists = some(lambda: pick.choice(['<ul class="a final-dox">{}</ul>'] * 3 + ["<ul>{}</ul>"]).format(some(link, 3)), 2)
+        lists = some(
+            lambda: pick.choice(['<ul class="a final-dox">{}</ul>'] * 3 + ["<ul>{}</ul>"]).format(some(link, 3)), 2
+        )
         nested = f"<div><ul class=final-dox>{link()}</ul></div>"
         return pick.choice(["<div>{}</div>", "{}"]).format(f"<a context-menu='menuOptions'>{title}</a>{lists}{nested}")
 
     bodies = {
         "lookup": lambda: f"<span id=patientFNameHint>x</span><table>{some(hit, 4)}</table>",
-        "encounters": lambda: "".join(f"<table id=Encounter-lookupTbl{n}>{some(encounter, 6)}</table>" for n in (21, 2)),
+        "encounters": lambda: "".join(
+            f"<table id=Encounter-lookupTbl{n}>{some(encounter, 6)}</table>" for n in (21, 2)
+        ),
         "documents": lambda: some(folder, 6),
     }
     return f"<!DOCTYPE html><body>1 < 2 {bodies[kind]()}" if pick.random() < 0.9 else None
@@ -195,20 +229,28 @@ def _chart_page(pick: random.Random, kind: str) -> str | None:
 def _download_log(pick: random.Random) -> list[tuple]:
     # The log runs through the hour that a clock change skips in the session's time zone.
     def moment() -> datetime:
-        step = timedelta(seconds=30 * pick.randrange(45) + pick.choice([0, 0, 0.5, 1]), microseconds=pick.choice([0, 0, 1]))
+        step = timedelta(
+            seconds=30 * pick.randrange(45) + pick.choice([0, 0, 0.5, 1]), microseconds=pick.choice([0, 0, 1])
+        )
         return datetime(2025, 3, 9, 1, 49) + step
 
     rows = []
     for log_id in range(700):
         folder, logged_at = pick.choice(["shared", "shared", f"station{pick.randrange(9)}"]), moment()
         if pick.random() < 0.35:
-            request = [pick.choice(ACCOUNTS), pick.choice([None, None, "Referrals", " IS_Radiology", "Other", ""]), pick.choice(LABELS)]
+            request = [
+                pick.choice(ACCOUNTS),
+                pick.choice([None, None, "Referrals", " IS_Radiology", "Other", ""]),
+                pick.choice(LABELS),
+            ]
             rows.append((log_id, folder, "print", logged_at, *request, None, None, None))
         else:
             fresh = logged_at.replace(second=0, microsecond=0) + timedelta(seconds=pick.choice([-60, 0, 0, 60]))
             created_at = pick.choice([fresh, fresh, fresh, datetime(2025, 3, 1), None])
             name = pick.choice(["a.pdf", "a.pdf", "a.pdf", "b.PDF", "a.pdf.crdownload", None])
-            rows.append((log_id, folder, "poll", logged_at, None, None, None, name, created_at, pick.choice([0, 1, 2, 3, None])))
+            rows.append(
+                (log_id, folder, "poll", logged_at, None, None, None, name, created_at, pick.choice([0, 1, 2, 3, None]))
+            )
     rows += pick.choices(rows, k=100)
     pick.shuffle(rows)
     return rows
@@ -270,7 +312,21 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     files, (feed_lines, load_sheets) = _folder_files(pick), _feeds(pick)
     names = [path.rpartition("/")[2] for path in files]
     notes = [None, b"", pdf("one"), pdf("two"), pdf(), pdf(""), pdf("a \\(b\\) \\\\( \\n", "é\r\x85 end\\", "x) Tj y")]
-    amounts = [None, 0.0, 0.125, 0.375, 2.675, -0.004, 0.995, 9.999, -1234567.891, 2.0**50 + 0.25, 1e18, float("nan"), float("inf")]
+    amounts = [
+        None,
+        0.0,
+        0.125,
+        0.375,
+        2.675,
+        -0.004,
+        0.995,
+        9.999,
+        -1234567.891,
+        2.0**50 + 0.25,
+        1e18,
+        float("nan"),
+        float("inf"),
+    ]
 
     def rows(count: int, *choices: list) -> list[tuple]:
         return [(3 * number, *map(pick.choice, choices)) for number in range(count)]
@@ -282,7 +338,16 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "workbook_files": [(path, edge, content) for path, content in _workbooks(pick).items()],
         "care_orders": rows(300, ACCOUNTS, [None, 1, *range(0, 60, 3)], times, [2113, 2113, 7, None], [0, 1, 2, None]),
         "patient_insurance": rows(
-            90, [None, *range(50)], [None, 0, 3, 3, 6, 12, 99], POLICIES, TEXTS, INSURERS, [1, None], [7, None], TEXTS, times
+            90,
+            [None, *range(50)],
+            [None, 0, 3, 3, 6, 12, 99],
+            POLICIES,
+            TEXTS,
+            INSURERS,
+            [1, None],
+            [7, None],
+            TEXTS,
+            times,
         ),
         "insurers": [(3 * number, name) for number, name in enumerate(INSURERS)],
         "order_procedures": [row[1:] for row in rows(500, order_ids, ["A1", " A1", "B2", "", None], ["25", None])],
@@ -296,7 +361,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "customer": rows(80, TEXTS, amounts, TEXTS),
         "embeddings": [(number, _embedding(pick), pick.choice([None, *range(6)])) for number in range(120)],
         "events": 2 * rows(20, [None, 5], [None, "view", ""], [None, "{}"]),
-        "pages": [(0, None, None), (1, "a", ""), (2, "b", "<html lang=en><nav><a>x</a><a href='/y?a&amp;b'></a></nav><p>1<p>2")],
+        "pages": [
+            (0, None, None),
+            (1, "a", ""),
+            (2, "b", "<html lang=en><nav><a>x</a><a href='/y?a&amp;b'></a></nav><p>1<p>2"),
+        ],
     }
 
 

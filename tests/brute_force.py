@@ -30,10 +30,17 @@ def sheet_grid(content: bytes, name: str | None = None) -> Grid | None:
     def text(node, tag: str) -> str:
         return "".join(piece.data for holder in node.getElementsByTagName(tag) for piece in holder.childNodes)
 
-    tabs = [tab.getAttribute("r:id") for tab in nodes("xl/workbook.xml", "sheet") if name in (None, tab.getAttribute("name"))]
+    tabs = [
+        tab.getAttribute("r:id")
+        for tab in nodes("xl/workbook.xml", "sheet")
+        if name in (None, tab.getAttribute("name"))
+    ]
     if not tabs:
         return None
-    parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in nodes("xl/_rels/workbook.xml.rels", "Relationship")}
+    parts = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in nodes("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     shared = [text(item, "t") for item in nodes("xl/sharedStrings.xml", "si")]
     grid = {}
     for cell in nodes(f"xl/{parts[tabs[0]]}", "c"):
@@ -45,7 +52,9 @@ def sheet_grid(content: bytes, name: str | None = None) -> Grid | None:
 
 def grids_in(files: list[tuple], folder: str, suffix: str = "", sheet: str | None = None) -> dict[str, Grid | None]:
     """The grids of a workbook table's files directly in a folder, by name."""
-    wanted = [(path, content) for path, _, content in files if os.path.dirname(path) == folder and path.endswith(suffix)]
+    wanted = [
+        (path, content) for path, _, content in files if os.path.dirname(path) == folder and path.endswith(suffix)
+    ]
     return {os.path.basename(path): sheet_grid(content, sheet) for path, content in wanted}
 
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from xml.sax.saxutils import escape
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -13,8 +14,10 @@ def package(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     """A workbook from each tab's row XML. Parts are numbered backwards, so only tab order finds the first."""
 
     def relationships(*links: tuple[str, str, str]) -> str:
-        items = "".join(f'<Relationship Id="{id_}" Type="{LINKS}/{kind}" Target="{target}"/>' for id_, kind, target in links)
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+        items = "".join(
+            f'<Relationship Id="{id_}" Type="{LINKS}/{kind}" Target="{target}"/>' for id_, kind, target in links
+        )
+        return f'<Relationships xmlns="{PACKAGE}">{items}</Relationships>'
 
     numbers = dict(zip(sheets, range(len(sheets), 0, -1), strict=True))
     tabs = "".join(f'<sheet name="{name}" sheetId="{number}" r:id="s{number}"/>' for name, number in numbers.items())
@@ -26,7 +29,8 @@ def package(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared_strings}</sst>',
     }
     for name, rows in sheets.items():
-        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = sheet
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, xml in parts.items():

@@ -40,24 +40,28 @@ def assert_same_rows(frame: DataFrame, expected: Iterable[Iterable]) -> None:
     assert len(actual) == len(expected)
 
 
-def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
-    """Run DuckDB SQL over a data folder's tables."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path)).create_view(path.stem)
-    return connection.execute(sql)
+def _answer(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+        connection.execute(sql)
+        return [column[0] for column in connection.description], connection.fetchall()
+
+
+def run_sql(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB SQL gives over a data folder's tables."""
+    return _answer(sql, data_dir)[1]
 
 
 def table_rows(data_dir: str, table: str) -> list[tuple]:
     """All rows of a raw table."""
-    return run_sql(f"FROM {table}", data_dir).fetchall()
+    return run_sql(f"FROM {table}", data_dir)
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns and rows as the SQL gives, which must be some."""
-    result = run_sql(sql, data_dir)
-    assert frame.columns == [column[0] for column in result.description]
-    expected = result.fetchall()
+    columns, expected = _answer(sql, data_dir)
+    assert frame.columns == columns
     assert expected
     assert_same_rows(frame, expected)
 
@@ -87,7 +91,10 @@ def sql_settings(spark: SparkSession, values: dict[str, object]) -> Iterator[Non
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Stopped(Exception):

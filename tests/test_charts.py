@@ -14,8 +14,9 @@ from tests.support import assert_same_rows, rows_of, run_sql, table_rows
 
 def pages(data_dir: str, kind: str) -> list[tuple]:
     return run_sql(
-        f"SELECT page_id, account, html FROM chart_pages WHERE page_kind = '{kind}' ORDER BY captured_at, page_id", data_dir
-    ).fetchall()
+        f"SELECT page_id, account, html FROM chart_pages WHERE page_kind = '{kind}' ORDER BY captured_at, page_id",
+        data_dir,
+    )
 
 
 def current(data_dir: str, kind: str) -> list[tuple]:
@@ -63,7 +64,9 @@ def test_page_document_links(spark, data_dir):
 
 
 def test_first_lookup_hit(spark, data_dir):
-    found = [(account, page_id, brute_force.lookup_hits(html)) for page_id, account, html in current(data_dir, "lookup")]
+    found = [
+        (account, page_id, brute_force.lookup_hits(html)) for page_id, account, html in current(data_dir, "lookup")
+    ]
     expected = [(*page, len(hits), hits[0] if hits else None) for *page, hits in found]
     assert_same_rows(queries.first_lookup_hit(spark, data_dir), expected)
 
@@ -82,13 +85,15 @@ def test_encounters_before_orders(spark, data_dir):
     for order_id, account, _, created, *_ in table_rows(data_dir, "care_orders"):
         if created:
             first, last = created.date() - timedelta(days=15), created.date()
-            inside = [row[1] for row in visits.get(account and account.strip(), []) if row[3] and first <= row[3] <= last]
+            inside = [
+                row[1] for row in visits.get(account and account.strip(), []) if row[3] and first <= row[3] <= last
+            ]
             expected.append((order_id, f"{first:%m/%d/%Y}", f"{last:%m/%d/%Y}", len(inside), inside.count("CHK")))
     assert_same_rows(queries.encounters_before_orders(spark, data_dir), expected)
 
 
 def test_plan_documents(spark, data_dir):
-    accounts = {account for (account,) in run_sql(ACCOUNT_WORKLIST, data_dir).fetchall()}
+    accounts = {account for (account,) in run_sql(ACCOUNT_WORKLIST, data_dir)}
     taken = {path for path, *_ in table_rows(data_dir, "folder_files")}
     terms = {kind.folder_text: kind.search_term for kind in DOCUMENT_TYPES}
 
@@ -116,4 +121,6 @@ def test_planning_reports_what_the_chart_lacks(spark, tmp_path):
 
     assert rows_of(plan) == [("5", "Scans", 1, 1, "scan_Scan_5_2.pdf")]
     not_found = spark.read.parquet(str(tmp_path / "not_found"))
-    assert rows_of(not_found, "account", "doc_type") == [("5", "progress_notes"), ("6", "Scans"), ("6", "progress_notes")]
+    assert rows_of(not_found, "account", "doc_type") == [
+        ("5", "progress_notes"), ("6", "Scans"), ("6", "progress_notes")
+    ]

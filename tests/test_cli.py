@@ -35,7 +35,9 @@ JOBS = {
     "merge-policies": ({"feed": "eligibility"}, "target/*/_SUCCESS"),
     "register-policies": ({"feed": "eligibility"}, "target/000000002.*/_SUCCESS"),
     "predict-prior-auth": ({"test_from": "2025-03-28", "use_notes": False}, "output/model/*/_SUCCESS"),
-    "scrape-pages": ({"rules": {"link": {"select": [{"tag": "a"}], "fields": {"text": {}}}}}, "output/records/*/_SUCCESS"),
+    "scrape-pages": (
+        {"rules": {"link": {"select": [{"tag": "a"}], "fields": {"text": {}}}}}, "output/records/*/_SUCCESS"
+    ),
     "query": ({"query": "worklist.worklist_funnel"}, "output/worklist_funnel/*/_SUCCESS"),
     **{name: ({}, "target/*/_SUCCESS") for name in cli.jobs() if name.startswith("stream-")},
 }
@@ -81,12 +83,15 @@ def test_the_worklist_can_read_its_orders_from_a_database(spark, run, awkward_di
 
 def test_a_feed_loads_from_text_files_by_its_control_workbook(spark, run, database, tmp_path):
     parameters = [[name, "made_up"] for name in ("server", "user", "password", "databasename", "port")]
-    spec = [["datatype", "columnname", "tablecolumn", "nullable"], ["IntegerType", "a", "id", "False"], ["StringType", "b"]]
+    spec = [
+        ["datatype", "columnname", "tablecolumn", "nullable"], ["IntegerType", "a", "id", "False"], ["StringType", "b"]
+    ]
     control = tmp_path / "control.xlsx"
     control.write_bytes(workbook(server=[["parameter", "value"], *parameters, ["tablename", "loaded"]], file1=spec))
     (tmp_path / "feed.txt").write_text('b;a\n1;"x;y"\nbad;z\n2\n')
 
-    assert run("load-feed", feed="f", files=str(tmp_path / "feed.txt"), control_workbook=str(control), delimiter=";") == 0
+    files = str(tmp_path / "feed.txt")
+    assert run("load-feed", feed="f", files=files, control_workbook=str(control), delimiter=";") == 0
 
     assert rows_of(DatabaseTable(spark, database, "loaded").read(), "id", "b") == [(1, "x;y"), (2, None)]
 
@@ -109,5 +114,6 @@ def test_a_missing_setting_and_a_refused_upload_exit_with_an_error(run, caplog):
 
 def test_a_password_can_come_from_the_environment(spark, monkeypatch):
     monkeypatch.setenv("BILLING_PASSWORD", "made-up")
-    settings = {"host": "db.example.invalid", "port": 1433, "database": "b", "user": "u", "password_env": "BILLING_PASSWORD"}
+    address = {"host": "db.example.invalid", "port": 1433, "database": "b"}
+    settings = address | {"user": "u", "password_env": "BILLING_PASSWORD"}
     assert Config(spark, settings).database().properties == {"user": "u", "password": "made-up"}

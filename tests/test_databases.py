@@ -19,7 +19,9 @@ def test_a_copy_keeps_every_value_and_replaces_the_target(spark, awkward_dir, da
     target.replace(spark.range(3))
 
     for balance in (False, True):
-        report = copy_table(source, target, {"map_id": "ID", "policy_no": "Policy No", "gone": "x"}, "map_id", [9, 30], balance)
+        report = copy_table(
+            source, target, {"map_id": "ID", "policy_no": "Policy No", "gone": "x"}, "map_id", [9, 30], balance
+        )
         assert report.rows == policies.count()
         assert target.read().columns[:4] == ["ID", "patient_id", "insurance_id", "Policy No"]
         assert rows_of(target.read("ID")) == rows_of(policies)
@@ -66,7 +68,9 @@ def test_appends_bind_by_name_and_roll_back_when_the_database_refuses_a_row(spar
 def test_accounts_are_values_and_compare_exactly(spark, database, max_pushed):
     # The last account is made up to look like an injection.
     accounts = ["100", "100 ", "0100", "7", "x' OR '1'='1"]
-    DatabaseTable(spark, database, "orders").replace(small_table(spark, list(enumerate(accounts)), "ID long, ACCT string"))
+    DatabaseTable(spark, database, "orders").replace(
+        small_table(spark, list(enumerate(accounts)), "ID long, ACCT string")
+    )
     query = 'SELECT id AS "order_id", CAST(acct AS VARCHAR(50)) AS "account" FROM orders'
     orders = DatabaseRows.of_query(spark, database, query).read("order_id")
     wanted = small_table(spark, [("100",), ("100",), ("404",), (accounts[-1],), (None,)], "account_number string")

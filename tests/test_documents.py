@@ -35,7 +35,9 @@ def inbox(tmp_path):
 
 @pytest.fixture
 def orders(spark):
-    return small_table(spark, [(9, "100"), (5, "100"), (11, " 100"), (3, "007"), (4, "7")], "order_id long, account string")
+    return small_table(
+        spark, [(9, "100"), (5, "100"), (11, " 100"), (3, "007"), (4, "7")], "order_id long, account string"
+    )
 
 
 def waiting(spark, inbox):
@@ -57,7 +59,9 @@ def test_an_upload_stores_rejects_and_plans_but_touches_no_file(spark, inbox, or
     rejects = spark.read.parquet(str(output / "rejects"))
     assert rows_of(rejects, "file_path", "reason") == [("in/100_1.pdf", "bad_name"), ("in/note_200_1.pdf", "no_order")]
     plan = spark.read.parquet(str(output / "tidy_plan"))
-    assert rows_of(plan, "file_action", "destination") == [("archive", "kept/progress_notes_100_1.pdf"), *[("delete", None)] * 4]
+    assert rows_of(plan, "file_action", "destination") == [
+        ("archive", "kept/progress_notes_100_1.pdf"), *[("delete", None)] * 4
+    ]
     assert {path.name: path.read_bytes() for path in inbox.iterdir() if path.is_file()} == FILES
 
 
@@ -93,7 +97,9 @@ def test_the_manifest_is_exported_with_a_header_and_no_index(spark, inbox, order
 
     rows = []
     for grid in (sheet_grid(path.read_bytes()) for path in output.glob(pattern)):
-        assert [grid[0, column] for column in range(5)] == ["filename", "full_path", "account_number", "series_number", "max_order_id"]
+        assert [grid[0, column] for column in range(5)] == [
+            "filename", "full_path", "account_number", "series_number", "max_order_id"
+        ]
         rows += [[grid.get((row, column), "") for column in (2, 3, 4)] for row in {row for row, _ in grid} - {0}]
     assert sorted(rows) == [["007", "2", "3"], ["100", "", "9"], ["100", "1", "9"], ["200", "1", ""]]
 

@@ -34,9 +34,14 @@ def test_the_wait_and_the_slack_have_exact_limits(spark):
 
 
 def test_a_file_settles_only_within_the_wait(spark):
-    sizes = {"quick": [(0, 10), (1, 20), (2, 20), (3, 20)], "just": [(30, 0), (89.999999, 0)], "slow": [(0, 1), (5, 2), (60, 2)]}
+    sizes = {
+        "quick": [(0, 10), (1, 20), (2, 20), (3, 20)],
+        "just": [(30, 0), (89.999999, 0)],
+        "slow": [(0, 1), (5, 2), (60, 2)],
+    }
     polls = [(time, f"{name}.pdf", 0, size) for name, seen in sizes.items() for time, size in seen]
-    assert rows_of(log.settle_downloads(log_of(spark, [], polls)), "file_name", "outcome", "decided_at", "size_bytes") == [
+    decided = log.settle_downloads(log_of(spark, [], polls))
+    assert rows_of(decided, "file_name", "outcome", "decided_at", "size_bytes") == [
         ("just.pdf", "settled", at(89.999999), 0),
         ("quick.pdf", "settled", at(2), 20),
         ("slow.pdf", "timed_out", at(60), 2),

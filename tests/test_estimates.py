@@ -21,29 +21,36 @@ from tests.support import assert_matches_sql, rows_of, run_sql, table_rows
 def test_age_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     sql = f"""WITH {REPORT_RELATIONS} SELECT report_date, list(age_days ORDER BY age_days) FROM headers
               WHERE report_date IS NOT NULL AND age_days IS NOT NULL GROUP BY ALL"""
-    exact = dict(run_sql(sql, data_dir).fetchall())
+    exact = dict(run_sql(sql, data_dir))
     estimates = rows_of(approx_claim_age_quantiles(spark, data_dir))
     assert {day: headers for day, headers, *_ in estimates} == {day: len(ages) for day, ages in exact.items()}
     for day, headers, *quantiles in estimates:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert estimate in [age for at, age in enumerate(exact[day], 1) if abs(at - share * headers) <= 0.005 * headers + 1]
+            assert estimate in [
+                age for at, age in enumerate(exact[day], 1) if abs(at - share * headers) <= 0.005 * headers + 1
+            ]
 
 
 def test_distinct_accounts_at_every_grain(spark, data_dir):
     exact = defaultdict(list)
     for _, account, _, created, practice, _ in table_rows(data_dir, "care_orders"):
         if created and practice is not None:
-            for group in [("month", practice, created.date().replace(day=1)), ("practice", practice, None), ("all", None, None)]:
+            for group in [
+                ("month", practice, created.date().replace(day=1)), ("practice", practice, None), ("all", None, None)
+            ]:
                 exact[group].append((account or "").strip())
     estimates = {row[:3]: row[3:] for row in rows_of(approx_distinct_accounts(spark, data_dir))}
     assert estimates == {
-        group: (len(accounts), pytest.approx(len(set(accounts) - {""}), rel=0.05, abs=2)) for group, accounts in exact.items()
+        group: (len(accounts), pytest.approx(len(set(accounts) - {""}), rel=0.05, abs=2))
+        for group, accounts in exact.items()
     }
 
 
 @pytest.mark.parametrize("size", [0, 600_000])
 def test_merged_sketches_count_an_account_once(spark, size):
-    orders = spark.range(size).selectExpr("string(id div 3) AS account", "id % 3 AS practice_id", "localtimestamp() AS creation_date")
+    orders = spark.range(size).selectExpr(
+        "string(id div 3) AS account", "id % 3 AS practice_id", "localtimestamp() AS creation_date"
+    )
     total = estimate_ordering_accounts(orders).where("grain = 'all'")
     assert rows_of(total, "order_count", "accounts") == [(size, pytest.approx(size / 3, rel=0.05))]
 
@@ -61,7 +68,9 @@ def area_under_curve(scores: list[tuple], labels: dict) -> float:
 
 
 @pytest.mark.parametrize(("query", "eligible", "least_area"), PREDICTIONS)
-def test_every_eligible_order_is_scored_and_held_out_ones_are_ranked_well(spark, data_dir, sample_dir, query, eligible, least_area):
+def test_every_eligible_order_is_scored_and_held_out_ones_are_ranked_well(
+    spark, data_dir, sample_dir, query, eligible, least_area
+):
     scored = query(spark, data_dir)
     splits = f"""SELECT order_id, CASE WHEN prior_auth IN (0, 1) AND creation_date < '2025-03-01' THEN 'train'
                                        WHEN prior_auth IN (0, 1) THEN 'test' ELSE 'open' END AS split_name
@@ -76,13 +85,16 @@ def test_every_eligible_order_is_scored_and_held_out_ones_are_ranked_well(spark,
 def test_held_out_labels_never_reach_the_model_and_alike_orders_score_alike(spark, sample_dir, tmp_path):
     book, march = OrderBook.read(spark, sample_dir), date(2025, 3, 1)
     features = order_features(book.orders, book.procedures, book.policies)
-    flipped = book.orders.withColumn("prior_auth", F.expr("if(creation_date < '2025-03-01', prior_auth, 1 - prior_auth)"))
+    flipped = book.orders.withColumn(
+        "prior_auth", F.expr("if(creation_date < '2025-03-01', prior_auth, 1 - prior_auth)")
+    )
 
     scored = train_and_score(book.orders, features, str(tmp_path), march)
 
     assert rows_of(train_and_score(flipped, features, str(tmp_path / "flipped"), march)) == rows_of(scored)
     profiles = features.groupBy("order_id").agg(F.sort_array(F.collect_list("feature")).alias("profile"))
-    assert scored.join(profiles, "order_id").groupBy("profile").agg(F.count_distinct("score").alias("n")).where("n > 1").isEmpty()
+    scores_per_profile = scored.join(profiles, "order_id").groupBy("profile").agg(F.count_distinct("score").alias("n"))
+    assert set(rows_of(scores_per_profile, "n")) == {(1,)}
     labels = {row[0]: row[-1] for row in table_rows(sample_dir, "care_orders")}
     reported = spark.read.parquet(str(tmp_path / "quality")).first().area_under_roc
     assert reported == pytest.approx(area_under_curve(rows_of(scored), labels), abs=1e-3)

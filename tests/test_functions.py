@@ -90,7 +90,9 @@ def test_stray_quotes_are_plain_text(spark):
 
 def test_a_generated_name_gives_its_account_back(spark):
     labels = random_texts("aZ9_ .é", 100)
-    name = F.concat(names.name_prefix(names.base_name("s", F.lit("x")), F.lit(" IS_Radiology"), F.lit("007")), F.lit("_12.pdf"))
+    name = F.concat(
+        names.name_prefix(names.base_name("s", F.lit("x")), F.lit(" IS_Radiology"), F.lit("007")), F.lit("_12.pdf")
+    )
     parsed = F.array(names.account_in(name), names.series_in(name))
     assert evaluate(spark, parsed, "s string", labels) == [["007", "12"]] * len(labels)
 
@@ -101,9 +103,13 @@ LIST_CASES = {
     "position_of": (lambda a: arrays.position_of(a, 1), lambda a: a.index(1) if 1 in a else None),
     "insert_at": (lambda a: arrays.insert_at(a, 2, 9), lambda a: [*a[:2], 9, *a[2:]]),
     "remove_at": (lambda a: arrays.remove_at(a, 2), lambda a: a[:2] + a[3:]),
-    "remove_first": (lambda a: arrays.remove_first(a, 1), lambda a: [x for i, x in enumerate(a) if x != 1 or 1 in a[:i]]),
+    "remove_first": (
+        lambda a: arrays.remove_first(a, 1), lambda a: [x for i, x in enumerate(a) if x != 1 or 1 in a[:i]]
+    ),
     "multiples_of": (lambda a: arrays.multiples_of(a, 2), lambda a: [x for x in a if x % 2 == 0]),
-    "paired_with": (lambda a: arrays.paired_with(a, arrays.whole_numbers(2)), lambda a: [[x, y] for x in a for y in (0, 1)]),
+    "paired_with": (
+        lambda a: arrays.paired_with(a, arrays.whole_numbers(2)), lambda a: [[x, y] for x in a for y in (0, 1)]
+    ),
     "add_vectors": (lambda a: arrays.add_vectors(a, F.lit([5, 6])), lambda a: [x + y for x, y in zip(a, (5, 6))]),
 }
 
@@ -142,6 +148,8 @@ def test_empty_and_ragged_matrices(spark):
 
 
 def test_map_functions(spark):
-    edited = maps.merge_maps(maps.delete_key(maps.put("m", "a", "new"), "b"), maps.map_of({"c": F.lit(9), "a": F.lit(None)}))
+    edited = maps.merge_maps(
+        maps.delete_key(maps.put("m", "a", "new"), "b"), maps.map_of({"c": F.lit(9), "a": F.lit(None)})
+    )
     found = evaluate(spark, edited, "m map<string, string>", [{}, {"a": "1", "b": "2", "c": "3", "d": None}, None])
     assert found == [{"a": "new", "c": "9"}, {"a": "new", "c": "9", "d": None}, None]

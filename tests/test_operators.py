@@ -58,7 +58,9 @@ def test_ranges_are_balanced_however_the_ids_are_spread(spark, size):
 )
 def test_free_counters_are_those_that_counting_up_finds(spark, keys, used, page_size):
     requests = small_table(spark, list(enumerate(keys)), "turn int, key string")
-    assigned = assign_free_counters(requests, small_table(spark, list(used), "key string, n long"), "key", ["turn"], "n", page_size)
+    assigned = assign_free_counters(
+        requests, small_table(spark, list(used), "key string, n long"), "key", ["turn"], "n", page_size
+    )
     taken, expected = set(used), []
     for turn, key in enumerate(keys):
         free = next(number for number in itertools.count(1) if (key, number) not in taken)
@@ -84,7 +86,9 @@ def test_groups_follow_long_chains_and_hot_links_through_several_levels(spark, a
     hot_member = [pair for link in range(3000, 3200) for pair in [(9999, link), (link, link)]]
     tangle = [(pick.randrange(5000, 5400), pick.choice([None, pick.randrange(5000, 5300)])) for _ in range(900)]
     pairs = [(as_member(member), link) for member, link in chain + hot_link + hot_member + tangle]
-    members = small_table(spark, [*pairs, (None, 5), (None, -1)], f"member {'long' if as_member is int else 'string'}, link int")
+    members = small_table(
+        spark, [*pairs, (None, 5), (None, -1)], f"member {'long' if as_member is int else 'string'}, link int"
+    )
 
     groups = linked_groups(members, "member", "link", edges_per_task=64)
 
@@ -112,6 +116,8 @@ def test_renames_chain_and_may_not_collide(spark):
 
 
 def test_columns_as_text(spark):
-    rows = small_table(spark, [(7, True, float("nan"), "", " ", None)], "a long, b boolean, c double, `d.e` string, f string, g int")
+    rows = small_table(
+        spark, [(7, True, float("nan"), "", " ", None)], "a long, b boolean, c double, `d.e` string, f string, g int"
+    )
     assert rows_of(as_text(rows)) == [("7", "True", None, None, " ", None)]
     assert rows_of(as_text(rows, missing_text="nan")) == [("7", "True", "nan", None, " ", "nan")]

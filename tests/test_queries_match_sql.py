@@ -6,11 +6,15 @@ import pytest
 
 from tests.support import assert_matches_sql, queries_with_sql
 
-SUBJECTS = ("reports", "workbooks", "patients", "worklist", "documents", "downloads", "feeds", "prior_auth", "texts", "vectors")
+SUBJECTS = (
+    "reports", "workbooks", "patients", "worklist", "documents", "downloads", "feeds", "prior_auth", "texts", "vectors"
+)
 CASES = [
     case
     for subject in SUBJECTS
-    for case in queries_with_sql(*[import_module(f"claimloom.plans.{subject}.{name}") for name in ("queries", "duckdb_sql")])
+    for case in queries_with_sql(
+        *[import_module(f"claimloom.plans.{subject}.{name}") for name in ("queries", "duckdb_sql")]
+    )
 ]
 
 

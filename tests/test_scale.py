@@ -49,7 +49,9 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark):
 
 def test_one_file_with_one_endless_claim_is_spread_over_tasks(spark):
     cells = F.array(F.lit("01/05/24"), *[F.lit(None)] * 11, F.when(F.col("id") == 0, "1-A"))
-    grid = spark.range(60_000).select(F.lit("all.xls").alias("source_file"), F.col("id").alias("row_idx"), cells.alias("cells"))
+    grid = spark.range(60_000).select(
+        F.lit("all.xls").alias("source_file"), F.col("id").alias("row_idx"), cells.alias("cells")
+    )
     flat = flatten_claims(grid, block_rows=256)
     assert rows_of(flat.groupBy("claimdetails").count()) == [("1-A", 60_000)]
     assert largest_share(flat) < 0.1

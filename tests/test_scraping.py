@@ -36,12 +36,18 @@ def test_sample_pages_give_their_titles_links_and_paragraphs(spark, sample_dir):
     expected = []
     for page_id, url, html in table_rows(sample_dir, "pages"):
         tree = html_tree(html)
-        page = {name: text_of(tree.find(f".//{tag}")) for name, tag in [("title", "title"), ("headline", "h1"), ("footer", "footer")]}
+        page = {
+            name: text_of(tree.find(f".//{tag}"))
+            for name, tag in [("title", "title"), ("headline", "h1"), ("footer", "footer")]
+        }
         records = {
             "page": [{"language": tree.find("html").get("lang"), **page}],
-            "navigation_link": [{"label": text_of(link), "target": link.get("href")} for link in tree.findall(".//nav//a")],
+            "navigation_link": [
+                {"label": text_of(link), "target": link.get("href")} for link in tree.findall(".//nav//a")
+            ],
             "paragraph": [
-                {"text": text_of(html_tree(f"{inner}<br>"))} for inner in re.findall(r"(?s)<p>(.*?)(?=</?p>|</article>)", html)
+                {"text": text_of(html_tree(f"{inner}<br>"))}
+                for inner in re.findall(r"(?s)<p>(.*?)(?=</?p>|</article>)", html)
             ],
         }
         for rule, found in records.items():

@@ -62,7 +62,9 @@ def test_a_batch_goes_in_once(spark, table):
 
 def test_a_failed_write_leaves_no_trace_and_can_be_repeated(spark, table):
     table.append(spark.range(1), "first")
-    failing = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("made up")).alias("id"))
+    failing = spark.range(0, 100, 1, 4).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("made up")).alias("id")
+    )
     for write in (lambda: table.append(failing, "second"), lambda: table.replace(failing)):
         with pytest.raises(Exception, match="made up"):
             write()

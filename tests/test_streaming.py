@@ -87,11 +87,16 @@ def test_document_ingest(spark, site):
     files, store, rejects = site.arrivals("folder_files"), DocumentStore(site.table("documents")), site.table("rejects")
     highest = highest_orders(read_table(spark, site.data_dir, "care_orders"))
 
-    run_with_stops(lambda: documents.ingest_arrivals(files, lambda: highest, store, rejects, site.schedule), store.table)
+    run_with_stops(
+        lambda: documents.ingest_arrivals(files, lambda: highest, store, rejects, site.schedule), store.table
+    )
 
     stored = store.table.read()
-    linked = "SELECT file_name AS documentpath, max_order_id AS order_id, file_bytes FROM waiting WHERE order_id IS NOT NULL"
-    assert_matches_sql(stored.select("documentpath", "order_id", "file_bytes"), f"WITH {FILE_RELATIONS} {linked}", site.data_dir)
+    linked = """SELECT file_name AS documentpath, max_order_id AS order_id, file_bytes
+                FROM waiting WHERE order_id IS NOT NULL"""
+    assert_matches_sql(
+        stored.select("documentpath", "order_id", "file_bytes"), f"WITH {FILE_RELATIONS} {linked}", site.data_dir
+    )
     assert rows_of(stored, "document_id") == [(number + 1,) for number in range(stored.count())]
     unlinked = f"WITH {FILE_RELATIONS} SELECT file_path FROM waiting WHERE max_order_id IS NULL"
     assert_matches_sql(rejects.read().select("file_path"), unlinked, site.data_dir)
@@ -106,7 +111,9 @@ def test_a_file_rejected_before_a_stop_is_not_also_stored_after_it(spark, site):
 
     documents.ingest_arrivals(files, lambda: highest, store, rejects, site.schedule).awaitTermination()
 
-    handled = rejects.read().select(name_of("file_path").alias("file_name")).union(store.table.read().select("documentpath"))
+    handled = (
+        rejects.read().select(name_of("file_path").alias("file_name")).union(store.table.read().select("documentpath"))
+    )
     assert_matches_sql(handled, f"WITH {FILE_RELATIONS} SELECT file_name FROM waiting", site.data_dir)
 
 
@@ -114,7 +121,9 @@ def test_report_workbooks(site):
     files, lines, unreadable = site.arrivals("workbook_files"), site.table("lines"), site.table("unreadable")
     run_with_stops(lambda: documents.flatten_arrivals(files, lines, unreadable, site.schedule), lines)
     grids = brute_force.grids_in(table_rows(site.data_dir, "workbook_files"), "reports").items()
-    assert_same_rows(lines.read(), [(name, *row) for name, grid in grids for row in brute_force.claim_lines(grid or {})])
+    assert_same_rows(
+        lines.read(), [(name, *row) for name, grid in grids for row in brute_force.claim_lines(grid or {})]
+    )
     assert_same_rows(unreadable.read().select("source_file"), [(name,) for name, grid in grids if grid is None])
 
 

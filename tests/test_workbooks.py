@@ -61,16 +61,22 @@ def test_a_file_that_breaks_late_gives_no_rows_at_all(spark):
 def test_binary_workbooks_go_through_the_optional_reader(monkeypatch):
     # A stand-in for xlrd, which is not installed everywhere.
     rows = [[(0, "")], [(1, "1.0"), (0, ""), (2, 30.0), (2, 1.5), (4, 1)]]
-    sheet = SimpleNamespace(get_rows=lambda: [[SimpleNamespace(ctype=kind, value=value) for kind, value in row] for row in rows])
+    sheet = SimpleNamespace(
+        get_rows=lambda: [[SimpleNamespace(ctype=kind, value=value) for kind, value in row] for row in rows]
+    )
     book = SimpleNamespace(sheet_by_index=lambda index: sheet)
-    monkeypatch.setitem(sys.modules, "xlrd", SimpleNamespace(XL_CELL_BOOLEAN=4, open_workbook=lambda file_contents: book))
+    monkeypatch.setitem(
+        sys.modules, "xlrd", SimpleNamespace(XL_CELL_BOOLEAN=4, open_workbook=lambda file_contents: book)
+    )
     assert list(workbooks.read_any_sheet(workbooks.XLS_SIGNATURE)) == [(1, ["1.0", None, "30", "1.5", "True"])]
 
 
 def test_cells_of_all_workbooks(spark, data_dir, tmp_path):
     found = {path: brute_force.sheet_grid(content) for path, _, content in table_rows(data_dir, "workbook_files")}
     cells = jobs.extract_cells(read_table(spark, data_dir, "workbook_files"), str(tmp_path))
-    assert_same_rows(cells, [(path, *place, text) for path, grid in found.items() for place, text in (grid or {}).items()])
+    assert_same_rows(
+        cells, [(path, *place, text) for path, grid in found.items() for place, text in (grid or {}).items()]
+    )
     unreadable = spark.read.parquet(str(tmp_path / "unreadable")).select("file_path")
     assert_same_rows(unreadable, [(path,) for path, grid in found.items() if grid is None])
 
@@ -88,7 +94,9 @@ def test_each_readable_report_becomes_a_workbook_of_its_own(spark, data_dir, tmp
     for name, output_name in done.items():
         folder = tmp_path / name if (tmp_path / name).is_dir() else tmp_path
         rows = enumerate([CLAIM_LINE_COLUMNS, *brute_force.claim_lines(reports[name])])
-        cells = {(row, at): str(value) for row, values in rows for at, value in enumerate(values) if value not in (None, "")}
+        cells = {
+            (row, at): str(value) for row, values in rows for at, value in enumerate(values) if value not in (None, "")
+        }
         assert brute_force.sheet_grid((folder / output_name).read_bytes()) == cells
 
 
@@ -110,7 +118,9 @@ def test_workbook_account_lists(spark, data_dir):
         cells = sorted((grid or {}).items())
         column = next((at for (row, at), text in cells if (row, text) == (0, "Account_no")), 0)
         listed = [text.strip() for (row, at), text in cells if row > 0 and at == column]
-        expected += [(name, account, pos, listed.count(account)) for pos, account in enumerate(dict.fromkeys(listed), 1)]
+        expected += [
+            (name, account, pos, listed.count(account)) for pos, account in enumerate(dict.fromkeys(listed), 1)
+        ]
     assert_same_rows(queries.workbook_account_lists(spark, data_dir), expected)
 
 
@@ -122,7 +132,9 @@ def test_pivot_workbook_parameters(spark, data_dir):
         if not {"parameter", "value"} <= set(columns):
             expected.append((name, "unreadable", *[None] * 5))
             continue
-        values = {text: grid.get((row, columns["value"])) for (row, at), text in backwards if at == columns["parameter"]}
+        values = (
+            {text: grid.get((row, columns["value"])) for (row, at), text in backwards if at == columns["parameter"]}
+        )
         expected.append((name, "ok" if {*shown, "password"} <= set(values) else "incomplete", *map(values.get, shown)))
     assert_same_rows(queries.pivot_workbook_parameters(spark, data_dir), expected)
 
@@ -139,4 +151,6 @@ def test_report_staging_resumes_after_a_stop(spark, awkward_dir, tmp_path, monke
     third_run = jobs.stage_reports(grid, table, ledger)
 
     assert_matches_sql(table.read(), REPORTS_TO_STAGING, awkward_dir)
-    assert rows_of(third_run, "source_file", "status") == [("north_2025-03-10.xls", "empty"), ("too_long.xls", "failed")]
+    assert rows_of(third_run, "source_file", "status") == [
+        ("north_2025-03-10.xls", "empty"), ("too_long.xls", "failed")
+    ]
