@@ -21,7 +21,7 @@ from claimloom.plans.feeds import jobs as feeds
 from claimloom.plans.feeds.control import Feed, read_feed, workbook_sheets
 from claimloom.plans.feeds.records import accepted, typed_records
 from claimloom.plans.prior_auth.features import order_features
-from claimloom.plans.prior_auth.jobs import train_and_score
+from claimloom.plans.prior_auth.jobs import apply_model, train_and_score
 from claimloom.plans.reports import jobs as reports
 from claimloom.plans.scraping.records import scrape_records
 from claimloom.plans.workbooks import jobs as workbooks
@@ -132,14 +132,12 @@ def latest_orders(config: Config) -> DataFrame:
 
 def copy_table(config: Config) -> databases.CopyReport:
     """Replace a table by the rows of a database table, under a column mapping."""
-    source = config.section("source")
-    split = source.given("split_column", "bounds", "balance")
-    return databases.copy_table(source.database_rows(), config.target(), config.get("mapping", {}), **split)
+    return databases.copy_table(config.section("source").database_rows(), config.target(), config.get("mapping", {}))
 
 
 def load_feed(config: Config) -> Table:
     """Load one feed's delimited files into the database table that its control sheets name."""
-    options = config.given("delimiter", "header", "mode", "expected_columns")
+    options = config.given("delimiter", "header", "mode", "expected_schema")
     return feeds.load_feed(
         _lines(config), _feed(config), lambda feed: _feed_table(config, feed), config["output"], **options
     )
@@ -167,10 +165,13 @@ def register_policies(config: Config) -> None:
 
 def predict_prior_auth(config: Config) -> DataFrame:
     """Train and save the prior-authorization model, score the orders and measure the quality."""
-    care_orders = config.table("care_orders")
-    notes = config.table("order_documents") if config.get("use_notes", True) else None
-    features = order_features(care_orders, config.table("order_procedures"), config.table("patient_insurance"), notes)
-    return train_and_score(care_orders, features, config["output"], date.fromisoformat(config["test_from"]))
+    test_from = date.fromisoformat(config["test_from"])
+    return train_and_score(config.table("care_orders"), _features(config), config["output"], test_from)
+
+
+def score_prior_auth(config: Config) -> DataFrame:
+    """Score the orders with a model that an earlier run saved."""
+    return apply_model(config.table("care_orders"), _features(config), config["model"], config["output"])
 
 
 def scrape_pages(config: Config) -> DataFrame:
@@ -230,10 +231,16 @@ def stream_deadlines(config: Config) -> KeyedTable:
     return table
 
 
+def overdue_orders(config: Config) -> DataFrame:
+    """List the orders in the table of stream-deadlines that left the worklist without a document."""
+    deadlines = order_streams.deadline_table(config.spark, config["target"]).read()
+    return Run(config["output"]).save("overdue_orders", order_streams.overdue_orders(deadlines, config.today()))
+
+
 def stream_matches(config: Config) -> KeyedTable:
     """Pair prints with downloads as the log arrives."""
     table = download_streams.match_table(config.spark, config["target"])
-    log, history = config.arrivals("download_log"), config.target("history")
+    log, history = config.arrivals("download_log"), config["history"]
     download_streams.track_matches(log, history, table, config.schedule()).awaitTermination()
     return table
 
@@ -241,7 +248,7 @@ def stream_matches(config: Config) -> KeyedTable:
 def stream_settlements(config: Config) -> KeyedTable:
     """Decide when downloads are complete as the log arrives."""
     table = download_streams.settlement_table(config.spark, config["target"])
-    log, history = config.arrivals("download_log"), config.target("history")
+    log, history = config.arrivals("download_log"), config["history"]
     download_streams.track_settlements(log, history, table, config.schedule()).awaitTermination()
     return table
 
@@ -250,6 +257,11 @@ def _book(config: Config) -> orders.OrderBook:
     return orders.OrderBook(*map(config.table, orders.ORDER_TABLES))
 
 
+def _features(config: Config) -> DataFrame:
+    notes = config.table("order_documents") if config.get("use_notes", True) else None
+    return order_features(*map(config.table, ("care_orders", "order_procedures", "patient_insurance")), notes)
+
+
 def _waiting(config: Config) -> DataFrame:
     folder = config.get("folder", UPLOAD_FOLDER)
     return waiting_files(config.files("folder_files", [folder]), folder)

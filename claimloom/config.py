@@ -13,7 +13,7 @@ from claimloom.functions.paths import directly_in
 from claimloom.operators.columns import rename_columns
 from claimloom.sources.datasets import read_table
 from claimloom.sources.files import list_files
-from claimloom.sources.jdbc import CONNECTIONS, Database, DatabaseRows, DatabaseTable
+from claimloom.sources.jdbc import Database, DatabaseRows, DatabaseTable, Split
 from claimloom.sources.stored import BatchTable, Table
 from claimloom.streaming.batches import Schedule, arriving_files, arriving_rows
 
@@ -72,12 +72,15 @@ class Config:
             return Database(self["url"], properties)
         return Database.sql_server(self["host"], self["port"], self["database"], properties)
 
+    def database_table(self) -> DatabaseTable:
+        """The `table` of that database, shared among connections as `split` says."""
+        return DatabaseTable(self.spark, self.database(), self["table"], Split(**self.get("split", {})))
+
     def database_rows(self) -> DatabaseRows:
-        """The `table` or `query` of that database."""
-        connections = self.get("connections", CONNECTIONS)
-        if "query" in self:
-            return DatabaseRows.of_query(self.spark, self.database(), self["query"], connections)
-        return DatabaseTable(self.spark, self.database(), self["table"], connections)
+        """The result of the `query` if there is one, or else the table."""
+        if "query" not in self:
+            return self.database_table()
+        return DatabaseRows.of_query(self.spark, self.database(), self["query"], Split(**self.get("split", {})))
 
     def table(self, name: str) -> DataFrame:
         """A raw table: from the path or database that `tables` gives for it, or else from the `data` folder."""
@@ -86,14 +89,13 @@ class Config:
         if isinstance(path := self["tables"][name], str):
             return self.spark.read.parquet(path)
         source = self.section("tables").section(name)
-        return rename_columns(source.database_rows().read(**source.given("split_column")), source.get("mapping", {}))
+        return rename_columns(source.database_rows().read(), source.get("mapping", {}))
 
     def target(self, name: str = "target") -> Table:
         """The table to load: a Parquet folder if the setting is a path, or else a database table."""
         if isinstance(self[name], str):
             return BatchTable(self.spark, self[name])
-        target = self.section(name)
-        return DatabaseTable(self.spark, target.database(), target["table"], **target.given("connections"))
+        return self.section(name).database_table()
 
     def files(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """The files directly in some folders, or all: listed under `share`, or else from a table of files."""
@@ -110,5 +112,5 @@ class Config:
         return arriving_rows(self.spark, self.section("landing")[table], table, **self.given("files_per_batch"))
 
     def schedule(self) -> Schedule:
-        """A stream's `checkpoint` and its optional `every`."""
-        return Schedule(self["checkpoint"], **self.given("every"))
+        """A stream's `checkpoint` with its optional `every` and `state_partitions`."""
+        return Schedule(self["checkpoint"], **self.given("every", "state_partitions"))

@@ -116,5 +116,5 @@ def fixed_decimals(number: ColumnOrName, width: int, decimals: int = 2) -> Colum
     digits = F.when(size < 2.0**63, F.concat(whole.cast("string"), F.substring(fraction, 2, decimals + 1))).when(
         size < float("inf"), F.call_function("format_number", size, pattern)
     )
-    signed = F.concat(F.when(number < 0, "-").otherwise(""), digits)
+    signed = F.concat(F.when(number.cast("string").startswith("-"), "-").otherwise(""), digits)
     return F.lpad(signed, F.greatest(F.length(signed), F.lit(width)), " ")

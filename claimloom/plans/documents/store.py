@@ -1,6 +1,5 @@
 """The table of stored documents. Contents are compared by digest, so their bytes are never a shuffle key."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,12 +13,13 @@ from claimloom.sources.files import with_bytes
 from claimloom.sources.stored import Table
 
 
-@dataclass(frozen=True)
 class DocumentStore:
     """A document table. Turn `assign_ids` off for a database table that numbers its own rows."""
 
-    table: Table
-    assign_ids: bool = True
+    def __init__(self, table: Table, assign_ids: bool = True):
+        self.table = table
+        self.assign_ids = assign_ids
+        self._highest_id = 0
 
     def add(self, files: DataFrame, linked: DataFrame, load_time: datetime, batch: str) -> None:
         """Store the loadable ones of the `linked` files, all or none, taking their bytes from `files`."""
@@ -38,7 +38,11 @@ class DocumentStore:
         self.table.append(with_bytes(files.join(rows, "file_path")).select(*columns), batch)
 
     def _last_id(self) -> int:
-        return (self.table.read().agg(F.max("document_id")).first()[0] or 0) if self.table.exists() else 0
+        if self.table.exists():
+            # With the filter, each later batch of a stream skips the rows that were there before.
+            newer = self.table.read().where(F.col("document_id") > self._highest_id)
+            self._highest_id = newer.agg(F.max("document_id")).first()[0] or self._highest_id
+        return self._highest_id
 
 
 def fingerprinted(documents: DataFrame) -> DataFrame:

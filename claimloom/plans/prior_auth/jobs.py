@@ -1,4 +1,4 @@
-"""The run that trains, saves, applies and measures the prior-authorization model."""
+"""Runs that train, save, apply and measure the prior-authorization model."""
 
 import logging
 from datetime import date
@@ -28,3 +28,9 @@ def train_and_score(orders: DataFrame, features: DataFrame, output: str, test_fr
     log.info("area under the ROC curve on test orders: %s", area)
     run.save("quality", small_table(orders.sparkSession, [(area,)], "area_under_roc double"))
     return scores.drop("prior_auth")
+
+
+def apply_model(orders: DataFrame, features: DataFrame, model_folder: str, output: str) -> DataFrame:
+    """Write and return the orders' `scores` by the model that an earlier run saved."""
+    scores = model.score(features, orders.sparkSession.read.parquet(model_folder))
+    return Run(output).save("scores", scores.join(orders, "order_id", "left_semi"))

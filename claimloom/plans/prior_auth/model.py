@@ -8,6 +8,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.joins import lookup
 from claimloom.plans.prior_auth.features import BASELINE
 from claimloom.session import cut_lineage, small_table
 
@@ -65,7 +66,7 @@ def score(features: DataFrame, weights: DataFrame) -> DataFrame:
     # Whole millionths add up the same in any order, so orders with the same features score exactly alike.
     millionths = weights.select("feature", F.round(F.col("weight") * 1e6).cast("long").alias("weight"))
     return (
-        features.join(F.broadcast(millionths), "feature")
+        lookup(features, millionths, ["feature"], "inner")
         .groupBy("order_id")
         .agg(F.sum("weight").alias("log_odds"), F.bool_or(F.col("feature") == BASELINE).alias("eligible"))
         .where("eligible")

@@ -1,5 +1,6 @@
 """The run that hands the day's accounts to whoever fetches their charts."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,13 @@ from pyspark.sql import DataFrame
 from claimloom.plans.worklist.orders import LOOKBACK_DAYS, PRACTICE_ID, OrderBook, worklist
 from claimloom.sources.stored import Run
 
+log = logging.getLogger(__name__)
+
 
 def write_worklist(
     book: OrderBook, output: str, today: date, practice_id: int = PRACTICE_ID, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Write a practice's `accounts` under `output`, log how many there are, and return them."""
-    return Run(output).save("accounts", worklist(book, today, practice_id, lookback_days))
+    accounts = Run(output).save("accounts", worklist(book, today, practice_id, lookback_days))
+    log.info("practice %s has %d accounts on its worklist", practice_id, accounts.count())
+    return accounts

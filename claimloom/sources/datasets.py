@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.hadoop import size_in_bytes
+from claimloom.sources.hadoop import files_and_bytes
 
 # The day that the ready-made queries take as the present. Jobs take the day as an argument.
 REPORTING_DAY = date(2025, 3, 31)
@@ -58,6 +58,7 @@ def read_for_heavy_rows(spark: SparkSession, data_dir: str, name: str) -> DataFr
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or size_in_bytes(spark, table_path(data_dir, name)) >= cores * ROW_GROUP_BYTES:
+    files, size = files_and_bytes(spark, table_path(data_dir, name))
+    if files >= cores or size >= cores * ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores, rows.columns[0])

@@ -102,7 +102,7 @@ def with_bytes(files: DataFrame) -> DataFrame:
         for batch in batches:
             contents, held = [], 0
             for done, location in enumerate(batch["location"].to_pylist(), start=1):
-                contents.append(read_file(location))
+                contents.append(_read_file(location))
                 held += len(contents[-1])
                 if held >= BATCH_BYTES or done == len(batch):
                     fetched = batch.slice(done - len(contents), len(contents))
@@ -119,40 +119,42 @@ def with_bytes(files: DataFrame) -> DataFrame:
 def write_files(files: DataFrame, root: str) -> int:
     """Write each row's `file_bytes` to its `file_path` under `root`, and return how many there were.
 
-    A file appears whole or not at all, so a task can safely run twice.
+    Files are written in a folder of this call's own and then moved into place. So a file appears whole
+    or not at all, a task can safely run twice, and a lost executor leaves nothing behind.
     """
     root = qualified(files.sparkSession, root).rstrip("/")
+    unfinished = f".unfinished-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = _locate(root)
         for batch in batches:
-            for file_path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
-                if ".." in file_path.split("/"):
-                    raise ValueError(f"{file_path!r} would leave the output folder")
-                write_file(f"{root}/{file_path}", content.as_buffer())
+            paths = batch["file_path"].to_pylist()
+            if escaping := [path for path in paths if ".." in path.split("/")]:
+                raise ValueError(f"{escaping[0]!r} would leave the output folder")
+            for folder in set(map(posixpath.dirname, paths)):
+                filesystem.create_dir(f"{base}/{folder}")
+            attempt = f"{base}/{unfinished}/{uuid.uuid4().hex}"
+            for path, content in zip(paths, batch["file_bytes"], strict=True):
+                with filesystem.open_output_stream(attempt) as stream:
+                    stream.write(content.as_buffer())
+                filesystem.move(attempt, f"{base}/{path}")
             yield pa.record_batch({"files": [len(batch)]})
 
-    written = files.select("file_path", "file_bytes").mapInArrow(write, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
+    store, root_path = _locate(root)
+    store.create_dir(f"{root_path}/{unfinished}")
+    try:
+        written = files.select("file_path", "file_bytes").mapInArrow(write, "files long")
+        return written.agg(F.sum("files")).first()[0] or 0
+    finally:
+        store.delete_dir(f"{root_path}/{unfinished}")
 
 
-def read_file(location: str) -> bytes:
-    """The bytes of one file."""
+def _read_file(location: str) -> bytes:
     filesystem, path = _locate(location)
     with filesystem.open_input_file(path) as stream:
         return stream.read()
 
 
-def write_file(location: str, content: bytes | pa.Buffer) -> None:
-    """Write one file under a temporary name, then give it its own."""
-    filesystem, path = _locate(location)
-    folder = posixpath.dirname(path)
-    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
-    filesystem.create_dir(folder)
-    with filesystem.open_output_stream(partial, compression=None) as stream:
-        stream.write(content)
-    filesystem.move(partial, path)
-
-
 def _locate(location: str) -> tuple[FileSystem, str]:
     """The store and path of a location. It is split by hand, as names may hold '%', '#' or '?'."""
     scheme, authority, path = re.fullmatch(r"(?s)(?:([a-z][\w+.-]*):(?://([^/]*))?)?(.*)", location).groups()

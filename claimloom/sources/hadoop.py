@@ -1,4 +1,4 @@
-"""The few questions about paths that must be answered by the file system Spark itself uses."""
+"""The few operations on paths that must go through the file system that Spark itself uses."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -15,14 +15,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files there are at or under a path, and their total size."""
     filesystem, hadoop_path = _resolve(spark, path)
-    return filesystem.getContentSummary(hadoop_path).getLength()
+    summary = filesystem.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
 
 
-def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The sorted names of the subfolders that hold a file of this name; none if `folder` is missing."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    filesystem, pattern = _resolve(spark, f"{literal}/*/{file_name}")
-    return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(pattern) or [])
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.createNewFile(hadoop_path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names directly in a folder; none if it is missing."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    if not filesystem.exists(hadoop_path):
+        return set()
+    return {status.getPath().getName() for status in filesystem.listStatus(hadoop_path)}

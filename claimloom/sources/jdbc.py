@@ -5,6 +5,7 @@ retried task can add its rows twice. Loads therefore go to a side table in paral
 count checked, and are then published in one transaction.
 """
 
+import itertools
 import logging
 import re
 import uuid
@@ -17,6 +18,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions import named
 from claimloom.operators.ranking import balanced_ranges
 
 log = logging.getLogger(__name__)
@@ -53,51 +55,59 @@ class Database:
         return {**tuning, **self.properties}
 
 
+@dataclass(frozen=True)
+class Split:
+    """How work is shared among connections. Without a whole-number `column`, reading uses only one.
+
+    Reads go in equal strides of the column. Configured `bounds` go stale as a table grows, so they
+    are widened to the column's real extent, and filter nothing. With `balance`, the ranges hold equal
+    numbers of rows instead, which costs a pass over the column and suits ids with wide gaps.
+    """
+
+    column: str | None = None
+    bounds: Sequence[int] = ()
+    balance: bool = False
+    connections: int = CONNECTIONS
+
+
 class DatabaseRows:
     """A table, or the result of a query, that the database hands over through several connections."""
 
-    def __init__(self, spark: SparkSession, database: Database, relation: str, connections: int = CONNECTIONS):
+    def __init__(self, spark: SparkSession, database: Database, relation: str, split: Split | None = None):
         self.spark = spark
         self.database = database
         self.relation = relation
-        self.connections = connections
+        self.split = split or Split()
 
-    @classmethod
-    def of_query(
-        cls, spark: SparkSession, database: Database, query: str, connections: int = CONNECTIONS
-    ) -> "DatabaseRows":
+    @staticmethod
+    def of_query(spark: SparkSession, database: Database, query: str, split: Split | None = None) -> "DatabaseRows":
         """The result of SQL that the database runs. Pass values as filters on `read()`, never in the SQL."""
-        return DatabaseRows(spark, database, f"({query}) answer", connections)
-
-    def read(self, split_column: str | None = None, bounds: Sequence[int] = ()) -> DataFrame:
-        """All rows, in parallel strides of a whole-number column if one is given.
-
-        Configured bounds go stale as a table grows, and everything beyond them would come through
-        one connection. They are therefore widened to the column's real extent, and filter nothing.
-        """
-        if split_column:
-            with self._connection() as connection:
-                column = connection.quote(split_column)
-                extent = connection.query(f"SELECT MIN({column}), MAX({column}) FROM {self.relation}")[0]
-            if ends := [int(end) for end in (*extent, *bounds) if end is not None]:
-                return self._scan(
-                    column=split_column, lowerBound=min(ends), upperBound=max(ends), numPartitions=self.connections
-                )
-        return self._scan()
-
-    def read_balanced(self, split_column: str) -> DataFrame:
-        """All rows, in ranges of equal size. This costs a pass over the column, and suits ids with wide gaps."""
-        ids = self.read(split_column).select(F.col(f"`{split_column}`").alias("id"))
-        cuts = sorted(row.high_id for row in balanced_ranges(ids, "id", self.connections).collect())[:-1]
-        if not cuts:
+        return DatabaseRows(spark, database, f"({query}) answer", split)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        split = self.split
+        if not split.column:
             return self._scan()
         with self._connection() as connection:
-            column = connection.quote(split_column)
-        middle = [f"{column} > {low} AND {column} <= {high}" for low, high in zip(cuts, cuts[1:])]
+            column = connection.quote(split.column)
+            extent = connection.query(f"SELECT MIN({column}), MAX({column}) FROM {self.relation}")[0]
+        ends = [int(end) for end in (*extent, *split.bounds) if end is not None] or [0]
+        rows = self._scan(
+            column=split.column, lowerBound=min(ends), upperBound=max(ends), numPartitions=split.connections
+        )
+        if not split.balance:
+            return rows
+        ranges = balanced_ranges(rows.select(named(split.column).alias("id")), "id", split.connections).collect()
+        if not (cuts := sorted(found.high_id for found in ranges)[:-1]):
+            return rows
+        middle = [f"{column} > {low} AND {column} <= {high}" for low, high in itertools.pairwise(cuts)]
         return self._scan(predicates=[f"{column} <= {cuts[0]} OR {column} IS NULL", *middle, f"{column} > {cuts[-1]}"])
 
-    def _scan(self, **split: object) -> DataFrame:
-        return self.spark.read.jdbc(self.database.url, self.relation, properties=self.database.options(), **split)
+    def _scan(self, **partitioning: object) -> DataFrame:
+        return self.spark.read.jdbc(
+            self.database.url, self.relation, properties=self.database.options(), **partitioning
+        )
 
     @contextmanager
     def _connection(self) -> Iterator["_Connection"]:
@@ -120,10 +130,10 @@ class DatabaseTable(DatabaseRows):
     The names of appended batches are kept in `<name>_batches`, in the same transaction as their rows.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, connections: int = CONNECTIONS):
+    def __init__(self, spark: SparkSession, database: Database, name: str, split: Split | None = None):
         if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", name, re.ASCII):
             raise ValueError(f"not a table name: {name!r}")
-        super().__init__(spark, database, name, connections)
+        super().__init__(spark, database, name, split)
         self._batch_log = f"{name}_batches"
 
     def exists(self) -> bool:
@@ -185,7 +195,7 @@ class DatabaseTable(DatabaseRows):
 
     def _send(self, rows: DataFrame, side_table: str) -> int:
         sent = Observation()
-        counted = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows"))
+        counted = rows.repartition(self.split.connections).observe(sent, F.count("*").alias("rows"))
         counted.write.jdbc(self.database.url, side_table, properties=self.database.options())
         return sent.get["rows"]
 

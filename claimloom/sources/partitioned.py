@@ -15,8 +15,8 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from claimloom.sources.files import write_file, write_files
-from claimloom.sources.hadoop import qualified
+from claimloom.sources import hadoop
+from claimloom.sources.files import write_files
 
 BATCHES_PER_FILE = 50
 
@@ -48,4 +48,4 @@ def write_per_key(rows: DataFrame, folder: str, key: str) -> None:
                 yield pa.record_batch({"file_path": [file_path], "file_bytes": [content.getvalue().to_pybytes()]})
 
     write_files(rows.sortWithinPartitions(key).mapInArrow(encode, "file_path string, file_bytes binary"), folder)
-    write_file(f"{qualified(rows.sparkSession, folder)}/_SUCCESS", b"")
+    hadoop.touch(rows.sparkSession, f"{folder}/_SUCCESS")

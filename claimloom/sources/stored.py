@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.sources.hadoop import subfolders_holding
+from claimloom.sources import hadoop
 
 log = logging.getLogger(__name__)
 
+# The names of subfolders that hold the whole table. A snapshot keeps the earlier batches; a replacement does not.
 SNAPSHOT = "snapshot"
+REPLACEMENT = "replacement"
 
 
 class Table(Protocol):
@@ -49,21 +51,23 @@ class BatchTable:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._schema: StructType | None = None
+        self._finished: set[str] = set()
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name is already in."""
-        if not re.fullmatch(r"[\w-]+", batch, re.ASCII) or batch == SNAPSHOT:
+        if not re.fullmatch(r"[\w-]+", batch, re.ASCII) or batch in (SNAPSHOT, REPLACEMENT):
             raise ValueError(f"not a usable batch name: {batch!r}")
         if batch not in self.batches():
             self._write(rows, batch)
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content, and return their number. Older subfolders are no longer read."""
-        return self._write(rows, SNAPSHOT)
+        return self._write(rows, REPLACEMENT)
 
     def batches(self) -> list[str]:
         """The names of the batches that are in, oldest first."""
-        return [name for name in map(_batch_name, self._parts()) if name != SNAPSHOT]
+        names = map(_batch_name, self._parts_since(REPLACEMENT))
+        return [name for name in names if name not in (SNAPSHOT, REPLACEMENT)]
 
     def exists(self) -> bool:
         """Whether any batch is in."""
@@ -71,19 +75,24 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows of the batches that are in now; later batches do not change the result."""
-        parts = self._live_parts()
+        parts = self._parts_since(SNAPSHOT, REPLACEMENT)
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self.folder}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*[f"{self.folder}/{part}" for part in parts])
 
     def _parts(self) -> list[str]:
-        return subfolders_holding(self.spark, self.folder, "_SUCCESS")
-
-    def _live_parts(self) -> list[str]:
+        """The finished subfolders, oldest first. A finished one stays so, and is not checked again."""
+        names = hadoop.names_in(self.spark, self.folder)
+        for name in names - self._finished:
+            if hadoop.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+                self._finished.add(name)
+        return sorted(names & self._finished)
+
+    def _parts_since(self, *names: str) -> list[str]:
         parts = self._parts()
-        snapshots = [index for index, part in enumerate(parts) if _batch_name(part) == SNAPSHOT]
-        return parts[max(snapshots, default=0) :]
+        starts = [index for index, part in enumerate(parts) if _batch_name(part) in names]
+        return parts[max(starts, default=0) :]
 
     def _write(self, rows: DataFrame, batch: str) -> int:
         serial = max((int(part.split(".")[0]) for part in self._parts()), default=0) + 1
@@ -114,8 +123,8 @@ class KeyedTable(BatchTable):
     def upsert(self, changes: DataFrame, batch: str) -> None:
         """Insert new keys and update known ones, unless a batch of this name is already in."""
         self.append(changes, batch)
-        if len(self._live_parts()) > self.snapshot_every:
-            self.replace(self.read())
+        if len(self._parts_since(SNAPSHOT, REPLACEMENT)) > self.snapshot_every:
+            self._write(self.read(), SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

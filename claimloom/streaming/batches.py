@@ -12,17 +12,20 @@ from claimloom.sources.hadoop import qualified
 from claimloom.sources.stored import KeyedTable
 
 FILES_PER_BATCH = 1000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and how often it looks for more, such as '1 minute'.
 
-    Without `every`, the stream works through what has arrived and then stops.
+    Without `every`, the stream works through what has arrived and then stops. `state_partitions`
+    sizes the state of an aggregation for the life of the checkpoint; the default is the session's.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
@@ -47,7 +50,14 @@ class Schedule:
                 changes.write.format("noop").mode("append").save()
             table.upsert(changes, batch)
 
-        return self.start(aggregates, upsert, "update")
+        # A stream takes its own copy of the session's settings as it starts.
+        settings = aggregates.sparkSession.conf
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return self.start(aggregates, upsert, "update")
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)
 
 
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -1,8 +1,8 @@
 """The download robots' decisions, kept current as their log streams in.
 
 A late row can overturn a decision of any age. Rather than holding the whole log in the state store,
-each batch is added to a stored history, and just the decisions that it can affect are made again by
-the batch rules. The history is sorted by time, so only the row groups of the batch's period are read.
+each batch is added to a `history` folder, partitioned by day, and just the decisions that it can
+affect are made again by the batch rules.
 Until its wait has passed, a timed-out decision is provisional.
 """
 
@@ -15,7 +15,8 @@ from claimloom.operators.blocks import BLOCK, block_of, overlapping_blocks
 from claimloom.operators.joins import having_match
 from claimloom.operators.ranking import last_per_key
 from claimloom.plans.downloads import log as rules
-from claimloom.sources.stored import KeyedTable, Table
+from claimloom.sources.hadoop import names_in
+from claimloom.sources.stored import KeyedTable
 from claimloom.streaming.batches import Schedule
 
 
@@ -24,12 +25,12 @@ def match_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, lambda rows: last_per_key(rows, ["log_id"], rules.sighting_rank("seen_at")))
 
 
-def track_matches(log: DataFrame, history: Table, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def track_matches(log: DataFrame, history: str, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Keep one result per print. A print and a poll meet in the batch that brings the later of the two."""
     wait, second = rules.APPEAR_SECONDS, rules.epoch_second("logged_at")
 
     def rematch(rows: DataFrame, batch: str) -> None:
-        period = _remember(rows, batch, history, "logged_at", margin=wait)
+        period = _remember(rows, history, "logged_at", margin=wait)
         touched = overlapping_blocks(rows, second, wait, behind=wait, ahead=wait)
         nearby = having_match(period.withColumn(BLOCK, block_of(second, wait)), touched, ["folder", BLOCK])
         table.upsert(rules.match_prints(nearby), batch)
@@ -42,22 +43,31 @@ def settlement_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, lambda rows: last_per_key(rows, rules.DOWNLOAD, ["revision"]))
 
 
-def track_settlements(log: DataFrame, history: Table, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def track_settlements(log: DataFrame, history: str, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Keep one decision per download, revised whenever another poll of it arrives."""
 
     def resettle(polls: DataFrame, batch: str) -> None:
-        known = having_match(_remember(polls, batch, history, "created_at"), polls, rules.DOWNLOAD)
-        table.upsert(rules.settle_downloads(known).withColumn("revision", F.lit(len(history.batches()))), batch)
+        known = having_match(_remember(polls, history, "created_at"), polls, rules.DOWNLOAD)
+        table.upsert(rules.settle_downloads(known).withColumn("revision", F.lit(len(table.batches()))), batch)
 
     return schedule.start(rules.sized_polls(log), resettle)
 
 
-def _remember(rows: DataFrame, batch: str, history: Table, time: str, margin: int = 0) -> DataFrame:
-    """Add a batch to the history, and return the history of the period that it spans."""
-    history.append(rows.sortWithinPartitions(time), batch)
-    first, last = rows.agg(F.min(time), F.max(time)).toArrow().to_pylist()[0].values()
-    if first is None:
+def _remember(rows: DataFrame, history: str, time: str, margin: int = 0) -> DataFrame:
+    """Add a batch to the history, and return the history within `margin` seconds of its periods.
+
+    The rules ignore repeated rows, so a plain append is safe even when a batch is replayed. Only the
+    folders of the days that the batch touches are opened; one row per such day is collected.
+    """
+    moment = F.col(time)
+    by_day = rows.withColumn("day", F.to_date(moment)).sortWithinPartitions("day", time)
+    by_day.write.mode("append").partitionBy("day").parquet(history)
+
+    spans = by_day.groupBy("day").agg(F.min(moment) - seconds(margin), F.max(moment) + seconds(margin)).collect()
+    if not spans:
         return rows
-    return history.read().where(
-        F.col(time).between(wall_clock(first) - seconds(margin), wall_clock(last) + seconds(margin))
-    )
+    days = {f"day={day}" for own, first, last in spans for day in (own, first.date(), last.date())}
+    folders = [f"{history}/{day}" for day in sorted(days & names_in(rows.sparkSession, history))]
+    first, last = min(span[1] for span in spans), max(span[2] for span in spans)
+    known = rows.sparkSession.read.schema(rows.schema).parquet(*folders)
+    return known.where(moment.between(wall_clock(first), wall_clock(last)))

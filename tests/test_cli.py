@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from datetime import date
 
 import pytest
 
@@ -34,7 +35,6 @@ JOBS = {
     "load-feeds": ({}, "output/outcomes/*/_SUCCESS"),
     "merge-policies": ({"feed": "eligibility"}, "target/*/_SUCCESS"),
     "register-policies": ({"feed": "eligibility"}, "target/000000002.*/_SUCCESS"),
-    "predict-prior-auth": ({"test_from": "2025-03-28", "use_notes": False}, "output/model/*/_SUCCESS"),
     "scrape-pages": (
         {"rules": {"link": {"select": [{"tag": "a"}], "fields": {"text": {}}}}}, "output/records/*/_SUCCESS"
     ),
@@ -69,11 +69,29 @@ def test_the_job_runs_and_leaves_its_output(run, tmp_path, job):
     assert list(tmp_path.glob(pattern))
 
 
+def test_a_saved_model_gives_the_same_scores_later(spark, run, tmp_path):
+    assert run("predict-prior-auth", test_from="2025-03-28", use_notes=False) == 0
+    (model,) = tmp_path.glob("output/model/*")
+    assert run("score-prior-auth", model=str(model), use_notes=False, output=str(tmp_path / "later")) == 0
+    first, later = (spark.read.parquet(str(tmp_path / folder / "scores")) for folder in ("output", "later"))
+    assert rows_of(later, "order_id", "score") == rows_of(first, "order_id", "score")
+
+
+def test_orders_become_overdue_as_days_pass_without_new_rows(spark, run, tmp_path):
+    assert run("stream-deadlines", state_partitions=2) == 0
+    for day in ("2025-03-30", "2025-03-31"):
+        assert run("overdue-orders", today=day, output=str(tmp_path / day)) == 0
+        overdue = spark.read.parquet(str(tmp_path / day / "overdue_orders"))
+        assert max(rows_of(overdue, "due_day")) == (date.fromisoformat(day),)
+
+
 def test_the_worklist_can_read_its_orders_from_a_database(spark, run, awkward_dir, database, tmp_path):
     DatabaseTable(spark, database, "orders").replace(
         read_table(spark, awkward_dir, "care_orders").withColumnRenamed("order_id", "Order ID")
     )
-    source = {"url": database.url, "table": "orders", "split_column": "Order ID", "mapping": {"Order ID": "order_id"}}
+    source = (
+        {"url": database.url, "table": "orders", "split": {"column": "Order ID"}, "mapping": {"Order ID": "order_id"}}
+    )
 
     assert run("worklist", tables={"care_orders": source}, practice_id=7, today="2025-04-06", lookback_days=10) == 0
 

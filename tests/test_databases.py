@@ -8,29 +8,29 @@ from claimloom.plans.databases.jobs import copy_table, fetch_highest_orders
 from claimloom.plans.databases.queries import balanced_copy_ranges
 from claimloom.session import small_table
 from claimloom.sources.datasets import read_table
-from claimloom.sources.jdbc import Database, DatabaseRows, DatabaseTable
+from claimloom.sources.jdbc import Database, DatabaseRows, DatabaseTable, Split
 from tests.support import final_plan, rows_of, table_rows
 
 
 def test_a_copy_keeps_every_value_and_replaces_the_target(spark, awkward_dir, database):
     policies = read_table(spark, awkward_dir, "patient_insurance")
-    source, target = DatabaseTable(spark, database, "policies"), DatabaseTable(spark, database, "other.policies")
-    source.replace(policies)
+    DatabaseTable(spark, database, "policies").replace(policies)
+    target = DatabaseTable(spark, database, "other.policies")
     target.replace(spark.range(3))
 
-    for balance in (False, True):
-        report = copy_table(
-            source, target, {"map_id": "ID", "policy_no": "Policy No", "gone": "x"}, "map_id", [9, 30], balance
-        )
+    for split in (Split("map_id", bounds=[9, 30]), Split("map_id", balance=True)):
+        source = DatabaseTable(spark, database, "policies", split)
+        report = copy_table(source, target, {"map_id": "ID", "policy_no": "Policy No", "gone": "x"})
         assert report.rows == policies.count()
         assert target.read().columns[:4] == ["ID", "patient_id", "insurance_id", "Policy No"]
-        assert rows_of(target.read("ID")) == rows_of(policies)
+        assert rows_of(target.read()) == rows_of(policies)
 
 
 def test_reads_are_spread_over_the_connections(spark, database):
-    table = DatabaseTable(spark, database, "ids", connections=4)
-    table.replace(spark.range(400).selectExpr("id AS `Even Id`", "nullif(id * id * id, 0) AS `Gappy Id`"))
-    for rows in (table.read("Even Id", bounds=[1, 10]), table.read_balanced("Gappy Id")):
+    ids = spark.range(400).selectExpr("id AS `Even Id`", "nullif(id * id * id, 0) AS `Gappy Id`")
+    DatabaseTable(spark, database, "ids").replace(ids)
+    for split in (Split("Even Id", bounds=[1, 10], connections=4), Split("Gappy Id", balance=True, connections=4)):
+        rows = DatabaseTable(spark, database, "ids", split).read()
         sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
         assert sum(sizes) == 400
         assert sizes == pytest.approx([100] * 4, abs=3)
@@ -72,7 +72,7 @@ def test_accounts_are_values_and_compare_exactly(spark, database, max_pushed):
         small_table(spark, list(enumerate(accounts)), "ID long, ACCT string")
     )
     query = 'SELECT id AS "order_id", CAST(acct AS VARCHAR(50)) AS "account" FROM orders'
-    orders = DatabaseRows.of_query(spark, database, query).read("order_id")
+    orders = DatabaseRows.of_query(spark, database, query, Split("order_id")).read()
     wanted = small_table(spark, [("100",), ("100",), ("404",), (accounts[-1],), (None,)], "account_number string")
 
     found = fetch_highest_orders(orders, wanted, max_pushed)

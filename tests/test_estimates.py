@@ -1,5 +1,6 @@
 """Sketches against exact answers, and predictions against held-out orders."""
 
+import os
 from collections import defaultdict
 from datetime import date, datetime
 
@@ -82,6 +83,15 @@ def test_every_eligible_order_is_scored_and_held_out_ones_are_ranked_well(
         assert area_under_curve(rows_of(scored), labels) >= least_area
 
 
+@pytest.mark.parametrize(
+    ("query", "least_area"), [(queries.predict_prior_auth, 0.82), (queries.predict_prior_auth_at_intake, 0.7)]
+)
+def test_more_training_orders_give_a_better_ranking(spark, query, least_area):
+    larger_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = {row[0]: row[-1] for row in table_rows(larger_dir, "care_orders")}
+    assert area_under_curve(rows_of(query(spark, larger_dir)), labels) >= least_area
+
+
 def test_held_out_labels_never_reach_the_model_and_alike_orders_score_alike(spark, sample_dir, tmp_path):
     book, march = OrderBook.read(spark, sample_dir), date(2025, 3, 1)
     features = order_features(book.orders, book.procedures, book.policies)

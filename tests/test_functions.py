@@ -56,9 +56,9 @@ def test_text_functions(spark, function, plain):
 
 @given(st.lists(st.floats(-9e18, 9e18) | st.integers(-(10**6), 10**6).map(lambda n: n / 1000), min_size=300))
 def test_fixed_decimals_uses_the_exact_value(spark, numbers):
-    numbers = [*numbers, *(thousandths / 1000 for thousandths in range(5, 3000, 10))]
+    numbers = [*numbers, -0.0, *(thousandths / 1000 for thousandths in range(5, 3000, 10))]
     shown = evaluate(spark, text.fixed_decimals("x", 10), "x double", [*numbers, None, math.nan, -math.inf])
-    assert shown == [*(f"{number + 0.0:10.2f}" for number in numbers), None, None, None]
+    assert shown == [*(f"{number:10.2f}" for number in numbers), None, None, None]
 
 
 def test_templates_take_values_verbatim(spark):

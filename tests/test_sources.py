@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimloom.operators.ranking import last_per_key
-from claimloom.session import scratch_folder, shared_folder, small_table
-from claimloom.sources import files
+from claimloom.session import cut_lineage, scratch_folder, shared_folder, small_table
+from claimloom.sources import files, partitioned
 from claimloom.sources.delimited import read_lines
 from claimloom.sources.jdbc import DatabaseTable
 from claimloom.sources.stored import BatchTable, KeyedTable
@@ -34,7 +34,16 @@ def test_every_file_is_written_listed_and_read_back(spark, tmp_path, monkeypatch
 def test_a_path_cannot_leave_the_output_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="leave the output folder"):
         files.write_files(small_table(spark, [("a/../../x", b"")], FILES), str(tmp_path / "out"))
-    assert not (tmp_path / "x").exists()
+    assert list(tmp_path.rglob("*")) == [tmp_path / "out"]
+
+
+def test_tasks_that_run_twice_write_each_key_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "BATCHES_PER_FILE", 2)
+    rows = cut_lineage(spark.range(0, 300, 1, 3).selectExpr("id", "if(id % 9 = 0, 'a/b: 5%é', 'hot') AS name"))
+    with sql_settings(spark, {"execution.arrow.maxRecordsPerBatch": 7}):
+        for _ in range(2):
+            partitioned.write_per_key(rows, str(tmp_path), "name")
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(rows)
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -78,6 +87,7 @@ def test_replacing_may_change_the_columns(spark, table):
     table.append(spark.range(3), "first")
     assert table.replace(spark.range(1).select(F.lit("x").alias("New Name"))) == 1
     assert [row.asDict() for row in table.read().collect()] == [{"New Name": "x"}]
+    assert table.batches() == []
 
 
 def test_snapshots_bound_what_is_read_and_keep_replays_harmless(spark, tmp_path):

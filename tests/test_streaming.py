@@ -147,11 +147,11 @@ def test_overdue_orders(spark, site):
 
 def test_download_matches(spark, site):
     log, table = site.arrivals("download_log"), downloads.match_table(spark, site.path("matches"))
-    run_with_stops(lambda: downloads.track_matches(log, site.table("history"), table, site.schedule), table)
+    run_with_stops(lambda: downloads.track_matches(log, site.path("history"), table, site.schedule), table)
     assert_matches_sql(table.read(), MATCH_DOWNLOADS, site.data_dir)
 
 
 def test_download_settlements(spark, site):
     log, table = site.arrivals("download_log"), downloads.settlement_table(spark, site.path("decisions"))
-    run_with_stops(lambda: downloads.track_settlements(log, site.table("history"), table, site.schedule), table)
+    run_with_stops(lambda: downloads.track_settlements(log, site.path("history"), table, site.schedule), table)
     assert_matches_sql(table.read().drop("revision"), SETTLED_FILES, site.data_dir)
