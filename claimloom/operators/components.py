@@ -1,9 +1,9 @@
 """Groups of members that are joined by chains of shared links, however long.
 
-Members of a link are tied to its smallest member, never to each other, so a link shared by
-millions costs one edge each. The graph is then contracted level by level: every task merges the
-edges it holds into stars, and stars that share a node become the next, smaller graph. Centres are
-chosen by a hash that changes with the level, so a chain shrinks by a constant factor each time.
+Members of a link are tied into a tree, never each to each, so a link shared by millions costs one
+edge per member. The graph is then contracted level by level: every task merges the edges it holds
+into stars, and stars that share a node become the next, smaller graph. Centres are chosen by a hash
+that changes with the level, so a chain shrinks by a constant factor each time.
 """
 
 import math
@@ -11,13 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup
 from claimloom.session import cut_lineage
 
 EDGES_PER_TASK = 500_000
+SHARES_PER_LINK = 4096
 
 
 def linked_groups(members: DataFrame, member: str, link: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -27,10 +28,7 @@ def linked_groups(members: DataFrame, member: str, link: str, edges_per_task: in
     """
     pairs = members.select(F.col(member).alias("node"), F.col(link).alias("link"))
     pairs = cut_lineage(pairs.where(F.col("node").isNotNull()).distinct())
-    hubs = pairs.groupBy("link").agg(F.min("node").alias("other"), F.count("*").alias("members"))
-    edges = lookup(pairs, hubs.where("members > 1"), ["link"], "inner").where("node <> other")
-
-    centres = _centres(edges.select("node", "other"), edges_per_task)
+    centres = _centres(_edges(pairs), edges_per_task)
     groups = centres.groupBy("centre").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     grouped = pairs.select("node").distinct().join(lookup(centres, groups, ["centre"]), "node", "left")
     return grouped.select(
@@ -40,6 +38,19 @@ def linked_groups(members: DataFrame, member: str, link: str, edges_per_task: in
     )
 
 
+def _edges(pairs: DataFrame) -> DataFrame:
+    """Tie each member of a link to the smallest in its salted share of the link, and those to their smallest."""
+    share = Window.partitionBy("link", F.pmod(F.xxhash64("node"), F.lit(SHARES_PER_LINK)))
+    # Only the smallest members of the shares meet in this window; every other member is alone in it.
+    smallest_members = Window.partitionBy("link", F.nullif("node", "other"))
+    return (
+        pairs.where("link IS NOT NULL")
+        .withColumn("other", F.min("node").over(share))
+        .select("node", F.min("other").over(smallest_members).alias("other"))
+        .where("node <> other")
+    )
+
+
 def _centres(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """For each node of the edges, a `centre` that it shares with exactly the nodes connected to it."""
     levels = []

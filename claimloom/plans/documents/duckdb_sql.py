@@ -1,5 +1,6 @@
 """The document queries, stated in plain SQL."""
 
+from claimloom.plans.duckdb_sql import trim
 from claimloom.plans.worklist.duckdb_sql import JUDGED_ORDERS
 
 # The relations `files`, and `waiting`: the upload folder's files with their account and highest order.
@@ -70,6 +71,17 @@ WINDOW copies AS (PARTITION BY file_bytes ORDER BY document_id)
 QUALIFY document_id <> first_document_id
 """
 
+MISFILED_DOCUMENTS = f"""
+WITH active AS (SELECT *, string_split(documentpath, '_') AS tokens FROM order_documents WHERE isactive = 1)
+SELECT document_id, d.order_id,
+       CASE WHEN lower(documentpath) LIKE '%.pdf' AND len(tokens) >= 3 AND regexp_full_match(tokens[-2], '[0-9]+')
+            THEN tokens[-2] END AS named_account,
+       {trim("account")} AS order_account,
+       CASE WHEN o.order_id IS NULL THEN 'unknown_order' ELSE 'other_account' END AS fault
+FROM active d LEFT JOIN care_orders o ON o.order_id = d.order_id
+WHERE o.order_id IS NULL OR (named_account IS NOT NULL AND named_account IS DISTINCT FROM order_account)
+"""
+
 RESUME_DOCUMENT_LOAD = f"""
 WITH {FILE_RELATIONS}
 SELECT file_name,

@@ -5,7 +5,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.documents import jobs, linking, share
-from claimloom.plans.documents.store import DocumentStore, repeated_documents
+from claimloom.plans.documents.store import DocumentStore, misfiled, repeated_documents
 from claimloom.plans.worklist.orders import OrderBook
 from claimloom.session import scratch_folder
 from claimloom.sources.datasets import REPORTING_DAY, read_table
@@ -59,6 +59,11 @@ def duplicate_stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_documents(read_table(spark, data_dir, "order_documents"))
 
 
+def misfiled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents that hang on an unknown order, or on another account's."""
+    return misfiled(read_table(spark, data_dir, "order_documents"), read_table(spark, data_dir, "care_orders"))
+
+
 def resume_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the upload on a copy of the document table, and tell what became of each file."""
     folder = scratch_folder(spark, "resume")

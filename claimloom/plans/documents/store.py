@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import wall_clock
+from claimloom.functions.strings import trimmed
 from claimloom.operators.joins import lookup
 from claimloom.operators.ranking import first_per_key, number_rows
+from claimloom.plans.documents.names import account_in
 from claimloom.session import cut_lineage
 from claimloom.sources.files import with_bytes
 from claimloom.sources.stored import Table
@@ -83,3 +85,15 @@ def repeated_documents(documents: DataFrame) -> DataFrame:
     return copies.where("document_id > first_document_id").selectExpr(
         "document_id", "first_document_id", "byte_count", "coalesce(order_id = first_order_id, false) AS same_order"
     )
+
+
+def misfiled(documents: DataFrame, orders: DataFrame) -> DataFrame:
+    """The active documents whose order is unknown, or belongs to another account than their name carries."""
+    active = documents.where("isactive = 1").withColumn("named_account", account_in("documentpath"))
+    owners = orders.select("order_id", trimmed("account").alias("order_account"), F.lit(True).alias("is_known"))
+    fault = F.expr(
+        """CASE WHEN is_known IS NULL THEN 'unknown_order'
+                WHEN named_account <> coalesce(order_account, '') THEN 'other_account' END"""
+    )
+    judged = lookup(active, owners, ["order_id"]).withColumn("fault", fault).where("fault IS NOT NULL")
+    return judged.select("document_id", "order_id", "named_account", "order_account", "fault")

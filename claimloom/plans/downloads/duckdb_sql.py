@@ -17,6 +17,12 @@ FROM prints p LEFT JOIN polls q
 QUALIFY row_number() OVER (PARTITION BY p.log_id ORDER BY q.logged_at, q.created_at DESC, q.file_name DESC) = 1
 """
 
+CONTESTED_DOWNLOADS = f"""
+SELECT folder, file_name, created_at, count(account) AS prints, count(DISTINCT account) AS accounts
+FROM ({MATCH_DOWNLOADS}) JOIN (SELECT DISTINCT log_id, folder FROM download_log) USING (log_id)
+WHERE file_name IS NOT NULL GROUP BY ALL HAVING accounts > 1
+"""
+
 SETTLED_FILES = f"""
 WITH {_LOG},
 compared AS (

@@ -82,10 +82,17 @@ def match_prints(
         .withColumn("sighting", F.max("sighting").over(from_then_on))
         .where(F.col("log_id").isNotNull() & ~F.col(BORROWED))
         .withColumn("sighting", F.when(in_time, F.col("sighting")))
-        .select("log_id", "account", "sighting.file_name", "sighting.created_at", "sighting.seen_at")
+        .select("log_id", "account", "folder", "sighting.file_name", "sighting.created_at", "sighting.seen_at")
     )
 
 
+def contested(matches: DataFrame) -> DataFrame:
+    """The downloads that prints of several accounts were matched to. All but one would be the wrong patient's."""
+    claims = matches.dropna(subset=["account", "file_name"]).groupBy(*DOWNLOAD, "account").count()
+    downloads = claims.groupBy(*DOWNLOAD).agg(F.sum("count").alias("prints"), F.count("*").alias("accounts"))
+    return downloads.where("accounts > 1")
+
+
 def settle_downloads(log: DataFrame, wait: int = SETTLE_SECONDS, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Decide for each download when two polls in a row first saw the same size, or that the wait ran out.
 

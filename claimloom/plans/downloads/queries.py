@@ -9,7 +9,12 @@ from claimloom.sources.datasets import read_table
 
 def match_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each print with the PDF that appeared for it, or with nulls if none did in time."""
-    return log.match_prints(read_table(spark, data_dir, "download_log"))
+    return log.match_prints(read_table(spark, data_dir, "download_log")).drop("folder")
+
+
+def contested_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that could have been filed under more than one account."""
+    return log.contested(log.match_prints(read_table(spark, data_dir, "download_log")))
 
 
 def settled_files(spark: SparkSession, data_dir: str) -> DataFrame:

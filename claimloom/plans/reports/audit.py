@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from claimloom.functions import computed_once
 from claimloom.functions.dates import us_date
 from claimloom.functions.strings import matches
+from claimloom.operators.joins import lookup
 from claimloom.plans.reports import layout
 from claimloom.plans.reports.flatten import claim_rows
 from claimloom.plans.reports.layout import cell
+from claimloom.session import cut_lineage
 
 
 def _mentions(grid: DataFrame) -> DataFrame:
@@ -72,3 +74,23 @@ def date_faults(grid: DataFrame) -> DataFrame:
     faulty = lines.withColumn("days", computed_once(days)).withColumn("fault", fault).where("fault IS NOT NULL")
     claim_id = layout.claim_id("header.claimdetails").alias("claim_id")
     return faulty.select("source_file", "row_idx", claim_id, "dos", "first_range.dosrange", "fault")
+
+
+def resent(grid: DataFrame) -> DataFrame:
+    """The files whose non-empty rows all equal those of another file. Staging both would double their claims.
+
+    Of equal files, the one with the shortest name is the `original_file`. A file's fingerprint is
+    the XOR of its rows' digests, which every task can fold on its own share of the rows.
+    """
+    digest = F.md5(F.to_json(F.struct("row_idx", "cells")))
+    halves = [F.bit_xor(F.conv(F.substring("digest", start, 15), 16, 10).cast("long")) for start in (1, 16)]
+    files = cut_lineage(
+        grid.where(F.array_join("cells", "") != "")
+        .withColumn("digest", digest)
+        .groupBy("source_file")
+        .agg(F.array(*halves).alias("fingerprint"), F.count("*").alias("filled_rows"))
+    )
+    shortest = F.min_by("source_file", F.struct(F.length("source_file"), "source_file"))
+    originals = files.groupBy("fingerprint").agg(shortest.alias("original_file"))
+    copies = lookup(files, originals, ["fingerprint"]).where("source_file <> original_file")
+    return copies.select("source_file", "original_file", "filled_rows")

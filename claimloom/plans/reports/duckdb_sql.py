@@ -125,6 +125,16 @@ SELECT source_file, row_idx, claim_id, dos, dosrange,
 FROM dated WHERE fault IS NOT NULL
 """
 
+RESENT_REPORTS = """
+WITH files AS (
+    SELECT source_file, list((row_idx, cells) ORDER BY row_idx) AS content FROM report_rows
+    WHERE array_to_string(cells, '') <> '' GROUP BY source_file)
+SELECT source_file,
+       first_value(source_file) OVER (PARTITION BY content ORDER BY length(source_file), source_file) AS original_file,
+       len(content) AS filled_rows
+FROM files QUALIFY source_file <> original_file
+"""
+
 CLAIM_AGING_BY_INSURER = f"""
 WITH {REPORT_RELATIONS},
 counted AS (

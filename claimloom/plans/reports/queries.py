@@ -56,6 +56,11 @@ def service_date_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.date_faults(_grid(spark, data_dir))
 
 
+def resent_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report files that merely repeat another one."""
+    return audit.resent(_grid(spark, data_dir))
+
+
 def claim_aging_by_insurer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open claims per report date, insurer and age band."""
     return claims.aging_by_insurer(_grid(spark, data_dir), read_table(spark, data_dir, "insurers"))

@@ -41,7 +41,7 @@ def load_settings(files: DataFrame) -> DataFrame:
 
     The topmost row of a parameter wins. The password must be there, but is never returned.
     """
-    rows = under_headers(scan_workbooks(files, PARAMETER_SHEET)).select(
+    rows = under_headers(cut_lineage(scan_workbooks(files, PARAMETER_SHEET))).select(
         "file_path",
         "row_idx",
         cell_under("parameter").alias("parameter"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from claimloom.session import cut_lineage
-from claimloom.sources.hadoop import qualified
+from claimloom.sources.hadoop import exists, qualified
 
 ENTRIES = "file_path string, location string, byte_count long, modified_at timestamp_ntz, is_folder boolean"
 ENTRY_TYPES = pa.schema(
@@ -42,11 +42,13 @@ _remote_stores: dict[str, tuple[FileSystem, str]] = {}
 
 
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), recursive: bool = False) -> DataFrame:
-    """The files in some folders under `root`, as they stand now. A missing folder holds none.
+    """The files in some folders under `root`, as they stand now. The root must exist; a folder need not.
 
     `file_path` is relative to `root`, `location` is absolute and `modified_at` is in UTC. A store
     lists one folder in sequence, so each folder is one task; only names pass through it.
     """
+    if not exists(spark, root):
+        raise FileNotFoundError(f"there is no share at {root}")
     root = qualified(spark, root).rstrip("/")
     names = sorted({folder.rstrip("/") for folder in folders})
     seeds = [(name, posixpath.join(root, name), None, None, True) for name in names]

@@ -2,8 +2,7 @@
 
 A late row can overturn a decision of any age. Rather than holding the whole log in the state store,
 each batch is added to a `history` folder, partitioned by day, and just the decisions that it can
-affect are made again by the batch rules.
-Until its wait has passed, a timed-out decision is provisional.
+affect are made again by the batch rules. Until its wait has passed, a time-out is provisional.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +59,9 @@ def _remember(rows: DataFrame, history: str, time: str, margin: int = 0) -> Data
     folders of the days that the batch touches are opened; one row per such day is collected.
     """
     moment = F.col(time)
-    by_day = rows.withColumn("day", F.to_date(moment)).sortWithinPartitions("day", time)
-    by_day.write.mode("append").partitionBy("day").parquet(history)
+    by_day = rows.withColumn("day", F.to_date(moment))
+    in_order = by_day.hint("rebalance", "day").sortWithinPartitions("day", time)
+    in_order.write.mode("append").partitionBy("day").parquet(history)
 
     spans = by_day.groupBy("day").agg(F.min(moment) - seconds(margin), F.max(moment) + seconds(margin)).collect()
     if not spans:

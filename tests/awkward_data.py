@@ -112,6 +112,9 @@ def _report_rows(pick: random.Random) -> list[tuple]:
         rows += [
             (name, at, cells) for at, cells in zip(positions, _report(pick, 120), strict=True) if pick.random() < 0.9
         ]
+    sent_once = [row[1:] for row in rows if row[0] == "north_2025-02-24.xls"]
+    rows += [("north_2025-02-24 (1).xls", *row) for row in [*sent_once, (99, ["", None])]]
+    rows += [("north_2025-02-24 (2).xls", at + 1, cells) for at, cells in sent_once]
     for name, length in [("fits_2025-01-06.xls", 4000), ("too_long.xls", 4001)]:
         rows += [(name, 0, ["😀" * length]), (name, 1, [*[None] * 12, "1-A"]), (name, 2, ["unused " * 900])]
     pick.shuffle(rows)

@@ -23,7 +23,8 @@ def log_of(spark, prints: list[float], polls: list[tuple]):
 @pytest.mark.parametrize("block_seconds", [7, 60, 100_000_000])
 def test_the_block_length_never_shows_in_the_result(spark, data_dir, block_seconds):
     rows = read_table(spark, data_dir, "download_log")
-    assert_matches_sql(log.match_prints(rows, block_seconds=block_seconds), duckdb_sql.MATCH_DOWNLOADS, data_dir)
+    matches = log.match_prints(rows, block_seconds=block_seconds)
+    assert_matches_sql(matches.drop("folder"), duckdb_sql.MATCH_DOWNLOADS, data_dir)
     assert_matches_sql(log.settle_downloads(rows, block_seconds=block_seconds), duckdb_sql.SETTLED_FILES, data_dir)
 
 

@@ -31,6 +31,11 @@ def test_every_file_is_written_listed_and_read_back(spark, tmp_path, monkeypatch
     assert rows_of(direct, "file_path") == [("a/.y",), ("a/_x",), ("a/é 50%25+#?:*.pdf",)]
 
 
+def test_a_missing_share_is_an_error_and_not_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no share"):
+        files.list_files(spark, str(tmp_path / "unmounted"))
+
+
 def test_a_path_cannot_leave_the_output_folder(spark, tmp_path):
     with pytest.raises(PySparkException, match="leave the output folder"):
         files.write_files(small_table(spark, [("a/../../x", b"")], FILES), str(tmp_path / "out"))

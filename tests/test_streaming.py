@@ -148,7 +148,7 @@ def test_overdue_orders(spark, site):
 def test_download_matches(spark, site):
     log, table = site.arrivals("download_log"), downloads.match_table(spark, site.path("matches"))
     run_with_stops(lambda: downloads.track_matches(log, site.path("history"), table, site.schedule), table)
-    assert_matches_sql(table.read(), MATCH_DOWNLOADS, site.data_dir)
+    assert_matches_sql(table.read().drop("folder"), MATCH_DOWNLOADS, site.data_dir)
 
 
 def test_download_settlements(spark, site):
