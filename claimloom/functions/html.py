@@ -103,15 +103,19 @@ class _Element:
         self.first_text = self.end_text = first_text
 
     def get(self, name: str) -> str | None:
-        for found, *quotings in ATTRIBUTE.findall(self.attributes):
+        for found, double_quoted, single_quoted, bare in ATTRIBUTE.findall(self.attributes):
             if found.lower() == name:
-                return unescape("".join(quotings))
+                return unescape(double_quoted or single_quoted or bare)
         return None
 
     def passes(self, step: Step) -> bool:
-        if any(self.get(name) != text for name, text in step.equals.items()):
-            return False
-        return all(text in (self.get(name) or "") for name, text in step.contains.items())
+        for name, text in step.equals.items():
+            if self.get(name) != text:
+                return False
+        for name, text in step.contains.items():
+            if text not in (self.get(name) or ""):
+                return False
+        return True
 
 
 class _Page:

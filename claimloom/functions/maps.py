@@ -14,14 +14,15 @@ def map_of(values: Mapping[str, ColumnOrName]) -> Column:
     return F.map_filter(F.create_map(*entries), lambda _, value: value.isNotNull())
 
 
-def delete_key(entries: ColumnOrName, key: object) -> Column:
-    """The map without the key, whether or not it has it."""
-    return F.map_filter(entries, lambda held, _: held != key)
+def delete_keys(entries: ColumnOrName, *keys: object) -> Column:
+    """The map without these keys, whether or not it has them."""
+    return F.map_filter(entries, lambda key, _: ~key.isin(*keys))
 
 
-def put(entries: ColumnOrName, key: object, value: object) -> Column:
-    """The map with the key added or replaced."""
-    return F.map_concat(delete_key(entries, key), F.create_map(F.lit(key), F.lit(value)))
+def put(entries: ColumnOrName, values: Mapping[object, object]) -> Column:
+    """The map with these keys added or replaced."""
+    added = F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
+    return F.map_concat(delete_keys(entries, *values), added)
 
 
 def merge_maps(entries: ColumnOrName, overrides: ColumnOrName) -> Column:

@@ -39,7 +39,9 @@ def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
 
 def current_pages(pages: DataFrame, kind: str) -> DataFrame:
     """Each account's latest capture of one kind, even an empty one. Older captures are never parsed."""
-    return last_per_key(pages_of_kind(pages, kind), ["account"], ["captured_at", "page_id"])
+    captures = pages_of_kind(pages, kind)
+    latest = last_per_key(captures.drop("html"), ["account"], ["captured_at", "page_id"])
+    return captures.join(latest, "page_id", "left_semi")
 
 
 def lookup_hits() -> Column:

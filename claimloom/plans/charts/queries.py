@@ -10,17 +10,17 @@ from claimloom.sources.datasets import REPORTING_DAY, read_for_heavy_rows, read_
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "chart_pages")
+    return read_for_heavy_rows(spark, data_dir, "chart_pages")
 
 
 def page_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters of every stored page, in page order."""
-    return pages.encounters(pages.pages_of_kind(read_for_heavy_rows(spark, data_dir, "chart_pages"), "encounters"))
+    return pages.encounters(pages.pages_of_kind(_pages(spark, data_dir), "encounters"))
 
 
 def page_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders and links of every stored document tree, in page order."""
-    return pages.document_links(pages.pages_of_kind(read_for_heavy_rows(spark, data_dir, "chart_pages"), "documents"))
+    return pages.document_links(pages.pages_of_kind(_pages(spark, data_dir), "documents"))
 
 
 def first_lookup_hit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,10 +59,7 @@ def derive_lists(lists: DataFrame, factor: int, partners: int) -> DataFrame:
 
 def edit_maps(rows: DataFrame, look_up: str, put: Mapping[str, str], delete: str) -> DataFrame:
     """Look up a key in each map, set some, delete one and merge in the row's `overrides`: a row per final entry."""
-    edited = F.col("entries")
-    for key, value in put.items():
-        edited = maps.put(edited, key, value)
-    merged = maps.merge_maps(maps.delete_key(edited, delete), "overrides")
+    merged = maps.merge_maps(maps.delete_keys(maps.put("entries", put), delete), "overrides")
     listed = rows.withColumn("looked_up", F.try_element_at("entries", F.lit(look_up))).select(
         "*", F.explode(merged).alias("entry_key", "entry_value")
     )

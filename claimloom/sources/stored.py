@@ -12,8 +12,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimloom.sources import hadoop
@@ -62,7 +61,8 @@ class BatchTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content, and return their number. Older subfolders are no longer read."""
-        return self._write(rows, REPLACEMENT)
+        self._write(rows, REPLACEMENT)
+        return self.read().count()
 
     def batches(self) -> list[str]:
         """The names of the batches that are in, oldest first."""
@@ -94,11 +94,10 @@ class BatchTable:
         starts = [index for index, part in enumerate(parts) if _batch_name(part) in names]
         return parts[max(starts, default=0) :]
 
-    def _write(self, rows: DataFrame, batch: str) -> int:
+    def _write(self, rows: DataFrame, batch: str) -> None:
         serial = max((int(part.split(".")[0]) for part in self._parts()), default=0) + 1
-        count = _write_parquet(rows, f"{self.folder}/{serial:09d}.{batch}.{uuid.uuid4().hex[:8]}")
+        _write_parquet(rows, f"{self.folder}/{serial:09d}.{batch}.{uuid.uuid4().hex[:8]}")
         self._schema = rows.schema
-        return count
 
 
 class KeyedTable(BatchTable):
@@ -152,15 +151,16 @@ class Run:
         return f"{self.folder}/{report}/run={self.name}"
 
     def save(self, report: str, rows: DataFrame) -> DataFrame:
-        """Write a report, log its number of rows, and return it as stored."""
-        path = self.path(report)
-        _write_parquet(rows, path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _write_parquet(rows: DataFrame, path: str) -> int:
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-    log.info("wrote %d rows to %s", written.get["rows"], path)
-    return written.get["rows"]
+        """Write a report, and return it as stored."""
+        _write_parquet(rows, self.path(report))
+        return _read_back(rows, self.path(report))
+
+
+def _write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    if log.isEnabledFor(logging.INFO):
+        log.info("wrote %d rows to %s", _read_back(rows, path).count(), path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

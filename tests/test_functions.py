@@ -149,7 +149,7 @@ def test_empty_and_ragged_matrices(spark):
 
 def test_map_functions(spark):
     edited = maps.merge_maps(
-        maps.delete_key(maps.put("m", "a", "new"), "b"), maps.map_of({"c": F.lit(9), "a": F.lit(None)})
+        maps.delete_keys(maps.put("m", {"a": "new"}), "b"), maps.map_of({"c": F.lit(9), "a": F.lit(None)})
     )
     found = evaluate(spark, edited, "m map<string, string>", [{}, {"a": "1", "b": "2", "c": "3", "d": None}, None])
     assert found == [{"a": "new", "c": "9"}, {"a": "new", "c": "9", "d": None}, None]

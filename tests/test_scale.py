@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup
+from claimloom.operators.ranking import number_rows
 from claimloom.plans.charts import queries as charts
 from claimloom.plans.documents import queries as documents
 from claimloom.plans.downloads import log
@@ -72,6 +73,16 @@ def test_one_busy_folder_is_spread_over_tasks_and_never_joined(spark):
     assert largest_share(matched) < 0.1
 
 
+def test_numbers_stay_the_same_when_all_executors_are_lost(spark):
+    numbered = number_rows(spark.range(5000).selectExpr("sha1(string(id)) AS text"), ["text"], "number")
+    before = rows_of(numbered)
+    # This is what the scheduler does when an executor is gone.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered) == before
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_flattening_reads_and_shuffles_the_grid_once(spark, sample_dir):
     plan = final_plan(flatten_claims(read_table(spark, sample_dir, "report_rows")))
     assert (plan.count("FileScan"), plan.count("ReusedExchange"), plan.count("- Exchange")) == (1, 1, 3)
