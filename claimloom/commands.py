@@ -63,7 +63,7 @@ def stage_workbooks(config: Config) -> DataFrame:
 def stage_reports(config: Config) -> DataFrame:
     """Flatten claim report grids into the staging table, skipping the files that are in already."""
     ledger = BatchTable(config.spark, f"{config['output']}/ledger")
-    return workbooks.stage_reports(config.table("report_rows"), config.target(), ledger)
+    return workbooks.stage_reports(config.table("report_rows"), config.target(), ledger, **config.given("commits"))
 
 
 def merge_claims(config: Config) -> None:

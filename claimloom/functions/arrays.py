@@ -77,18 +77,18 @@ def scatter(values: ColumnOrName, indexes: ColumnOrName, fill: object = 0) -> Co
     Of several values for a slot the last wins, and slots that get none hold `fill`. The result is
     null if an index names no slot or the two lists differ in length. It sorts, so long lists are fine.
     """
-    values, size = as_column(values), F.array_size(values)
+    size = F.array_size(values)
+    # A write is the number `slot * turns + turn`. Turn 0 fills the slot, and turn n puts the n-th value in it.
+    turns = size.cast("long") + 1
+    fillings = F.transform(values, lambda _, slot: slot * turns)
+    moves = F.transform(indexes, lambda index, position: F.pmod(index, size) * turns + position + 1)
 
-    def write(slot: Column, turn: Column) -> Column:
-        return slot.cast("long") * (size + 1) + turn
+    def value_of(write: Column) -> Column:
+        turn = (write % turns).cast("int")
+        return F.when(turn > 0, F.get(values, turn - 1)).otherwise(fill)
 
-    def last_writes(writes: Column) -> Column:
-        # Each slot starts with its turn 0, so the write before that is the last of the slot before.
-        last = F.filter(writes, lambda _, at: F.coalesce(F.get(writes, at + 1), F.lit(0)) % (size + 1) == 0)
-        turns = F.transform(last, lambda code: (code % (size + 1)).cast("int"))
-        return F.transform(turns, lambda turn: F.when(turn > 0, F.get(values, turn - 1)).otherwise(fill))
+    def last_per_slot(writes: Column) -> Column:
+        return F.filter(writes, lambda _, at: F.coalesce(F.get(writes, at + 1) % turns == 0, F.lit(True)))
 
-    blanks = F.transform(values, lambda _, slot: write(slot, F.lit(0)))
-    moves = F.transform(indexes, lambda index, at: write(F.pmod(index, size), at + 1))
     fits = (F.array_size(indexes) == size) & F.forall(indexes, lambda index: index.between(-size, size - 1))
-    return F.when(fits, let(F.sort_array(F.concat(blanks, moves)), last_writes))
+    return F.when(fits, F.transform(let(F.sort_array(F.concat(fillings, moves)), last_per_slot), value_of))

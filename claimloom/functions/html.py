@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from claimloom.functions import ColumnOrName
 from claimloom.functions.strings import WHITE_SPACE
 
+# Comments, scripts, styles and declarations are skipped whole; a tag gives its name and its attributes.
 MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|script[\s>].*?(?:</script\s*>|\Z)|style[\s>].*?(?:</style\s*>|\Z)|[!?][^>]*>?"""
     r"""|(/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
@@ -119,6 +120,8 @@ class _Element:
 
 
 class _Page:
+    """A page's elements in page order, under one root, and the pieces of text between its tags."""
+
     def __init__(self, html: str):
         tokens = MARKUP.split(html)
         self.texts = tokens[::3]
@@ -150,6 +153,7 @@ class _Page:
                 return
 
     def extract(self, rule: Rule, origin: _Element, next_record: int) -> list[dict] | str | None:
+        """What a rule gives from one element. `next_record` is the index at which its siblings end."""
         found, stop = [origin], len(self.elements)
         for step in rule.select:
             stop = next_record if step.sibling else stop

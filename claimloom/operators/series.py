@@ -30,6 +30,7 @@ def assign_free_counters(
     free = F.array_except(offered, F.coalesce("_used", F.array().cast("array<long>")))
     offers = (
         _pages_needed(queue, used, key, counter, page_size)
+        .repartition(key, "_page")
         .join(used_on_page, [key, "_page"], "left")
         .select(
             key,

@@ -59,7 +59,11 @@ def preferred_links(pages: DataFrame, types: Sequence[DocumentType] = DOCUMENT_T
         .withColumn("link", computed_once(chosen))
         .where("link IS NOT NULL")
         .select(
-            *("account", "folder_text", "page_id", "link.link_no", "link.link_id"),
+            "account",
+            "folder_text",
+            "page_id",
+            "link.link_no",
+            "link.link_id",
             base_name("link.link_label", F.col("default_base")).alias("base_name"),
             "search_term",
         )

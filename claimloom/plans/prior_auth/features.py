@@ -32,10 +32,8 @@ def note_texts(documents: DataFrame) -> DataFrame:
 def note_features(documents: DataFrame) -> DataFrame:
     """The words of each order's notes, and the baseline for every order that has a note with text."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("note_text"), F.lit(r"\p{L}+"), 0))
-    notes = note_texts(documents).dropna().select("order_id", F.explode(F.array_append(words, "")).alias("word"))
-    return notes.select(
-        "order_id", F.when(F.col("word") == "", BASELINE).otherwise(_feature("word", F.col("word"))).alias("feature")
-    )
+    features = F.array_append(F.transform(words, lambda word: _feature("word", word)), BASELINE)
+    return note_texts(documents).dropna().select("order_id", F.explode(features).alias("feature"))
 
 
 def procedure_features(procedures: DataFrame, with_baseline: bool) -> DataFrame:
@@ -46,9 +44,7 @@ def procedure_features(procedures: DataFrame, with_baseline: bool) -> DataFrame:
 
 def insurer_features(orders: DataFrame, policies: DataFrame) -> DataFrame:
     """The insurer of each order's policy."""
-    insured = lookup(
-        orders.select("order_id", "map_id"), policies.select("map_id", "insurance_id"), ["map_id"], "inner"
-    )
+    insured = lookup(orders, policies, ["map_id"], "inner")
     return insured.select("order_id", _feature("insurer", F.col("insurance_id").cast("string")).alias("feature"))
 
 

@@ -82,7 +82,10 @@ def turnover(grid: DataFrame) -> DataFrame:
         .withColumn("previously_open", F.lag("open_claims", 1, 0).over(by_date))
         .withColumn("carried_claims", F.expr("if(freshest.last_seen = previous_date, freshest.claims, 0)"))
         .selectExpr(
-            *("office", "report_date", "previous_date", "open_claims"),
+            "office",
+            "report_date",
+            "previous_date",
+            "open_claims",
             "open_claims - carried_claims AS new_claims",
             "carried_claims",
             "previously_open - carried_claims AS closed_claims",

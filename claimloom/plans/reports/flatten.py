@@ -125,7 +125,13 @@ def _read_rows(blocks: DataFrame, **other_windows: Column) -> DataFrame:
     period = ["row_idx", *_as_printed(["dosrange"])]
     period += [f"coalesce({_cell(field)}, {_above(field, 1)}) AS {field}" for field in FILLED_FROM_ABOVE]
     return own_rows.selectExpr(
-        *("source_file", BLOCK, "row_idx", "is_header", "is_line", "is_range", *other_windows),
+        "source_file",
+        BLOCK,
+        "row_idx",
+        "is_header",
+        "is_line",
+        "is_range",
+        *other_windows,
         *_as_printed([*layout.LINE_CELLS, "dosrange"]),
         f"if(is_header, struct({', '.join(header)}), NULL) AS header",
         f"if(is_range, struct({', '.join(period)}), NULL) AS period",

@@ -11,7 +11,7 @@ from claimloom.plans.reports.layout import CLAIM_LINE_COLUMNS
 from claimloom.plans.workbooks import staging
 from claimloom.session import cut_lineage
 from claimloom.sources.files import write_files
-from claimloom.sources.stored import BatchTable, Run, Table
+from claimloom.sources.stored import BatchTable, Run, Table, new_batch_name
 from claimloom.sources.workbooks import encode_workbooks, scan_workbooks, sheet_cells
 
 REPORT_FOLDER = "reports"
@@ -49,7 +49,8 @@ def convert_reports(files: DataFrame, output: str) -> DataFrame:
     write_files(encode_workbooks(exported, CLAIM_LINE_COLUMNS, ["rownumber", "cptrownumber"]), output)
 
     sizes = lines.groupBy("source_file").agg(F.count_distinct("rownumber").alias("claims"), F.count("*").alias("lines"))
-    outcomes = inputs.join(audit_counts(grid), "source_file").join(sizes, "source_file", "left").selectExpr(
+    audited = inputs.join(audit_counts(grid), "source_file").join(sizes, "source_file", "left")
+    outcomes = audited.selectExpr(
         "source_file AS file_name",
         "if(error IS NULL, 'done', 'unreadable') AS outcome",
         "output_name",
@@ -75,22 +76,25 @@ def stage_handovers(files: DataFrame, table: Table, output: str) -> DataFrame:
     return outcomes
 
 
-def stage_reports(grid: DataFrame, table: Table, ledger: BatchTable) -> DataFrame:
+def stage_reports(grid: DataFrame, table: Table, ledger: BatchTable, commits: int = 1) -> DataFrame:
     """Audit and flatten raw reports straight into the staging table, skipping files loaded before.
 
-    The ledger first records what this run is about to load, and the table then commits all of it
-    under the run's name. A file counts as loaded only if both agree, so wherever a run stops, the
-    next one neither loses nor repeats a file. Returns this run's ledger entries.
+    The ledger first records what a batch is about to load, and the table then commits all of it
+    under the batch's name. A file counts as loaded only if both agree, so wherever a run stops, the
+    next one neither loses nor repeats a file. A very long run can deal its files over several
+    `commits`, each a scan of the grid, so that a stop wastes less. Returns this run's ledger entries.
     """
-    run = Run(ledger.folder)
     if ledger.exists():
         grid = lacking_match(grid, confirmed_entries(ledger, table).where("status = 'loaded'"), ["source_file"])
-    records = cut_lineage(staging.report_records(flatten_claims(grid)))
-    ledger.append(staging.report_status(audit_counts(grid), records).withColumn("batch", F.lit(run.name)), run.name)
-    entries = ledger.read().where(F.col("batch") == run.name)
-    accepted = lacking_match(records, entries.where("status = 'failed'"), ["source_file"])
-    table.append(accepted.select(*staging.STAGING_COLUMNS), run.name)
-    return entries
+    batches = [new_batch_name() for _ in range(commits)]
+    turn = F.pmod(F.xxhash64("source_file"), F.lit(commits))
+    for number, batch in enumerate(batches):
+        files = grid if commits == 1 else grid.where(turn == number)
+        records = cut_lineage(staging.report_records(flatten_claims(files)))
+        ledger.append(staging.report_status(audit_counts(files), records).withColumn("batch", F.lit(batch)), batch)
+        failed = ledger.read().where((F.col("batch") == batch) & (F.col("status") == "failed"))
+        table.append(lacking_match(records, failed, ["source_file"]).select(*staging.STAGING_COLUMNS), batch)
+    return ledger.read().where(F.col("batch").isin(batches))
 
 
 def confirmed_entries(ledger: BatchTable, table: Table) -> DataFrame:

@@ -27,6 +27,7 @@ FETCH_ROWS = 10_000
 INSERT_ROWS = 5_000
 CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
+SQL_SERVER_CLASS = "com.microsoft.sqlserver.jdbc.SQLServerDriver"
 
 # How each kind of database renames a table within its schema.
 RENAME_TABLE = {"derby": "RENAME TABLE {old} TO {new}", "sqlserver": "EXEC sp_rename '{old}', '{new}'"}
@@ -47,7 +48,7 @@ class Database:
             raise ValueError(f"not a host name: {host!r}")
         name = "{" + database.replace("}", "}}") + "}"
         url = f"jdbc:sqlserver://{host}:{int(port)};databaseName={name};encrypt=true;loginTimeout=60"
-        return cls(url, properties)
+        return cls(url, {"driver": SQL_SERVER_CLASS, **properties})
 
     def options(self) -> dict[str, str]:
         """The options of Spark's JDBC reader and writer."""

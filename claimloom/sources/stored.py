@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 SNAPSHOT = "snapshot"
 REPLACEMENT = "replacement"
 
+SNAPSHOT_AT_SHARE = 0.25
+
 
 class Table(Protocol):
     """A load target that takes each named batch wholly or not at all, and only once."""
@@ -83,8 +85,10 @@ class BatchTable:
 
     def _parts(self) -> list[str]:
         """The finished subfolders, oldest first. A finished one stays so, and is not checked again."""
-        names = hadoop.names_in(self.spark, self.folder)
+        names = {name for name in hadoop.names_in(self.spark, self.folder) if not name.startswith((".", "_"))}
         for name in names - self._finished:
+            if not re.fullmatch(r"[0-9]+\.[\w-]+\.\w+", name):
+                raise ValueError(f"{self.folder} is not a table of batches: it holds {name!r}")
             if hadoop.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
                 self._finished.add(name)
         return sorted(names & self._finished)
@@ -105,7 +109,8 @@ class KeyedTable(BatchTable):
 
     `merge` reduces any number of rows to one per key, and must give the same result when applied to
     its own results. An upsert writes only the changed keys, so it costs as much as its batch and
-    not as much as the table. Every so often the changes are folded into a new snapshot.
+    not as much as the table. Every so often the changes are folded into a new snapshot, but only
+    once they are large enough beside the table to be worth rewriting it.
     """
 
     def __init__(
@@ -122,13 +127,18 @@ class KeyedTable(BatchTable):
     def upsert(self, changes: DataFrame, batch: str) -> None:
         """Insert new keys and update known ones, unless a batch of this name is already in."""
         self.append(changes, batch)
-        if len(self._parts_since(SNAPSHOT, REPLACEMENT)) > self.snapshot_every:
+        base, *later = self._parts_since(SNAPSHOT, REPLACEMENT)
+        is_due = later and len(later) % self.snapshot_every == 0
+        if is_due and sum(map(self._size, later)) >= SNAPSHOT_AT_SHARE * self._size(base):
             self._write(self.read(), SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self.merge(super().read())
 
+    def _size(self, part: str) -> int:
+        return hadoop.files_and_bytes(self.spark, f"{self.folder}/{part}")[1]
+
 
 def _batch_name(part: str) -> str:
     return part.split(".")[1]

@@ -134,4 +134,5 @@ def test_a_password_can_come_from_the_environment(spark, monkeypatch):
     monkeypatch.setenv("BILLING_PASSWORD", "made-up")
     address = {"host": "db.example.invalid", "port": 1433, "database": "b"}
     settings = address | {"user": "u", "password_env": "BILLING_PASSWORD"}
-    assert Config(spark, settings).database().properties == {"user": "u", "password": "made-up"}
+    properties = Config(spark, settings).database().properties
+    assert (properties["user"], properties["password"]) == ("u", "made-up")

@@ -95,6 +95,12 @@ def test_replacing_may_change_the_columns(spark, table):
     assert table.batches() == []
 
 
+def test_a_plain_parquet_folder_is_not_mistaken_for_an_empty_table(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="not a table of batches"):
+        BatchTable(spark, str(tmp_path / "plain")).exists()
+
+
 def test_snapshots_bound_what_is_read_and_keep_replays_harmless(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), lambda rows: last_per_key(rows, ["id"], ["version"]), snapshot_every=2)
     for version in [1, 2, 3, 4, 5, 2]:
@@ -104,6 +110,13 @@ def test_snapshots_bound_what_is_read_and_keep_replays_harmless(spark, tmp_path)
     assert all("snapshot" in path.split("/")[-2] for path in table.read().inputFiles())
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_small_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), lambda rows: rows.distinct(), snapshot_every=2)
+    for batch, size in enumerate([100_000, 1, 2]):
+        table.upsert(spark.range(size), str(batch))
+    assert not list(tmp_path.glob("*.snapshot.*"))
+
+
 def _session(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

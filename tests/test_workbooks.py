@@ -154,3 +154,18 @@ def test_report_staging_resumes_after_a_stop(spark, awkward_dir, tmp_path, monke
     assert rows_of(third_run, "source_file", "status") == [
         ("north_2025-03-10.xls", "empty"), ("too_long.xls", "failed")
     ]
+
+
+def test_a_run_of_several_commits_keeps_those_that_it_finished(spark, awkward_dir, tmp_path, monkeypatch):
+    grid = read_table(spark, awkward_dir, "report_rows")
+    table, ledger = BatchTable(spark, str(tmp_path / "table")), BatchTable(spark, str(tmp_path / "ledger"))
+    monkeypatch.setattr(table, "append", stop_at(2, table.append))
+    with pytest.raises(Stopped):
+        jobs.stage_reports(grid, table, ledger, commits=2)
+    finished = set(rows_of(jobs.confirmed_entries(ledger, table).where("status = 'loaded'"), "source_file"))
+
+    resumed = jobs.stage_reports(grid, table, ledger, commits=2)
+
+    assert finished
+    assert finished.isdisjoint(rows_of(resumed, "source_file"))
+    assert_matches_sql(table.read(), REPORTS_TO_STAGING, awkward_dir)
