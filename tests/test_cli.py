@@ -1,6 +1,7 @@
 """The entry points, driven by JSON configs as a scheduler would. All connection values are made up."""
 
 import json
+import logging
 import shutil
 from datetime import date
 
@@ -52,7 +53,10 @@ def landing(awkward_dir, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture
-def run(spark, awkward_dir, landing, database, tmp_path):
+def run(spark, awkward_dir, landing, database, tmp_path, caplog):
+    # The command line raises the log level; this puts it back after the test.
+    caplog.set_level(logging.INFO, "claimloom")
+
     def run_job(job: str, **settings) -> int:
         places = {name: str(tmp_path / name) for name in ("output", "target", "rejects", "history", "checkpoint")}
         common = {"data": awkward_dir, "landing": landing, "today": "2025-03-31", "database": {"url": database.url}}
