@@ -81,7 +81,7 @@ def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder)
+            yield batch.filter(~is_folder).cast(ENTRY_TYPES)
             for folder in batch.filter(is_folder).to_pylist():
                 yield from contents(folder).to_batches(max_chunksize=10_000)
 
