@@ -11,6 +11,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -151,9 +152,31 @@ def write_files(files: DataFrame, root: str) -> int:
         store.delete_dir(f"{root_path}/{unfinished}")
 
 
-def _read_file(location: str) -> bytes:
+def open_file(location: str) -> pa.NativeFile:
+    """A file opened for reading in a task."""
+    filesystem, path = _locate(location)
+    return filesystem.open_input_file(path)
+
+
+@contextmanager
+def new_file(location: str) -> Iterator[pa.NativeFile]:
+    """A file for a task to write bit by bit. It gets its name only once it is whole."""
     filesystem, path = _locate(location)
-    with filesystem.open_input_file(path) as stream:
+    folder = posixpath.dirname(path)
+    filesystem.create_dir(folder)
+    attempt = f"{folder}/.unfinished-{uuid.uuid4().hex}"
+    stream = filesystem.open_output_stream(attempt)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        filesystem.delete_file(attempt)
+        raise
+    filesystem.move(attempt, path)
+
+
+def _read_file(location: str) -> bytes:
+    with open_file(location) as stream:
         return stream.read()
 
 

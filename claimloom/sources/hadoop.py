@@ -4,39 +4,40 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     return filesystem.makeQualified(hadoop_path).toString()
 
 
 def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     """How many files there are at or under a path, and their total size."""
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     summary = filesystem.getContentSummary(hadoop_path)
     return summary.getFileCount(), summary.getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     filesystem.createNewFile(hadoop_path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem, hadoop_path = resolve(spark, path)
     return filesystem.exists(hadoop_path)
 
 
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """The names directly in a folder; none if it is missing."""
-    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem, hadoop_path = resolve(spark, folder)
     if not filesystem.exists(hadoop_path):
         return set()
     return {status.getPath().getName() for status in filesystem.listStatus(hadoop_path)}
