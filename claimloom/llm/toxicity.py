@@ -1,13 +1,14 @@
 """A toxicity classifier: subword embeddings, averaged into a linear softmax and trained with it.
 
-A word's vector is the mean of the vectors of its hashed character n-grams and of its whole spelling, so a
-misspelling that training never saw shares most of them (Bojanowski et al., 2017; Joulin et al., 2017).
+A text is the bag of its distinct words and their character n-grams, hashed into buckets that each have a vector.
+A misspelling that training never saw shares most of its n-grams with the word (Joulin et al., 2017).
 
-A mean over thousands of words would drown one insult. So the mean is taken over each passage of a few words,
-every passage is classified, and a text is as toxic as its worst passage.
+One insult among a thousand words must outweigh all the rest of the average. So a vector is allowed to grow in
+proportion to how much its subword leans to toxic texts (after Wang and Manning, 2012), and most stay at zero.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,81 +17,102 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import ColumnOrName
 from claimloom.llm.examples import labelled_sample
-from claimloom.llm.ragged import offsets_of, owners_of, places_of, slices, sums, window_hashes
+from claimloom.llm.optimising import minimise
+from claimloom.llm.ragged import distinct, offsets_of, owners_of, slices, window_hashes
 from claimloom.llm.words import Words
 
 CLEAN, TOXIC = 0, 1
 
+# A subword gets a vector once toxic texts have it this often, and its smoothed leaning, from 0 to 1, is this high.
+MIN_TOXIC_USES = 3
+MIN_LEANING = 0.05
+LEANING_SMOOTHING = 10
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The model's shape and how it is fitted. `max_examples` and `max_bytes` bound the labelled sample."""
+    """The model's shape and how it is fitted. `max_examples` and `max_bytes` bound the labelled sample.
+
+    Every bag holds `padding` zero vectors besides, so that one chance n-gram cannot decide a very short text.
+    """
 
     buckets: int = 1 << 21
     dimensions: int = 8
-    gram_lengths: tuple[int, ...] = (3, 4, 5)
-    passage_words: int = 8
-    steps: int = 80
-    learning_rate: float = 1.0
-    sparsity: float = 1.0
-    damping: float = 1.0
+    gram_lengths: tuple[int, ...] = (3, 4, 5, 6)
+    padding: int = 3000
+    decay: float = 1e-2
+    steps: int = 60
     max_examples: int = 8000
-    max_bytes: int = 32 << 20
+    max_bytes: int = 24 << 20
 
 
+@dataclass(frozen=True)
 class _Bags:
-    """Texts as passages, passages as bags of words, and words as bags of subword buckets."""
+    """Two sparse matrices: which `texts` have which `spellings`, and which spellings (`holders`) have which `subwords`."""
+
+    texts: np.ndarray
+    spellings: np.ndarray
+    holders: np.ndarray
+    subwords: np.ndarray
+    vocabulary_size: int
+    sizes: np.ndarray
 
-    def __init__(self, texts: pa.Array, shape: ToxicityTraining):
+    @classmethod
+    def of(cls, texts: pa.Array, shape: ToxicityTraining) -> Self:
         words = Words.of(texts).folded()
-        self.codes, self.width, self.spellings = words.codes, shape.passage_words, len(words.vocabulary)
-        # An empty text is one empty passage. A short last passage is padded with zero vectors.
-        self.text_offsets = offsets_of(np.maximum(-(-words.counts // self.width), 1))
-        starts = words.offsets[owners_of(self.text_offsets)] + places_of(self.text_offsets) * self.width
-        self.passage_offsets = np.append(starts, len(words.codes))
-        self.spelling_of, self.buckets = _subwords(words, shape)
-        self.shares = 1 / np.maximum(np.bincount(self.spelling_of, minlength=self.spellings), 1)
-
-    def average(self, of_buckets: np.ndarray) -> np.ndarray:
-        """Each passage's mean of a value that every bucket has."""
-        of_words = np.bincount(self.spelling_of, of_buckets[self.buckets], self.spellings) * self.shares
-        return sums(of_words[self.codes], self.passage_offsets) / self.width
-
-    def spread(self, of_passages: np.ndarray, buckets: int) -> np.ndarray:
-        """The transpose of `average`: each bucket's part in a value that every passage has."""
-        of_places = np.repeat(of_passages / self.width, np.diff(self.passage_offsets))
-        of_words = np.bincount(self.codes, of_places, self.spellings) * self.shares
-        return np.bincount(self.buckets, of_words[self.spelling_of], buckets)
-
-    def worst(self, of_passages: np.ndarray) -> np.ndarray:
-        """Each text's greatest value among its passages."""
-        return np.maximum.reduceat(of_passages, self.text_offsets[:-1])
+        owners, spellings = np.divmod(distinct(owners_of(words.offsets) << 32 | words.codes), 1 << 32)
+        holders, subwords = _subwords(words, shape)
+        sizes = np.bincount(owners, np.bincount(holders)[spellings], len(texts)) + max(shape.padding, 1)
+        return cls(owners, spellings, holders, subwords, len(words.vocabulary), sizes)
+
+    def renumbered(self, numbers: np.ndarray) -> Self:
+        """The bags with new numbers for their subwords, and without those numbered -1. Their sizes stay."""
+        subwords = numbers[self.subwords]
+        return replace(self, holders=self.holders[subwords >= 0], subwords=subwords[subwords >= 0])
+
+    def totals(self, of_subwords: np.ndarray) -> np.ndarray:
+        """Each bag's sum of a value that every subword has."""
+        of_spellings = np.bincount(self.holders, of_subwords[self.subwords], self.vocabulary_size)
+        return np.bincount(self.texts, of_spellings[self.spellings], len(self.sizes))
+
+    def spread(self, of_texts: np.ndarray, subwords: int) -> np.ndarray:
+        """The transpose of `totals`: each subword's sum of a value that every bag has."""
+        of_spellings = np.bincount(self.spellings, of_texts[self.texts], self.vocabulary_size)
+        return np.bincount(self.subwords, of_spellings[self.holders], subwords)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A vector per bucket, and the softmax's weights and biases for clean and toxic."""
+    """The `buckets` that have `embeddings`, and the softmax's `weights` and `biases` for clean and toxic."""
 
     shape: ToxicityTraining
+    buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The chance that the whole text is toxic. Null and empty texts get that of the biases alone."""
-        # Means and the linear layer commute, so tasks need only one number per bucket.
-        shape, margins, bias = self.shape, self.embeddings @ _margin(self.weights), _margin(self.biases)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            scores = np.empty(len(texts))
-            for part in slices(texts):
-                bags = _Bags(texts[part], shape)
-                scores[part] = _toxic_chance(bags.worst(bags.average(margins)) + bias)
-            return pa.array(scores)
+            return pa.array(self.chances(texts))
 
         return toxicity(text)
 
+    def chances(self, texts: pa.Array) -> np.ndarray:
+        """The scores of a batch of texts."""
+        numbers, chances = _numbering(self.buckets, self.shape.buckets), np.empty(len(texts))
+        for part in slices(texts):
+            chances[part] = np.exp(self._log_chances(_Bags.of(texts[part], self.shape).renumbered(numbers))[TOXIC])
+        return chances
+
+    def _log_chances(self, bags: _Bags) -> np.ndarray:
+        """A row per class. Averaging and the linear layer commute, and it is cheaper to apply the layer first."""
+        logits = np.array([bags.totals(row) for row in self.weights @ self.embeddings.T]) / bags.sizes
+        logits += self.biases[:, None]
+        return logits - np.logaddexp.reduce(logits)
+
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", training: ToxicityTraining = ToxicityTraining()
@@ -105,63 +127,63 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score() < threshold)
 
 
-def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
-    """Train embeddings and softmax together, by full-batch gradient steps on the cross-entropy.
+def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+    """Train embeddings and softmax together, by minimising the cross-entropy with a penalty on their squares."""
+    bags = _Bags.of(texts, training)
+    buckets, leanings = _leaning_buckets(bags, labels, training.buckets)
+    bags = bags.renumbered(_numbering(buckets, training.buckets))
+    # A vector is divided by a bag's size before it counts, so it is searched for in units of that size.
+    units = (leanings * (bags.sizes.mean() if len(texts) else 1)).astype(np.float32)[:, None]
+    truth = labels == np.array([[CLEAN], [TOXIC]])
 
-    Labels belong to texts, so a text's error is shared among its passages by how toxic each looks. A group
-    lasso keeps the vector of a subword at zero until several texts speak for it.
-    """
-    weights = np.random.default_rng(0).normal(size=(training.dimensions, 2))
-    weights /= np.linalg.norm(_margin(weights))
-    biases = np.array([1.0, -1.0])
-    embeddings = np.zeros((training.buckets, training.dimensions), np.float32)
-    if not len(texts):
-        return ToxicityModel(training, embeddings, weights.astype(np.float32), biases)
-
-    bags = _Bags(texts, training)
-    seen, bags.buckets = np.unique(bags.buckets, return_inverse=True)
-    texts_of = owners_of(bags.text_offsets)
-    vectors = np.zeros((len(seen), training.dimensions), np.float32)
-    one_text = 1 / (training.passage_words * 16)
-    squares = np.zeros(len(seen))
-    for step in range(training.steps):
-        direction = _margin(weights).astype(np.float32)
-        margins = bags.average(vectors @ direction) + _margin(biases)
-        worst = bags.worst(margins)
-        errors = _toxic_chance(worst) - labels
-        attention = np.exp(margins - worst[texts_of])
-        pull = bags.spread(attention * (errors / sums(attention, bags.text_offsets))[texts_of], len(seen)) / one_text
-
-        squares = 0.9 * squares + 0.1 * pull**2
-        rates = training.learning_rate / (np.sqrt(squares / (1 - 0.9 ** (step + 1))) + training.damping)
-        turn = pull.astype(np.float32) @ vectors * one_text / len(labels)
-        vectors -= np.outer((rates * pull).astype(np.float32), direction)
-        lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        vectors *= np.maximum(1 - rates * training.sparsity / (lengths + 1e-12), 0).astype(np.float32)[:, None]
-        weights -= 0.05 * np.outer(turn, [-1, 1])
-        biases -= errors.mean() * np.array([-1, 1])
-    embeddings[seen] = vectors
-    return ToxicityModel(training, embeddings, weights.astype(np.float32), biases)
+    def model_at(point: np.ndarray) -> ToxicityModel:
+        rows = point[2:].reshape(-1, training.dimensions)
+        return ToxicityModel(training, buckets, rows[2:] * units, rows[:2], point[:2] + [0.5, -0.5])
+
+    start = np.zeros(2 + (2 + len(buckets)) * training.dimensions, np.float32)
+    decays, softmax = np.full_like(start, training.decay), slice(2, 2 + 2 * training.dimensions)
+    start[softmax], decays[softmax] = np.random.default_rng(0).normal(0, 0.5, 2 * training.dimensions), 1
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        model = model_at(point)
+        log_chances = model._log_chances(bags)
+        errors = np.exp(log_chances) - truth
+        pulls = np.array([bags.spread(row / bags.sizes, len(buckets)) for row in errors], np.float32)
+        slopes = [errors.sum(axis=1), pulls @ model.embeddings, pulls.T @ model.weights * units]
+        gradient = np.concatenate(slopes, axis=None, dtype=np.float32) + decays * point
+        return (decays * point) @ point / 2 - log_chances[truth].sum(), gradient
+
+    return model_at(minimise(objective, start, training.steps))
+
+
+def _leaning_buckets(bags: _Bags, labels: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that toxic texts use more than their share, and by how much: 1 if only they do."""
+    toxic, everywhere = bags.spread(labels == TOXIC, buckets), bags.spread(np.ones(len(labels)), buckets)
+    share = (toxic.sum() + 1) / (everywhere.sum() + 2)
+    leanings = ((toxic + LEANING_SMOOTHING * share) / (everywhere + LEANING_SMOOTHING) - share) / (1 - share)
+    chosen = np.flatnonzero((toxic >= MIN_TOXIC_USES) & (leanings >= MIN_LEANING))
+    return chosen, leanings[chosen]
+
+
+def _numbering(chosen: np.ndarray, buckets: int) -> np.ndarray:
+    numbers = np.full(buckets, -1, np.int32)
+    numbers[chosen] = np.arange(len(chosen))
+    return numbers
 
 
 def _subwords(words: Words, shape: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
     """The spelling and the bucket of every subword: whole spellings, and the n-grams of `<spelling>`."""
+
+    def bucket(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * shape.buckets >> 32).astype(np.int32)
+
     marked = [f"<{spelling}>" for spelling in words.vocabulary.to_numpy(zero_copy_only=False)]
     characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
-    owners = owners_of(offsets_of([len(spelling) for spelling in marked]))
-    spellings, hashes = [np.arange(len(marked))], [words.vocabulary_hashes()]
+    owners = owners_of(offsets_of([len(spelling) for spelling in marked])).astype(np.int32)
+    holders, buckets = [np.arange(len(marked), dtype=np.int32)], [bucket(words.vocabulary_hashes())]
     for length in shape.gram_lengths:
         grams = window_hashes(characters, range(length))
         inside = np.flatnonzero(owners[: len(grams)] == owners[length - 1 :])
-        spellings.append(owners[inside])
-        hashes.append(grams[inside])
-    return np.concatenate(spellings), (np.concatenate(hashes) % np.uint64(shape.buckets)).view(np.int64)
-
-
-def _margin(per_class: np.ndarray) -> np.ndarray:
-    return per_class[..., TOXIC] - per_class[..., CLEAN]
-
-
-def _toxic_chance(margins: np.ndarray) -> np.ndarray:
-    """The softmax of two classes, which depends only on the difference of their logits."""
-    return np.exp(-np.logaddexp(0, -margins))
+        holders.append(owners[inside])
+        buckets.append(bucket(grams[inside]))
+    return np.concatenate(holders), np.concatenate(buckets)
