@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.ragged import flat_bytes, offsets_of, places_of, slices
 from claimloom.llm.scratch import Scratch, saved
-from claimloom.llm.tokenizing import TOKEN_TYPE, Encoder, read_tokenizer
+from claimloom.llm.tokenizing import TOKEN_TYPE, Encoder, load_encoder
 from claimloom.operators.joins import lookup
 
 PIECE = ["doc_id", "piece", "start", "length", "ids"]
 BINNED_PIECES = "doc_id long, piece int, start long, length long, ids binary, bin long, offset long, load long"
 BINS_PER_TASK = 1 << 36
+ENCODED_AT_ONCE = 16 << 20
 PIECES_PER_BATCH = 1024
 
 
@@ -59,7 +60,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     A null or empty text is its end id alone. Every row is packed, also a repeated one or one without an id.
     Which pieces share a sequence depends on how the input is partitioned.
     """
-    pieces = saved(_pack_blocks(docs, read_tokenizer(tokenizer_path), packing), "pieces")
+    pieces = saved(_pack_blocks(docs, load_encoder(tokenizer_path), packing), "pieces")
     is_sealed = F.col("load") >= packing.sealed_load
     with Scratch(docs.sparkSession, "packing") as scratch:
         underfull = pieces.where(~is_sealed & (F.col("offset") == 0)).select("bin", "load")
@@ -117,14 +118,13 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return bins, offsets, np.bincount(bins, sizes).astype(np.int64)[bins]
 
 
-def _pack_blocks(docs: DataFrame, tokenizer: str, packing: Packing) -> DataFrame:
+def _pack_blocks(docs: DataFrame, encoder: Encoder, packing: Packing) -> DataFrame:
     """The pieces with their first `bin`, their `offset` in it and its `load`."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        encoder, held, tokens = None, [], 0
+        held, tokens = [], 0
         for batch in batches:
-            encoder = encoder or Encoder(tokenizer)
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], ENCODED_AT_ONCE):
                 ids, offsets = encoder.encode(batch["text"][part])
                 held.append(_cut_pieces(batch["doc_id"][part], ids, offsets, packing))
                 tokens += len(ids) + len(offsets)
@@ -142,9 +142,8 @@ def _pack_blocks(docs: DataFrame, tokenizer: str, packing: Packing) -> DataFrame
             yield from binned.to_batches(PIECES_PER_BATCH)
             first_bin += len(block)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).mapInArrow(
-        pack, BINNED_PIECES
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(pack, BINNED_PIECES)
 
 
 def _cut_pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, packing: Packing) -> pa.RecordBatch:

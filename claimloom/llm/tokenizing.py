@@ -1,19 +1,25 @@
-"""Token ids of texts, as little-endian unsigned 32-bit integers."""
+"""Token ids of texts, exactly as a `tokenizers` definition gives them without added special tokens."""
 
+import json
 import os
-from array import array
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from claimloom.llm.ragged import distinct, flat_bytes
+from claimloom.llm.ragged import distinct, flat_bytes, offsets_of
 
 TOKEN_TYPE = np.dtype("<u4")
-CACHED_BYTES = 4 << 20
-CHUNKS_PER_CALL = 4096
+
+# The fast merger takes time in the square of a word's length, so longer words go to the tokenizer itself.
+LONG_WORD_BYTES = 512
+
+# How byte-level tokenizers split text, and the bytes that their vocabularies spell as the character of that number.
+BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 def default_tokenizer() -> str:
@@ -21,61 +27,99 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def read_tokenizer(path: str) -> str:
-    """The definition in a tokenizer's JSON file. Tasks get it with their code, so executors need no copy."""
-    return Path(path).read_text("utf-8")
+class Encoder:
+    """Encodes with any tokenizer. Tasks get it along with their code, so executors need no copy of its file."""
 
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and their offsets. A null has none."""
+        encoded = [self._ids_of(text or "") for text in texts.to_pylist()]
+        return np.concatenate([np.empty(0, TOKEN_TYPE), *encoded]), offsets_of([len(ids) for ids in encoded])
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
 
-class Encoder:
-    """Gives the ids that the tokenizer gives without added special tokens, but encodes a recurring word once.
 
-    That takes a plain byte-level tokenizer, which never joins a character with white space after it. Any
-    other kind is given whole texts.
+class ByteLevelEncoder(Encoder):
+    """The same ids many times faster, for plain byte-level BPE.
+
+    Such a tokenizer never joins a character with white space after it, so each distinct word of a batch is
+    encoded once. Its ids are in the order of its merges, so the faster merger of `tiktoken` can apply them.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        super().__init__(definition)
+        others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
+        unspelled = {256 + number: byte for number, byte in enumerate(others)}
+        added = {rank: token.content for rank, token in self._tokenizer.get_added_tokens_decoder().items()}
+        ranks = {
+            spelling.translate(unspelled).encode("latin-1"): rank
+            for spelling, rank in self._tokenizer.get_vocab().items()
+            if rank not in added
+        }
+        self._merger = tiktoken.Encoding("merger", pat_str=BYTE_LEVEL_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._added = list(added.values())
+        self._token_bytes = np.zeros(max(*ranks.values(), *added) + 1, np.int32)
+        self._token_bytes[[*ranks.values(), *added]] = [*map(len, ranks), *(len(text.encode()) for text in self._added)]
+
+    @staticmethod
+    def suits(definition: dict) -> bool:
+        """Whether a tokenizer is of this kind."""
+        model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+        if definition["normalizer"] or splitter.get("type") != "ByteLevel" or "merges" not in model:
+            return False
+        made = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+        added = {token["content"]: token for token in definition["added_tokens"]}
+        return (
+            splitter.get("use_regex", True)
+            and not splitter["add_prefix_space"]
+            and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+            and made == sorted(set(made))
+            and len(made) + 256 == len(model["vocab"].keys() - added)
+            and not any(token["lstrip"] or token["rstrip"] or text.split() != [text] for text, token in added.items())
         )
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null has none."""
         data, offsets = flat_bytes(texts)
-        cuts = distinct(np.concatenate([offsets, _word_ends(data)]) if self._by_word else offsets)
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        coded = chunks.dictionary_encode()
-        encoded, ends = flat_bytes(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices))
+        cuts = distinct(np.concatenate([offsets, _word_ends(data, np.flatnonzero(data <= ord(" ")))]))
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        coded = words.dictionary_encode()
+        encoded, ends = flat_bytes(self._encode_words(coded.dictionary).take(coded.indices))
         return encoded.view(TOKEN_TYPE), ends[np.searchsorted(cuts, offsets)] // TOKEN_TYPE.itemsize
 
-    def _ids_of(self, chunks: np.ndarray) -> pa.Array:
-        if self._known_bytes > CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        self._known_bytes += sum(map(len, new))
-        for first in range(0, len(new), CHUNKS_PER_CALL):
-            some = new[first : first + CHUNKS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(
-                [chunk.decode(errors="replace") for chunk in some], add_special_tokens=False
-            )
-            self._known.update(zip(some, [array("I", encoding.ids).tobytes() for encoding in encodings]))
-        return pa.array([self._known[chunk] for chunk in chunks], pa.large_binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words that stay apart when written end to end are encoded in one call."""
+        data, offsets = flat_bytes(words)
+        is_long = np.diff(offsets) > LONG_WORD_BYTES
+        is_break = np.ones(len(offsets), bool)
+        is_break[np.searchsorted(offsets, _word_ends(data, offsets[1:-1][~is_long[1:] & ~is_long[:-1]]))] = False
+        parts = [np.empty(0, TOKEN_TYPE)]
+        for first, end in pairwise(np.flatnonzero(is_break).tolist()):
+            text = str(data[offsets[first] : offsets[end]], "utf-8")
+            is_unusual = is_long[first] or any(token in text for token in self._added)
+            parts.append(self._ids_of(text) if is_unusual else self._merger.encode_to_numpy(text, disallowed_special=()))
+        ids = np.concatenate(parts)
+        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * TOKEN_TYPE.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+
+
+def load_encoder(path: str) -> Encoder:
+    """The fastest encoder for the tokenizer in a JSON file."""
+    definition = Path(path).read_text("utf-8")
+    return ByteLevelEncoder(definition) if ByteLevelEncoder.suits(json.loads(definition)) else Encoder(definition)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of the spaces and line feeds that surely follow no other white space.
+def _word_ends(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Those of the places that hold a space or line feed, and surely follow no other white space.
 
     All white space outside ASCII has two bytes and starts with C2, or three and starts with E1 to E3.
     """
-    places = 3 + np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n")))
-    third_last = data[places - 3]
-    return places[(data[places - 1] > 0x20) & (data[places - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+    places = places[np.searchsorted(places, 3) :] - 3
+    third_last, second_last, last, own = (data[step:][places] for step in range(4))
+    follows_word = (last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    return places[follows_word & ((own == ord(" ")) | (own == ord("\n")))] + 3

@@ -1,5 +1,6 @@
 """The words of a batch of texts, dictionary-coded so that work on a spelling is done once."""
 
+import string
 from dataclasses import dataclass
 from typing import Self
 
@@ -40,8 +41,11 @@ class Words:
 
     def folded(self) -> Self:
         """The words in lower case and without punctuation or symbols. Words of nothing else go."""
-        plain = pc.replace_substring_regex(pc.utf8_lower(self.vocabulary), NOT_LETTERS_OR_DIGITS, "")
-        coded = plain.dictionary_encode()
+        # Trimming is far cheaper than the pattern, and leaves it few words.
+        trimmed = pc.ascii_trim(pc.utf8_lower(self.vocabulary), string.punctuation)
+        is_mixed = pc.invert(pc.utf8_is_alnum(trimmed))
+        cleaned = pc.replace_substring_regex(trimmed.filter(is_mixed), NOT_LETTERS_OR_DIGITS, "")
+        coded = pc.replace_with_mask(trimmed, is_mixed, cleaned).dictionary_encode()
         return self._without_empty(coded.dictionary, coded.indices.to_numpy()[self.codes], self.offsets)
 
     @property
