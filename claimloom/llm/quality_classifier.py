@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.functions import ColumnOrName, as_column
 from claimloom.llm.examples import labelled_sample
 from claimloom.llm.factorisation import Examples, FactorisationMachine
-from claimloom.llm.ragged import distinct, offsets_of, owners_of, slices, sums
+from claimloom.llm.ragged import offsets_of, owners_of, slices, sums
 from claimloom.llm.words import Words
 
 # Kinds of words whose share of a text says something about its structure.
@@ -37,8 +37,8 @@ class QualityTraining:
     buckets: int = 1 << 17
     rank: int = 8
     steps: int = 1000
-    max_examples: int = 10_000
-    max_bytes: int = 40 << 20
+    max_examples: int = 8000
+    max_bytes: int = 24 << 20
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,8 @@ class _Features:
 
     def of(self, texts: pa.Array, categories: pa.Array) -> Examples:
         words, rows = Words.of(texts), np.arange(len(texts))
-        hashed = (words.vocabulary_hashes() % np.uint64(self.buckets)).view(np.int64)[words.codes]
-        holders, present = np.divmod(distinct(owners_of(words.offsets) * self.buckets + hashed), self.buckets)
+        holders, codes = words.distinct_pairs()
+        present = (words.vocabulary_hashes() % np.uint64(self.buckets)).view(np.int64)[codes]
         statistics = (_structure(texts, words) - self.means) / self.deviations
         described = np.repeat(rows, categories.value_lengths().to_numpy())
         owners, features, values = (
@@ -102,7 +102,8 @@ def train_quality(
     texts, categories = sample["text"].combine_chunks(), sample["categories"].combine_chunks()
     parts = list(slices(texts)) or [slice(0, 0)]
 
-    statistics = np.concatenate([_structure(texts[part], Words.of(texts[part])) for part in parts])
+    # The sample is in random order, so its first slice tells the scale of each statistic.
+    statistics = _structure(texts[parts[0]], Words.of(texts[parts[0]]))
     statistics = statistics if len(statistics) else np.zeros((1, STATISTICS))
     features = _Features(training.buckets, statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.05))
     examples = Examples.joined([features.of(texts[part], categories[part]) for part in parts])
@@ -142,5 +143,5 @@ def _structure(texts: pa.Array, words: Words) -> np.ndarray:
 
 def _repeated_share(items: Words) -> np.ndarray:
     """Per text, the share of its items that equal an earlier one."""
-    holders = distinct(owners_of(items.offsets) << 32 | items.codes) >> 32
+    holders, _ = items.distinct_pairs()
     return (items.counts - np.bincount(holders, minlength=len(items.counts))) / np.maximum(items.counts, 1)

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from claimloom.functions import ColumnOrName
 from claimloom.llm.examples import labelled_sample
 from claimloom.llm.optimising import minimise
-from claimloom.llm.ragged import distinct, offsets_of, owners_of, slices, window_hashes
+from claimloom.llm.ragged import offsets_of, owners_of, slices, window_hashes
 from claimloom.llm.words import Words
 
 CLEAN, TOXIC = 0, 1
+SIGNS = (-1, 1)
+SCORED_AT_ONCE = 4 << 20
 
 # A subword gets a vector once toxic texts have it this often, and its smoothed leaning, from 0 to 1, is this high.
 MIN_TOXIC_USES = 3
@@ -41,7 +43,7 @@ class ToxicityTraining:
     gram_lengths: tuple[int, ...] = (3, 4, 5, 6)
     padding: int = 3000
     decay: float = 1e-2
-    steps: int = 60
+    steps: int = 50
     max_examples: int = 8000
     max_bytes: int = 24 << 20
 
@@ -60,7 +62,7 @@ class _Bags:
     @classmethod
     def of(cls, texts: pa.Array, shape: ToxicityTraining) -> Self:
         words = Words.of(texts).folded()
-        owners, spellings = np.divmod(distinct(owners_of(words.offsets) << 32 | words.codes), 1 << 32)
+        owners, spellings = words.distinct_pairs()
         holders, subwords = _subwords(words, shape)
         sizes = np.bincount(owners, np.bincount(holders)[spellings], len(texts)) + max(shape.padding, 1)
         return cls(owners, spellings, holders, subwords, len(words.vocabulary), sizes)
@@ -68,7 +70,8 @@ class _Bags:
     def renumbered(self, numbers: np.ndarray) -> Self:
         """The bags with new numbers for their subwords, and without those numbered -1. Their sizes stay."""
         subwords = numbers[self.subwords]
-        return replace(self, holders=self.holders[subwords >= 0], subwords=subwords[subwords >= 0])
+        kept = np.flatnonzero(subwords >= 0)
+        return replace(self, holders=self.holders[kept].astype(np.intp), subwords=subwords[kept].astype(np.intp))
 
     def totals(self, of_subwords: np.ndarray) -> np.ndarray:
         """Each bag's sum of a value that every subword has."""
@@ -103,15 +106,14 @@ class ToxicityModel:
     def chances(self, texts: pa.Array) -> np.ndarray:
         """The scores of a batch of texts."""
         numbers, chances = _numbering(self.buckets, self.shape.buckets), np.empty(len(texts))
-        for part in slices(texts):
-            chances[part] = np.exp(self._log_chances(_Bags.of(texts[part], self.shape).renumbered(numbers))[TOXIC])
+        for part in slices(texts, SCORED_AT_ONCE):
+            chances[part] = _toxic_chance(self._margins(_Bags.of(texts[part], self.shape).renumbered(numbers)))
         return chances
 
-    def _log_chances(self, bags: _Bags) -> np.ndarray:
-        """A row per class. Averaging and the linear layer commute, and it is cheaper to apply the layer first."""
-        logits = np.array([bags.totals(row) for row in self.weights @ self.embeddings.T]) / bags.sizes
-        logits += self.biases[:, None]
-        return logits - np.logaddexp.reduce(logits)
+    def _margins(self, bags: _Bags) -> np.ndarray:
+        """The toxic logit less the clean one. Averaging and the linear layer commute, so the layer goes first."""
+        of_subwords = self.embeddings @ (self.weights[TOXIC] - self.weights[CLEAN])
+        return bags.totals(of_subwords) / bags.sizes + self.biases[TOXIC] - self.biases[CLEAN]
 
 
 def train_toxicity(
@@ -134,7 +136,6 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining
     bags = bags.renumbered(_numbering(buckets, training.buckets))
     # A vector is divided by a bag's size before it counts, so it is searched for in units of that size.
     units = (leanings * (bags.sizes.mean() if len(texts) else 1)).astype(np.float32)[:, None]
-    truth = labels == np.array([[CLEAN], [TOXIC]])
 
     def model_at(point: np.ndarray) -> ToxicityModel:
         rows = point[2:].reshape(-1, training.dimensions)
@@ -146,12 +147,13 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         model = model_at(point)
-        log_chances = model._log_chances(bags)
-        errors = np.exp(log_chances) - truth
-        pulls = np.array([bags.spread(row / bags.sizes, len(buckets)) for row in errors], np.float32)
-        slopes = [errors.sum(axis=1), pulls @ model.embeddings, pulls.T @ model.weights * units]
-        gradient = np.concatenate(slopes, axis=None, dtype=np.float32) + decays * point
-        return (decays * point) @ point / 2 - log_chances[truth].sum(), gradient
+        margins = model._margins(bags)
+        errors = _toxic_chance(margins) - labels
+        pulls = np.outer(SIGNS, bags.spread(errors / bags.sizes, len(buckets))).astype(np.float32)
+        slopes = [errors.sum() * np.array(SIGNS), pulls @ model.embeddings, pulls.T @ model.weights * units]
+        cross_entropy = (np.logaddexp(0, margins) - labels * margins).sum()
+        penalties = decays * point
+        return cross_entropy + penalties @ point / 2, np.concatenate(slopes, axis=None, dtype=np.float32) + penalties
 
     return model_at(minimise(objective, start, training.steps))
 
@@ -165,6 +167,11 @@ def _leaning_buckets(bags: _Bags, labels: np.ndarray, buckets: int) -> tuple[np.
     return chosen, leanings[chosen]
 
 
+def _toxic_chance(margins: np.ndarray) -> np.ndarray:
+    """The softmax of two classes, which depends only on the difference of their logits."""
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def _numbering(chosen: np.ndarray, buckets: int) -> np.ndarray:
     numbers = np.full(buckets, -1, np.int32)
     numbers[chosen] = np.arange(len(chosen))

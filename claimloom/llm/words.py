@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from claimloom.llm.ragged import offsets_of, owners_of
+from claimloom.llm.ragged import distinct, offsets_of, owners_of
 
 NOT_LETTERS_OR_DIGITS = r"[^\pL\pM\pN]+"
 
@@ -53,6 +53,11 @@ class Words:
         """How many words each text has."""
         return np.diff(self.offsets)
 
+    def distinct_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number and the code of each of its words, with no pair twice."""
+        pairs = distinct(owners_of(self.offsets) << 32 | self.codes)
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each spelling."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
