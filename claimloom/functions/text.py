@@ -10,6 +10,10 @@ from claimloom.functions.strings import literal_pattern
 
 VOWELS = "aeiou"
 
+# The largest double has 309 digits, which make this many groups of nine.
+DOUBLE_GROUPS = 35
+BILLION = 10**9
+
 
 def words(text: ColumnOrName) -> Column:
     """The longest runs without Unicode white space, punctuation included."""
@@ -105,7 +109,7 @@ def fixed_decimals(number: ColumnOrName, width: int, decimals: int = 2) -> Colum
     """A double's exact value rounded half to even, right-aligned and never cut; null unless finite.
 
     Spark's `round`, `bround` and '%f' all round the shortest decimal form instead, and so turn
-    2.675, which is stored as 2.67499..., into 2.68. Beyond 2**63, 17 significant digits are shown.
+    2.675, which is stored as 2.67499..., into 2.68.
     """
     if decimals < 1:
         raise ValueError("at least one decimal is needed")
@@ -114,7 +118,28 @@ def fixed_decimals(number: ColumnOrName, width: int, decimals: int = 2) -> Colum
     fraction = F.call_function("format_number", size % 1, pattern)
     whole = F.floor(size) + F.substring(fraction, 1, 1).cast("long")
     digits = F.when(size < 2.0**63, F.concat(whole.cast("string"), F.substring(fraction, 2, decimals + 1))).when(
-        size < float("inf"), F.call_function("format_number", size, pattern)
+        size < float("inf"), F.concat(_huge_digits(size), F.lit("." + "0" * decimals))
     )
     signed = F.concat(F.when(number.cast("string").startswith("-"), "-").otherwise(""), digits)
     return F.lpad(signed, F.greatest(F.length(signed), F.lit(width)), " ")
+
+
+def _huge_digits(size: Column) -> Column:
+    """The digits of a double from 2**63 up, which is a 64-bit whole number times a power of 512.
+
+    The product is built in groups of nine digits. As 512 divides a billion, a carry never causes another.
+    """
+    steps = F.ceil((F.log2(size) - 62) / 9).cast("int")
+    start = (size / F.pow(F.lit(512), steps)).cast("long")
+
+    def above(value: Column, groups: int = 1) -> Column:
+        return F.call_function("div", value, F.lit(BILLION**groups))
+
+    def times_512(groups: Column, _: Column) -> Column:
+        lower = F.slice(F.array_prepend(groups, F.lit(0).cast("long")), 1, DOUBLE_GROUPS)
+        return F.zip_with(groups, lower, lambda own, below: own * 512 % BILLION + above(below * 512))
+
+    groups = F.concat(F.array(*[above(start, n) % BILLION for n in range(3)]), F.lit([0] * (DOUBLE_GROUPS - 3)))
+    groups = F.aggregate(F.sequence(F.lit(1), steps), groups, times_512)
+    padded = F.transform(F.reverse(groups), lambda group: F.lpad(group.cast("string"), 9, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))

@@ -1,4 +1,4 @@
-"""Column functions against what plain Python does with the same values."""
+"""Column functions against what the built-in string and list methods do with the same values."""
 
 import math
 import posixpath
@@ -54,8 +54,10 @@ def test_text_functions(spark, function, plain):
     assert evaluate(spark, function("s"), "s string", [*texts, None]) == [*map(plain, texts), None]
 
 
-@given(st.lists(st.floats(-9e18, 9e18) | st.integers(-(10**6), 10**6).map(lambda n: n / 1000), min_size=300))
+@given(st.lists(st.floats(-1.7e308, 1.7e308) | st.integers(-(10**6), 10**6).map(lambda n: n / 1000), min_size=300))
 def test_fixed_decimals_uses_the_exact_value(spark, numbers):
+    huge = [math.nextafter(2.0**power, towards) for power in range(62, 1024, 3) for towards in (0, math.inf)]
+    numbers = [*numbers, *huge, 2.0**63, 1e23, math.nextafter(math.inf, 0)]
     numbers = [*numbers, -0.0, *(thousandths / 1000 for thousandths in range(5, 3000, 10))]
     shown = evaluate(spark, text.fixed_decimals("x", 10), "x double", [*numbers, None, math.nan, -math.inf])
     assert shown == [*(f"{number:10.2f}" for number in numbers), None, None, None]
