@@ -1,11 +1,12 @@
 """Extracting records from HTML by rules.
 
 Spark's `xpath` functions reject ordinary HTML, and regular expressions cannot follow its nesting.
-So this one step runs in Python, in Arrow batches, and hands Spark nested lists to carry on with.
+So this one step runs outside the JVM, in Arrow batches, and hands Spark nested lists to carry on with.
 """
 
 import re
-from collections.abc import Container, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -127,6 +128,7 @@ class _Page:
         self.texts = tokens[::3]
         self.elements = [_Element("", "", 0, 0, None)]
         self._open = self.elements[:]
+        self._depths = defaultdict(list, {"": [0]})
         for text_no, (tag, attributes) in enumerate(zip(tokens[1::3], tokens[2::3], strict=True), start=1):
             if not tag:
                 continue
@@ -138,19 +140,21 @@ class _Page:
                 self._close(*IMPLIED_ENDS[tag], text_no)
             self.elements.append(_Element(tag, attributes, len(self.elements), text_no, self._open[-1]))
             if tag not in VOID_TAGS:
+                self._depths[tag].append(len(self._open))
                 self._open.append(self.elements[-1])
         self._close(("",), (), len(self.texts))
 
-    def _close(self, tags: Container[str], barriers: Container[str], text_no: int) -> None:
+    def _close(self, tags: Iterable[str], barriers: Iterable[str], text_no: int) -> None:
         """End the innermost open element of one of the tags, with all that is open inside it."""
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth].tag in tags:
-                for element in self._open[depth:]:
-                    element.end, element.end_text = len(self.elements), text_no
-                del self._open[depth:]
-                return
-            if self._open[depth].tag in barriers:
-                return
+        depth = self._innermost(tags)
+        if depth == len(self._open) - 1 or depth >= max(self._innermost(barriers), 0):
+            for element in self._open[depth:]:
+                element.end, element.end_text = len(self.elements), text_no
+                self._depths[element.tag].pop()
+            del self._open[depth:]
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths[tag])], default=-1)
 
     def extract(self, rule: Rule, origin: _Element, next_record: int) -> list[dict] | str | None:
         """What a rule gives from one element. `next_record` is the index at which its siblings end."""

@@ -1,9 +1,11 @@
 """Scraping rules on untidy HTML."""
 
 import re
+import time
 
 import pytest
 
+from claimloom.functions import html
 from claimloom.functions.html import Rule, Step, scrape
 from claimloom.plans.scraping.queries import configured_page_scrape
 from claimloom.plans.scraping.records import scrape_records
@@ -77,3 +79,10 @@ def test_nested_fields_come_as_json_and_siblings_end_at_the_next_record(spark):
 def test_a_rule_without_fields_is_refused(spark):
     with pytest.raises(ValueError, match="fields"):
         scrape_records(small_table(spark, [], "html string"), {"title": {"select": [{"tag": "title"}]}})
+
+
+def test_stray_end_tags_cost_no_search_through_the_open_elements():
+    started = time.process_time()
+    page = html._Page("<i><table>" + "<b>" * 30_000 + "</i></u>" * 30_000)
+    assert len(page.elements) == 30_003
+    assert time.process_time() - started < 5
