@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the few Python helpers they call, so executors need no copy of this package.
+# Tasks carry the few helpers they call, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

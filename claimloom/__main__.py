@@ -1,4 +1,4 @@
-"""Lets `python -m claimloom` and `spark-submit` start the command line."""
+"""Lets `spark-submit` start the `claimloom` command line."""
 
 import sys
 

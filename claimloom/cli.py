@@ -1,4 +1,4 @@
-"""The command line: `python -m claimloom <job> <config.json>`."""
+"""The command line: `claimloom <job> <config.json>`."""
 
 import argparse
 import inspect

@@ -1,4 +1,4 @@
-"""List operations that Spark's array functions lack. Positions count from 0, as in Python."""
+"""List operations that Spark's array functions lack. Positions count from 0."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import ColumnOrName, as_column
 
-# The characters with Unicode's White_Space property. Python counts four separator controls as well.
+# The characters with Unicode's White_Space property. `isspace` counts four separator controls as well.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and not "\x1c" <= char <= "\x1f")
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+KEY_BUCKETS = 1 << 22
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_is_key: bool = False
@@ -31,3 +33,13 @@ def having_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`, including rows with a null key."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def narrowed_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `others`, and a few more. No row is shuffled, so this goes before an exact join.
+
+    Keys are hashed into a fixed number of buckets, which bounds what is broadcast however many `others` there are.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)), F.lit(KEY_BUCKETS))
+    wanted = others.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(wanted), bucket == F.col("_bucket"), "left_semi")

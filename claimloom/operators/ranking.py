@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from claimloom.functions import ColumnOrName
 from claimloom.session import cut_lineage
 
+# A quantile sketch of this size errs by under a thousandth in rank.
+SKETCH_SIZE = 4096
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The row that sorts first within each key. Every task sends on one candidate per key."""
@@ -29,12 +32,12 @@ def _one_per_key(
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows 1, 2, 3, ... in the given order.
+    """Number all rows 1, 2, 3, ... in the given order or, without one, as they lie.
 
     Ranges of the order are sorted and counted side by side; only their sizes are collected. The
     ranges come from a sample, so they are checkpointed: a retry must not draw them anew.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     ranged = cut_lineage(
         ranged.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
@@ -48,12 +51,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def balanced_ranges(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Cut a unique numeric key into `count` ranges of about equal size, however it is spread.
+    """Cut a unique whole-number key into `count` ranges of about equal size, however it is spread.
 
-    The cuts come from a mergeable quantile sketch; the bounds and sizes reported are exact.
+    The cuts come from a mergeable quantile sketch of 64-bit integers; the bounds and sizes reported are exact.
     """
     fractions = [part / count for part in range(1, count + 1)]
-    cuts = sorted(set(rows.agg(F.percentile_approx(key, fractions)).first()[0] or []))[:-1]
+    sketch = F.kll_sketch_agg_bigint(F.col(key).cast("long"), SKETCH_SIZE)
+    quantiles = F.when(F.count(key) > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(fractions)))
+    cuts = sorted(set(rows.agg(quantiles).first()[0] or []))[:-1]
     range_no = sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(1))
     return (
         rows.where(F.col(key).isNotNull())

@@ -15,13 +15,23 @@ from claimloom.operators.ranking import number_rows
 
 
 def assign_free_counters(
-    requests: DataFrame, used: DataFrame, key: str, order: Sequence[str], counter: str, page_size: int = 8192
+    requests: DataFrame,
+    used: DataFrame,
+    key: str,
+    order: Sequence[str],
+    counter: str,
+    page_size: int = 8192,
+    few_per_key: bool = False,
 ) -> DataFrame:
     """Give each request, in `order`, the smallest positive `counter` that its key has not used.
 
-    `used` holds distinct pairs of a non-null `key` and a positive `counter`.
+    `used` holds distinct pairs of a non-null `key` and a positive `counter`. A caller that knows
+    there are `few_per_key` requests spares them the sort across tasks.
     """
-    queue = number_rows(requests, [key, *order], "_turn")
+    if few_per_key:
+        queue = requests.withColumn("_turn", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    else:
+        queue = number_rows(requests, [key, *order], "_turn")
     used = used.select(key, block_of(F.col(counter) - 1, page_size).alias("_page"), counter)
     used_on_page = used.groupBy(key, "_page").agg(F.collect_list(counter).alias("_used"))
 

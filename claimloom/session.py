@@ -68,8 +68,19 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder.
+
+    Spark then knows their real size when it plans a join. If they are small it broadcasts them, and the other
+    side, however wide, stays where it is.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few rows. They travel as Arrow, so that reading them starts no Python workers."""
+    """A DataFrame of a few rows. They travel as Arrow, so that reading them starts no worker processes."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -41,3 +41,9 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     if not filesystem.exists(hadoop_path):
         return set()
     return {status.getPath().getName() for status in filesystem.listStatus(hadoop_path)}
+
+
+def names_like(spark: SparkSession, pattern: str) -> set[str]:
+    """The names of the files that a glob matches."""
+    filesystem, hadoop_path = resolve(spark, pattern)
+    return {status.getPath().getName() for status in filesystem.globStatus(hadoop_path) or [] if status.isFile()}
