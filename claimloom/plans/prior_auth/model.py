@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +12,10 @@ from claimloom.operators.joins import lookup
 from claimloom.plans.prior_auth.features import BASELINE
 from claimloom.session import cut_lineage, small_table
 
-# The size of the model, which also bounds what is collected and broadcast.
-MAX_FEATURES = 1 << 16
+WEIGHTS = "feature string, weight double"
+
+# Any number of features is hashed into vectors of this width. The few that share a place share a weight.
+VECTOR_WIDTH = 1 << 17
 # Most words are noise. One is kept if its chi-squared against the label is significant at 1 percent.
 MIN_WORD_CHI_SQUARED = 6.63
 # The precision of a normal prior on each weight, so that the penalty fades as evidence grows.
@@ -29,36 +31,38 @@ def train(features: DataFrame, labels: DataFrame) -> DataFrame:
     eligible = labels.join(features.where(is_baseline), "order_id", "left_semi")
     examples = cut_lineage(features.join(eligible.select("order_id", "prior_auth"), "order_id"))
     total, positive = examples.where(is_baseline).selectExpr("count(*)", "count_if(prior_auth = 1)").first()
-    if 0 < positive < total and (vocabulary := _informative_features(examples, total, positive)):
-        weights = _fit(examples, vocabulary, penalty=PRIOR_PRECISION / total)
-    else:
-        weights = [(BASELINE, math.log((positive + 1) / (total - positive + 1)))]
-    return small_table(features.sparkSession, weights, "feature string, weight double")
-
-
-def _fit(examples: DataFrame, vocabulary: list[str], penalty: float) -> list[tuple[str, float]]:
-    names = [BASELINE, *vocabulary]
-    known = small_table(examples.sparkSession, [(name,) for name in names], "feature string")
-    orders = (
-        examples.join(F.broadcast(known), "feature")
-        .groupBy("order_id", "prior_auth")
-        .agg(F.collect_list("feature").alias("names"))
-    )
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "names", "features").transform(orders)
+    if 0 < positive < total:
+        informative = cut_lineage(_informative_features(examples, total, positive))
+        if not informative.isEmpty():
+            return _fit(examples, informative, penalty=PRIOR_PRECISION / total)
+    return small_table(features.sparkSession, [(BASELINE, math.log((positive + 1) / (total - positive + 1)))], WEIGHTS)
+
+
+def _fit(examples: DataFrame, informative: DataFrame, penalty: float) -> DataFrame:
+    """Fit on vectors of hashed features, then give every feature the weight of its place in them."""
+    spark, terms = examples.sparkSession, informative.withColumn("term", F.xxhash64("feature"))
+    orders = lookup(examples, terms, ["feature"]).groupBy("order_id", "prior_auth")
+    hashing = HashingTF(numFeatures=VECTOR_WIDTH, inputCol="terms", outputCol="features")
+    vectors = hashing.transform(orders.agg(F.collect_list("term").alias("terms")))
     learner = LogisticRegression(labelCol="prior_auth", regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
     fitted = learner.fit(cut_lineage(vectors.select("features", "prior_auth")))
-    return list(zip(names, [fitted.intercept, *fitted.coefficients.toArray().tolist()], strict=True))
+
+    used = [(place, weight) for place, weight in enumerate(fitted.coefficients.toArray().tolist()) if weight]
+    # For whole numbers, `HashingTF` hashes as `hash` does.
+    placed = terms.select("feature", F.pmod(F.hash("term"), F.lit(VECTOR_WIDTH)).alias("place"))
+    weights = placed.join(small_table(spark, used, "place int, weight double"), "place").drop("place")
+    return weights.union(small_table(spark, [(BASELINE, fitted.intercept)], WEIGHTS))
 
 
-def _informative_features(examples: DataFrame, total: int, positive: int) -> list[str]:
-    """All codes and insurers, and the words that tell the labels apart; the strongest if there are too many."""
+def _informative_features(examples: DataFrame, total: int, positive: int) -> DataFrame:
+    """All codes and insurers, and the words that tell the labels apart."""
     rate = positive / total
     counts = examples.groupBy("feature").agg(F.count("*").alias("orders"), F.sum("prior_auth").alias("positives"))
     orders = F.col("orders")
     chi_squared = (F.col("positives") - orders * rate) ** 2 / (orders * (1 - orders / total) * rate * (1 - rate))
     scored = counts.select("feature", F.when(orders < total, chi_squared).alias("strength")).dropna()
-    kept = scored.where(~F.col("feature").startswith("word:") | (F.col("strength") >= MIN_WORD_CHI_SQUARED))
-    return [row.feature for row in kept.orderBy(F.desc("strength"), "feature").take(MAX_FEATURES)]
+    is_kept = ~F.col("feature").startswith("word:") | (F.col("strength") >= MIN_WORD_CHI_SQUARED)
+    return scored.where(is_kept).select("feature")
 
 
 def score(features: DataFrame, weights: DataFrame) -> DataFrame:

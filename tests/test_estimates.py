@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.plans.prior_auth import queries
+from claimloom.plans.prior_auth import model, queries
 from claimloom.plans.prior_auth.duckdb_sql import PROGRESS_NOTE_TEXT
 from claimloom.plans.prior_auth.features import order_features
 from claimloom.plans.prior_auth.jobs import train_and_score
@@ -115,3 +115,12 @@ def test_without_training_orders_every_score_is_even(spark, awkward_dir, tmp_pat
     features = order_features(book.orders, book.procedures, book.policies, book.documents)
     scored = train_and_score(book.orders, features, str(tmp_path), datetime(2000, 1, 1))
     assert set(rows_of(scored, "score")) == {(0.5,)}
+
+
+def test_the_weakest_of_very_many_features_still_moves_a_score(spark):
+    labels = spark.range(40).selectExpr("id AS order_id", "int(id % 2) AS prior_auth")
+    strong = spark.range(140_000).selectExpr("id % 2 * 2 + 1 AS order_id", "concat('cpt:', id div 2) AS feature")
+    weak = spark.range(2).selectExpr("5 + 95 * id", "'cpt:weak'")
+    features = strong.union(weak).union(spark.range(102).selectExpr("id", "'baseline'"))
+    scores = dict(rows_of(model.score(features, model.train(features, labels))))
+    assert scores[100] > scores[101]
