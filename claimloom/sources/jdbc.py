@@ -17,9 +17,11 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from claimloom.functions import named
 from claimloom.operators.ranking import balanced_ranges
+from claimloom.session import cut_lineage, small_table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,11 @@ SQL_SERVER_CLASS = "com.microsoft.sqlserver.jdbc.SQLServerDriver"
 RENAME_TABLE = {"derby": "RENAME TABLE {old} TO {new}", "sqlserver": "EXEC sp_rename '{old}', '{new}'"}
 STANDARD_RENAME_TABLE = "ALTER TABLE {old} RENAME TO {new}"
 
+# The SQL states by which Derby, SQL Server, PostgreSQL, MySQL and Db2 report a missing table or schema.
+MISSING_TABLE_STATES = ("42X05", "42Y07", "S0002", "42P01", "3F000", "42S02", "42704")
+# The standard classes of SQL states for bad values and for broken constraints.
+REFUSED_DATA_STATES = ("22", "23")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -58,16 +65,17 @@ class Database:
 
 @dataclass(frozen=True)
 class Split:
-    """How work is shared among connections. Without a whole-number `column`, reading uses only one.
+    """How work is shared among connections: by ranges of a whole-number `column`.
 
-    Reads go in equal strides of the column. Configured `bounds` go stale as a table grows, so they
-    are widened to the column's real extent, and filter nothing. With `balance`, the ranges hold equal
-    numbers of rows instead, which costs a pass over the column and suits ids with wide gaps.
+    The default is the primary key, or else the first such column; rows without any go through one connection.
+    The ranges hold equal numbers of rows, which costs a pass over the column. Without `balance` they are equal
+    strides instead. Configured `bounds` go stale as a table grows, so they are widened to the column's real
+    extent, and filter nothing.
     """
 
     column: str | None = None
     bounds: Sequence[int] = ()
-    balance: bool = False
+    balance: bool = True
     connections: int = CONNECTIONS
 
 
@@ -88,23 +96,48 @@ class DatabaseRows:
     def read(self) -> DataFrame:
         """All rows."""
         split = self.split
-        if not split.column:
+        if not (name := split.column or self._default_split_column()):
             return self._scan()
         with self._connection() as connection:
-            column = connection.quote(split.column)
+            column = connection.quote(name)
             extent = connection.query(f"SELECT MIN({column}), MAX({column}) FROM {self.relation}")[0]
         ends = [int(end) for end in (*extent, *split.bounds) if end is not None] or [0]
-        rows = self._scan(
-            column=split.column, lowerBound=min(ends), upperBound=max(ends), numPartitions=split.connections
-        )
+        rows = self._scan(column=name, lowerBound=min(ends), upperBound=max(ends), numPartitions=split.connections)
         if not split.balance:
             return rows
-        ranges = balanced_ranges(rows.select(named(split.column).alias("id")), "id", split.connections).collect()
+        ranges = balanced_ranges(rows.select(named(name).alias("id")), "id", split.connections).collect()
         if not (cuts := sorted(found.high_id for found in ranges)[:-1]):
             return rows
         middle = [f"{column} > {low} AND {column} <= {high}" for low, high in itertools.pairwise(cuts)]
         return self._scan(predicates=[f"{column} <= {cuts[0]} OR {column} IS NULL", *middle, f"{column} > {cuts[-1]}"])
 
+    def matching(self, column: str, values: DataFrame) -> DataFrame:
+        """The rows whose text `column` equals, as the database compares, one of a single column of values.
+
+        However many the values are, they go to a side table and the database does the filtering.
+        """
+        values = cut_lineage(values.toDF("wanted").dropna().distinct())
+        width = values.agg(F.max(F.octet_length("wanted"))).first()[0] or 1
+        side_table = f"wanted_{uuid.uuid4().hex[:12]}"
+        options = {**self.database.options(), "createTableColumnTypes": f"wanted VARCHAR({width})"}
+        with self._connection() as connection:
+            try:
+                values.coalesce(self.split.connections).write.jdbc(self.database.url, side_table, properties=options)
+                wanted = connection.quote("wanted")
+                connection.execute(f"CREATE INDEX {side_table}_index ON {side_table} ({wanted})")
+                condition = f"{connection.quote(column)} IN (SELECT {wanted} FROM {side_table})"
+                query = f"SELECT * FROM {self.relation} WHERE {condition}"
+                return cut_lineage(self.of_query(self.spark, self.database, query, self.split).read())
+            finally:
+                connection.drop_if_there(side_table)
+
+    def _default_split_column(self) -> str | None:
+        candidates = [field.name for field in self._scan().schema if isinstance(field.dataType, IntegralType)]
+        return next((name for name in [*self._primary_key(), *candidates] if name in candidates), None)
+
+    def _primary_key(self) -> list[str]:
+        return []
+
     def _scan(self, **partitioning: object) -> DataFrame:
         return self.spark.read.jdbc(
             self.database.url, self.relation, properties=self.database.options(), **partitioning
@@ -149,22 +182,38 @@ class DatabaseTable(DatabaseRows):
                 return []
             return [name for (name,) in connection.query(f"SELECT batch_name FROM {self._batch_log}")]
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name is in."""
+        with self._connection() as connection:
+            sql = f"SELECT batch_name FROM {self._batch_log} WHERE batch_name = ?"
+            return bool(connection.columns_of(self._batch_log) and connection.query(sql, batch))
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows by column name, ignoring case, unless a batch of this name is already in."""
-        if batch in self.batches():
-            return
-        with self._staged(rows) as (connection, side_table):
-            if connection.columns_of(self._batch_log) is None:
-                connection.execute(f"CREATE TABLE {self._batch_log} (batch_name VARCHAR(200) PRIMARY KEY)")
-            existing = connection.columns_of(self.relation)
-            with connection.transaction():
-                connection.execute(f"INSERT INTO {self._batch_log} VALUES (?)", batch)
+        if not self.has_batch(batch):
+            with self._committing(rows, batch) as (connection, side_table, existing):
                 if existing is None:
                     self._rename_into_place(connection, side_table)
                 else:
-                    spelled = {name.lower(): name for name in existing}
-                    targets = ", ".join(connection.quote(spelled.get(name.lower(), name)) for name in rows.columns)
-                    connection.execute(f"INSERT INTO {self.relation} ({targets}) SELECT * FROM {side_table}")
+                    connection.execute(self._insertion(connection, side_table, rows.columns, existing))
+
+    @contextmanager
+    def appending(self, rows: DataFrame, batch: str, unit: str) -> Iterator[DataFrame]:
+        """Append when the block ends, but for each `unit`, such as a file, that has a row which the table refuses.
+
+        The block is given those units, each with its `refusal`. All rows are tried in one statement. If that is
+        refused, the units are tried by halves, so a few bad ones among many cost only a few statements each.
+        """
+        if not self.exists() or self.has_batch(batch):
+            yield small_table(self.spark, [], f"{unit} string, refusal string")
+            self.append(rows, batch)
+            return
+        numbered = rows.withColumn("unit_no", F.shiftrightunsigned(F.xxhash64(unit), 1))
+        with self._committing(numbered, batch) as (connection, side_table, existing):
+            insertion = self._insertion(connection, side_table, rows.columns, existing)
+            refusals = list(_refused_units(connection, insertion, side_table))
+            refused = small_table(self.spark, refusals, "unit_no long, refusal string")
+            yield numbered.select(unit, "unit_no").distinct().join(refused, "unit_no").drop("unit_no")
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content, and return their number. A failure changes nothing."""
@@ -176,6 +225,27 @@ class DatabaseTable(DatabaseRows):
                 self._rename_into_place(connection, side_table)
             return connection.count(self.relation)
 
+    def _primary_key(self) -> list[str]:
+        with self._connection() as connection:
+            return connection.primary_key(self.relation)
+
+    @contextmanager
+    def _committing(self, rows: DataFrame, batch: str) -> Iterator[tuple["_Connection", str, list[str] | None]]:
+        """A transaction that records the batch, with the side table of its rows and this table's columns, if any."""
+        with self._staged(rows) as (connection, side_table):
+            if connection.columns_of(self._batch_log) is None:
+                connection.execute(f"CREATE TABLE {self._batch_log} (batch_name VARCHAR(200) PRIMARY KEY)")
+            existing = connection.columns_of(self.relation)
+            with connection.transaction():
+                connection.execute(f"INSERT INTO {self._batch_log} VALUES (?)", batch)
+                yield connection, side_table, existing
+
+    def _insertion(self, connection: "_Connection", side_table: str, columns: list[str], existing: list[str]) -> str:
+        spelled = {name.lower(): name for name in existing}
+        targets = ", ".join(connection.quote(spelled.get(name.lower(), name)) for name in columns)
+        sources = ", ".join(map(connection.quote, columns))
+        return f"INSERT INTO {self.relation} ({targets}) SELECT {sources} FROM {side_table}"
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple["_Connection", str]]:
         """A connection, and a new side table that holds each of the rows exactly once."""
@@ -190,8 +260,7 @@ class DatabaseTable(DatabaseRows):
                 log.warning("a retried task wrote rows twice to %s; loading again", side_table)
             finally:
                 with self._connection() as connection:
-                    if connection.columns_of(side_table):
-                        connection.execute(f"DROP TABLE {side_table}")
+                    connection.drop_if_there(side_table)
         raise RuntimeError(f"{self.relation}: the row count was wrong after {WRITE_ATTEMPTS} attempts")
 
     def _send(self, rows: DataFrame, side_table: str) -> int:
@@ -205,6 +274,28 @@ class DatabaseTable(DatabaseRows):
         connection.execute(statement.format(old=side_table, new=self.relation.rpartition(".")[2]))
 
 
+def _refused_units(connection: "_Connection", insertion: str, side_table: str) -> Iterator[tuple[int, str]]:
+    """Insert every unit of the side table that the database takes, and give the number and refusal of the others."""
+    if connection.refusal_of(insertion) is None:
+        return
+    number = connection.quote("unit_no")
+    connection.execute(f"CREATE INDEX {side_table.rpartition('.')[2]}_units ON {side_table} ({number})")
+    ranges = [(0, 2**63 - 1)]
+    while ranges:
+        within = "WHERE {} BETWEEN {} AND {}".format(number, *ranges.pop())
+        if refusal := connection.refusal_of(f"{insertion} {within}"):
+            low, high = map(int, connection.query(f"SELECT MIN({number}), MAX({number}) FROM {side_table} {within}")[0])
+            if low == high:
+                yield low, refusal
+            else:
+                ranges += [((low + high) // 2 + 1, high), (low, (low + high) // 2)]
+
+
+def _sql_state(error: Py4JJavaError) -> str:
+    failure = error.java_exception
+    return "getSQLState" in dir(failure) and failure.getSQLState() or ""
+
+
 class _Connection:
     """A JDBC connection for single statements and tiny answers. Bulk rows never pass through it."""
 
@@ -216,14 +307,44 @@ class _Connection:
         return mark + name.replace(mark, mark * 2) + mark
 
     def execute(self, sql: str, *values: str) -> None:
+        statement = self._prepared(sql, values)
+        statement.execute()
+        statement.close()
+
+    def drop_if_there(self, table: str) -> None:
+        if self.columns_of(table):
+            self.execute(f"DROP TABLE {table}")
+
+    def refusal_of(self, sql: str) -> str | None:
+        """Run a statement inside a transaction. If the database refuses its data, undo it and tell why."""
+        savepoint = self._java.setSavepoint()
+        try:
+            self.execute(sql)
+        except Py4JJavaError as error:
+            if not _sql_state(error).startswith(REFUSED_DATA_STATES):
+                raise
+            self._java.rollback(savepoint)
+            return error.java_exception.getMessage()
+        return None
+
+    def primary_key(self, table: str) -> list[str]:
+        for spelling in (table, table.upper(), table.lower()):
+            catalog, schema, name = [None, None, *spelling.split(".")][-3:]
+            if columns := self._rows(self._java.getMetaData().getPrimaryKeys(catalog, schema, name)):
+                return [column for *_, column, position, _ in columns if position == "1"]
+        return []
+
+    def query(self, sql: str, *values: str) -> list[list[str | None]]:
+        return self._rows(self._prepared(sql, values).executeQuery())
+
+    def _prepared(self, sql: str, values: Sequence[str]) -> JavaObject:
         statement = self._java.prepareStatement(sql)
         for index, value in enumerate(values, start=1):
             statement.setString(index, value)
-        statement.execute()
-        statement.close()
+        return statement
 
-    def query(self, sql: str) -> list[list[str | None]]:
-        result = self._java.createStatement().executeQuery(sql)
+    @staticmethod
+    def _rows(result: JavaObject) -> list[list[str | None]]:
         columns = range(1, result.getMetaData().getColumnCount() + 1)
         rows = []
         while result.next():
@@ -240,8 +361,10 @@ class _Connection:
         """The table's column names, or None if there is no such table."""
         try:
             result = self._java.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
-        except Py4JJavaError:
-            return None
+        except Py4JJavaError as error:
+            if _sql_state(error) in MISSING_TABLE_STATES:
+                return None
+            raise
         described = result.getMetaData()
         names = [described.getColumnName(index + 1) for index in range(described.getColumnCount())]
         result.close()
