@@ -23,22 +23,41 @@ def _mentions(grid: DataFrame) -> DataFrame:
     )
 
 
-def audit_counts(grid: DataFrame) -> DataFrame:
-    """Per file, how many rows name a patient, how many a claim, and whether the two agree."""
-    counts = _mentions(grid).groupBy("source_file").agg(
+def _tallies(grid: DataFrame) -> DataFrame:
+    """Per file, one count over the rows that name both or neither, and one for each row that names just one."""
+    mismatch = F.when(F.col("has_patient") != F.col("has_claim"), F.col("row_idx") + 1).alias("rownumber")
+    return _mentions(grid).groupBy("source_file", mismatch).agg(
         F.count_if("has_patient").alias("patient_rows"), F.count_if("has_claim").alias("claim_rows")
     )
+
+
+def _counts(tallies: DataFrame) -> DataFrame:
+    counts = tallies.groupBy("source_file").agg(*[F.sum(name).alias(name) for name in ("patient_rows", "claim_rows")])
     return counts.withColumn("counts_match", F.col("patient_rows") == F.col("claim_rows"))
 
 
+def _mismatches(tallies: DataFrame) -> DataFrame:
+    missing = "if(claim_rows > 0, 'patient', 'claim') AS missing"
+    return tallies.where("patient_rows <> claim_rows").selectExpr("source_file", "rownumber", missing)
+
+
+def audit_counts(grid: DataFrame) -> DataFrame:
+    """Per file, how many rows name a patient, how many a claim, and whether the two agree."""
+    return _counts(_tallies(grid))
+
+
 def audit_mismatches(grid: DataFrame) -> DataFrame:
     """The rows, numbered as a spreadsheet shows them, that have a patient or a claim but not both.
 
     Equal counts can hide two such rows, so this does not depend on `audit_counts`.
     """
-    return _mentions(grid).where("has_patient <> has_claim").selectExpr(
-        "source_file", "row_idx + 1 AS rownumber", "if(has_claim, 'patient', 'claim') AS missing"
-    )
+    return _mismatches(_tallies(grid))
+
+
+def whole_audit(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both the counts and the mismatches, from one pass over the grid."""
+    tallies = cut_lineage(_tallies(grid))
+    return _counts(tallies), _mismatches(tallies)
 
 
 def unattached_rows(grid: DataFrame) -> DataFrame:

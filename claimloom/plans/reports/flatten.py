@@ -15,6 +15,7 @@ from claimloom.plans.reports import layout
 
 BLOCK_ROWS = 16_384
 FILLED_FROM_ABOVE = ("renderingprovider", "location")
+USED_CELLS = sorted(set(layout.CELLS.values()))
 
 
 def claim_headers(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -43,7 +44,7 @@ def claim_rows(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     and `service_lines` and `range_rows` count its rows. Above a file's first claim, `rownumber` and
     `header` are null.
     """
-    # The rows and the blocks' summaries need different cells. Shuffling whole rows lets them share one shuffle.
+    # The rows and the blocks' summaries need different cells. Keeping those in one array lets them share a shuffle.
     blocks = _in_blocks(grid, block_rows).repartition("source_file", BLOCK)
     rows = (
         _read_rows(blocks, **band_marks(["source_file"], "row_idx", F.col("is_header") & ~F.col(BORROWED)))
@@ -100,12 +101,13 @@ def register_claims(grid: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
 
 def _in_blocks(grid: DataFrame, block_rows: int) -> DataFrame:
-    """The rows with their kinds, in blocks that also hold the two rows above them."""
+    """The rows with their kinds and only the cells in use, in blocks that also hold the two rows above them."""
     # Later joins imply this filter for one branch only, which would give that branch a shuffle of its own.
     classified = grid.where("source_file IS NOT NULL").withColumns(
         {"is_header": layout.is_header(), "is_line": layout.is_service_line(), "is_range": layout.is_range_row()}
     )
-    return overlapping_blocks(classified, F.col("row_idx"), block_rows, behind=2)
+    narrow = classified.withColumn("cells", F.array(*[F.get("cells", number) for number in USED_CELLS]))
+    return overlapping_blocks(narrow, F.col("row_idx"), block_rows, behind=2)
 
 
 def _read_rows(blocks: DataFrame, **other_windows: Column) -> DataFrame:
@@ -114,7 +116,7 @@ def _read_rows(blocks: DataFrame, **other_windows: Column) -> DataFrame:
     A header's `heading`, its insurer, stands one row up or else two. A period's provider and location
     stand one row up when its own cells are null. Nothing is carried down any further.
     """
-    cells = {_cell(field): layout.cell(field) for field in layout.CELLS}
+    cells = {_cell(field): F.col("cells")[USED_CELLS.index(number)] for field, number in layout.CELLS.items()}
     in_order = Window.partitionBy("source_file", BLOCK).orderBy("row_idx")
     looked_up = {1: ["row_idx", *map(_cell, ("heading", *FILLED_FROM_ABOVE))], 2: ["row_idx", _cell("heading")]}
     lags = {f"{name}_back_{back}": F.lag(name, back).over(in_order) for back in (1, 2) for name in looked_up[back]}

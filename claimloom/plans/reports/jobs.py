@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.plans.reports.audit import audit_counts, audit_mismatches
+from claimloom.plans.reports.audit import whole_audit
 from claimloom.plans.reports.claims import claim_states, merge_claim_states
 from claimloom.plans.reports.flatten import flatten_claims
-from claimloom.session import cut_lineage
-from claimloom.sources.partitioned import write_per_key
 from claimloom.sources.stored import KeyedTable, Run
 
 
@@ -17,12 +15,12 @@ def flatten_reports(grid: DataFrame, output: str) -> DataFrame:
     and `claims_without_lines`. A failed audit is reported, and does not stop the run.
     """
     run = Run(output)
-    run.save("audit", audit_counts(grid))
-    run.save("audit_mismatches", audit_mismatches(grid))
-    lines = cut_lineage(flatten_claims(grid))
+    counts, mismatches = whole_audit(grid)
+    run.save("audit", counts)
+    run.save("audit_mismatches", mismatches)
+    lines = run.save("claim_lines", flatten_claims(grid), folder_per="source_file")
     without_lines = lines.where("cptrownumber IS NULL").select("source_file", "rownumber", "claimdetails")
-    run.save("claims_without_lines", without_lines)
-    write_per_key(lines, run.path("claim_lines"), "source_file")
+    run.save("claims_without_lines", without_lines.hint("rebalance"))
     return lines
 
 

@@ -8,13 +8,18 @@ deleted. A table takes one writer at a time.
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.functions import named
+from claimloom.operators.joins import narrowed_to
+from claimloom.session import small_table
 from claimloom.sources import hadoop
 
 log = logging.getLogger(__name__)
@@ -32,9 +37,18 @@ class Table(Protocol):
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name is already in."""
 
+    def appending(self, rows: DataFrame, batch: str, unit: str) -> AbstractContextManager[DataFrame]:
+        """Append when the block ends, but for each `unit`, such as a file, that has a row which the table refuses.
+
+        The block is given those units, each with its `refusal`.
+        """
+
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content, and return their number."""
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name is in."""
+
     def batches(self) -> list[str]:
         """The names of the batches that are in."""
 
@@ -52,15 +66,29 @@ class BatchTable:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._schema: StructType | None = None
-        self._finished: set[str] = set()
+        self._known: list[str] = []
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name is already in."""
         if not re.fullmatch(r"[\w-]+", batch, re.ASCII) or batch in (SNAPSHOT, REPLACEMENT):
             raise ValueError(f"not a usable batch name: {batch!r}")
-        if batch not in self.batches():
+        if not self.has_batch(batch):
             self._write(rows, batch)
 
+    @contextmanager
+    def appending(self, rows: DataFrame, batch: str, unit: str) -> Iterator[DataFrame]:
+        """Append when the block ends. Parquet refuses no row, so the block is given no refused `unit`."""
+        yield small_table(self.spark, [], f"{unit} string, refusal string")
+        self.append(rows, batch)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name is in."""
+        return batch in self.batches()
+
+    def next_revision(self) -> int:
+        """A number that grows with every write."""
+        return _next_serial(self._parts())
+
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content, and return their number. Older subfolders are no longer read."""
         self._write(rows, REPLACEMENT)
@@ -84,14 +112,18 @@ class BatchTable:
         return reader.parquet(*[f"{self.folder}/{part}" for part in parts])
 
     def _parts(self) -> list[str]:
-        """The finished subfolders, oldest first. A finished one stays so, and is not checked again."""
-        names = {name for name in hadoop.names_in(self.spark, self.folder) if not name.startswith((".", "_"))}
-        for name in names - self._finished:
-            if not re.fullmatch(r"[0-9]+\.[\w-]+\.\w+", name):
-                raise ValueError(f"{self.folder} is not a table of batches: it holds {name!r}")
-            if hadoop.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                self._finished.add(name)
-        return sorted(names & self._finished)
+        """The finished subfolders, oldest first. They are listed anew only if a write has begun since the last known."""
+        if not self._known or hadoop.exists(self.spark, self._begun_marker(_next_serial(self._known))):
+            names = {name for name in hadoop.names_in(self.spark, self.folder) if not name.startswith((".", "_"))}
+            if strangers := [name for name in names if not re.fullmatch(r"[0-9]+\.[\w-]+\.\w+", name)]:
+                raise ValueError(f"{self.folder} is not a table of batches: it holds {strangers[0]!r}")
+            unchecked = names.difference(self._known)
+            unfinished = {name for name in unchecked if not hadoop.exists(self.spark, f"{self.folder}/{name}/_SUCCESS")}
+            self._known = sorted(names - unfinished)
+        return self._known
+
+    def _begun_marker(self, serial: int) -> str:
+        return f"{self.folder}/_begun/{serial}"
 
     def _parts_since(self, *names: str) -> list[str]:
         parts = self._parts()
@@ -99,8 +131,11 @@ class BatchTable:
         return parts[max(starts, default=0) :]
 
     def _write(self, rows: DataFrame, batch: str) -> None:
-        serial = max((int(part.split(".")[0]) for part in self._parts()), default=0) + 1
-        _write_parquet(rows, f"{self.folder}/{serial:09d}.{batch}.{uuid.uuid4().hex[:8]}")
+        serial = self.next_revision()
+        part = f"{serial:09d}.{batch}.{uuid.uuid4().hex[:8]}"
+        hadoop.touch(self.spark, self._begun_marker(serial))
+        _write_parquet(rows, f"{self.folder}/{part}")
+        self._known.append(part)
         self._schema = rows.schema
 
 
@@ -136,10 +171,20 @@ class KeyedTable(BatchTable):
         """The current row of every key."""
         return self.merge(super().read())
 
+    def rows_for(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The current rows of some keys. Files outside their range are skipped, and few other rows are merged."""
+        low, high = wanted.agg(F.min(key), F.max(key)).first()
+        nearby = narrowed_to(super().read().where(F.col(key).between(low, high)), wanted, key)
+        return self.merge(nearby).join(wanted, key, "left_semi")
+
     def _size(self, part: str) -> int:
         return hadoop.files_and_bytes(self.spark, f"{self.folder}/{part}")[1]
 
 
+def _next_serial(parts: Sequence[str]) -> int:
+    return int(parts[-1].split(".")[0]) + 1 if parts else 1
+
+
 def _batch_name(part: str) -> str:
     return part.split(".")[1]
 
@@ -160,17 +205,17 @@ class Run:
         """The folder of one of this run's reports."""
         return f"{self.folder}/{report}/run={self.name}"
 
-    def save(self, report: str, rows: DataFrame) -> DataFrame:
-        """Write a report, and return it as stored."""
-        _write_parquet(rows, self.path(report))
-        return _read_back(rows, self.path(report))
+    def save(self, report: str, rows: DataFrame, folder_per: str | None = None) -> DataFrame:
+        """Write a report, if asked with a subfolder per value of a non-null text column, and return it as stored."""
+        partitioning = [folder_per] if folder_per else []
+        _write_parquet(rows, self.path(report), partitioning)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(self.path(report))
+        # Spark reads the subfolder of an empty text back as null.
+        return stored.fillna("", partitioning).select(*map(named, rows.columns)) if folder_per else stored
 
 
-def _write_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+def _write_parquet(rows: DataFrame, path: str, partitioning: Sequence[str] = ()) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partitioning).parquet(path)
     if log.isEnabledFor(logging.INFO):
-        log.info("wrote %d rows to %s", _read_back(rows, path).count(), path)
-
-
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        log.info("wrote %d rows to %s", rows.sparkSession.read.schema(rows.schema).parquet(path).count(), path)
