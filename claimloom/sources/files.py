@@ -7,11 +7,15 @@ fetch bytes last, which keeps the bytes out of every shuffle.
 Jobs accept either such a listing or a stored table of `file_path` and `file_bytes`.
 """
 
+import itertools
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -32,6 +36,7 @@ ENTRY_TYPES = pa.schema(
         "is_folder": pa.bool_(),
     }
 )
+PAGE_ENTRIES = 10_000
 BATCH_BYTES = 32 << 20
 TASK_BYTES = 512 << 20
 OPEN_COST_BYTES = 32 << 10
@@ -42,11 +47,19 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _remote_stores: dict[str, tuple[FileSystem, str]] = {}
 
 
+class _Entry(NamedTuple):
+    file_path: str
+    location: str
+    byte_count: int | None
+    modified_at: datetime | int | None
+    is_folder: bool
+
+
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), recursive: bool = False) -> DataFrame:
     """The files in some folders under `root`, as they stand now. The root must exist; a folder need not.
 
     `file_path` is relative to `root`, `location` is absolute and `modified_at` is in UTC. A store
-    lists one folder in sequence, so each folder is one task; only names pass through it.
+    names a folder's files in sequence, so each folder is one task, which hands the names on in pages.
     """
     if not exists(spark, root):
         raise FileNotFoundError(f"there is no share at {root}")
@@ -56,37 +69,62 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",), r
     # Unlike a local list, an RDD has no size estimate that could get the whole listing broadcast.
     entries = spark.createDataFrame(spark.sparkContext.parallelize(seeds, max(len(seeds), 1)), ENTRIES)
     tasks = spark.sparkContext.defaultParallelism
-    entries = _open_folders(entries, recursive=False).repartition(tasks, "file_path")
+    entries = _replace_entries(entries, _children).repartition(tasks, "file_path")
     if recursive:
-        entries = _open_folders(entries, recursive=True).repartition(tasks, "file_path")
-    return cut_lineage(entries.where("NOT is_folder").drop("is_folder"))
-
-
-def _open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-    """Replace each folder among the entries by what lies in it."""
-
-    def contents(folder: dict) -> pa.Table:
-        filesystem, path = _locate(folder["location"])
-        path = path.rstrip("/")
-        found = filesystem.get_file_info(FileSelector(path, allow_not_found=True, recursive=recursive))
-        names = [info.path[len(path) + 1 :] for info in found]
-        columns = [
-            [posixpath.join(folder["file_path"], name) for name in names],
-            [posixpath.join(folder["location"], name) for name in names],
-            [info.size for info in found],
-            [info.mtime_ns and info.mtime_ns // 1000 for info in found],
-            [info.type != FileType.File for info in found],
-        ]
-        return pa.table(columns, schema=ENTRY_TYPES)
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder).cast(ENTRY_TYPES)
-            for folder in batch.filter(is_folder).to_pylist():
-                yield from contents(folder).to_batches(max_chunksize=10_000)
+        entries = _replace_entries(entries, _descendants).repartition(tasks, "file_path")
+    return cut_lineage(_replace_entries(entries.where("NOT is_folder"), _measured).drop("is_folder"))
+
+
+def find_files(paths: DataFrame, root: str) -> DataFrame:
+    """A listing of those `file_path` values that are files under `root`. No path leads outside it."""
+    if not exists(paths.sparkSession, root):
+        raise FileNotFoundError(f"there is no share at {root}")
+    inside = paths.select("file_path").where(~F.col("file_path").rlike(r"(\A|/)\.\.(/|\z)|\x00")).distinct()
+    location = F.concat(F.lit(qualified(paths.sparkSession, root).rstrip("/") + "/"), "file_path")
+    entries = inside.withColumn("location", location).to(StructType.fromDDL(ENTRIES))
+    return cut_lineage(_replace_entries(entries, _measured).drop("is_folder"))
+
+
+def _replace_entries(entries: DataFrame, replacements: Callable[[_Entry], Iterator[_Entry]]) -> DataFrame:
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (new for batch in batches for old in batch.to_pylist() for new in replacements(_Entry(**old)))
+        for page in itertools.batched(found, PAGE_ENTRIES):
+            yield pa.record_batch(list(zip(*page)), schema=ENTRY_TYPES)
+
+    return entries.mapInArrow(replace, ENTRIES)
+
+
+def _children(folder: _Entry) -> Iterator[_Entry]:
+    """What lies in a folder. A mounted share gives names one by one; an object store only gives them all at once."""
+
+    def child(name: str, *facts: object) -> _Entry:
+        return _Entry(posixpath.join(folder.file_path, name), posixpath.join(folder.location, name), *facts)
+
+    filesystem, path = _locate(folder.location)
+    if not isinstance(filesystem, LocalFileSystem):
+        for info in filesystem.get_file_info(FileSelector(path.rstrip("/"), allow_not_found=True)):
+            yield child(info.base_name, info.size, (info.mtime_ns or 0) // 1000, info.type != FileType.File)
+    elif os.path.isdir(path):
+        with os.scandir(path) as found:
+            yield from (child(entry.name, None, None, entry.is_dir()) for entry in found)
+
+
+def _descendants(entry: _Entry) -> Iterator[_Entry]:
+    if entry.is_folder:
+        for child in _children(entry):
+            yield from _descendants(child)
+    else:
+        yield entry
+
 
-    return entries.mapInArrow(expand, ENTRIES)
+def _measured(file: _Entry) -> Iterator[_Entry]:
+    """The file with its size and time, unless it has gone. On a mounted share that is the slow part of a listing."""
+    if file.byte_count is not None:
+        yield file
+        return
+    filesystem, path = _locate(file.location)
+    if (info := filesystem.get_file_info(path)).is_file:
+        yield file._replace(byte_count=info.size, modified_at=info.mtime_ns // 1000)
 
 
 def with_size(files: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimloom.operators.ranking import last_per_key
-from claimloom.session import cut_lineage, scratch_folder, shared_folder, small_table
-from claimloom.sources import files, partitioned
-from claimloom.sources.delimited import read_lines
+from claimloom.session import scratch_folder, shared_folder, small_table
+from claimloom.sources import files, hadoop
+from claimloom.sources.delimited import read_lines, skipped_files
 from claimloom.sources.jdbc import DatabaseTable
-from claimloom.sources.stored import BatchTable, KeyedTable
-from tests.support import rows_of, sql_settings
+from claimloom.sources.stored import BatchTable, KeyedTable, Run
+from tests.support import final_plan, rows_of, sql_settings
 
 FILES = "file_path string, file_bytes binary"
 SHARE = {"top.gz": b"plain", "a/_x": b"", "a/.y": b"1", "a/é 50%25+#?:*.pdf": b"22", "a/b/c/deep": b"333", "ab/z": b"4"}
@@ -42,13 +42,24 @@ def test_a_path_cannot_leave_the_output_folder(spark, tmp_path):
     assert list(tmp_path.rglob("*")) == [tmp_path / "out"]
 
 
-def test_tasks_that_run_twice_write_each_key_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(partitioned, "BATCHES_PER_FILE", 2)
-    rows = cut_lineage(spark.range(0, 300, 1, 3).selectExpr("id", "if(id % 9 = 0, 'a/b: 5%é', 'hot') AS name"))
-    with sql_settings(spark, {"execution.arrow.maxRecordsPerBatch": 7}):
-        for _ in range(2):
-            partitioned.write_per_key(rows, str(tmp_path), "name")
-    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(rows)
+def test_a_listing_is_handed_on_in_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "PAGE_ENTRIES", 7)
+    for number in range(50):
+        (tmp_path / f"{number:02d}").write_bytes(b"x" * number)
+    assert rows_of(files.list_files(spark, str(tmp_path)), "file_path", "byte_count") == [(f"{n:02d}", n) for n in range(50)]
+
+
+def test_only_files_inside_the_share_are_found(spark, tmp_path):
+    (tmp_path / "share" / "a").mkdir(parents=True)
+    for path in ("secret", "share/a/x"):
+        (tmp_path / path).write_bytes(b"1")
+    paths = small_table(spark, [("a/x",), ("a/x",), ("a",), ("gone",), ("a/../../secret",), (None,)], "file_path string")
+    assert rows_of(files.find_files(paths, str(tmp_path / "share")), "file_path") == [("a/x",)]
+
+
+def test_a_report_saved_in_a_folder_per_name_reads_back_exactly(spark, tmp_path):
+    rows = small_table(spark, list(zip(["a/b: 5%é", "", "007", "_x", "007"], range(5))), "name string, id int")
+    assert rows_of(Run(str(tmp_path)).save("report", rows, folder_per="name")) == rows_of(rows)
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -56,9 +67,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "big 50%+é.txt").write_text("\r\n".join(lines), "utf-8", newline="")
     (tmp_path / "small.txt").write_text("\na\rb\n", newline="")
     with sql_settings(spark, {"files.maxPartitionBytes": 2000, "files.openCostInBytes": 1}):
-        found = rows_of(read_lines(spark, str(tmp_path)))
+        numbered = read_lines(spark, str(tmp_path))
     expected = [("big 50%+é.txt", number, line) for number, line in enumerate(lines, start=1)]
-    assert found == [*expected, ("small.txt", 1, ""), ("small.txt", 2, "a\rb")]
+    assert rows_of(numbered) == [*expected, ("small.txt", 1, ""), ("small.txt", 2, "a"), ("small.txt", 3, "b")]
+    assert not [step for step in ("Join", "Exchange") if step in final_plan(numbered)]
+
+
+def test_files_that_the_text_reader_passes_over_are_named(spark, tmp_path):
+    for name in ("a.txt", "_b.txt", ".c.csv", "_SUCCESS"):
+        (tmp_path / name).write_text("x")
+    assert skipped_files(spark, str(tmp_path)) == [".c.csv", "_b.txt"]
+    assert skipped_files(spark, f"{tmp_path}/*.txt") == ["_b.txt"]
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -95,6 +114,17 @@ def test_replacing_may_change_the_columns(spark, table):
     assert table.batches() == []
 
 
+def test_a_writer_lists_its_table_once_and_still_sees_what_another_adds(spark, tmp_path, monkeypatch):
+    one, other = BatchTable(spark, str(tmp_path)), BatchTable(spark, str(tmp_path))
+    one.append(spark.range(1), "first")
+    with monkeypatch.context() as patched:
+        patched.delattr(hadoop, "names_in")
+        one.append(spark.range(1), "second")
+    other.append(spark.range(1), "third")
+    one.append(spark.range(5), "third")
+    assert (one.batches(), one.read().count()) == (["first", "second", "third"], 3)
+
+
 def test_a_plain_parquet_folder_is_not_mistaken_for_an_empty_table(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="not a table of batches"):
