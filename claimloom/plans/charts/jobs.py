@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import narrowed_to
 from claimloom.plans.charts.selection import chosen_documents
 from claimloom.plans.documents.names import DOCUMENT_TYPES, PROGRESS_NOTES, DocumentType, with_free_names
 from claimloom.session import cut_lineage
@@ -21,16 +21,17 @@ def plan_fetches(
 ) -> DataFrame:
     """Choose the documents of some distinct accounts, and name each so that no waiting file has its name.
 
-    Only those accounts' pages are parsed. Under `output` it leaves the `plan`, which it returns, and
+    Hardly any other pages are parsed. Under `output` it leaves the `plan`, which it returns, and
     `not_found`, the accounts and document types for which the chart shows nothing.
     """
     run = Run(output)
     accounts = cut_lineage(accounts)
-    chosen = cut_lineage(chosen_documents(lookup(pages, accounts, ["account"], "left_semi"), types))
+    # An inner join, as Spark would move a semi-join below the parsing, where it shuffles whole pages.
+    chosen = cut_lineage(chosen_documents(narrowed_to(pages, accounts, "account"), types).join(accounts, "account"))
 
     doc_types = F.lit([PROGRESS_NOTES, *[kind.folder_text for kind in types]])
     requested = accounts.withColumn("doc_type", F.explode(doc_types))
     run.save("not_found", requested.join(chosen, ["account", "doc_type"], "left_anti"))
 
-    named = with_free_names(chosen, waiting, ["account", "doc_type"])
+    named = with_free_names(chosen, waiting, ["account", "doc_type"], few_per_prefix=True)
     return run.save("plan", named.select("account", "doc_type", "page_id", "item_no", "file_name"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions import computed_once
 from claimloom.functions.dates import us_date
 from claimloom.functions.html import Rule, Step, scrape
 from claimloom.operators.ranking import last_per_key
@@ -37,11 +38,13 @@ def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
     return pages.where(F.col("page_kind") == kind)
 
 
-def current_pages(pages: DataFrame, kind: str) -> DataFrame:
-    """Each account's latest capture of one kind, even an empty one. Older captures are never parsed."""
-    captures = pages_of_kind(pages, kind)
-    latest = last_per_key(captures.drop("html"), ["account"], ["captured_at", "page_id"])
-    return captures.join(latest, "page_id", "left_semi")
+def on_current_pages(pages: DataFrame, kind: str, found: Column) -> DataFrame:
+    """What is `found` on each account's latest capture of one kind, even an empty one.
+
+    Pages are parsed where they are read, so only the little that was found on them is shuffled.
+    """
+    parsed = pages_of_kind(pages, kind).select("account", "captured_at", "page_id", computed_once(found).alias("found"))
+    return last_per_key(parsed, ["account"], ["captured_at", "page_id"]).drop("captured_at")
 
 
 def lookup_hits() -> Column:

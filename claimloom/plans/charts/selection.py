@@ -1,6 +1,6 @@
 """Choosing from each account's current chart pages.
 
-A choice concerns one page, so it is made on that page's list of records and needs no shuffle.
+A choice concerns one page, so it is made on that page's list of records before any shuffle.
 """
 
 from collections.abc import Sequence
@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions import computed_once, let
+from claimloom.functions import let
 from claimloom.functions.dates import date_window
 from claimloom.functions.strings import trimmed
 from claimloom.operators.joins import lookup
-from claimloom.plans.charts.pages import current_pages, encounter_list, encounters, link_list, lookup_hits
+from claimloom.plans.charts.pages import encounter_list, link_list, lookup_hits, on_current_pages
 from claimloom.plans.documents.names import DOCUMENT_TYPES, PROGRESS_NOTES, DocumentType, base_name, name_prefix
 
 # The status of a checked-out visit, and the ids of the links that open a chart document.
@@ -25,15 +25,15 @@ ENCOUNTER_LOOKBACK_DAYS = 15
 
 def first_hits(pages: DataFrame) -> DataFrame:
     """Each account's first lookup hit and the number of `hits`, which shows empty and ambiguous lookups."""
-    found = current_pages(pages, "lookup").withColumn("found", lookup_hits())
+    found = on_current_pages(pages, "lookup", lookup_hits())
     return found.selectExpr("account", "page_id", "size(found) AS hits", "get(found, 0).first_name AS first_name")
 
 
 def first_checked_out(pages: DataFrame) -> DataFrame:
     """Each account's first checked-out encounter in page order: the one whose progress note is fetched."""
     checked_out = F.filter(encounter_list(), lambda encounter: encounter["enc_status"] == CHECKED_OUT)
-    chosen = current_pages(pages, "encounters").select("account", "page_id", F.inline(F.slice(checked_out, 1, 1)))
-    return chosen.drop("enc_status")
+    chosen = on_current_pages(pages, "encounters", F.slice(checked_out, 1, 1))
+    return chosen.select("account", "page_id", F.inline("found")).drop("enc_status")
 
 
 def preferred_links(pages: DataFrame, types: Sequence[DocumentType] = DOCUMENT_TYPES) -> DataFrame:
@@ -43,20 +43,17 @@ def preferred_links(pages: DataFrame, types: Sequence[DocumentType] = DOCUMENT_T
     first document link. Types without either give no row.
     """
 
-    def is_candidate(link: Column) -> Column:
-        return link["folder_label"].contains(F.col("folder_text")) & link["link_id"].startswith(DOCUMENT_LINK)
+    def best(links: Column, kind: DocumentType) -> Column:
+        in_folder = F.filter(links, lambda link: link["folder_label"].contains(kind.folder_text))
+        candidates = F.filter(in_folder, lambda link: link["link_id"].startswith(DOCUMENT_LINK))
+        preferred = F.filter(in_folder, lambda link: link["link_id"] == PREFERRED_LINK)
+        request = [F.lit(value).alias(name) for name, value in kind._asdict().items()]
+        return F.struct(*request, F.coalesce(F.get(preferred, 0), F.get(candidates, 0)).alias("link"))
 
-    def best(candidates: Column) -> Column:
-        preferred = F.filter(candidates, lambda link: link["link_id"] == PREFERRED_LINK)
-        return F.coalesce(F.get(preferred, 0), F.get(candidates, 0))
-
-    requests = [F.struct(*[F.lit(value).alias(name) for name, value in kind._asdict().items()]) for kind in types]
-    chosen = let(F.filter("links", is_candidate), best)
+    choices = let(link_list(), lambda links: F.array(*[best(links, kind) for kind in types]))
     return (
-        current_pages(pages, "documents")
-        .select("account", "page_id", computed_once(link_list()).alias("links"))
-        .select("*", F.inline(F.array(*requests)))
-        .withColumn("link", computed_once(chosen))
+        on_current_pages(pages, "documents", choices)
+        .select("account", "page_id", F.inline("found"))
         .where("link IS NOT NULL")
         .select(
             "account",
@@ -92,7 +89,8 @@ def encounters_before(orders: DataFrame, pages: DataFrame, days: int = ENCOUNTER
     row, rather than being paired with all visits of its account.
     """
     seen_from = (
-        encounters(current_pages(pages, "encounters"))
+        on_current_pages(pages, "encounters", encounter_list())
+        .select("account", F.inline("found"))
         .withColumn("day", F.explode(F.sequence("visit_date", F.date_add("visit_date", days))))
         .groupBy("account", "day")
         .agg(F.count("*").alias("encounters"), F.count_if(F.col("enc_status") == CHECKED_OUT).alias("checked"))

@@ -63,9 +63,11 @@ def name_prefix(base: ColumnOrName, search_term: ColumnOrName, account: ColumnOr
     return F.concat(kind, F.lit("_"), account)
 
 
-def with_free_names(documents: DataFrame, existing: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_free_names(
+    documents: DataFrame, existing: DataFrame, order: Sequence[str], few_per_prefix: bool = False
+) -> DataFrame:
     """Give each document, in order, the first `series_no` and `file_name` of its `prefix` that no file has."""
     prefix, counter = (F.regexp_extract(name_of("file_path"), PREFIX_AND_COUNTER, group) for group in (1, 2))
     used = existing.select(prefix.alias("prefix"), counter.try_cast("long").alias("series_no")).dropna()
-    numbered = assign_free_counters(documents, used, "prefix", order, "series_no")
+    numbered = assign_free_counters(documents, used, "prefix", order, "series_no", few_per_key=few_per_prefix)
     return numbered.withColumn("file_name", F.concat("prefix", F.lit("_"), "series_no", F.lit(".pdf")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import wall_clock
 from claimloom.functions.strings import non_blank, trimmed
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, narrowed_to
 from claimloom.sources.datasets import read_table
 
 PRACTICE_ID = 2113
@@ -40,6 +40,18 @@ class OrderBook:
         """The same book with only the orders that meet a condition."""
         return replace(self, orders=self.orders.where(condition))
 
+    def narrowed(self, condition: Column) -> "OrderBook":
+        """As `where`, for a condition that few orders meet: the other tables lose most unrelated rows in their scans."""
+        return self._around(self.orders.where(condition))
+
+    def of_orders(self, wanted: DataFrame) -> "OrderBook":
+        """The book narrowed likewise to the orders whose `order_id` is wanted."""
+        return self._around(narrowed_to(self.orders, wanted, "order_id").join(wanted, "order_id", "left_semi"))
+
+    def _around(self, orders: DataFrame) -> "OrderBook":
+        procedures, documents = (narrowed_to(rows, orders, "order_id") for rows in (self.procedures, self.documents))
+        return OrderBook(orders, narrowed_to(self.policies, orders, "map_id"), self.insurers, procedures, documents)
+
     def insured_policies(self) -> DataFrame:
         """The `map_id` and `insurer_name` of each policy whose insurer is on file."""
         return self.policies.join(self.insurers, "insurance_id").select("map_id", "insurer_name")
@@ -72,7 +84,7 @@ def worklist(
     book: OrderBook, today: date, practice_id: int = PRACTICE_ID, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The distinct accounts of a practice's recent open orders: those whose charts must be fetched."""
-    recent = book.where((F.col("practice_id") == practice_id) & is_recent(today, lookback_days))
+    recent = book.narrowed((F.col("practice_id") == practice_id) & is_recent(today, lookback_days))
     return open_orders(recent).select("account").dropna().distinct()
 
 
@@ -87,14 +99,11 @@ def backlog(book: OrderBook, today: date) -> DataFrame:
 def funnel(book: OrderBook, today: date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per practice, how many orders are left after each condition of the worklist."""
     # Only the recent orders go through the joins; the others just need counting.
+    few = book.narrowed(is_recent(today, lookback_days))
     recent = (
-        lookup(
-            book.orders.where(is_recent(today, lookback_days)),
-            book.insured_policies().withColumn("is_insured", F.lit(True)),
-            ["map_id"],
-        )
-        .join(book.procedure_counts(), "order_id", "left")
-        .join(book.documented().withColumn("is_documented", F.lit(True)), "order_id", "left")
+        lookup(few.orders, few.insured_policies().withColumn("is_insured", F.lit(True)), ["map_id"])
+        .join(few.procedure_counts(), "order_id", "left")
+        .join(few.documented().withColumn("is_documented", F.lit(True)), "order_id", "left")
     )
     billable = F.col("is_insured") & F.col("procedure_rows").isNotNull()
     is_open = billable & F.col("is_documented").isNull()

@@ -95,6 +95,14 @@ def test_the_worklist_filters_in_the_scan_and_never_reads_document_bytes(spark,
     assert "file_bytes" not in plan
 
 
+def test_a_narrowed_book_keeps_little_but_the_rows_of_its_orders(spark, sample_dir):
+    book = OrderBook.read(spark, sample_dir)
+    few = book.narrowed(F.col("order_id") % 50 == 0)
+    for name, key in [("procedures", "order_id"), ("documents", "order_id"), ("policies", "map_id")]:
+        related = getattr(book, name).join(few.orders, key, "left_semi").count()
+        assert 0 < related <= getattr(few, name).count() <= related + 3
+
+
 def test_linking_filters_the_folder_in_the_scan_and_never_reads_file_bytes(spark, sample_dir):
     plan = final_plan(documents.orders_left_after_upload(spark, sample_dir))
     assert "StringStartsWith(file_path,notes/processed)" in plan
@@ -113,8 +121,9 @@ def test_linking_filters_the_folder_in_the_scan_and_never_reads_file_bytes(spark
         configured_page_scrape,
     ],
 )
-def test_pages_are_parsed_once(spark, sample_dir, query):
-    assert final_plan(query(spark, sample_dir)).count("scrape_pages(") == 1
+def test_pages_are_parsed_once_and_never_shuffled(spark, sample_dir, query):
+    _, below_the_parsing = final_plan(query(spark, sample_dir)).split("scrape_pages(")
+    assert "Exchange" not in below_the_parsing
 
 
 @pytest.mark.parametrize(
