@@ -3,8 +3,9 @@
 Each function's docstring is its line in the command line's help.
 """
 
-import posixpath
+import logging
 from datetime import date
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,10 @@ from claimloom.config import Config
 from claimloom.plans.charts.jobs import plan_fetches
 from claimloom.plans.databases import jobs as databases
 from claimloom.plans.documents import jobs as documents
-from claimloom.plans.documents.linking import UPLOAD_FOLDER, highest_orders, waiting_files
+from claimloom.plans.documents.linking import UPLOAD_FOLDER, waiting_files
 from claimloom.plans.documents.names import DOCUMENT_TYPES, DocumentType
 from claimloom.plans.documents.store import DocumentStore
+from claimloom.plans.downloads import jobs as downloads
 from claimloom.plans.feeds import jobs as feeds
 from claimloom.plans.feeds.control import Feed, read_feed, workbook_sheets
 from claimloom.plans.feeds.records import accepted, typed_records
@@ -28,12 +30,27 @@ from claimloom.plans.workbooks import jobs as workbooks
 from claimloom.plans.workbooks.sheets import workbooks_in
 from claimloom.plans.worklist import orders
 from claimloom.plans.worklist.jobs import write_worklist
-from claimloom.sources.delimited import read_lines
-from claimloom.sources.files import list_files
+from claimloom.session import small_table
+from claimloom.sources.delimited import read_lines, skipped_files
 from claimloom.sources.stored import BatchTable, KeyedTable, Run, Table, new_batch_name
 from claimloom.streaming import documents as document_streams
 from claimloom.streaming import downloads as download_streams
 from claimloom.streaming import orders as order_streams
+from claimloom.streaming import scores as score_streams
+
+log = logging.getLogger(__name__)
+
+# The upserted tables, by the job that keeps them.
+KEYED_TABLES = {
+    "merge-claims": reports.current_claims_table,
+    "merge-policies": feeds.policy_table,
+    "stream-latest-orders": order_streams.latest_order_table,
+    "stream-overdue-orders": order_streams.overdue_table,
+    "stream-matches": download_streams.match_table,
+    "stream-settlements": download_streams.settlement_table,
+    "stream-pending": download_streams.settlement_table,
+    "stream-scores": score_streams.score_table,
+}
 
 
 def flatten_reports(config: Config) -> DataFrame:
@@ -44,12 +61,12 @@ def flatten_reports(config: Config) -> DataFrame:
 def convert_reports(config: Config) -> DataFrame:
     """Turn each claim report workbook of a folder into a flattened workbook."""
     files = config.files("workbook_files", [config.get("folder", workbooks.REPORT_FOLDER)])
-    return workbooks.convert_reports(files, config["output"])
+    return workbooks.convert_reports(files, config["output"], **config.given("dates"))
 
 
 def extract_cells(config: Config) -> DataFrame:
     """Write every cell of the first sheet of all workbooks, and list the unreadable files."""
-    cells = workbooks.extract_cells(config.files("workbook_files"), config["output"])
+    cells = workbooks.extract_cells(config.files("workbook_files"), config["output"], **config.given("dates"))
     return Run(config["output"]).save("cells", cells)
 
 
@@ -57,7 +74,7 @@ def stage_workbooks(config: Config) -> DataFrame:
     """Append a folder's flattened workbooks to the staging table, each wholly or not at all."""
     folder = config.get("folder", workbooks.HANDOVER_FOLDER)
     files = workbooks_in(config.files("workbook_files", [folder]), folder)
-    return workbooks.stage_handovers(files, config.target(), config["output"])
+    return workbooks.stage_handovers(files, config.target(), config["output"], **config.given("dates", "columns"))
 
 
 def stage_reports(config: Config) -> DataFrame:
@@ -88,6 +105,12 @@ def plan_documents(config: Config) -> DataFrame:
     return plan_fetches(accounts, config.table("chart_pages"), _waiting(config), config["output"], types)
 
 
+def file_prints(config: Config) -> DataFrame:
+    """Plan the move of each printed document from its download to a free name, and link it to an order."""
+    tables = config.table("download_log"), _waiting(config), config.table("care_orders")
+    return downloads.file_prints(*tables, config["output"], **config.given("folder"))
+
+
 def link_documents(config: Config) -> DataFrame:
     """Link the waiting documents to orders and export the manifest as a workbook."""
     return documents.link_documents(_waiting(config), config.table("care_orders"), config["output"])
@@ -105,6 +128,13 @@ def ingest_documents(config: Config) -> None:
     )
 
 
+def upload_from_manifest(config: Config) -> DataFrame:
+    """Store the documents that a manifest lists, perhaps corrected by hand, under the orders that it names."""
+    files_at = partial(config.files_at, "folder_files")
+    manifest = config.workbooks("manifest")
+    return documents.upload_from_manifest(manifest, files_at, _store(config), config["output"], config.load_time())
+
+
 def resume_upload(config: Config) -> DataFrame:
     """Store those waiting documents that a stopped upload has not stored yet."""
     return documents.resume_upload(
@@ -126,8 +156,7 @@ def plan_purge(config: Config) -> DataFrame:
 
 def latest_orders(config: Config) -> DataFrame:
     """Fetch the highest order of each account that has a waiting document."""
-    highest = databases.fetch_highest_orders(config.table("care_orders"), _waiting(config))
-    return Run(config["output"]).save("latest_orders", highest)
+    return Run(config["output"]).save("latest_orders", _highest_orders(config, _waiting(config)))
 
 
 def copy_table(config: Config) -> databases.CopyReport:
@@ -179,6 +208,12 @@ def scrape_pages(config: Config) -> DataFrame:
     return Run(config["output"]).save("records", scrape_records(config.table("pages"), config["rules"]))
 
 
+def export_table(config: Config) -> DataFrame:
+    """Write a stored table's current rows as one plain Parquet folder that any tool can read."""
+    table = KEYED_TABLES[config["kept_by"]](config.spark, config["target"]) if "kept_by" in config else config.target()
+    return Run(config["output"]).save("export", table.read())
+
+
 def query(config: Config) -> DataFrame:
     """Save the result of a ready-made query, named like 'reports.claim_register'."""
     subject, name = config["query"].split(".")
@@ -195,8 +230,8 @@ def stream_new_pdfs(config: Config) -> None:
 def stream_documents(config: Config) -> None:
     """Store documents as they arrive, each attached to its account's highest order."""
     document_streams.ingest_arrivals(
-        config.arrivals("folder_files"),
-        lambda: highest_orders(config.table("care_orders")),
+        config.arrivals("folder_files", [config.get("folder", UPLOAD_FOLDER)]),
+        partial(_highest_orders, config),
         _store(config),
         config.target("rejects"),
         config.schedule(),
@@ -207,11 +242,11 @@ def stream_documents(config: Config) -> None:
 def stream_reports(config: Config) -> None:
     """Flatten claim report workbooks into one table as they arrive."""
     document_streams.flatten_arrivals(
-        config.arrivals("workbook_files"),
+        config.arrivals("workbook_files", [config.get("folder", workbooks.REPORT_FOLDER)]),
         config.target(),
         config.target("rejects"),
         config.schedule(),
-        **config.given("folder"),
+        **config.given("folder", "dates"),
     ).awaitTermination()
 
 
@@ -222,37 +257,59 @@ def stream_latest_orders(config: Config) -> KeyedTable:
     return table
 
 
-def stream_deadlines(config: Config) -> KeyedTable:
-    """Keep each order's due day and first document up to date."""
-    table = order_streams.deadline_table(config.spark, config["target"])
-    streams = config.arrivals("care_orders"), config.arrivals("order_documents")
-    window = config.given("lookback_days")
-    order_streams.track_deadlines(*streams, table, config.schedule(), **window).awaitTermination()
+def stream_overdue_orders(config: Config) -> KeyedTable:
+    """Keep the table of orders that left the worklist without a document."""
+    table = order_streams.overdue_table(config.spark, config["target"])
+    order_streams.track_overdue_orders(
+        config.arrivals("care_orders"),
+        config.arrivals("order_documents"),
+        order_streams.deadline_table(config.spark, config["history"]),
+        table,
+        config.today,
+        config.schedule(),
+        **config.given("lookback_days"),
+    ).awaitTermination()
     return table
 
 
-def overdue_orders(config: Config) -> DataFrame:
-    """List the orders in the table of stream-deadlines that left the worklist without a document."""
-    deadlines = order_streams.deadline_table(config.spark, config["target"]).read()
-    return Run(config["output"]).save("overdue_orders", order_streams.overdue_orders(deadlines, config.today()))
-
-
 def stream_matches(config: Config) -> KeyedTable:
     """Pair prints with downloads as the log arrives."""
     table = download_streams.match_table(config.spark, config["target"])
-    log, history = config.arrivals("download_log"), config["history"]
-    download_streams.track_matches(log, history, table, config.schedule()).awaitTermination()
+    entries, history = config.arrivals("download_log"), _history(config)
+    download_streams.track_matches(entries, history, table, config.schedule()).awaitTermination()
     return table
 
 
 def stream_settlements(config: Config) -> KeyedTable:
     """Decide when downloads are complete as the log arrives."""
     table = download_streams.settlement_table(config.spark, config["target"])
-    log, history = config.arrivals("download_log"), config["history"]
-    download_streams.track_settlements(log, history, table, config.schedule()).awaitTermination()
+    entries, history = config.arrivals("download_log"), _history(config)
+    download_streams.track_settlements(entries, history, table, config.schedule()).awaitTermination()
     return table
 
 
+def stream_pending(config: Config) -> KeyedTable:
+    """Show each download as settled, timed out or still pending as the log arrives."""
+    table = download_streams.settlement_table(config.spark, config["target"])
+    entries, history = config.arrivals("download_log"), _history(config)
+    download_streams.track_pending(entries, history, table, config.schedule()).awaitTermination()
+    return table
+
+
+def stream_scores(config: Config) -> KeyedTable:
+    """Store progress notes as they arrive, and keep their orders' prior-authorization scores current."""
+    scores = score_streams.score_table(config.spark, config["target"])
+    score_streams.score_arrivals(
+        config.arrivals("folder_files", [config.get("folder", UPLOAD_FOLDER)]),
+        _book(config),
+        config.spark.read.parquet(config["model"]),
+        score_streams.NoteTables(DocumentStore(config.target("notes")), config.target("rejects"), scores),
+        config.schedule(),
+        **config.given("folder"),
+    ).awaitTermination()
+    return scores
+
+
 def _book(config: Config) -> orders.OrderBook:
     return orders.OrderBook(*map(config.table, orders.ORDER_TABLES))
 
@@ -268,22 +325,34 @@ def _waiting(config: Config) -> DataFrame:
 
 
 def _store(config: Config) -> DocumentStore:
-    return DocumentStore(config.target(), **config.given("assign_ids"))
+    return DocumentStore(config.target(), **config.given("assign_ids", "mapping"))
 
 
 def _feed(config: Config) -> Feed:
     if "control_workbook" not in config:
         return read_feed(config.table("load_sheets"), config["feed"])
-    folder, name = posixpath.split(config["control_workbook"])
-    workbook = list_files(config.spark, folder or ".").where(F.col("file_path") == name)
-    return read_feed(workbook_sheets(workbook, config["feed"]), config["feed"])
+    tabs = config.given("parameter_sheet", "spec_sheet")
+    return read_feed(workbook_sheets(config.workbooks("control_workbook"), config["feed"], **tabs), config["feed"])
 
 
 def _lines(config: Config) -> DataFrame:
     if "files" not in config:
         return config.table("feed_lines")
+    if skipped := skipped_files(config.spark, config["files"]):
+        log.warning("not loaded, as their names start with '_' or '.': %s", skipped)
+        if "output" in config:
+            names = small_table(config.spark, [(name,) for name in skipped], "source_file string")
+            Run(config["output"]).save("skipped_files", names)
     return read_lines(config.spark, config["files"]).withColumn("feed", F.lit(config["feed"]))
 
 
+def _highest_orders(config: Config, waiting: DataFrame) -> DataFrame:
+    return databases.fetch_highest_orders(partial(config.table_for, "care_orders"), waiting)
+
+
+def _history(config: Config) -> download_streams.History:
+    return download_streams.History(config["history"], config.get("history_hours", 1))
+
+
 def _feed_table(config: Config, feed: Feed) -> Table:
     return feed.table(config.spark, config.section("database").database() if "database" in config else None)

@@ -2,20 +2,24 @@
 
 import json
 import os
+import posixpath
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.functions.paths import directly_in
 from claimloom.operators.columns import rename_columns
+from claimloom.operators.joins import narrowed_to
+from claimloom.session import small_table
 from claimloom.sources.datasets import read_table
-from claimloom.sources.files import list_files
+from claimloom.sources.files import find_files, list_files
 from claimloom.sources.jdbc import Database, DatabaseRows, DatabaseTable, Split
 from claimloom.sources.stored import BatchTable, Table
-from claimloom.streaming.batches import Schedule, arriving_files, arriving_rows
+from claimloom.streaming.batches import Arrivals, Schedule, WatchedShare, arriving_rows
 
 
 class ConfigError(ValueError):
@@ -91,6 +95,16 @@ class Config:
         source = self.section("tables").section(name)
         return rename_columns(source.database_rows().read(), source.get("mapping", {}))
 
+    def table_for(self, name: str, values: DataFrame) -> DataFrame:
+        """At least those rows of a raw table that match a single text column of values. A database filters its own."""
+        (column,) = values.columns
+        if not isinstance(self.get("tables", {}).get(name), Mapping):
+            return narrowed_to(self.table(name), values, column)
+        source = self.section("tables").section(name)
+        mapping = source.get("mapping", {})
+        own_name = next((old for old, new in mapping.items() if new == column), column)
+        return rename_columns(source.database_rows().matching(own_name, values), mapping)
+
     def target(self, name: str = "target") -> Table:
         """The table to load: a Parquet folder if the setting is a path, or else a database table."""
         if isinstance(self[name], str):
@@ -105,10 +119,24 @@ class Config:
             return list_files(self.spark, self["share"], folders)
         return self.table(table).where(directly_in("file_path", *folders))
 
-    def arrivals(self, table: str) -> DataFrame:
+    def files_at(self, table: str, paths: DataFrame) -> DataFrame:
+        """At least those files whose `file_path` is given: found under `share`, or else from a table of files."""
+        return find_files(paths, self["share"]) if "share" in self else self.table(table)
+
+    def workbooks(self, name: str) -> DataFrame:
+        """The workbook that a setting names, or all in the folder that it names."""
+        if not self[name].lower().endswith((".xls", ".xlsx")):
+            return list_files(self.spark, self[name]).where(F.col("file_path").rlike(r"(?i)\A(?!~\$).*\.xlsx?\z"))
+        folder, file_name = posixpath.split(self[name])
+        found = find_files(small_table(self.spark, [(file_name,)], "file_path string"), folder or ".")
+        if found.isEmpty():
+            raise FileNotFoundError(f"there is no workbook at {self[name]}")
+        return found
+
+    def arrivals(self, table: str, folders: Sequence[str] | None = None) -> Arrivals:
         """A stream of the rows that land in the table's `landing` folder, or else of the files under `share`."""
         if "landing" not in self and "share" in self:
-            return arriving_files(self.spark, self["share"], **self.given("files_per_batch"))
+            return WatchedShare(self.spark, self["share"], folders)
         return arriving_rows(self.spark, self.section("landing")[table], table, **self.given("files_per_batch"))
 
     def schedule(self) -> Schedule:

@@ -1,7 +1,7 @@
 """Runs over the document share. None of them moves, changes or deletes a source file."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,27 +9,54 @@ from pyspark.sql import functions as F
 
 from claimloom.plans.documents import linking, share
 from claimloom.plans.documents.store import DocumentStore, fingerprinted, mark_already_stored
-from claimloom.session import cut_lineage
+from claimloom.session import measured
 from claimloom.sources.files import with_bytes, write_files
 from claimloom.sources.stored import Run
-from claimloom.sources.workbooks import encode_workbooks
+from claimloom.sources.workbooks import encode_workbooks, read_columns
 
 MANIFEST_ROWS = 50_000
 
 
 def link_documents(waiting: DataFrame, orders: DataFrame, output: str, workbook_rows: int = MANIFEST_ROWS) -> DataFrame:
-    """Link the waiting files to orders, write `manifest.xlsx` in `output`, and return the linked files.
+    """Link the waiting files to orders, leave the `manifest` under `output`, and return the linked files."""
+    linked = _linked(waiting, orders)
+    export_manifest(linking.manifest(linked), Run(output).path("manifest"), workbook_rows)
+    return linked
 
-    A long manifest is dealt over numbered workbooks of about `workbook_rows` rows, written in
-    parallel. Nothing is written if no file has a document's name.
-    """
-    linked = cut_lineage(linking.link_files(waiting.drop("file_bytes"), linking.highest_orders(orders)))
-    manifest = linking.manifest(linked)
+
+def export_manifest(manifest: DataFrame, folder: str, workbook_rows: int = MANIFEST_ROWS) -> None:
+    """Deal a manifest over workbooks `manifest_<n>_of_<all>.xlsx` of about so many rows. An empty one writes nothing."""
     if parts := math.ceil(manifest.count() / workbook_rows):
-        part = F.pmod(F.xxhash64("full_path"), F.lit(parts)) + 1
-        name = F.lit("manifest.xlsx") if parts == 1 else F.format_string(f"manifest_%d_of_{parts}.xlsx", part)
-        write_files(encode_workbooks(manifest.withColumn("file_path", name), manifest.columns, ["full_path"]), output)
-    return linked
+        name = F.format_string(f"manifest_%d_of_{parts}.xlsx", F.pmod(F.xxhash64("full_path"), F.lit(parts)) + 1)
+        write_files(encode_workbooks(manifest.withColumn("file_path", name), manifest.columns, ["full_path"]), folder)
+
+
+def _linked(waiting: DataFrame, orders: DataFrame) -> DataFrame:
+    return linking.link_files(waiting, measured(linking.highest_orders_of(orders, waiting)))
+
+
+def upload_from_manifest(
+    workbooks: DataFrame,
+    files_at: Callable[[DataFrame], DataFrame],
+    store: DocumentStore,
+    output: str,
+    load_time: datetime,
+) -> DataFrame:
+    """Store the files that manifest workbooks list, all or none, under the orders that they name.
+
+    Nothing is linked again, so corrections made by hand stand. `files_at` gives the files at a table of
+    `file_path`. Rows without an order or a file are returned, and saved, as `rejects`. A workbook that cannot
+    be read, or lacks a needed column, stops the upload.
+    """
+    run = Run(output)
+    listed = read_columns(workbooks, ["filename", "full_path", "max_order_id"], required=True).select(
+        "filename", F.col("full_path").alias("file_path"), F.col("max_order_id").try_cast("long")
+    )
+    files = files_at(listed)
+    rows = measured(linking.follow_manifest(listed, files))
+    rejected = rows.where("load_state <> 'loadable'").selectExpr("filename", "file_path", "load_state AS reason")
+    store.add(files.join(rows, "file_path"), load_time, run.name)
+    return run.save("rejects", rejected)
 
 
 def ingest_documents(
@@ -47,11 +74,12 @@ def ingest_documents(
     committed, the `tidy_plan`. With `strict`, a document without an order stops the whole load.
     """
     run = Run(output)
-    linked = link_documents(waiting, orders, run.path("manifest"))
+    linked = _linked(waiting, orders)
+    export_manifest(linking.manifest(linked), run.path("manifest"))
     rejects = run.save("rejects", linking.rejects(linked))
     if strict and not rejects.where("reason = 'no_order'").isEmpty():
         raise ValueError(f"some documents have no order; see {run.path('rejects')}")
-    store.add(waiting, linked, load_time, run.name)
+    store.add(linked, load_time, run.name)
     run.save("tidy_plan", linking.tidy_plan(linked, backup_folder))
 
 
@@ -64,9 +92,11 @@ def resume_upload(
     """
     run = Run(output)
     documents = fingerprinted(with_bytes(waiting.where("account_number IS NOT NULL")))
-    linked = linking.link_files(documents, linking.highest_orders(orders))
-    linked = cut_lineage(mark_already_stored(linked, store.table.read()) if store.table.exists() else linked)
-    store.add(waiting, linked, load_time, run.name)
+    linked = measured(linking.link_files(documents, linking.highest_orders_of(orders, waiting)))
+    if store.table.exists():
+        linked = measured(mark_already_stored(linked, store.read()))
+    new = linked.where("load_state = 'loadable'").select("filename", "max_order_id", "load_state")
+    store.add(waiting.join(new, "filename"), load_time, run.name)
     outcomes = linked.selectExpr(
         "filename AS file_name",
         "if(load_state = 'loadable', 'added', load_state) AS outcome",
@@ -79,7 +109,7 @@ def plan_tidying(
     waiting: DataFrame, orders: DataFrame, output: str, backup_folder: str = linking.BACKUP_FOLDER
 ) -> DataFrame:
     """Write and return the `tidy_plan` for the upload folder, without uploading anything."""
-    linked = linking.link_files(waiting, linking.highest_orders(orders))
+    linked = linking.link_files(waiting, linking.highest_orders_of(orders, waiting))
     return Run(output).save("tidy_plan", linking.tidy_plan(linked, backup_folder))
 
 

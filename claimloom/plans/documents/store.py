@@ -1,5 +1,6 @@
 """The table of stored documents. Contents are compared by digest, so their bytes are never a shuffle key."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import wall_clock
 from claimloom.functions.strings import trimmed
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import lookup, narrowed_to
 from claimloom.operators.ranking import first_per_key, number_rows
 from claimloom.plans.documents.names import account_in
 from claimloom.session import cut_lineage
@@ -16,33 +17,43 @@ from claimloom.sources.stored import Table
 
 
 class DocumentStore:
-    """A document table. Turn `assign_ids` off for a database table that numbers its own rows."""
+    """A document table. Turn `assign_ids` off for one that numbers its own rows, or has no ids.
 
-    def __init__(self, table: Table, assign_ids: bool = True):
+    `mapping` gives the table's own names for any of the columns.
+    """
+
+    def __init__(self, table: Table, assign_ids: bool = True, mapping: Mapping[str, str] | None = None):
         self.table = table
         self.assign_ids = assign_ids
+        self.mapping = mapping or {}
         self._highest_id = 0
 
-    def add(self, files: DataFrame, linked: DataFrame, load_time: datetime, batch: str) -> None:
-        """Store the loadable ones of the `linked` files, all or none, taking their bytes from `files`."""
-        rows = linked.where("load_state = 'loadable'").select(
-            "file_path",
-            F.col("max_order_id").alias("order_id"),
-            F.col("filename").alias("document_type"),
-            wall_clock(load_time).alias("update_time"),
-            F.lit(1).alias("isactive"),
-            F.col("filename").alias("documentpath"),
-        )
-        columns = ["order_id", "file_bytes", "document_type", "update_time", "isactive", "documentpath"]
+    def add(self, linked: DataFrame, load_time: datetime, batch: str) -> None:
+        """Store the loadable ones of the `linked` files, all or none. They are numbered where they lie."""
+        files = linked.where("load_state = 'loadable'")
+        columns = {
+            "order_id": F.col("max_order_id"),
+            "file_bytes": F.col("file_bytes"),
+            "document_type": F.col("filename"),
+            "update_time": wall_clock(load_time),
+            "isactive": F.lit(1),
+            "documentpath": F.col("filename"),
+        }
         if self.assign_ids:
-            rows = number_rows(rows, ["file_path"], "serial")
-            columns.insert(0, (F.col("serial") + self._last_id()).alias("document_id"))
-        self.table.append(with_bytes(files.join(rows, "file_path")).select(*columns), batch)
+            files = number_rows(files, [], "serial")
+            columns = {"document_id": F.col("serial") + self._last_id(), **columns}
+        rows = [value.alias(self.mapping.get(name, name)) for name, value in columns.items()]
+        self.table.append(with_bytes(files).select(*rows), batch)
+
+    def read(self) -> DataFrame:
+        """The stored documents under the usual column names."""
+        stored, usual = self.table.read(), {own.lower(): name for name, own in self.mapping.items()}
+        return stored.toDF(*[usual.get(own.lower(), own) for own in stored.columns])
 
     def _last_id(self) -> int:
         if self.table.exists():
             # With the filter, each later batch of a stream skips the rows that were there before.
-            newer = self.table.read().where(F.col("document_id") > self._highest_id)
+            newer = self.read().where(F.col("document_id") > self._highest_id)
             self._highest_id = newer.agg(F.max("document_id")).first()[0] or self._highest_id
         return self._highest_id
 
@@ -59,9 +70,8 @@ def mark_already_stored(linked: DataFrame, documents: DataFrame) -> DataFrame:
     The files must be `fingerprinted`. Such a file takes the order of the earliest of those documents.
     """
     key = ["filename", "sha256"]
-    stored = fingerprinted(documents).select(
-        F.col("documentpath").alias("filename"), "sha256", "document_id", "order_id"
-    )
+    namesakes = narrowed_to(documents.withColumnRenamed("documentpath", "filename"), linked, "filename")
+    stored = fingerprinted(namesakes).select(*key, "document_id", "order_id")
     matched = linked.join(first_per_key(stored, key, ["document_id"]), key, "left")
     is_new = F.col("document_id").isNull()
     return matched.withColumns(

@@ -38,8 +38,9 @@ FROM compared WHERE logged_at < first_seen + INTERVAL 60 SECOND
 GROUP BY folder, file_name, created_at, first_seen
 """
 
-ASSIGN_SERIES = f"""
-WITH {_LOG}, {FILE_RELATIONS},
+# The end of a statement that names the rows of a relation `requests`.
+_NAMING = f"""
+{FILE_RELATIONS},
 prefixed AS (
     SELECT log_id, logged_at,
            CASE WHEN {non_blank("doc_label")} IS NOT NULL THEN {slug(f"left({slug('doc_label')}, 60)")}
@@ -50,7 +51,7 @@ prefixed AS (
                 WHEN search_term = ' IS_Radiology' THEN 'is_radiology' ELSE 'document' END AS base,
            CASE WHEN search_term IS NULL THEN 'progress_notes' ELSE base || '_' || search_term END
                || '_' || account AS prefix
-    FROM prints WHERE account IS NOT NULL),
+    FROM requests),
 queued AS (SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY logged_at, log_id) AS turn FROM prefixed),
 needed AS (
     SELECT prefix, count(*) AS counters
@@ -63,3 +64,21 @@ free AS (
     FROM tried WHERE free_name NOT IN (SELECT file_name FROM named))
 SELECT log_id, series_no, free_name AS file_name FROM queued JOIN free USING (prefix, turn)
 """
+
+ASSIGN_SERIES = f"WITH {_LOG}, requests AS (FROM prints WHERE account IS NOT NULL), {_NAMING}"
+
+FILE_PRINTED_DOCUMENTS = f"""
+WITH {_LOG},
+judged AS (
+    SELECT p.* EXCLUDE (file_name, created_at), m.file_name, m.created_at,
+           CASE WHEN m.file_name IS NULL THEN 'timed_out'
+                WHEN row_number() OVER (PARTITION BY folder, m.file_name, m.created_at ORDER BY logged_at, log_id) = 1
+                THEN 'filed' ELSE 'taken' END AS outcome
+    FROM prints p JOIN ({MATCH_DOWNLOADS}) m USING (log_id) WHERE p.account IS NOT NULL),
+requests AS (FROM judged WHERE outcome = 'filed')
+SELECT log_id, j.outcome, folder || '/' || j.file_name AS source_path, n.file_name AS new_name,
+       CASE WHEN j.outcome = 'filed' THEN coalesce(s.outcome = 'settled', false) END AS settled,
+       (SELECT max(order_id) FROM care_orders WHERE account = j.account AND j.outcome = 'filed') AS order_id
+FROM judged j LEFT JOIN ({SETTLED_FILES}) s USING (folder, file_name, created_at)
+LEFT JOIN (WITH {_NAMING}) n USING (log_id)
+"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.documents.linking import waiting_files
-from claimloom.plans.downloads import log
+from claimloom.plans.downloads import jobs, log
+from claimloom.session import scratch_folder
 from claimloom.sources.datasets import read_table
 
 
@@ -26,3 +27,9 @@ def assign_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A file name for each printed document that collides with no other."""
     waiting = waiting_files(read_table(spark, data_dir, "folder_files"))
     return log.name_prints(read_table(spark, data_dir, "download_log"), waiting)
+
+
+def file_printed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each print: its download, that download's new name, and the order that it goes to."""
+    entries, files, orders = (read_table(spark, data_dir, name) for name in ("download_log", "folder_files", "care_orders"))
+    return jobs.file_prints(entries, waiting_files(files), orders, scratch_folder(spark, "filing"))

@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.plans.prior_auth.features import note_texts, order_features
 from claimloom.plans.prior_auth.jobs import train_and_score
 from claimloom.session import scratch_folder
-from claimloom.sources.datasets import REPORTING_DAY, read_for_heavy_rows, read_table
+from claimloom.sources.datasets import REPORTING_DAY, read_table
 
 
 def progress_note_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every stored progress note."""
-    return note_texts(read_for_heavy_rows(spark, data_dir, "order_documents"))
+    return note_texts(read_table(spark, data_dir, "order_documents"))
 
 
 def predict_prior_auth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of prior authorization for each order with a note, from notes, procedures and insurer."""
-    return _predict(spark, data_dir, read_for_heavy_rows(spark, data_dir, "order_documents"))
+    return _predict(spark, data_dir, read_table(spark, data_dir, "order_documents"))
 
 
 def predict_prior_auth_at_intake(spark: SparkSession, data_dir: str) -> DataFrame:

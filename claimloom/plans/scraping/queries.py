@@ -6,10 +6,10 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.scraping.records import scrape_records
-from claimloom.sources.datasets import read_for_heavy_rows
+from claimloom.sources.datasets import read_table
 
 
 def configured_page_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's titles, navigation links and paragraphs, by the rules in `article_rules.json`."""
     config = json.loads(resources.files(__package__).joinpath("article_rules.json").read_text("utf-8"))
-    return scrape_records(read_for_heavy_rows(spark, data_dir, "pages"), config)
+    return scrape_records(read_table(spark, data_dir, "pages"), config)

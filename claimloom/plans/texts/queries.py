@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import text
 from claimloom.functions.strings import non_empty
-from claimloom.sources.datasets import read_for_heavy_rows, read_table
+from claimloom.sources.datasets import read_table
 
 
 def _per_document(spark: SparkSession, data_dir: str, *generated: Column, **columns: Column) -> DataFrame:
-    documents = read_for_heavy_rows(spark, data_dir, "documents")
+    documents = read_table(spark, data_dir, "documents")
     return documents.select("doc_id", *generated, *[value.alias(name) for name, value in columns.items()])
 
 

@@ -1,5 +1,7 @@
 """Runs that convert workbook folders and fill the staging table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from claimloom.plans.reports.audit import audit_counts
 from claimloom.plans.reports.flatten import flatten_claims
 from claimloom.plans.reports.layout import CLAIM_LINE_COLUMNS
 from claimloom.plans.workbooks import staging
-from claimloom.session import cut_lineage
+from claimloom.session import cut_lineage, measured
 from claimloom.sources.files import write_files
 from claimloom.sources.stored import BatchTable, Run, Table, new_batch_name
 from claimloom.sources.workbooks import encode_workbooks, scan_workbooks, sheet_cells
+from claimloom.sources.xlsx import MAX_ROWS
 
 REPORT_FOLDER = "reports"
 HANDOVER_FOLDER = "processed"
@@ -23,57 +26,68 @@ def report_grid(scan: DataFrame) -> DataFrame:
     return scan.select(name_of("file_path").alias("source_file"), "row_idx", "cells", "error")
 
 
-def extract_cells(files: DataFrame, output: str) -> DataFrame:
+def extract_cells(files: DataFrame, output: str, dates: bool = False) -> DataFrame:
     """Return every cell of the workbooks' first sheets, and list the `unreadable` files under `output`."""
-    scan = cut_lineage(scan_workbooks(files))
+    scan = cut_lineage(scan_workbooks(files, dates=dates))
     Run(output).save("unreadable", scan.where("error IS NOT NULL").select("file_path", "error"))
     return sheet_cells(scan)
 
 
-def convert_reports(files: DataFrame, output: str) -> DataFrame:
+def convert_reports(files: DataFrame, output: str, dates: bool = False, sheet_rows: int = MAX_ROWS) -> DataFrame:
     """Flatten each report workbook of one folder into `<stem>_processed.xlsx` in `output`.
 
     Returns, and saves as `outcomes`, each file's outcome and audit. Where several inputs would get
-    the same output name, all but the first go into a subfolder named after them.
+    the same output name, all but the first go into a subfolder named after them. A report with more
+    lines than fit under the header of a sheet is 'too_long', and stops no other.
     """
-    grid = cut_lineage(report_grid(scan_workbooks(files)))
+    grid = cut_lineage(report_grid(scan_workbooks(files, dates=dates)))
     lines = cut_lineage(flatten_claims(grid.where("row_idx IS NOT NULL")))
-    inputs = grid.where("row_idx IS NULL").select(
-        "source_file", "error", F.when(F.col("error").isNull(), processed_name("source_file")).alias("output_name")
+    sizes = lines.groupBy("source_file").agg(F.count_distinct("rownumber").alias("claims"), F.count("*").alias("lines"))
+    outcome = F.when(F.col("error").isNotNull(), "unreadable").when(F.col("lines") >= sheet_rows, "too_long")
+    inputs = cut_lineage(
+        grid.where("row_idx IS NULL")
+        .select("source_file", "error")
+        .join(sizes, "source_file", "left")
+        .withColumn("outcome", outcome.otherwise("done"))
+        .withColumn("output_name", F.when(F.col("outcome") == "done", processed_name("source_file")))
     )
 
     owners = inputs.groupBy("output_name").agg(F.min("source_file").alias("owner"))
     file_path = F.concat_ws("/", F.nullif("source_file", "owner"), "output_name").alias("file_path")
     targets = lookup(inputs, owners, ["output_name"], "inner").select("source_file", file_path)
-    exported = lookup(lines, targets, ["source_file"]).unionByName(targets, allowMissingColumns=True)
+    exported = lookup(lines, targets, ["source_file"], "inner").unionByName(targets, allowMissingColumns=True)
     write_files(encode_workbooks(exported, CLAIM_LINE_COLUMNS, ["rownumber", "cptrownumber"]), output)
 
-    sizes = lines.groupBy("source_file").agg(F.count_distinct("rownumber").alias("claims"), F.count("*").alias("lines"))
-    audited = inputs.join(audit_counts(grid), "source_file").join(sizes, "source_file", "left")
-    outcomes = audited.selectExpr(
+    outcomes = inputs.join(audit_counts(grid), "source_file").selectExpr(
         "source_file AS file_name",
-        "if(error IS NULL, 'done', 'unreadable') AS outcome",
+        "outcome",
         "output_name",
         "if(error IS NULL, coalesce(claims, 0), NULL) AS claims",
-        "if(error IS NULL, coalesce(lines, 0), NULL) AS rows_written",
+        "if(outcome = 'done', coalesce(lines, 0), NULL) AS rows_written",
         "if(error IS NULL, counts_match, NULL) AS counts_match",
         "error",
     )
     return Run(output).save("outcomes", outcomes)
 
 
-def stage_handovers(files: DataFrame, table: Table, output: str) -> DataFrame:
-    """Append one folder's hand-over workbooks to the staging table by column name.
+def stage_handovers(
+    files: DataFrame, table: Table, output: str, dates: bool = False, columns: Sequence[str] = CLAIM_LINE_COLUMNS
+) -> DataFrame:
+    """Append one folder's hand-over workbooks by column name to a staging table of these lower-case `columns`.
 
-    Files are validated first and the sound ones are committed together, so a faulty file adds
-    nothing and stops no other. Returns, and saves as `outcomes`, each file's outcome.
+    A file that fails validation, or has a row that the table has 'refused', adds nothing and stops no other.
+    Once the others are committed, each file's outcome is saved as `outcomes` and returned.
     """
     run = Run(output)
-    rows = staging.handover_rows(cut_lineage(scan_workbooks(files)))
-    outcomes = run.save("outcomes", staging.handover_status(rows))
-    refused = outcomes.where("outcome <> 'ok'").select(F.col("file_name").alias("filename"))
-    table.append(lacking_match(staging.handover_records(rows), refused, ["filename"]), run.name)
-    return outcomes
+    rows = measured(staging.handover_rows(files, dates))
+    status = measured(staging.handover_status(rows, columns))
+    faulty = status.where("outcome <> 'ok'").select(F.col("file_name").alias("filename"))
+    sound = lacking_match(staging.handover_records(rows, columns), faulty, ["filename"])
+    with table.appending(sound, run.name, "filename") as refused:
+        status = status.join(refused.withColumnRenamed("filename", "file_name"), "file_name", "left")
+    outcome = F.when(F.col("refusal").isNull(), F.col("outcome")).otherwise("refused")
+    final = status.withColumns({"outcome": outcome, "error": F.coalesce("error", "refusal")})
+    return run.save("outcomes", final.drop("refusal"))
 
 
 def stage_reports(grid: DataFrame, table: Table, ledger: BatchTable, commits: int = 1) -> DataFrame:
@@ -91,9 +105,12 @@ def stage_reports(grid: DataFrame, table: Table, ledger: BatchTable, commits: in
     for number, batch in enumerate(batches):
         files = grid if commits == 1 else grid.where(turn == number)
         records = cut_lineage(staging.report_records(flatten_claims(files)))
-        ledger.append(staging.report_status(audit_counts(files), records).withColumn("batch", F.lit(batch)), batch)
-        failed = ledger.read().where((F.col("batch") == batch) & (F.col("status") == "failed"))
-        table.append(lacking_match(records, failed, ["source_file"]).select(*staging.STAGING_COLUMNS), batch)
+        status = measured(staging.report_status(audit_counts(files), records))
+        sound = lacking_match(records, status.where("status = 'failed'"), ["source_file"])
+        with table.appending(sound.select(*staging.STAGING_COLUMNS), batch, "filename") as refused:
+            entries = status.join(refused, staging.staged_name("source_file") == F.col("filename"), "left")
+            final = F.when(F.col("refusal").isNull(), F.col("status")).otherwise("failed")
+            ledger.append(entries.withColumns({"status": final, "batch": F.lit(batch)}).drop("filename"), batch)
     return ledger.read().where(F.col("batch").isin(batches))
 
 

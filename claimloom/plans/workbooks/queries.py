@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.plans.workbooks import jobs, sheets, staging
-from claimloom.session import cut_lineage, scratch_folder
-from claimloom.sources.datasets import read_for_heavy_rows, read_table
+from claimloom.session import scratch_folder
+from claimloom.sources.datasets import read_table
 from claimloom.sources.stored import BatchTable
-from claimloom.sources.workbooks import scan_workbooks
 
 
 def _workbooks(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return sheets.workbooks_in(read_for_heavy_rows(spark, data_dir, "workbook_files"), folder)
+    return sheets.workbooks_in(read_table(spark, data_dir, "workbook_files"), folder)
 
 
 def staging_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each hand-over workbook would load, and why not."""
-    scan = cut_lineage(scan_workbooks(_workbooks(spark, data_dir, jobs.HANDOVER_FOLDER)))
-    return staging.handover_status(staging.handover_rows(scan)).drop("error")
+    rows = staging.handover_rows(_workbooks(spark, data_dir, jobs.HANDOVER_FOLDER))
+    return staging.handover_status(rows).drop("error")
 
 
 def workbook_account_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.paths import directly_in, name_of
 from claimloom.functions.strings import trimmed
 from claimloom.plans.feeds.control import LOAD_PARAMETERS, PARAMETER_SHEET
-from claimloom.session import cut_lineage
-from claimloom.sources.workbooks import cell_under, scan_workbooks, under_headers
+from claimloom.sources.workbooks import cell_under, scan_workbooks
 
 ACCOUNT_TITLE = "Account_no"
 
@@ -22,7 +21,7 @@ def account_lists(files: DataFrame, title: str = ACCOUNT_TITLE) -> DataFrame:
 
     They stand under `title`, or else in the first column. The numbering spans one sheet at a time.
     """
-    rows = under_headers(cut_lineage(scan_workbooks(files)))
+    rows = scan_workbooks(files, headed=True)
     account = F.when(F.array_contains("header", title), cell_under(title)).otherwise(F.get("cells", 0))
     accounts = (
         rows.select("file_path", "row_idx", trimmed(account).alias("account"))
@@ -41,7 +40,7 @@ def load_settings(files: DataFrame) -> DataFrame:
 
     The topmost row of a parameter wins. The password must be there, but is never returned.
     """
-    rows = under_headers(cut_lineage(scan_workbooks(files, PARAMETER_SHEET))).select(
+    rows = scan_workbooks(files, PARAMETER_SHEET, headed=True).select(
         "file_path",
         "row_idx",
         cell_under("parameter").alias("parameter"),

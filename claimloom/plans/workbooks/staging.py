@@ -1,12 +1,14 @@
 """What may enter the all-text staging table of claim lines. A file enters wholly or not at all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.paths import PROCESSED_SUFFIX, name_of
 from claimloom.operators.columns import as_text
 from claimloom.plans.reports.layout import CLAIM_LINE_COLUMNS
-from claimloom.sources.workbooks import cell_under, under_headers
+from claimloom.sources.workbooks import cell_under, scan_workbooks
 
 STAGING_COLUMNS = (*CLAIM_LINE_COLUMNS, "filename")
 
@@ -18,13 +20,13 @@ def _too_long(values: Column) -> Column:
     return F.exists(values, lambda value: F.length(value) > MAX_VALUE_LENGTH)
 
 
-def handover_rows(scan: DataFrame) -> DataFrame:
+def handover_rows(files: DataFrame, dates: bool = False) -> DataFrame:
     """The rows of hand-over workbooks, each with its file's `header` in lower case."""
-    cells = F.when(F.col("row_idx") == 0, F.transform("cells", lambda title: F.lower(title))).otherwise(F.col("cells"))
-    return under_headers(scan.withColumn("cells", cells))
+    scan = scan_workbooks(files, dates=dates, headed=True)
+    return scan.withColumn("header", F.transform("header", lambda title: F.lower(title)))
 
 
-def handover_status(rows: DataFrame) -> DataFrame:
+def handover_status(rows: DataFrame, columns: Sequence[str] = CLAIM_LINE_COLUMNS) -> DataFrame:
     """Per hand-over workbook, its `outcome`: 'unreadable', 'empty', 'bad_header', 'too_long' or 'ok'."""
     untitled = F.zip_with("cells", "header", lambda value, title: value.isNotNull() & title.isNull())
     files = rows.groupBy("file_path").agg(
@@ -35,8 +37,8 @@ def handover_status(rows: DataFrame) -> DataFrame:
         F.bool_or(_too_long(F.col("cells"))).alias("has_long_value"),
     )
     # Intersecting drops unknown titles and repeats alike.
-    bad_titles = F.size(F.array_intersect("titles", F.lit(list(STAGING_COLUMNS)))) < F.size("titles")
-    missing = F.size(F.array_except(F.lit(list(CLAIM_LINE_COLUMNS)), "titles"))
+    bad_titles = F.size(F.array_intersect("titles", F.lit([*columns, "filename"]))) < F.size("titles")
+    missing = F.size(F.array_except(F.lit(list(columns)), "titles"))
     readable = F.col("error").isNull()
     outcome = (
         F.when(~readable, "unreadable")
@@ -54,16 +56,20 @@ def handover_status(rows: DataFrame) -> DataFrame:
     )
 
 
-def handover_records(rows: DataFrame) -> DataFrame:
+def handover_records(rows: DataFrame, columns: Sequence[str] = CLAIM_LINE_COLUMNS) -> DataFrame:
     """Staging rows from hand-over workbooks, bound by column name. Columns that a file lacks are null."""
-    values = [cell_under(name).alias(name) for name in CLAIM_LINE_COLUMNS]
+    values = [cell_under(name).alias(name) for name in columns]
     return rows.where("row_idx IS NOT NULL").select(*values, name_of("file_path").alias("filename"))
 
 
+def staged_name(source_file: str) -> Column:
+    """The `filename` under which a raw report's rows are staged."""
+    return F.concat(F.regexp_replace(source_file, r"\.[^.]*\z", ""), F.lit(PROCESSED_SUFFIX))
+
+
 def report_records(lines: DataFrame) -> DataFrame:
     """Staging rows straight from flattened reports, with their `source_file` and whether they are `too_long`."""
-    filename = F.concat(F.regexp_replace("source_file", r"\.[^.]*\z", ""), F.lit(PROCESSED_SUFFIX))
-    records = as_text(lines, CLAIM_LINE_COLUMNS).withColumn("filename", filename)
+    records = as_text(lines, CLAIM_LINE_COLUMNS).withColumn("filename", staged_name("source_file"))
     return records.withColumn("too_long", F.greatest(*map(F.length, STAGING_COLUMNS)) > MAX_VALUE_LENGTH)
 
 

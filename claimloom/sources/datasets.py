@@ -4,8 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.hadoop import files_and_bytes
-
 # The day that the ready-made queries take as the present. Jobs take the day as an argument.
 REPORTING_DAY = date(2025, 3, 31)
 
@@ -36,8 +34,6 @@ SCHEMAS = {
     "load_sheets": "feed string, sheet string, row_idx long, cells array<string>",
 }
 
-ROW_GROUP_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in the data folder."""
@@ -48,17 +44,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, by its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
-
-
-def read_for_heavy_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows take far longer to process than to shuffle.
-
-    A Parquet row group is read by one task, so a table with fewer row groups than there are cores
-    is dealt out by its first column, its unique id. Larger tables are never shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    files, size = files_and_bytes(spark, table_path(data_dir, name))
-    if files >= cores or size >= cores * ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores, rows.columns[0])

@@ -1,19 +1,63 @@
 """Reading arrivals as a stream, and handing each micro-batch to a job exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.functions.dates import wall_clock
+from claimloom.session import cut_lineage
 from claimloom.sources.datasets import SCHEMAS
-from claimloom.sources.hadoop import qualified
+from claimloom.sources.files import list_files
 from claimloom.sources.stored import KeyedTable
 
 FILES_PER_BATCH = 1000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Names are reused once a folder has been tidied, so it takes all three to identify a file.
+FILE_VERSION = ["file_path", "modified_at", "byte_count"]
+
+Handler = Callable[[DataFrame, str], None]
+
+
+@dataclass(frozen=True)
+class WatchedShare:
+    """The files that appear directly in some `folders` under `root`, or else anywhere under it. They must appear whole.
+
+    Spark's own file source would miss empty files, names that start with '_' or '.', and names that are used again.
+    So each trigger lists the share in tasks, and a ledger beside the checkpoint says which batch took which file.
+    """
+
+    spark: SparkSession
+    root: str
+    folders: Sequence[str] | None = None
+
+    def ticks(self) -> DataFrame:
+        """A stream that has a batch for every trigger."""
+        return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def on_tick(self, ledger_folder: str, handle: Handler) -> Handler:
+        """What to do at each trigger so that `handle` gets a listing of the new files, if there are any."""
+        ledger = KeyedTable(self.spark, ledger_folder, merge=lambda entries: entries)
+
+        def look(_: DataFrame, batch: str) -> None:
+            files = list_files(self.spark, self.root, self.folders or [""], recursive=not self.folders)
+            if ledger.has_batch(batch):
+                files = files.join(ledger.read().where(F.col("batch") == batch), FILE_VERSION, "left_semi")
+            elif ledger.exists() and (oldest := files.agg(F.min("modified_at")).first()[0]):
+                taken = ledger.read().where(F.col("modified_at") >= wall_clock(oldest))
+                files = files.join(taken, FILE_VERSION, "left_anti")
+            if not (files := cut_lineage(files)).isEmpty():
+                ledger.upsert(files.select(*FILE_VERSION, F.lit(batch).alias("batch")), batch)
+                handle(files, batch)
+
+        return look
+
+
+Arrivals = DataFrame | WatchedShare
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -27,10 +71,10 @@ class Schedule:
     every: str | None = None
     state_partitions: int | None = None
 
-    def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: Arrivals, handle: Handler, mode: str = "append") -> StreamingQuery:
         """Call `handle` with each micro-batch and a name for it, which a replay of that batch gets again."""
+        if isinstance(stream, WatchedShare):
+            return self.start(stream.ticks(), stream.on_tick(f"{self.checkpoint}/files", handle))
 
         def named(rows: DataFrame, number: int) -> None:
             # The id lives in the checkpoint, so a new stream into the same table gets new names.
@@ -45,7 +89,7 @@ class Schedule:
         """Upsert the rows of a streaming aggregation into a table whenever they change."""
 
         def upsert(changes: DataFrame, batch: str) -> None:
-            if batch in table.batches():
+            if table.has_batch(batch):
                 # The table has this batch already, but the state store advances only when its rows are read.
                 changes.write.format("noop").mode("append").save()
             table.upsert(changes, batch)
@@ -63,19 +107,3 @@ class Schedule:
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of a raw table, as its Parquet files land in a folder."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def arriving_files(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The files that appear anywhere under `root`, as a relative `file_path` and `file_bytes`.
-
-    A file is read once, so it must appear whole. Spark's file source does not see empty files or
-    names that start with '_' or '.'; where those matter, land the files as rows for `arriving_rows`.
-    """
-    root = qualified(spark, root).rstrip("/") + "/"
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(root)
-    )
-    return files.select(F.substr("path", F.lit(len(root) + 1)).alias("file_path"), F.col("content").alias("file_bytes"))

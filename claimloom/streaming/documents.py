@@ -12,21 +12,26 @@ from claimloom.plans.documents import linking
 from claimloom.plans.documents.store import DocumentStore, fingerprinted
 from claimloom.plans.reports.flatten import flatten_claims
 from claimloom.plans.workbooks.jobs import REPORT_FOLDER, report_grid
-from claimloom.session import cut_lineage
+from claimloom.session import cut_lineage, measured
+from claimloom.sources.files import with_bytes
 from claimloom.sources.stored import Table
 from claimloom.sources.workbooks import scan_workbooks
-from claimloom.streaming.batches import Schedule
+from claimloom.streaming.batches import Arrivals, Schedule
 
 
-def record_new_pdfs(files: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+def record_new_pdfs(files: Arrivals, table: Table, schedule: Schedule) -> StreamingQuery:
     """Note each arriving PDF once, with its size and digest."""
-    pdfs = fingerprinted(files.where(is_pdf("file_path")).select("file_path", "file_bytes"))
-    return schedule.start(pdfs, table.append)
+
+    def record(arrived: DataFrame, batch: str) -> None:
+        pdfs = with_bytes(arrived.where(is_pdf("file_path"))).select("file_path", "file_bytes")
+        table.append(fingerprinted(pdfs), batch)
+
+    return schedule.start(files, record)
 
 
 def ingest_arrivals(
-    files: DataFrame,
-    highest_orders: Callable[[], DataFrame],
+    files: Arrivals,
+    highest_orders_of: Callable[[DataFrame], DataFrame],
     store: DocumentStore,
     rejects: Table,
     schedule: Schedule,
@@ -34,31 +39,45 @@ def ingest_arrivals(
 ) -> StreamingQuery:
     """Store each document that arrives in the upload folder, or record why it was rejected.
 
-    `highest_orders` is asked anew for every batch, so a long-running stream can follow new orders.
+    `highest_orders_of` is asked anew about each batch's accounts, so a long-running stream follows new orders.
     """
 
-    def ingest(waiting: DataFrame, batch: str) -> None:
-        linked = cut_lineage(linking.link_files(waiting.drop("file_bytes"), highest_orders()))
-        if batch in rejects.batches():
-            # An order may have come in since the stop, but a file once rejected must not be stored as well.
-            linked = linked.join(rejects.read().where(F.col("batch") == batch), "file_path", "left_anti")
-        rejects.append(linking.rejects(linked).withColumn("batch", F.lit(batch)), batch)
-        store.add(waiting, linked, datetime.now(), batch)
+    def ingest(arrived: DataFrame, batch: str) -> None:
+        ingest_batch(linking.waiting_files(arrived, folder), highest_orders_of, store, rejects, batch)
 
-    return schedule.start(linking.waiting_files(files, folder), ingest)
+    return schedule.start(files, ingest)
+
+
+def ingest_batch(
+    waiting: DataFrame,
+    highest_orders_of: Callable[[DataFrame], DataFrame],
+    store: DocumentStore,
+    rejects: Table,
+    batch: str,
+) -> DataFrame:
+    """Store or reject each of the waiting files, once even if the batch is replayed, and return them as linked."""
+    linked = linking.link_files(waiting, measured(highest_orders_of(waiting)))
+    if rejects.has_batch(batch):
+        # An order may have come in since the stop, but a file once rejected must not be stored as well.
+        linked = linked.join(measured(rejects.read().where(F.col("batch") == batch)), "file_path", "left_anti")
+    rejects.append(linking.rejects(linked).withColumn("batch", F.lit(batch)), batch)
+    store.add(linked, datetime.now(), batch)
+    return linked
 
 
 def flatten_arrivals(
-    files: DataFrame, lines: Table, unreadable: Table, schedule: Schedule, folder: str = REPORT_FOLDER
+    files: Arrivals,
+    lines: Table,
+    unreadable: Table,
+    schedule: Schedule,
+    folder: str = REPORT_FOLDER,
+    dates: bool = False,
 ) -> StreamingQuery:
     """Append the claim lines of each report workbook that lands in a folder, and note the unreadable ones."""
 
-    def flatten(workbooks: DataFrame, batch: str) -> None:
-        # A few small landing files can hold many workbooks, and decoding costs far more than this shuffle.
-        spread = workbooks.repartition(max(workbooks.rdd.getNumPartitions(), cores), "file_path")
-        grid = cut_lineage(report_grid(scan_workbooks(spread)))
+    def flatten(arrived: DataFrame, batch: str) -> None:
+        grid = cut_lineage(report_grid(scan_workbooks(arrived.where(directly_in("file_path", folder)), dates=dates)))
         unreadable.append(grid.where("error IS NOT NULL").select("source_file", "error"), batch)
         lines.append(flatten_claims(grid.where("row_idx IS NOT NULL")), batch)
 
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return schedule.start(files.where(directly_in("file_path", folder)), flatten)
+    return schedule.start(files, flatten)

@@ -1,35 +1,58 @@
 """The download robots' decisions, kept current as their log streams in.
 
 A late row can overturn a decision of any age. Rather than holding the whole log in the state store,
-each batch is added to a `history` folder, partitioned by day, and just the decisions that it can
+each batch is added to a history, partitioned by blocks of time, and just the decisions that it can
 affect are made again by the batch rules. Until its wait has passed, a time-out is provisional.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.functions.dates import seconds, wall_clock
 from claimloom.operators.blocks import BLOCK, block_of, overlapping_blocks
 from claimloom.operators.joins import having_match
 from claimloom.operators.ranking import last_per_key
 from claimloom.plans.downloads import log as rules
-from claimloom.sources.hadoop import names_in
-from claimloom.sources.stored import KeyedTable
+from claimloom.session import cut_lineage
+from claimloom.sources.hadoop import exists
+from claimloom.sources.stored import BatchTable, KeyedTable
 from claimloom.streaming.batches import Schedule
 
 
+@dataclass(frozen=True)
+class History:
+    """The log so far, in a subfolder per block of so many `hours`. Keep that the same for the life of the folder."""
+
+    folder: str
+    hours: int = 1
+
+    def add(self, rows: DataFrame, time: str) -> None:
+        """Add a batch. The rules ignore repeated rows, so a plain append is safe even when a batch is replayed."""
+        placed = rows.withColumn("period", block_of(rules.epoch_second(time), 3600 * self.hours))
+        placed.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(self.folder)
+
+    def near(self, rows: DataFrame, time: str, margin: int = 0) -> DataFrame:
+        """The blocks within `margin` seconds of some rows. Their numbers are collected, and no other is opened."""
+        spark, second = rows.sparkSession, rules.epoch_second(time)
+        touched = overlapping_blocks(rows, second, 3600 * self.hours, margin, margin).select(BLOCK).distinct().collect()
+        paths = [path for (block,) in touched if exists(spark, path := f"{self.folder}/period={block}")]
+        return spark.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)
+
+
 def match_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of each print and its file. More rows can only improve a match, so the best one stands."""
     return KeyedTable(spark, folder, lambda rows: last_per_key(rows, ["log_id"], rules.sighting_rank("seen_at")))
 
 
-def track_matches(log: DataFrame, history: str, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def track_matches(log: DataFrame, history: History, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Keep one result per print. A print and a poll meet in the batch that brings the later of the two."""
     wait, second = rules.APPEAR_SECONDS, rules.epoch_second("logged_at")
 
     def rematch(rows: DataFrame, batch: str) -> None:
-        period = _remember(rows, history, "logged_at", margin=wait)
+        history.add(rows, "logged_at")
+        period = history.near(rows, "logged_at", margin=wait)
         touched = overlapping_blocks(rows, second, wait, behind=wait, ahead=wait)
         nearby = having_match(period.withColumn(BLOCK, block_of(second, wait)), touched, ["folder", BLOCK])
         table.upsert(rules.match_prints(nearby), batch)
@@ -42,32 +65,39 @@ def settlement_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, lambda rows: last_per_key(rows, rules.DOWNLOAD, ["revision"]))
 
 
-def track_settlements(log: DataFrame, history: str, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def track_settlements(log: DataFrame, history: History, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
     """Keep one decision per download, revised whenever another poll of it arrives."""
 
     def resettle(polls: DataFrame, batch: str) -> None:
-        known = having_match(_remember(polls, history, "created_at"), polls, rules.DOWNLOAD)
-        table.upsert(rules.settle_downloads(known).withColumn("revision", F.lit(len(table.batches()))), batch)
+        history.add(polls, "created_at")
+        table.upsert(_decisions(polls, history).withColumn("revision", F.lit(table.next_revision())), batch)
 
     return schedule.start(rules.sized_polls(log), resettle)
 
 
-def _remember(rows: DataFrame, history: str, time: str, margin: int = 0) -> DataFrame:
-    """Add a batch to the history, and return the history within `margin` seconds of its periods.
+def track_pending(log: DataFrame, history: History, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+    """As `track_settlements`, but a download is 'pending' until its wait has passed by the log's own latest time.
 
-    The rules ignore repeated rows, so a plain append is safe even when a batch is replayed. Only the
-    folders of the days that the batch touches are opened; one row per such day is collected.
+    That time and the pending downloads are kept beside the checkpoint, so each batch revisits only those.
     """
-    moment = F.col(time)
-    by_day = rows.withColumn("day", F.to_date(moment))
-    in_order = by_day.hint("rebalance", "day").sortWithinPartitions("day", time)
-    in_order.write.mode("append").partitionBy("day").parquet(history)
-
-    spans = by_day.groupBy("day").agg(F.min(moment) - seconds(margin), F.max(moment) + seconds(margin)).collect()
-    if not spans:
-        return rows
-    days = {f"day={day}" for own, first, last in spans for day in (own, first.date(), last.date())}
-    folders = [f"{history}/{day}" for day in sorted(days & names_in(rows.sparkSession, history))]
-    first, last = min(span[1] for span in spans), max(span[2] for span in spans)
-    known = rows.sparkSession.read.schema(rows.schema).parquet(*folders)
-    return known.where(moment.between(wall_clock(first), wall_clock(last)))
+    clock = BatchTable(log.sparkSession, f"{schedule.checkpoint}/pending")
+
+    def revise(rows: DataFrame, batch: str) -> None:
+        polls = rules.sized_polls(rows)
+        history.add(polls, "created_at")
+        before = clock.read() if clock.exists() else polls.limit(0).select(*rules.DOWNLOAD, "logged_at")
+        now = cut_lineage(rows.unionByName(before, True).agg(F.max("logged_at").alias("logged_at")))
+        decided = _decisions(polls.unionByName(before.dropna(), True), history)
+
+        waits = (F.col("outcome") == "timed_out") & (F.col("decided_at") > now.scalar())
+        outcome, decided_at = F.when(waits, "pending").otherwise(F.col("outcome")), F.when(~waits, F.col("decided_at"))
+        shown = cut_lineage(decided.withColumns({"outcome": outcome, "decided_at": decided_at}))
+        table.upsert(shown.withColumn("revision", F.lit(table.next_revision())), batch)
+        clock.replace(shown.where("outcome = 'pending'").select(*rules.DOWNLOAD).unionByName(now, True))
+
+    return schedule.start(log, revise)
+
+
+def _decisions(polls: DataFrame, history: History) -> DataFrame:
+    """What all polls so far say about the downloads that these polls saw."""
+    return rules.settle_downloads(having_match(history.near(polls, "created_at"), polls, rules.DOWNLOAD))

@@ -1,8 +1,6 @@
-"""Running facts about orders, kept in Spark's state store and upserted into tables as they change.
-
-State is one small row per account or order, and each batch is aggregated before it is shuffled.
-"""
+"""Running facts about orders, upserted into tables as they change. Each batch is aggregated before it is shuffled."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.operators.ranking import last_per_key
 from claimloom.plans.worklist.orders import LOOKBACK_DAYS
+from claimloom.session import cut_lineage
 from claimloom.sources.stored import KeyedTable
 from claimloom.streaming.batches import Schedule
 
@@ -43,26 +42,49 @@ def deadline_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, _merge_deadlines)
 
 
-def track_deadlines(
-    orders: DataFrame, documents: DataFrame, table: KeyedTable, schedule: Schedule, lookback_days: int = LOOKBACK_DAYS
+def overdue_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored table of overdue orders. An order's latest verdict stands, so a late document can take it off."""
+    return KeyedTable(spark, folder, lambda rows: last_per_key(rows, ["order_id"], ["revision"]).where("overdue"))
+
+
+def track_overdue_orders(
+    orders: DataFrame,
+    documents: DataFrame,
+    deadlines: KeyedTable,
+    overdue: KeyedTable,
+    today: Callable[[], date],
+    schedule: Schedule,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> StreamingQuery:
-    """Keep the deadline table up to date. A document may arrive before its order, or long after.
+    """Keep the table of orders that are due and had no document by their due day.
 
-    The two streams are merged by one aggregation. A stream-to-stream join would have to keep every
-    document, and could report an order without one only behind a watermark.
+    A document may arrive before its order, or long after, so each batch's facts are merged into `deadlines`, and
+    the orders that it touches are judged anew. Orders also fall due by time passing: those are judged when the
+    stream starts, and with the first batch of each day.
     """
+    judged_until = date.min
+
+    def record(facts: DataFrame, day: date, batch: str) -> None:
+        in_time = F.coalesce(F.to_date("first_document_at") <= F.col("due_day"), F.lit(False))
+        verdict = {"overdue": ~in_time, "revision": F.lit(overdue.next_revision())}
+        overdue.upsert(facts.where(F.col("due_day") <= day).withColumns(verdict), batch)
+
+    def catch_up() -> date:
+        nonlocal judged_until
+        if (day := today()) > judged_until and deadlines.exists():
+            fallen_due = deadlines.read().where(F.col("due_day") > judged_until)
+            record(fallen_due, day, f"due-by-{day}")
+        judged_until = day
+        return day
+
+    def judge(facts: DataFrame, batch: str) -> None:
+        day, changes = catch_up(), cut_lineage(_merge_deadlines(facts))
+        deadlines.upsert(changes, batch)
+        record(deadlines.rows_for(changes, "order_id"), day, batch)
+
     due = orders.select(
         "order_id", "practice_id", F.date_add(F.to_date("creation_date"), lookback_days).alias("due_day")
     )
     uploads = documents.select("order_id", F.col("update_time").alias("first_document_at")).dropna()
-    facts = due.where("due_day IS NOT NULL").unionByName(uploads, allowMissingColumns=True)
-    return schedule.start_upserts(_merge_deadlines(facts).where("due_day IS NOT NULL"), table)
-
-
-def overdue_orders(deadlines: DataFrame, today: date) -> DataFrame:
-    """The orders of the deadline table that are due, and had no document by their due day.
-
-    An order becomes overdue by time passing rather than by any row arriving, so this is asked on reading.
-    """
-    in_time = F.coalesce(F.to_date("first_document_at") <= F.col("due_day"), F.lit(False))
-    return deadlines.where((F.col("due_day") <= today) & ~in_time)
+    catch_up()
+    return schedule.start(due.where("due_day IS NOT NULL").unionByName(uploads, allowMissingColumns=True), judge)

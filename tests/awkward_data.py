@@ -372,9 +372,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     }
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> None:
-    """Write every table into a folder as Parquet."""
-    for name, rows in awkward_tables(seed).items():
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> None:
+    """Write raw tables into a folder as Parquet."""
+    for name, rows in tables.items():
         columns = [column.split() for column in (SCHEMAS | OTHER_SCHEMAS)[name].split(", ")]
         schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns})
         pq.write_table(pa.table(list(map(list, zip(*rows))), schema=schema), folder / f"{name}.parquet")

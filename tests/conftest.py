@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from claimloom.session import build_session
 from claimloom.sources.jdbc import Database
-from tests.awkward_data import write_awkward_tables
+from tests.awkward_data import awkward_tables, write_tables
 
 # Each example runs Spark jobs, so there are few of them, each with many rows, and no shrinking.
 settings.register_profile(
@@ -52,7 +52,7 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
+    write_tables(folder, awkward_tables(seed=1))
     return str(folder)
 
 

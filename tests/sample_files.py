@@ -10,7 +10,7 @@ PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def package(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
+def package(sheets: Mapping[str, str], shared_strings: str = "", styles: str = "") -> bytes:
     """A workbook from each tab's row XML. Parts are numbered backwards, so only tab order finds the first."""
 
     def relationships(*links: tuple[str, str, str]) -> str:
@@ -22,7 +22,9 @@ def package(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     numbers = dict(zip(sheets, range(len(sheets), 0, -1), strict=True))
     tabs = "".join(f'<sheet name="{name}" sheetId="{number}" r:id="s{number}"/>' for name, number in numbers.items())
     links = [(f"s{number}", "worksheet", f"worksheets/sheet{number}.xml") for number in numbers.values()]
+    links.append(("y", "styles", "styles.xml"))
     parts = {
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
         "_rels/.rels": relationships(("w", "officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": relationships(*links, ("t", "sharedStrings", "/xl/sharedStrings.xml")),

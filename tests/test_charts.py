@@ -1,4 +1,4 @@
-"""Chart pages against a brute-force version that uses Python's own HTML parser."""
+"""Chart pages against a brute-force version that uses the standard library's HTML parser."""
 
 import itertools
 from datetime import timedelta

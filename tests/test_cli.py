@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 import shutil
 from datetime import date
 
@@ -27,7 +28,8 @@ JOBS = {
         {"document_types": [{"search_term": "Ref", "folder_text": "Referrals", "default_base": "ref"}]},
         "output/plan/*/_SUCCESS",
     ),
-    "link-documents": ({}, "output/manifest.xlsx"),
+    "link-documents": ({}, "output/manifest/*/manifest_1_of_1.xlsx"),
+    "file-prints": ({}, "output/moves/*/_SUCCESS"),
     "ingest-documents": ({"load_time": "2025-03-31T23:00"}, "output/tidy_plan/*/_SUCCESS"),
     "resume-upload": ({}, "target/*/_SUCCESS"),
     "plan-tidying": ({"backup_folder": "kept"}, "output/tidy_plan/*/_SUCCESS"),
@@ -40,7 +42,7 @@ JOBS = {
         {"rules": {"link": {"select": [{"tag": "a"}], "fields": {"text": {}}}}}, "output/records/*/_SUCCESS"
     ),
     "query": ({"query": "worklist.worklist_funnel"}, "output/worklist_funnel/*/_SUCCESS"),
-    **{name: ({}, "target/*/_SUCCESS") for name in cli.jobs() if name.startswith("stream-")},
+    **{name: ({}, "target/*/_SUCCESS") for name in cli.jobs() if re.match("stream-(?!scores)", name)},
 }
 
 
@@ -82,10 +84,10 @@ def test_a_saved_model_gives_the_same_scores_later(spark, run, tmp_path):
 
 
 def test_orders_become_overdue_as_days_pass_without_new_rows(spark, run, tmp_path):
-    assert run("stream-deadlines", state_partitions=2) == 0
     for day in ("2025-03-30", "2025-03-31"):
-        assert run("overdue-orders", today=day, output=str(tmp_path / day)) == 0
-        overdue = spark.read.parquet(str(tmp_path / day / "overdue_orders"))
+        assert run("stream-overdue-orders", today=day) == 0
+        assert run("export-table", kept_by="stream-overdue-orders", output=str(tmp_path / day)) == 0
+        overdue = spark.read.parquet(str(tmp_path / day / "export"))
         assert max(rows_of(overdue, "due_day")) == (date.fromisoformat(day),)
 
 
@@ -109,13 +111,13 @@ def test_a_feed_loads_from_text_files_by_its_control_workbook(spark, run, databa
         ["datatype", "columnname", "tablecolumn", "nullable"], ["IntegerType", "a", "id", "False"], ["StringType", "b"]
     ]
     control = tmp_path / "control.xlsx"
-    control.write_bytes(workbook(server=[["parameter", "value"], *parameters, ["tablename", "loaded"]], file1=spec))
-    (tmp_path / "feed.txt").write_text('b;a\n1;"x;y"\nbad;z\n2\n')
+    control.write_bytes(workbook(server=[["parameter", "value"], *parameters, ["tablename", "loaded"]], second=spec))
+    (tmp_path / "feed.txt").write_text('b;;a\r1;;"x;;y"\rbad;;z\n2\n3;;;z\n')
 
     files = str(tmp_path / "feed.txt")
-    assert run("load-feed", feed="f", files=files, control_workbook=str(control), delimiter=";") == 0
+    assert run("load-feed", feed="f", files=files, control_workbook=str(control), spec_sheet="second", delimiter=";;") == 0
 
-    assert rows_of(DatabaseTable(spark, database, "loaded").read(), "id", "b") == [(1, "x;y"), (2, None)]
+    assert rows_of(DatabaseTable(spark, database, "loaded").read(), "id", "b") == [(1, "x;;y"), (2, None), (3, ";z")]
 
 
 def test_a_copy_reports_its_rows_or_its_failure(spark, run, database, caplog):

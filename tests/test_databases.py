@@ -18,7 +18,7 @@ def test_a_copy_keeps_every_value_and_replaces_the_target(spark, awkward_dir, da
     target = DatabaseTable(spark, database, "other.policies")
     target.replace(spark.range(3))
 
-    for split in (Split("map_id", bounds=[9, 30]), Split("map_id", balance=True)):
+    for split in (Split("map_id", bounds=[9, 30], balance=False), Split()):
         source = DatabaseTable(spark, database, "policies", split)
         report = copy_table(source, target, {"map_id": "ID", "policy_no": "Policy No", "gone": "x"})
         assert report.rows == policies.count()
@@ -29,7 +29,7 @@ def test_a_copy_keeps_every_value_and_replaces_the_target(spark, awkward_dir, da
 def test_reads_are_spread_over_the_connections(spark, database):
     ids = spark.range(400).selectExpr("id AS `Even Id`", "nullif(id * id * id, 0) AS `Gappy Id`")
     DatabaseTable(spark, database, "ids").replace(ids)
-    for split in (Split("Even Id", bounds=[1, 10], connections=4), Split("Gappy Id", balance=True, connections=4)):
+    for split in (Split("Even Id", [1, 10], balance=False, connections=4), Split("Gappy Id", connections=4)):
         rows = DatabaseTable(spark, database, "ids", split).read()
         sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
         assert sum(sizes) == 400
@@ -64,22 +64,43 @@ def test_appends_bind_by_name_and_roll_back_when_the_database_refuses_a_row(spar
     assert table.batches() == ["fits"]
 
 
-@pytest.mark.parametrize("max_pushed", [2, 1000])
-def test_accounts_are_values_and_compare_exactly(spark, database, max_pushed):
+@pytest.mark.parametrize("strangers", [1, 5000])
+def test_any_number_of_accounts_is_filtered_by_the_database_as_values(spark, database, strangers):
     # The last account is made up to look like an injection.
     accounts = ["100", "100 ", "0100", "7", "x' OR '1'='1"]
     DatabaseTable(spark, database, "orders").replace(
         small_table(spark, list(enumerate(accounts)), "ID long, ACCT string")
     )
     query = 'SELECT id AS "order_id", CAST(acct AS VARCHAR(50)) AS "account" FROM orders'
-    orders = DatabaseRows.of_query(spark, database, query, Split("order_id")).read()
-    wanted = small_table(spark, [("100",), ("100",), ("404",), (accounts[-1],), (None,)], "account_number string")
-
-    found = fetch_highest_orders(orders, wanted, max_pushed)
-
-    assert rows_of(found) == [("100", 0), (accounts[-1], 4)]
-    assert ("In(account" in final_plan(found)) == (max_pushed == 1000)
-    assert fetch_highest_orders(orders, wanted.limit(0), max_pushed).isEmpty()
+    names, fetched = ["100", "100", accounts[-1], None, *(f"404{n}" for n in range(strangers))], []
+
+    def orders_of(wanted):
+        fetched.append(DatabaseRows.of_query(spark, database, query).matching("account", wanted))
+        return fetched[-1]
+
+    wanted = small_table(spark, [(name,) for name in names], "account_number string")
+    assert rows_of(fetch_highest_orders(orders_of, wanted)) == [("100", 0), (accounts[-1], 4)]
+    assert rows_of(fetched[0], "order_id") == [(0,), (1,), (4,)]
+    assert fetch_highest_orders(orders_of, wanted.limit(0)).isEmpty()
+
+
+def test_a_table_is_read_in_even_ranges_of_its_primary_key_by_default(spark, database):
+    table = DatabaseTable(spark, database, "keyed")
+    with table._connection() as connection:
+        connection.execute("CREATE TABLE keyed (kind INT, id BIGINT PRIMARY KEY)")
+    table.append(spark.range(800).selectExpr("1 AS kind", f"if(id < 8, id, {2**62} + id) AS id"), "all")
+    sizes = [size for _, size in rows_of(table.read().groupBy(F.spark_partition_id()).count())]
+    assert sizes == [100] * 8
+
+
+def test_a_locked_table_is_not_taken_for_a_missing_one(spark, database):
+    table = DatabaseTable(spark, database, "busy")
+    with table._connection() as connection:
+        connection.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '1')")
+        with connection.transaction():
+            connection.execute("CREATE TABLE busy (id INT)")
+            with pytest.raises(Py4JJavaError, match="lock"):
+                table.exists()
 
 
 def test_names_from_control_sheets_cannot_carry_sql_or_settings(spark, database):

@@ -1,18 +1,20 @@
 """Linking, storing and tidying, on a real folder."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
 from claimloom.plans.documents import jobs
 from claimloom.plans.documents.linking import waiting_files
 from claimloom.plans.documents.store import DocumentStore
-from claimloom.session import small_table
-from claimloom.sources.files import list_files
+from claimloom.session import cut_lineage, small_table
+from claimloom.sources.files import find_files, list_files
 from claimloom.sources.jdbc import DatabaseTable
 from claimloom.sources.stored import BatchTable
 from tests.brute_force import sheet_grid
-from tests.support import Stopped, rows_of, stop_at
+from tests.sample_files import workbook
+from tests.support import Stopped, final_plan, rows_of, stop_at
 
 NOW = datetime(2025, 3, 31, 23)
 FILES = {
@@ -90,13 +92,13 @@ def test_resuming_stores_only_what_is_new_under_unused_ids(spark, inbox, orders,
     assert rows_of(store.table.read(), "document_id") == [(1,), (2,), (3,), (4,)]
 
 
-@pytest.mark.parametrize(("workbook_rows", "pattern"), [(10, "manifest.xlsx"), (1, "manifest_?_of_4.xlsx")])
+@pytest.mark.parametrize(("workbook_rows", "pattern"), [(10, "manifest_1_of_1.xlsx"), (1, "manifest_?_of_4.xlsx")])
 def test_the_manifest_is_exported_with_a_header_and_no_index(spark, inbox, orders, tmp_path, workbook_rows, pattern):
     output = tmp_path / "new" / "folder"
     jobs.link_documents(waiting(spark, inbox), orders, str(output), workbook_rows)
 
     rows = []
-    for grid in (sheet_grid(path.read_bytes()) for path in output.glob(pattern)):
+    for grid in (sheet_grid(path.read_bytes()) for path in output.glob(f"manifest/run=*/{pattern}")):
         assert [grid[0, column] for column in range(5)] == [
             "filename", "full_path", "account_number", "series_number", "max_order_id"
         ]
@@ -107,3 +109,32 @@ def test_the_manifest_is_exported_with_a_header_and_no_index(spark, inbox, order
 def test_no_manifest_is_written_when_no_name_matches(spark, inbox, orders, tmp_path):
     jobs.link_documents(waiting(spark, inbox).where("filename = '100_1.pdf'"), orders, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_an_edited_manifest_is_followed_into_a_table_with_names_of_its_own(spark, inbox, database, tmp_path):
+    table, rows = DatabaseTable(spark, database, "documents"), [["max_order_id", "full_path", "filename"]]
+    with table._connection() as connection:
+        connection.execute(
+            'CREATE TABLE documents (id INT GENERATED ALWAYS AS IDENTITY, "order id" BIGINT, document BLOB, '
+            "document_type CLOB, update_time TIMESTAMP, isactive INT, documentpath CLOB)"
+        )
+    store = DocumentStore(table, assign_ids=False, mapping={"order_id": "order id", "file_bytes": "document"})
+
+    def upload(content: bytes):
+        (tmp_path / "edited.xlsx").write_bytes(content)
+        manifest, share = list_files(spark, str(tmp_path)), str(inbox.parent)
+        return jobs.upload_from_manifest(manifest, lambda paths: find_files(paths, share), store, f"{tmp_path}/out", NOW)
+
+    rows += [["77", "in/note_200_1.pdf", "a"], [None, "in/100_1.pdf", "b"], ["5", "in/gone.pdf", "c"]]
+    assert rows_of(upload(workbook(Sheet1=rows)), "filename", "reason") == [("b", "no_order"), ("c", "no_file")]
+    assert rows_of(store.read(), "order_id", "file_bytes", "documentpath") == [(77, b"no order", "a")]
+    with pytest.raises(ValueError, match="does not have the columns"):
+        upload(workbook(Sheet1=[row[1:] for row in rows]))
+
+
+def test_bytes_from_a_table_of_files_are_stored_without_a_shuffle(spark, orders, tmp_path):
+    plans, files = [], [(f"in/{name}", content) for name, content in FILES.items()]
+    table = SimpleNamespace(append=lambda rows, batch: plans.append(final_plan(rows)))
+    stored = waiting_files(cut_lineage(small_table(spark, files, "file_path string, file_bytes binary")), "in")
+    jobs.ingest_documents(stored, orders, DocumentStore(table, assign_ids=False), str(tmp_path), NOW)
+    assert "hashpartitioning" not in plans[0] and "Sort" not in plans[0]

@@ -1,6 +1,8 @@
 """Every stream ends where its batch form does, though rows come in any order and the stream is stopped twice."""
 
+import math
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,11 +14,14 @@ from claimloom.plans.documents.duckdb_sql import FILE_RELATIONS
 from claimloom.plans.documents.linking import highest_orders
 from claimloom.plans.documents.store import DocumentStore
 from claimloom.plans.downloads.duckdb_sql import MATCH_DOWNLOADS, SETTLED_FILES
-from claimloom.sources.datasets import REPORTING_DAY, read_table
+from claimloom.plans.worklist.orders import OrderBook
+from claimloom.session import small_table
+from claimloom.sources.datasets import REPORTING_DAY, SCHEMAS, read_table
 from claimloom.sources.stored import BatchTable
-from claimloom.streaming import documents, downloads, orders
-from claimloom.streaming.batches import Schedule, arriving_files, arriving_rows
+from claimloom.streaming import documents, downloads, orders, scores
+from claimloom.streaming.batches import Schedule, WatchedShare, arriving_rows
 from tests import brute_force
+from tests.sample_files import pdf
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, stop_at, table_rows
 
 BATCHES = 3
@@ -28,6 +33,7 @@ class Site:
     def __init__(self, spark, data_dir: str, folder: Path):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
         self.schedule = Schedule(self.path("checkpoint"))
+        self.history = downloads.History(self.path("history"))
 
     def path(self, name: str) -> str:
         return str(self.folder / name)
@@ -35,6 +41,10 @@ class Site:
     def table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, self.path(name))
 
+    def land(self, name: str, rows: list[tuple]):
+        small_table(self.spark, rows, SCHEMAS[name]).write.mode("append").parquet(self.path(name))
+        return arriving_rows(self.spark, self.path(name), name)
+
     def arrivals(self, name: str):
         rows = pq.read_table(f"{self.data_dir}/{name}.parquet")
         order = random.Random(4).sample(range(len(rows)), len(rows))
@@ -72,10 +82,33 @@ def test_a_watched_folder_yields_each_file_once(spark, site):
     (share / "in").mkdir(parents=True)
     for name in ("in/é 50%#.pdf", "later.PDF", "in/a.pdf.crdownload"):
         (share / name).write_bytes(b"x")
-        documents.record_new_pdfs(arriving_files(spark, str(share)), table, site.schedule).awaitTermination()
+        documents.record_new_pdfs(WatchedShare(spark, str(share)), table, site.schedule).awaitTermination()
     assert rows_of(table.read(), "file_path") == [("in/é 50%#.pdf",), ("later.PDF",)]
 
 
+def test_empty_hidden_and_reused_names_are_each_stored_once_across_a_stop(spark, site):
+    inbox, store = site.folder / "share" / "in", DocumentStore(site.table("documents"))
+    highest = small_table(spark, [("1", 9)], "account_number string, max_order_id long")
+    first = {"empty_1_1.pdf": b"", "_x_1_1.pdf": b"a", ".x_1_1.pdf": b"b", "note_1_1.pdf": b"old"}
+    inbox.mkdir(parents=True)
+    for name, content in first.items():
+        (inbox / name).write_bytes(content)
+
+    def ingest() -> None:
+        share, rejects = WatchedShare(spark, str(inbox.parent), ["in"]), site.table("rejects")
+        documents.ingest_arrivals(share, lambda _: highest, store, rejects, site.schedule, "in").awaitTermination()
+
+    store.table.append = stop_at(1, store.table.append, after=True)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        ingest()
+    (inbox / "note_1_1.pdf").write_bytes(b"new")
+    ingest()
+    expected = sorted([*first.items(), ("note_1_1.pdf", b"new")])
+    assert rows_of(store.read(), "documentpath", "file_bytes") == expected
+    ingest()
+    assert store.read().count() == len(expected)
+
+
 def test_a_second_stream_into_the_same_table_is_not_taken_for_a_replay(site):
     files, table = site.arrivals("folder_files"), site.table("pdfs")
     for checkpoint in ("one", "two"):
@@ -88,7 +121,7 @@ def test_document_ingest(spark, site):
     highest = highest_orders(read_table(spark, site.data_dir, "care_orders"))
 
     run_with_stops(
-        lambda: documents.ingest_arrivals(files, lambda: highest, store, rejects, site.schedule), store.table
+        lambda: documents.ingest_arrivals(files, lambda _: highest, store, rejects, site.schedule), store.table
     )
 
     stored = store.table.read()
@@ -107,9 +140,9 @@ def test_a_file_rejected_before_a_stop_is_not_also_stored_after_it(spark, site):
     highest = highest_orders(read_table(spark, site.data_dir, "care_orders"))
     store.table.append = stop_at(1, store.table.append)
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        documents.ingest_arrivals(files, lambda: highest.limit(0), store, rejects, site.schedule).awaitTermination()
+        documents.ingest_arrivals(files, lambda _: highest.limit(0), store, rejects, site.schedule).awaitTermination()
 
-    documents.ingest_arrivals(files, lambda: highest, store, rejects, site.schedule).awaitTermination()
+    documents.ingest_arrivals(files, lambda _: highest, store, rejects, site.schedule).awaitTermination()
 
     handled = (
         rejects.read().select(name_of("file_path").alias("file_name")).union(store.table.read().select("documentpath"))
@@ -137,21 +170,62 @@ def test_latest_orders(spark, site):
 
 def test_overdue_orders(spark, site):
     streams = site.arrivals("care_orders"), site.arrivals("order_documents")
-    table = orders.deadline_table(spark, site.path("deadlines"))
-    run_with_stops(lambda: orders.track_deadlines(*streams, table, site.schedule), table)
+    facts, table = orders.deadline_table(spark, site.path("facts")), orders.overdue_table(spark, site.path("overdue"))
+    run_with_stops(lambda: orders.track_overdue_orders(*streams, facts, table, lambda: REPORTING_DAY, site.schedule), facts)
     sql = """SELECT order_id, practice_id, creation_date::DATE + 4 AS due_day, min(update_time) AS first_document_at
              FROM care_orders LEFT JOIN order_documents USING (order_id) WHERE due_day <= '2025-03-31'
              GROUP BY ALL HAVING first_document_at IS NULL OR first_document_at::DATE > due_day"""
-    assert_matches_sql(orders.overdue_orders(table.read(), REPORTING_DAY), sql, site.data_dir)
+    assert_matches_sql(table.read().drop("overdue", "revision"), sql, site.data_dir)
 
 
 def test_download_matches(spark, site):
     log, table = site.arrivals("download_log"), downloads.match_table(spark, site.path("matches"))
-    run_with_stops(lambda: downloads.track_matches(log, site.path("history"), table, site.schedule), table)
+    run_with_stops(lambda: downloads.track_matches(log, site.history, table, site.schedule), table)
     assert_matches_sql(table.read().drop("folder"), MATCH_DOWNLOADS, site.data_dir)
 
 
 def test_download_settlements(spark, site):
     log, table = site.arrivals("download_log"), downloads.settlement_table(spark, site.path("decisions"))
-    run_with_stops(lambda: downloads.track_settlements(log, site.path("history"), table, site.schedule), table)
+    run_with_stops(lambda: downloads.track_settlements(log, site.history, table, site.schedule), table)
     assert_matches_sql(table.read().drop("revision"), SETTLED_FILES, site.data_dir)
+
+
+def test_a_download_is_pending_until_the_log_passes_its_wait_and_a_late_poll_still_settles_it(spark, site):
+    table, start = downloads.settlement_table(spark, site.path("states")), datetime(2025, 3, 1, 9, 59, 30)
+
+    def state_after(log_id: int, kind: str, second: float) -> list:
+        row = (log_id, "robot", kind, start + timedelta(seconds=second), None, None, None, "a.pdf", start, 5)
+        downloads.track_pending(site.land("download_log", [row]), site.history, table, site.schedule).awaitTermination()
+        return rows_of(table.read(), "outcome", "decided_at")
+
+    assert state_after(1, "poll", 0) == state_after(2, "print", 59.9) == [("pending", None)]
+    assert state_after(3, "print", 60) == [("timed_out", start + timedelta(seconds=60))]
+    assert state_after(4, "poll", 2) == [("settled", start + timedelta(seconds=2))]
+
+
+def test_each_arriving_note_moves_its_orders_score(spark, site):
+    def table(name: str, *rows: tuple):
+        return small_table(spark, rows, SCHEMAS[name])
+
+    stored_note = (1, 9, pdf("knee"), None, None, 1, "progress_notes_7_1.pdf")
+    book = OrderBook(
+        table("care_orders", (9, "7", None, None, None, None), (3, "7", None, None, None, None)),
+        *map(table, ("patient_insurance", "insurers", "order_procedures")),
+        table("order_documents", stored_note),
+    )
+    weights = small_table(spark, [("baseline", -1.0), ("word:knee", 1.0), ("word:scan", 2.0)], "feature string, weight double")
+    kept = scores.NoteTables(
+        DocumentStore(site.table("notes")), site.table("rejects"), scores.score_table(spark, site.path("scores"))
+    )
+
+    def scores_after(files: dict[str, bytes]) -> list:
+        rows = [(f"notes/processed/progress_notes_{name}", datetime(2025, 3, 1), content) for name, content in files.items()]
+        scores.score_arrivals(site.land("folder_files", rows), book, weights, kept, site.schedule).awaitTermination()
+        return rows_of(kept.scores.read())
+
+    assert scores_after({"7_2.pdf": pdf("rest"), "7_3.pdf": pdf(), "8_1.pdf": pdf("scan")}) == [(9, 1, 0.5)]
+    kept.scores.append = stop_at(1, kept.scores.append)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        scores_after({"7_4.pdf": pdf("Scan")})
+    assert scores_after({}) == [(9, 2, pytest.approx(1 / (1 + math.exp(-2))))]
+    assert rows_of(kept.rejects.read(), "reason") == [("no_order",)]

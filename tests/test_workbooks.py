@@ -13,12 +13,12 @@ from claimloom.plans.workbooks import jobs, queries
 from claimloom.plans.workbooks.duckdb_sql import REPORTS_TO_STAGING
 from claimloom.plans.workbooks.sheets import workbooks_in
 from claimloom.session import small_table
-from claimloom.sources import workbooks, xlsx
+from claimloom.sources import cell_dates, workbooks, xlsx
 from claimloom.sources.datasets import read_table
 from claimloom.sources.jdbc import DatabaseTable
 from claimloom.sources.stored import BatchTable
 from tests import brute_force
-from tests.sample_files import package
+from tests.sample_files import package, workbook
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, rows_of, stop_at, table_rows
 
 
@@ -169,3 +169,60 @@ def test_a_run_of_several_commits_keeps_those_that_it_finished(spark, awkward_di
     assert finished
     assert finished.isdisjoint(rows_of(resumed, "source_file"))
     assert_matches_sql(table.read(), REPORTS_TO_STAGING, awkward_dir)
+
+
+def files_of(spark, **contents: bytes):
+    files = [(f"{name}.xlsx", content) for name, content in contents.items()]
+    return small_table(spark, files, "file_path string, file_bytes binary")
+
+
+def test_a_file_that_the_database_refuses_is_reported_and_stops_no_other(spark, database, tmp_path):
+    table = DatabaseTable(spark, database, "staging")
+    with table._connection() as connection:
+        connection.execute("CREATE TABLE staging (cpt VARCHAR(9) CHECK (cpt <> 'banned'), filename VARCHAR(9))")
+    codes = {"a": "fine", "b": "banned", "c": "fine", "d": "much too wide", "e": "fine"}
+    files = files_of(spark, **{name: workbook(S=[["CPT"], [name], [code]]) for name, code in codes.items()})
+
+    outcomes = rows_of(jobs.stage_handovers(files, table, str(tmp_path), columns=["cpt"]), "file_name", "outcome", "error")
+
+    assert [outcome for _, outcome, _ in outcomes] == ["ok", "refused", "ok", "refused", "ok"]
+    assert "check constraint" in outcomes[1][2] and "truncation" in outcomes[3][2]
+    assert rows_of(table.read(), "cpt") == [("a",), ("c",), ("e",), *[("fine",)] * 3]
+
+
+def test_no_outcome_is_saved_for_a_load_that_was_not_committed(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path / "table"))
+    monkeypatch.setattr(table, "append", stop_at(1, table.append))
+    with pytest.raises(Stopped):
+        jobs.stage_handovers(files_of(spark, a=workbook(S=[["cpt"], ["1"]])), table, str(tmp_path))
+    assert not (tmp_path / "outcomes").exists()
+
+
+def test_a_report_too_long_for_a_sheet_stops_no_other(spark, tmp_path):
+    header, line = [*[None] * 12, "1-A"], ["01/05/24"]
+    files = files_of(spark, fits=workbook(S=[header, line, line]), long=workbook(S=[header, line, line, line]))
+    outcomes = jobs.convert_reports(files, str(tmp_path), sheet_rows=3)
+    assert rows_of(outcomes, "file_name", "outcome") == [("fits.xlsx", "done"), ("long.xlsx", "too_long")]
+    assert [path.name for path in tmp_path.glob("*.xlsx")] == ["fits_processed.xlsx"]
+
+
+def test_a_missing_reader_fails_the_job_instead_of_blaming_the_file(monkeypatch):
+    monkeypatch.setitem(sys.modules, "xlrd", None)
+    with pytest.raises(ImportError):
+        workbooks._decode_file("a.xls", workbooks.read_any_sheet(workbooks.XLS_SIGNATURE), headed=False)
+
+
+def test_cells_formatted_as_dates_can_be_read_as_dates():
+    formats = {164: "yyyy-mm-dd hh:mm", 165: "0 &quot;days&quot;;[Red]0", 166: "[h]:mm:ss"}
+    own = "".join(f'<numFmt numFmtId="{number}" formatCode="{code}"/>' for number, code in formats.items())
+    used = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 21, 165, 166))
+    cells = "".join(f'<c s="{style}"><v>45658.75</v></c>' for style in range(6))
+    cells += '<c s="1" t="str"><v>45658</v></c><c s="1"><v>-1</v></c><c s="2"><v>45658.999999</v></c>'
+    content = package({"S": f"<row>{cells}</row>"}, styles=f"<numFmts>{own}</numFmts><cellXfs>{used}</cellXfs>")
+
+    ((_, shown),), ((_, stored),) = xlsx.read_sheet(content, dates=True), xlsx.read_sheet(content)
+
+    assert shown[:6] == ["45658.75", "2025-01-01", "2025-01-01 18:00:00", "18:00:00", "45658.75", "45658.75"]
+    assert shown[6:] == ["45658", "-1", "2025-01-02 00:00:00"]
+    assert stored[:6] == ["45658.75"] * 6
+    assert cell_dates.date_text("1", from_1904=True, day=True, time=False) == "1904-01-02"
