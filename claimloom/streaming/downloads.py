@@ -87,7 +87,7 @@ def track_pending(log: DataFrame, history: History, table: KeyedTable, schedule:
         history.add(polls, "created_at")
         before = clock.read() if clock.exists() else polls.limit(0).select(*rules.DOWNLOAD, "logged_at")
         now = cut_lineage(rows.unionByName(before, True).agg(F.max("logged_at").alias("logged_at")))
-        decided = _decisions(polls.unionByName(before.dropna(), True), history)
+        decided = _decisions(polls.unionByName(before.where("created_at IS NOT NULL"), True), history)
 
         waits = (F.col("outcome") == "timed_out") & (F.col("decided_at") > now.scalar())
         outcome, decided_at = F.when(waits, "pending").otherwise(F.col("outcome")), F.when(~waits, F.col("decided_at"))

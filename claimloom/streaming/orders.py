@@ -72,7 +72,7 @@ def track_overdue_orders(
     def catch_up() -> date:
         nonlocal judged_until
         if (day := today()) > judged_until and deadlines.exists():
-            fallen_due = deadlines.read().where(F.col("due_day") > judged_until)
+            fallen_due = deadlines.read().where(F.col("due_day") > judged_until.isoformat())
             record(fallen_due, day, f"due-by-{day}")
         judged_until = day
         return day
