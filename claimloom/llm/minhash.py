@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from claimloom.llm.findings import TEXT_KEY, row_without, text_key
 from claimloom.llm.ragged import distinct, slices, window_hashes
 from claimloom.llm.scratch import Scratch, saved
 from claimloom.llm.similar_sets import Similarity, spanning_links
@@ -72,31 +73,37 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept` (it is that one).
 
     A document without words is linked with nothing. So is one without an id, which is kept and has a null
-    component. Repeated rows get the same answer. Different texts under one id may join their groups.
+    component. Each row is linked by its own text, so repeated rows get the same answer.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return _groups(docs, method).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
+    """The rows that `near_duplicate_groups` keeps. Of rows with the same id and text, one stays."""
+    kept = _groups(docs, method).where("kept").select(F.struct(*TEXT_KEY).alias("key"))
+    keyed = docs.select(row_without(docs), F.struct(*text_key()).alias("key"))
+    return keyed.dropDuplicates(["key"]).join(kept.distinct(), "key").select("row.*")
+
+
+def _groups(docs: DataFrame, method: MinHash) -> DataFrame:
+    texts, described = docs.select(*text_key(), "text"), [*TEXT_KEY, "n_shingles"]
     with Scratch(docs.sparkSession, "minhash") as scratch:
-        sketches = scratch.table(texts.select("doc_id", _sketch(method).alias("sketch")).select("doc_id", "sketch.*"))
+        sketches = scratch.table(texts.withColumn("sketch", _sketch(method)).select(*TEXT_KEY, "sketch.*"))
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        equal_sets = sketches.where(linkable).groupBy("digest")
-        nodes = scratch.table(equal_sets.agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
+        first = F.min(F.struct(*TEXT_KEY)).alias("first")
+        sets = sketches.where(linkable).groupBy("digest").agg(first, F.first("signature").alias("signature"))
+        nodes = scratch.table(sets.select("digest", "first.*", "signature", F.monotonically_increasing_id().alias("node")))
         neighbours = _neighbourhoods(scratch.table(_bucket_mates(nodes, method)), method, scratch)
         roots = components(_confirmed_links(texts, neighbours, method, scratch), scratch)
 
-        component = F.coalesce("component", "node").alias("component_id")
-        of_sets = lookup(nodes, roots, ["node"]).select("digest", component)
-        linked = lookup(sketches.where(linkable), of_sets, ["digest"]).select("doc_id", "n_shingles", "component_id")
-        alone = sketches.where(~linkable).select("doc_id", "n_shingles", "doc_id")
-        groups = saved(linked.union(alone), "near-duplicates")
+        rooted = nodes.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        names = rooted.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        of_sets = lookup(rooted, names, ["component"]).select("digest", "component_id")
+        linked = lookup(sketches.where(linkable), of_sets, ["digest"]).select(*described, "component_id")
+        groups = saved(linked.union(sketches.where(~linkable).select(*described, "doc_id")), "near-duplicates")
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """The document with the smallest id of each group, once. Rows without an id all stay."""
-    kept = near_duplicate_groups(docs, method).where("kept").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
-
-
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text."""
     for part in slices(texts):
@@ -142,7 +149,7 @@ def _bucket_mates(nodes: DataFrame, method: MinHash) -> DataFrame:
     shared = buckets.where("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
     mates = lookup(banded, shared, ["bucket"], "inner").groupBy("node")
     mates = mates.agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
-    return mates.join(nodes.select("node", "signature"), "node")
+    return mates.join(nodes.drop("digest"), "node")
 
 
 def _neighbourhoods(mates: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
@@ -152,7 +159,7 @@ def _neighbourhoods(mates: DataFrame, method: MinHash, scratch: Scratch) -> Data
     members = mates.select(F.explode("buckets").alias("group"), "node", F.col("signature").alias("items"), "centrality")
     roots = components(spanning_links(members, resembles, method.block_members, scratch), scratch)
     grouped = roots.select(F.explode(F.array("node", "component")).alias("node"), F.col("component").alias("group"))
-    return grouped.distinct().join(mates.select("node", "centrality"), "node")
+    return grouped.distinct().join(mates.select("node", *TEXT_KEY, "centrality"), "node")
 
 
 def _confirmed_links(texts: DataFrame, neighbours: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
@@ -164,6 +171,5 @@ def _confirmed_links(texts: DataFrame, neighbours: DataFrame, method: MinHash, s
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([items.tobytes() for items in _shingle_sets(texts, method.shingle_words)], pa.binary())
 
-    members = texts.withColumnRenamed("doc_id", "node").join(neighbours, "node")
-    members = members.select("group", "node", shingles("text").alias("items"), "centrality")
+    members = texts.join(neighbours, TEXT_KEY).select("group", "node", shingles("text").alias("items"), "centrality")
     return spanning_links(members, is_similar, method.block_members, scratch)

@@ -1,8 +1,9 @@
 """Which members of a group of sets are connected by similarity, found without a row per pair.
 
 A group that fits one block is settled by one matrix product. In a larger one, every member is first compared
-with the most central member, which settles a crowd of near copies in linear time. The members that this
-leaves loose are then compared with all members, a pair of blocks at a time, so no link is lost.
+with the most central member, which settles a crowd of near copies in linear time. Where that leaves
+many loose, as shared boilerplate does, those go that have too many items of their own to resemble anyone. The
+loose ones that remain are compared with all members, a pair of blocks at a time, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -25,10 +26,13 @@ LINKS_PER_BATCH = 10_000
 
 @dataclass(frozen=True)
 class Similarity:
-    """How sets are stored, and whether two are similar given the size of their intersection and their own sizes."""
+    """How sets are stored, and whether two are similar given the size of their intersection and their own sizes.
+
+    `holds` is plain arithmetic, so it works on arrays and on columns alike.
+    """
 
     item_type: type[np.unsignedinteger]
-    holds: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    holds: Callable[..., np.ndarray | Column]
 
     def matrix(self, stored: Sequence[bytes]) -> np.ndarray:
         """Whether each of the sets is similar to each other one."""
@@ -55,7 +59,7 @@ def spanning_links(members: DataFrame, similarity: Similarity, block_members: in
         return links
     crowded = scratch.table(_compare_with_centres(members, crowds, similarity))
     stars = crowded.where("settled").select("node", F.col("centre").alias("other"))
-    return links.union(stars).union(_link_tiles(_tiles(crowded), similarity))
+    return links.union(stars).union(_link_tiles(_tiles(_without_loners(crowded, similarity, scratch)), similarity))
 
 
 def _compare_with_centres(members: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
@@ -72,6 +76,21 @@ def _compare_with_centres(members: DataFrame, crowds: DataFrame, similarity: Sim
     return crowded.withColumn("settled", similar("items", "centre_items")).drop("centre_items")
 
 
+def _without_loners(crowded: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Where loose members fill several blocks, drop those that all their shared items could not make similar to any."""
+    loose = crowded.where("NOT settled").groupBy("group").agg(F.sum("blocks").alias("loose")).where("loose > 1")
+    if loose.isEmpty():
+        return crowded
+    width = np.dtype(similarity.item_type).itemsize
+    size = (F.length("items") / width).cast("long")
+    items = F.transform(F.sequence(F.lit(1), F.length("items"), F.lit(width)), lambda at: F.substring("items", at, width))
+    held = lookup(crowded, loose, ["group"], "left_semi").select("group", "node", F.explode(items).alias("item"))
+    holders = held.groupBy("group", "item").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    own = holders.where("holders = 1").groupBy("group", "node").agg(F.count("*").alias("own"))
+    shared = size - F.coalesce("own", F.lit(0))
+    return scratch.table(crowded.join(own, ["group", "node"], "left").where(similarity.holds(shared, size, shared)))
+
+
 def _tiles(crowded: DataFrame) -> DataFrame:
     """Each member once for every pair of blocks, `low` and `high`, that holds it and is not all settled."""
 

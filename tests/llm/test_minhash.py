@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from claimloom.llm import similar_sets
 from claimloom.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from claimloom.llm.queries import near_duplicates
 from claimloom.llm.scratch import Scratch
@@ -60,11 +61,20 @@ def test_crowds_larger_than_a_block_lose_no_link(spark):
     assert_same_rows(groups, brute_force.near_duplicate_groups(docs, 5, 80))
 
 
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_block_by_block(spark, monkeypatch):
+    tiled, tiles = [], similar_sets._tiles
+    monkeypatch.setattr(similar_sets, "_tiles", lambda crowded: tiled.append(crowded.count()) or tiles(crowded))
+    docs = [(n, f"{prose('boilerplate', 100)} {prose(n % 198, 28)} end{n}") for n in range(200)]
+    groups = near_duplicate_groups(documents(spark, docs), MinHash(block_members=16))
+    assert_same_rows(groups, brute_force.near_duplicate_groups(docs, 5, 80))
+    assert tiled[-1] == 4
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
-    docs = [(7, with_words_replaced(text, [9])), (3, text), (3, text), (8, None), (9, None), (None, text)]
+    docs = [(7, with_words_replaced(text, [9])), (7, "other"), *[(3, text)] * 2, (8, None), (None, text)]
     left = drop_near_duplicates(with_clashing_columns(documents(spark, docs)))
-    assert rows_of(left) == [(*doc, *CLASHING) for doc in [(None, text), (3, text), (8, None), (9, None)]]
+    assert rows_of(left) == [(*doc, *CLASHING) for doc in [(None, text), (3, text), (7, "other"), (8, None)]]
 
 
 def test_no_documents(spark):
