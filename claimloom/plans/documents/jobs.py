@@ -25,7 +25,7 @@ def link_documents(waiting: DataFrame, orders: DataFrame, output: str, workbook_
 
 
 def export_manifest(manifest: DataFrame, folder: str, workbook_rows: int = MANIFEST_ROWS) -> None:
-    """Deal a manifest over workbooks `manifest_<n>_of_<all>.xlsx` of about so many rows. An empty one writes nothing."""
+    """Deal a manifest over workbooks `manifest_<n>_of_<all>.xlsx` of about so many rows; none if it is empty."""
     if parts := math.ceil(manifest.count() / workbook_rows):
         name = F.format_string(f"manifest_%d_of_{parts}.xlsx", F.pmod(F.xxhash64("full_path"), F.lit(parts)) + 1)
         write_files(encode_workbooks(manifest.withColumn("file_path", name), manifest.columns, ["full_path"]), folder)

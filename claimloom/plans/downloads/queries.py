@@ -31,5 +31,6 @@ def assign_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_printed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each print: its download, that download's new name, and the order that it goes to."""
-    entries, files, orders = (read_table(spark, data_dir, name) for name in ("download_log", "folder_files", "care_orders"))
-    return jobs.file_prints(entries, waiting_files(files), orders, scratch_folder(spark, "filing"))
+    entries, orders = (read_table(spark, data_dir, name) for name in ("download_log", "care_orders"))
+    waiting = waiting_files(read_table(spark, data_dir, "folder_files"))
+    return jobs.file_prints(entries, waiting, orders, scratch_folder(spark, "filing"))

@@ -41,7 +41,7 @@ class OrderBook:
         return replace(self, orders=self.orders.where(condition))
 
     def narrowed(self, condition: Column) -> "OrderBook":
-        """As `where`, for a condition that few orders meet: the other tables lose most unrelated rows in their scans."""
+        """As `where`, for a condition that few orders meet. The other tables drop most unrelated rows as read."""
         return self._around(self.orders.where(condition))
 
     def of_orders(self, wanted: DataFrame) -> "OrderBook":

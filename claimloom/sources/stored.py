@@ -112,7 +112,7 @@ class BatchTable:
         return reader.parquet(*[f"{self.folder}/{part}" for part in parts])
 
     def _parts(self) -> list[str]:
-        """The finished subfolders, oldest first. They are listed anew only if a write has begun since the last known."""
+        """The finished subfolders, oldest first. They are listed anew only if another write has begun."""
         if not self._known or hadoop.exists(self.spark, self._begun_marker(_next_serial(self._known))):
             names = {name for name in hadoop.names_in(self.spark, self.folder) if not name.startswith((".", "_"))}
             if strangers := [name for name in names if not re.fullmatch(r"[0-9]+\.[\w-]+\.\w+", name)]:

@@ -54,7 +54,8 @@ def score_arrivals(
         named = linking.waiting_files(arrived, folder).where("account_number IS NOT NULL")
         notes = with_bytes(named.where(F.col("filename").startswith(f"{PROGRESS_NOTES}_")))
         notes = cut_lineage(notes.where(pdf_text("file_bytes").isNotNull()))
-        linked = ingest_batch(notes, partial(linking.highest_orders_of, book.orders), tables.notes, tables.rejects, batch)
+        highest_orders_of = partial(linking.highest_orders_of, book.orders)
+        linked = ingest_batch(notes, highest_orders_of, tables.notes, tables.rejects, batch)
 
         touched = cut_lineage(linked.selectExpr("max_order_id AS order_id").dropna().distinct())
         new, few = narrowed_to(tables.notes.read(), touched, "order_id"), book.of_orders(touched)

@@ -115,7 +115,8 @@ def test_a_feed_loads_from_text_files_by_its_control_workbook(spark, run, databa
     (tmp_path / "feed.txt").write_text('b;;a\r1;;"x;;y"\rbad;;z\n2\n3;;;z\n')
 
     files = str(tmp_path / "feed.txt")
-    assert run("load-feed", feed="f", files=files, control_workbook=str(control), spec_sheet="second", delimiter=";;") == 0
+    sheets = {"control_workbook": str(control), "spec_sheet": "second"}
+    assert run("load-feed", feed="f", files=files, delimiter=";;", **sheets) == 0
 
     assert rows_of(DatabaseTable(spark, database, "loaded").read(), "id", "b") == [(1, "x;;y"), (2, None), (3, ";z")]
 

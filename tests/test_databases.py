@@ -9,7 +9,7 @@ from claimloom.plans.databases.queries import balanced_copy_ranges
 from claimloom.session import small_table
 from claimloom.sources.datasets import read_table
 from claimloom.sources.jdbc import Database, DatabaseRows, DatabaseTable, Split
-from tests.support import final_plan, rows_of, table_rows
+from tests.support import rows_of, table_rows
 
 
 def test_a_copy_keeps_every_value_and_replaces_the_target(spark, awkward_dir, database):

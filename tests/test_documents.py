@@ -1,6 +1,7 @@
 """Linking, storing and tidying, on a real folder."""
 
 from datetime import datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -123,7 +124,7 @@ def test_an_edited_manifest_is_followed_into_a_table_with_names_of_its_own(spark
     def upload(content: bytes):
         (tmp_path / "edited.xlsx").write_bytes(content)
         manifest, share = list_files(spark, str(tmp_path)), str(inbox.parent)
-        return jobs.upload_from_manifest(manifest, lambda paths: find_files(paths, share), store, f"{tmp_path}/out", NOW)
+        return jobs.upload_from_manifest(manifest, partial(find_files, root=share), store, f"{tmp_path}/out", NOW)
 
     rows += [["77", "in/note_200_1.pdf", "a"], [None, "in/100_1.pdf", "b"], ["5", "in/gone.pdf", "c"]]
     assert rows_of(upload(workbook(Sheet1=rows)), "filename", "reason") == [("b", "no_order"), ("c", "no_file")]

@@ -46,14 +46,16 @@ def test_a_listing_is_handed_on_in_pages(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "PAGE_ENTRIES", 7)
     for number in range(50):
         (tmp_path / f"{number:02d}").write_bytes(b"x" * number)
-    assert rows_of(files.list_files(spark, str(tmp_path)), "file_path", "byte_count") == [(f"{n:02d}", n) for n in range(50)]
+    listed = rows_of(files.list_files(spark, str(tmp_path)), "file_path", "byte_count")
+    assert listed == [(f"{number:02d}", number) for number in range(50)]
 
 
 def test_only_files_inside_the_share_are_found(spark, tmp_path):
     (tmp_path / "share" / "a").mkdir(parents=True)
     for path in ("secret", "share/a/x"):
         (tmp_path / path).write_bytes(b"1")
-    paths = small_table(spark, [("a/x",), ("a/x",), ("a",), ("gone",), ("a/../../secret",), (None,)], "file_path string")
+    names = ["a/x", "a/x", "a", "gone", "a/../../secret", None]
+    paths = small_table(spark, [(name,) for name in names], "file_path string")
     assert rows_of(files.find_files(paths, str(tmp_path / "share")), "file_path") == [("a/x",)]
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from claimloom.plans.documents.duckdb_sql import FILE_RELATIONS
 from claimloom.plans.documents.linking import highest_orders
 from claimloom.plans.documents.store import DocumentStore
 from claimloom.plans.downloads.duckdb_sql import MATCH_DOWNLOADS, SETTLED_FILES
+from claimloom.plans.prior_auth.model import WEIGHTS
 from claimloom.plans.worklist.orders import OrderBook
 from claimloom.session import small_table
 from claimloom.sources.datasets import REPORTING_DAY, SCHEMAS, read_table
@@ -171,7 +173,8 @@ def test_latest_orders(spark, site):
 def test_overdue_orders(spark, site):
     streams = site.arrivals("care_orders"), site.arrivals("order_documents")
     facts, table = orders.deadline_table(spark, site.path("facts")), orders.overdue_table(spark, site.path("overdue"))
-    run_with_stops(lambda: orders.track_overdue_orders(*streams, facts, table, lambda: REPORTING_DAY, site.schedule), facts)
+    start = partial(orders.track_overdue_orders, *streams, facts, table, lambda: REPORTING_DAY, site.schedule)
+    run_with_stops(start, facts)
     sql = """SELECT order_id, practice_id, creation_date::DATE + 4 AS due_day, min(update_time) AS first_document_at
              FROM care_orders LEFT JOIN order_documents USING (order_id) WHERE due_day <= '2025-03-31'
              GROUP BY ALL HAVING first_document_at IS NULL OR first_document_at::DATE > due_day"""
@@ -213,13 +216,13 @@ def test_each_arriving_note_moves_its_orders_score(spark, site):
         *map(table, ("patient_insurance", "insurers", "order_procedures")),
         table("order_documents", stored_note),
     )
-    weights = small_table(spark, [("baseline", -1.0), ("word:knee", 1.0), ("word:scan", 2.0)], "feature string, weight double")
+    weights = small_table(spark, [("baseline", -1.0), ("word:knee", 1.0), ("word:scan", 2.0)], WEIGHTS)
     kept = scores.NoteTables(
         DocumentStore(site.table("notes")), site.table("rejects"), scores.score_table(spark, site.path("scores"))
     )
 
     def scores_after(files: dict[str, bytes]) -> list:
-        rows = [(f"notes/processed/progress_notes_{name}", datetime(2025, 3, 1), content) for name, content in files.items()]
+        rows = [(f"notes/processed/progress_notes_{name}", None, content) for name, content in files.items()]
         scores.score_arrivals(site.land("folder_files", rows), book, weights, kept, site.schedule).awaitTermination()
         return rows_of(kept.scores.read())
 

@@ -183,7 +183,8 @@ def test_a_file_that_the_database_refuses_is_reported_and_stops_no_other(spark,
     codes = {"a": "fine", "b": "banned", "c": "fine", "d": "much too wide", "e": "fine"}
     files = files_of(spark, **{name: workbook(S=[["CPT"], [name], [code]]) for name, code in codes.items()})
 
-    outcomes = rows_of(jobs.stage_handovers(files, table, str(tmp_path), columns=["cpt"]), "file_name", "outcome", "error")
+    staged = jobs.stage_handovers(files, table, str(tmp_path), columns=["cpt"])
+    outcomes = rows_of(staged, "file_name", "outcome", "error")
 
     assert [outcome for _, outcome, _ in outcomes] == ["ok", "refused", "ok", "refused", "ok"]
     assert "check constraint" in outcomes[1][2] and "truncation" in outcomes[3][2]

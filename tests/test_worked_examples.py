@@ -45,7 +45,7 @@ REPORTS = {FIRST: FIRST_REPORT, RESENT: FIRST_REPORT, SECOND: SECOND_REPORT}
 
 TABLES = {
     "report_rows": [
-        (name, row_idx, list(map(row.get, range(15)))) for name, rows in REPORTS.items() for row_idx, row in enumerate(rows)
+        (name, at, list(map(row.get, range(15)))) for name, rows in REPORTS.items() for at, row in enumerate(rows)
     ],
     "insurers": [(1, "Acme"), (2, "Beta")],
     "patient_insurance": [(10, 1, 1, "P1", *[None] * 6), (11, 2, 99, "P2", *[None] * 6)],
