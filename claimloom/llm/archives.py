@@ -36,7 +36,13 @@ RECORDS = (
     "payload_digest string, content_type string, http_head string, payload binary"
 )
 RECORD_FIELDS = (
-    "WARC-Record-ID", "WARC-Type", "WARC-Target-URI", "WARC-Date", "WARC-Refers-To", "WARC-Payload-Digest", "Content-Type"
+    "WARC-Record-ID",
+    "WARC-Type",
+    "WARC-Target-URI",
+    "WARC-Date",
+    "WARC-Refers-To",
+    "WARC-Payload-Digest",
+    "Content-Type",
 )
 
 

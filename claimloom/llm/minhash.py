@@ -92,7 +92,8 @@ def _groups(docs: DataFrame, method: MinHash) -> DataFrame:
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         first = F.min(F.struct(*TEXT_KEY)).alias("first")
         sets = sketches.where(linkable).groupBy("digest").agg(first, F.first("signature").alias("signature"))
-        nodes = scratch.table(sets.select("digest", "first.*", "signature", F.monotonically_increasing_id().alias("node")))
+        number = F.monotonically_increasing_id().alias("node")
+        nodes = scratch.table(sets.select(number, "digest", "first.*", "signature"))
         neighbours = _neighbourhoods(scratch.table(_bucket_mates(nodes, method)), method, scratch)
         roots = components(_confirmed_links(texts, neighbours, method, scratch), scratch)
 

@@ -156,7 +156,7 @@ def _long_matches(phrases: DataFrame, window: int, index_bytes: int) -> DataFram
 
 
 def _merged(starts: Column, ends: Column) -> Column:
-    """Ranges joined where they touch. With starts and ends each sorted, a gap is where a start follows the end before."""
+    """Ranges joined where they touch. With starts and ends each sorted, a gap is a start after the end before."""
     opening = F.filter(starts, lambda start, rank: F.coalesce(F.get(ends, rank - 1) < start, F.lit(True)))
     closing = F.filter(ends, lambda end, rank: F.coalesce(end < F.get(starts, rank + 1), F.lit(True)))
     return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))

@@ -83,7 +83,8 @@ def _without_loners(crowded: DataFrame, similarity: Similarity, scratch: Scratch
         return crowded
     width = np.dtype(similarity.item_type).itemsize
     size = (F.length("items") / width).cast("long")
-    items = F.transform(F.sequence(F.lit(1), F.length("items"), F.lit(width)), lambda at: F.substring("items", at, width))
+    places = F.sequence(F.lit(1), F.length("items"), F.lit(width))
+    items = F.transform(places, lambda at: F.substring("items", at, width))
     held = lookup(crowded, loose, ["group"], "left_semi").select("group", "node", F.explode(items).alias("item"))
     holders = held.groupBy("group", "item").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     own = holders.where("holders = 1").groupBy("group", "node").agg(F.count("*").alias("own"))

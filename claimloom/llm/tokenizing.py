@@ -101,8 +101,10 @@ class ByteLevelEncoder(Encoder):
         parts = [np.empty(0, TOKEN_TYPE)]
         for first, end in pairwise(np.flatnonzero(is_break).tolist()):
             text = str(data[offsets[first] : offsets[end]], "utf-8")
-            is_unusual = is_long[first] or any(token in text for token in self._added)
-            parts.append(self._ids_of(text) if is_unusual else self._merger.encode_to_numpy(text, disallowed_special=()))
+            if is_long[first] or any(token in text for token in self._added):
+                parts.append(self._ids_of(text))
+            else:
+                parts.append(self._merger.encode_to_numpy(text, disallowed_special=()))
         ids = np.concatenate(parts)
         edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * TOKEN_TYPE.itemsize
         return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(edges), pa.py_buffer(ids)])

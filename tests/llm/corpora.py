@@ -31,7 +31,7 @@ def with_words_replaced(text: str, places: Iterable[int], mark: object = "") ->
     return " ".join(words)
 
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", " ", "\0", "İ ẞ 😀 漢字 ", "x" * 70_000, prose("long", 60_000)]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "\xa0", "\0", "İ ẞ 😀 漢字 ", "x" * 70_000, prose("long", 60_000)]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

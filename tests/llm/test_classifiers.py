@@ -19,6 +19,7 @@ from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, with_clashi
 from tests.support import rows_of, run_sql
 
 INSULTS = ("blockhead", "nincompoop", "scoundrel")
+ODD_LABELS = [(0, 1), (0, 1), (1, 0), (3, 1), (3, 0), (8, 1), (2, None), (None, 1), (99, 0)]
 QUERIES = [
     pytest.param(quality_scores, "quality", 3, 1, id="quality"),
     pytest.param(toxicity_scores, "toxic", 5, 0, id="toxicity"),
@@ -59,7 +60,7 @@ def test_held_out_labels_languages_sources_and_partitions_change_no_score(
 
 
 @pytest.mark.parametrize("train", [train_quality, train_toxicity])
-@pytest.mark.parametrize("labels", [[], [(0, 1), (0, 1), (1, 0), (3, 1), (3, 0), (8, 1), (2, None), (None, 1), (99, 0)]])
+@pytest.mark.parametrize("labels", [[], ODD_LABELS])
 def test_odd_texts_and_labels_still_give_every_row_a_chance(spark, train, labels):
     docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]))
     model = train(docs, small_table(spark, labels, "doc_id long, verdict int"), "verdict")
@@ -78,7 +79,8 @@ def test_unseen_misspellings_share_the_vectors_of_their_words(insult_model):
 
 def test_toxic_rows_go_and_the_others_keep_their_columns(spark, insult_model):
     docs = with_clashing_columns(documents(spark, [(1, "you scoundrel"), (1, "ba de"), (2, None), (None, "")]))
-    assert rows_of(drop_toxic(docs, insult_model)) == [(*doc, *CLASHING) for doc in [(None, ""), (1, "ba de"), (2, None)]]
+    clean = [(None, ""), (1, "ba de"), (2, None)]
+    assert rows_of(drop_toxic(docs, insult_model)) == [(*doc, *CLASHING) for doc in clean]
 
 
 def test_the_sample_keeps_both_of_its_bounds_and_texts_whole(spark):

@@ -19,7 +19,7 @@ from claimloom.llm.tokenizing import ByteLevelEncoder, default_tokenizer, load_e
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_documents, with_clashing_columns
 from tests.support import in_order, rows_of
 
-TRICKY = [" ", "  ", "\n", "\t", "\r", "\x85", "\xa0", " ", "　", "\x1c", "'s", "'", "a", "é", "1", ".", "😀", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x85\xa0 　\x1c'aé1.😀", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

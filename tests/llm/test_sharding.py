@@ -37,7 +37,8 @@ def test_odd_rows_keep_their_columns_and_are_written_in_order(spark, tmp_path):
     assert sharded.columns == ["doc_id", "text", *CLASHING, "shard", "slot"]
     assert rows_of(sharded.drop("shard", "slot")) == rows_of(docs)
     places = rows_of(sharded, "shard", "slot")
-    assert places == [(shard, slot) for shard, rows in Counter(row[0] for row in places).items() for slot in range(rows)]
+    sizes = Counter(shard for shard, _ in places)
+    assert places == [(shard, slot) for shard, rows in sizes.items() for slot in range(rows)]
 
     write_shards(sharded, str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/*/*.parquet"))

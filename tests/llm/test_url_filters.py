@@ -59,7 +59,8 @@ def test_mined_rules_are_exactly_the_minimal_confident_sets(spark):
 
 def test_a_long_url_that_recurs_does_not_bring_all_its_subsets(spark):
     url = "http://a.test/" + "/".join(f"part{number}" for number in range(40))
-    rules = mine_block_rules(small_table(spark, [(url, True)] * 3 + [("http://a.test/", False), (None, True)], LABELLED))
+    labelled = [*[(url, True)] * 3, ("http://a.test/", False), (None, True)]
+    rules = mine_block_rules(small_table(spark, labelled, LABELLED))
     assert rows_of(rules, "tokens") == sorted(([f"path:part{number}"],) for number in range(40))
 
 
