@@ -107,7 +107,7 @@ def _repeated_spans(passages: DataFrame, window: int, index_bytes: int, scratch:
         families = dictionary.groupBy("anchor").agg(F.count("*").alias("members"), crowded).where("members > 1")
         related = lookup(dictionary.select("anchor", "first.*"), families, ["anchor"], "inner")
         related = scratch.table(_spelled_out(related, passages))
-        yield _long_matches(related.where("NOT crowded"), window, index_bytes)
+        yield scratch.table(_long_matches(related.where("NOT crowded"), window, index_bytes))
 
         passages, slack = related.where("crowded").select(*PASSAGE, "bytes"), slack // 4
         if passages.isEmpty():
