@@ -10,7 +10,7 @@ from claimloom.llm.scratch import Scratch
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_examples: int, max_bytes: int, *extra: Column
-) -> pa.Table:
+) -> dict[str, pa.Array]:
     """The `text`, `label` and extra columns of at most `max_examples` documents with `max_bytes` of text in all.
 
     Labels 0 and 1 get up to half the examples each, chosen by a hash of the id, so the sample does not
@@ -29,4 +29,11 @@ def labelled_sample(
         sizes = drawn.select("draw", F.octet_length("text")).orderBy("draw").take(max_examples)
         taken = int(np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, "right"))
         sample = drawn.where(F.col("draw") <= sizes[taken - 1].draw) if taken else drawn.limit(0)
-        return sample.toArrow().sort_by("draw").drop_columns("draw").combine_chunks()
+        columns = _columns_of(sample.toArrow().sort_by("draw").drop_columns("draw"))
+    # Arrow would keep the memory of the copies above for itself, while fitting needs it for NumPy.
+    pa.default_memory_pool().release_unused()
+    return columns
+
+
+def _columns_of(table: pa.Table) -> dict[str, pa.Array]:
+    return {name: table[name].combine_chunks() for name in table.column_names}

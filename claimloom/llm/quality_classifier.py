@@ -99,7 +99,7 @@ def train_quality(
     """Fit a model on a bounded sample of the documents whose `label` is 0 or 1. Without any, every score is 0.5."""
     described = _categories(training.metadata).alias("categories")
     sample = labelled_sample(docs, labels, label, training.max_examples, training.max_bytes, described)
-    texts, categories = sample["text"].combine_chunks(), sample["categories"].combine_chunks()
+    texts, categories = sample["text"], sample["categories"]
     parts = list(slices(texts)) or [slice(0, 0)]
 
     # The sample is in random order, so its first slice tells the scale of each statistic.

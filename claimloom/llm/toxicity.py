@@ -7,7 +7,8 @@ One insult among a thousand words must outweigh all the rest of the average. So
 proportion to how much its subword leans to toxic texts (after Wang and Manning, 2012), and most stay at zero.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from claimloom.functions import ColumnOrName
 from claimloom.llm.examples import labelled_sample
 from claimloom.llm.optimising import minimise
-from claimloom.llm.ragged import offsets_of, owners_of, slices, window_hashes
+from claimloom.llm.ragged import offsets_of, owners_of, slices, sums, window_hashes
 from claimloom.llm.words import Words
 
 CLEAN, TOXIC = 0, 1
 SIGNS = (-1, 1)
 SCORED_AT_ONCE = 4 << 20
+SPELLED_AT_ONCE = 64 << 10
 
 # A subword gets a vector once toxic texts have it this often, and its smoothed leaning, from 0 to 1, is this high.
 MIN_TOXIC_USES = 3
@@ -50,38 +52,34 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class _Bags:
-    """Two sparse matrices: which `texts` have which `spellings`, and which spellings (`holders`) have which `subwords`."""
+    """Two sparse matrices: which texts have which `words`, and which spellings (`holders`) have which `subwords`."""
 
-    texts: np.ndarray
-    spellings: np.ndarray
+    words: Words
     holders: np.ndarray
     subwords: np.ndarray
-    vocabulary_size: int
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, shape: ToxicityTraining) -> Self:
-        words = Words.of(texts).folded()
-        owners, spellings = words.distinct_pairs()
-        holders, subwords = _subwords(words, shape)
-        sizes = np.bincount(owners, np.bincount(holders)[spellings], len(texts)) + max(shape.padding, 1)
-        return cls(owners, spellings, holders, subwords, len(words.vocabulary), sizes)
-
-    def renumbered(self, numbers: np.ndarray) -> Self:
-        """The bags with new numbers for their subwords, and without those numbered -1. Their sizes stay."""
-        subwords = numbers[self.subwords]
-        kept = np.flatnonzero(subwords >= 0)
-        return replace(self, holders=self.holders[kept].astype(np.intp), subwords=subwords[kept].astype(np.intp))
+    def of(cls, words: Words, numbers: np.ndarray, shape: ToxicityTraining) -> Self:
+        """The bags with each bucket under its number. Those numbered -1 count only towards the sizes."""
+        holders, subwords = [np.empty(0, np.intp)], [np.empty(0, np.intp)]
+        counts = np.zeros(len(words.vocabulary), np.int64)
+        for spellings, buckets in _subwords(words, shape):
+            np.add.at(counts, spellings, 1)
+            kept = np.flatnonzero(numbers[buckets] >= 0)
+            holders.append(spellings[kept])
+            subwords.append(numbers[buckets[kept]])
+        sizes = sums(counts[words.codes], words.offsets) + max(shape.padding, 1)
+        return cls(words, np.concatenate(holders), np.concatenate(subwords), sizes)
 
     def totals(self, of_subwords: np.ndarray) -> np.ndarray:
         """Each bag's sum of a value that every subword has."""
-        of_spellings = np.bincount(self.holders, of_subwords[self.subwords], self.vocabulary_size)
-        return np.bincount(self.texts, of_spellings[self.spellings], len(self.sizes))
+        of_spellings = np.bincount(self.holders, of_subwords[self.subwords], len(self.words.vocabulary))
+        return sums(of_spellings[self.words.codes], self.words.offsets)
 
     def spread(self, of_texts: np.ndarray, subwords: int) -> np.ndarray:
         """The transpose of `totals`: each subword's sum of a value that every bag has."""
-        of_spellings = np.bincount(self.spellings, of_texts[self.texts], self.vocabulary_size)
-        return np.bincount(self.subwords, of_spellings[self.holders], subwords)
+        return np.bincount(self.subwords, _of_spellings(self.words, of_texts)[self.holders], subwords)
 
 
 @dataclass(frozen=True)
@@ -107,7 +105,7 @@ class ToxicityModel:
         """The scores of a batch of texts."""
         numbers, chances = _numbering(self.buckets, self.shape.buckets), np.empty(len(texts))
         for part in slices(texts, SCORED_AT_ONCE):
-            chances[part] = _toxic_chance(self._margins(_Bags.of(texts[part], self.shape).renumbered(numbers)))
+            chances[part] = _toxic_chance(self._margins(_Bags.of(_distinct_words(texts[part]), numbers, self.shape)))
         return chances
 
     def _margins(self, bags: _Bags) -> np.ndarray:
@@ -121,7 +119,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents whose `label` is 0 or 1. Without any, nothing is toxic."""
     sample = labelled_sample(docs, labels, label, training.max_examples, training.max_bytes)
-    return fit_toxicity(sample["text"].combine_chunks(), sample["label"].to_numpy(), training)
+    return fit_toxicity(sample["text"], sample["label"].to_numpy(), training)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -131,9 +129,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Train embeddings and softmax together, by minimising the cross-entropy with a penalty on their squares."""
-    bags = _Bags.of(texts, training)
-    buckets, leanings = _leaning_buckets(bags, labels, training.buckets)
-    bags = bags.renumbered(_numbering(buckets, training.buckets))
+    words = _distinct_words(texts)
+    buckets, leanings = _leaning_buckets(words, labels, training)
+    bags = _Bags.of(words, _numbering(buckets, training.buckets), training)
     # A vector is divided by a bag's size before it counts, so it is searched for in units of that size.
     units = (leanings * (bags.sizes.mean() if len(texts) else 1)).astype(np.float32)[:, None]
 
@@ -158,13 +156,29 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, training: ToxicityTraining
     return model_at(minimise(objective, start, training.steps))
 
 
-def _leaning_buckets(bags: _Bags, labels: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_words(texts: pa.Array) -> Words:
+    """Each text's folded words, once each. Only one slice of the texts is split at a time."""
+    return Words.joined([Words.of(texts[part]).folded().each_once() for part in list(slices(texts)) or [slice(0)]])
+
+
+def _of_spellings(words: Words, of_texts: np.ndarray) -> np.ndarray:
+    """Each spelling's sum of a value that every text has."""
+    totals = np.zeros(len(words.vocabulary))
+    np.add.at(totals, words.codes, np.repeat(of_texts.astype(totals.dtype), words.counts))
+    return totals
+
+
+def _leaning_buckets(words: Words, labels: np.ndarray, shape: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that toxic texts use more than their share, and by how much: 1 if only they do."""
-    toxic, everywhere = bags.spread(labels == TOXIC, buckets), bags.spread(np.ones(len(labels)), buckets)
-    share = (toxic.sum() + 1) / (everywhere.sum() + 2)
-    leanings = ((toxic + LEANING_SMOOTHING * share) / (everywhere + LEANING_SMOOTHING) - share) / (1 - share)
-    chosen = np.flatnonzero((toxic >= MIN_TOXIC_USES) & (leanings >= MIN_LEANING))
-    return chosen, leanings[chosen]
+    in_toxic, in_any = _of_spellings(words, labels == TOXIC), _of_spellings(words, np.ones(len(labels)))
+    toxic, everywhere = np.zeros((2, shape.buckets))
+    for spellings, buckets in _subwords(words, shape):
+        np.add.at(toxic, buckets, in_toxic[spellings])
+        np.add.at(everywhere, buckets, in_any[spellings])
+    share, used = (toxic.sum() + 1) / (everywhere.sum() + 2), np.flatnonzero(toxic >= MIN_TOXIC_USES)
+    smoothed = (toxic[used] + LEANING_SMOOTHING * share) / (everywhere[used] + LEANING_SMOOTHING)
+    leanings = (smoothed - share) / (1 - share)
+    return used[leanings >= MIN_LEANING], leanings[leanings >= MIN_LEANING]
 
 
 def _toxic_chance(margins: np.ndarray) -> np.ndarray:
@@ -178,19 +192,21 @@ def _numbering(chosen: np.ndarray, buckets: int) -> np.ndarray:
     return numbers
 
 
-def _subwords(words: Words, shape: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
-    """The spelling and the bucket of every subword: whole spellings, and the n-grams of `<spelling>`."""
+def _subwords(words: Words, shape: ToxicityTraining) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The spelling and the bucket of every subword: whole spellings, and the n-grams of `<spelling>`.
+
+    A spelling has dozens, so they come a few at a time.
+    """
 
     def bucket(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> 32) * shape.buckets >> 32).astype(np.int32)
-
-    marked = [f"<{spelling}>" for spelling in words.vocabulary.to_numpy(zero_copy_only=False)]
-    characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
-    owners = owners_of(offsets_of([len(spelling) for spelling in marked])).astype(np.int32)
-    holders, buckets = [np.arange(len(marked), dtype=np.int32)], [bucket(words.vocabulary_hashes())]
-    for length in shape.gram_lengths:
-        grams = window_hashes(characters, range(length))
-        inside = np.flatnonzero(owners[: len(grams)] == owners[length - 1 :])
-        holders.append(owners[inside])
-        buckets.append(bucket(grams[inside]))
-    return np.concatenate(holders), np.concatenate(buckets)
+        return ((hashes >> 32) * shape.buckets >> 32).view(np.int64)
+
+    for part in slices(words.vocabulary, SPELLED_AT_ONCE):
+        yield np.arange(part.start, part.stop, dtype=np.int32), bucket(words.vocabulary_hashes(part))
+        marked = [f"<{spelling}>" for spelling in words.vocabulary[part].to_numpy(zero_copy_only=False)]
+        characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
+        owners = part.start + owners_of(offsets_of([len(spelling) for spelling in marked])).astype(np.int32)
+        for length in shape.gram_lengths:
+            grams = window_hashes(characters, range(length))
+            inside = np.flatnonzero(owners[: len(grams)] == owners[length - 1 :])
+            yield owners[inside], bucket(grams[inside])

@@ -1,6 +1,7 @@
 """The words of a batch of texts, dictionary-coded so that work on a spelling is done once."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -34,6 +35,14 @@ class Words:
         offsets = offsets_of(lists.value_lengths().to_numpy())
         return cls._without_empty(coded.dictionary, coded.indices.to_numpy(), offsets)
 
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The texts of all parts in turn, over one vocabulary."""
+        coded = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        firsts = offsets_of([len(part.vocabulary) for part in parts])
+        codes = np.concatenate([coded.indices.to_numpy()[first:][part.codes] for first, part in zip(firsts, parts)])
+        return cls(coded.dictionary, codes, offsets_of(np.concatenate([part.counts for part in parts])))
+
     @classmethod
     def _without_empty(cls, vocabulary: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> Self:
         empty = np.flatnonzero(codes == pc.index(vocabulary, "").as_py())
@@ -58,9 +67,15 @@ class Words:
         pairs = distinct(owners_of(self.offsets) << 32 | self.codes)
         return pairs >> 32, pairs & 0xFFFFFFFF
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each spelling."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    def each_once(self) -> Self:
+        """Each text's distinct words, in the order of the vocabulary."""
+        owners, codes = self.distinct_pairs()
+        offsets = np.searchsorted(owners, np.arange(len(self.offsets)))
+        return type(self)(self.vocabulary, codes.astype(np.int32), offsets)
+
+    def vocabulary_hashes(self, part: slice = slice(None)) -> np.ndarray:
+        """A 64-bit hash of each spelling, or of those in a part of the vocabulary."""
+        spellings = self.vocabulary[part].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def spaced_hashes(self, gap: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers, on held-out documents. The insults are made up for the tests."""
 
 import os
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from claimloom.llm.factorisation import Examples, FactorisationMachine
 from claimloom.llm.quality_classifier import QualityTraining, train_quality
 from claimloom.llm.queries import quality_scores, toxicity_scores
 from claimloom.llm.toxicity import drop_toxic, fit_toxicity, train_toxicity
+from claimloom.llm.words import Words
 from claimloom.session import small_table
 from claimloom.sources.datasets import read_table
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
@@ -77,6 +79,32 @@ def test_unseen_misspellings_share_the_vectors_of_their_words(insult_model):
     assert insult_model.chances(pa.array([prose(f"clean{n}", 60) for n in range(200)])).max() < 0.5
 
 
+def test_texts_split_in_parts_have_the_same_distinct_words():
+    texts = pa.array(["b a b", None, "", "c a", "d", "a a"])
+    words = Words.joined([Words.of(part).each_once() for part in (texts[:2], texts[2:2], texts[2:])])
+    spelled = np.split(words.vocabulary.to_numpy(zero_copy_only=False)[words.codes], words.offsets[1:-1])
+    assert [" ".join(sorted(text)) for text in spelled] == ["a b", "", "", "a c", "d", "a"]
+    assert words.vocabulary.equals(words.vocabulary.unique())
+
+
+def test_fitting_never_holds_all_subwords_of_the_sample():
+    # Nearly four million subwords, whose numbers and weights alone would take 90 MB.
+    texts = pa.array([" ".join(f"{1000 * text + word:010d}" for word in range(1000)) for text in range(110)])
+    tracemalloc.start()
+    try:
+        fit_toxicity(texts, np.zeros(len(texts), int))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 << 20
+
+
+def test_a_model_fitted_on_nothing_finds_nothing_toxic():
+    model = fit_toxicity(pa.array([], pa.string()), np.empty(0, int))
+    assert model.chances(pa.array(ODD_TEXTS)).max() < 0.5
+    assert model.chances(pa.array([None], pa.string())).max() < 0.5
+
+
 def test_toxic_rows_go_and_the_others_keep_their_columns(spark, insult_model):
     docs = with_clashing_columns(documents(spark, [(1, "you scoundrel"), (1, "ba de"), (2, None), (None, "")]))
     clean = [(None, ""), (1, "ba de"), (2, None)]
