@@ -25,7 +25,7 @@ from claimloom.operators.joins import lookup
 PIECE = ["doc_id", "piece", "start", "length", "ids"]
 BINNED_PIECES = "doc_id long, piece int, start long, length long, ids binary, bin long, offset long, load long"
 BINS_PER_TASK = 1 << 36
-ENCODED_AT_ONCE = 16 << 20
+ENCODED_AT_ONCE = 4 << 20
 PIECES_PER_BATCH = 1024
 
 
@@ -141,6 +141,8 @@ def _pack_blocks(docs: DataFrame, encoder: Encoder, packing: Packing) -> DataFra
             binned = pa.table([*block.columns, first_bin + bins, offsets, loads], [*PIECE, "bin", "offset", "load"])
             yield from binned.to_batches(PIECES_PER_BATCH)
             first_bin += len(block)
+        # The worker lives on for other jobs, and Arrow would keep a block's worth of memory all that time.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(pack, BINNED_PIECES)
