@@ -1,8 +1,11 @@
 """Session settings, and the shared folder that holds checkpoints and scratch output."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,14 +47,29 @@ def build_session(
     return spark
 
 
+@contextmanager
+def sql_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Give one of the session's settings another value until the block ends."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets a new one, which is removed when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="claimloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

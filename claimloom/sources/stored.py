@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from claimloom.functions import named
 from claimloom.operators.joins import narrowed_to
-from claimloom.session import small_table
+from claimloom.session import small_table, sql_setting
 from claimloom.sources import hadoop
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,9 @@ REPLACEMENT = "replacement"
 
 SNAPSHOT_AT_SHARE = 0.25
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 2
+
 
 class Table(Protocol):
     """A load target that takes each named batch wholly or not at all, and only once."""
@@ -209,7 +212,7 @@ class Run:
         """Write a report, if asked with a subfolder per value of a non-null text column, and return it as stored."""
         partitioning = [folder_per] if folder_per else []
         _write_parquet(rows, self.path(report), partitioning)
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(self.path(report))
+        stored = _read_back(rows, self.path(report))
         # Spark reads the subfolder of an empty text back as null.
         return stored.fillna("", partitioning).select(*map(named, rows.columns)) if folder_per else stored
 
@@ -218,4 +221,11 @@ def _write_parquet(rows: DataFrame, path: str, partitioning: Sequence[str] = ())
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.partitionBy(*partitioning).parquet(path)
     if log.isEnabledFor(logging.INFO):
-        log.info("wrote %d rows to %s", rows.sparkSession.read.schema(rows.schema).parquet(path).count(), path)
+        log.info("wrote %d rows to %s", _read_back(rows, path).count(), path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    """The rows as written. Spark would start a task per subfolder, which takes far longer than listing one."""
+    spark = rows.sparkSession
+    with sql_setting(spark, LISTING_TASKS, LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism):
+        return spark.read.schema(rows.schema).parquet(path)

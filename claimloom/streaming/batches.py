@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.dates import wall_clock
-from claimloom.session import cut_lineage
+from claimloom.session import cut_lineage, sql_setting
 from claimloom.sources.datasets import SCHEMAS
 from claimloom.sources.files import list_files
 from claimloom.sources.stored import KeyedTable
@@ -95,13 +95,9 @@ class Schedule:
             table.upsert(changes, batch)
 
         # A stream takes its own copy of the session's settings as it starts.
-        settings = aggregates.sparkSession.conf
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        spark = aggregates.sparkSession
+        with sql_setting(spark, SHUFFLE_PARTITIONS, self.state_partitions or spark.conf.get(SHUFFLE_PARTITIONS)):
             return self.start(aggregates, upsert, "update")
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
 
 
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

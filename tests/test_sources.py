@@ -1,5 +1,8 @@
 """File shares, text files and stored tables."""
 
+import atexit
+from contextlib import ExitStack
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +14,7 @@ from claimloom.session import scratch_folder, shared_folder, small_table
 from claimloom.sources import files, hadoop
 from claimloom.sources.delimited import read_lines, skipped_files
 from claimloom.sources.jdbc import DatabaseTable
-from claimloom.sources.stored import BatchTable, KeyedTable, Run
+from claimloom.sources.stored import LISTING_TASKS, LISTING_TASKS_PER_CORE, BatchTable, KeyedTable, Run
 from tests.support import final_plan, rows_of, sql_settings
 
 FILES = "file_path string, file_bytes binary"
@@ -64,6 +67,23 @@ def test_a_report_saved_in_a_folder_per_name_reads_back_exactly(spark, tmp_path)
     assert rows_of(Run(str(tmp_path)).save("report", rows, folder_per="name")) == rows_of(rows)
 
 
+def test_many_subfolders_are_listed_by_few_tasks(spark, tmp_path):
+    context, usual = spark.sparkContext, spark.conf.get(LISTING_TASKS)
+    few = LISTING_TASKS_PER_CORE * context.defaultParallelism
+    rows = spark.range(few + 40).selectExpr("string(id) AS name", "id")
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        assert rows_of(Run(str(tmp_path)).save("report", rows, folder_per="name")) == rows_of(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) == few
+    assert spark.conf.get(LISTING_TASKS) == usual
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = ["" if number % 7 == 0 else f"line {number} é" for number in range(3000)]
     (tmp_path / "big 50%+é.txt").write_text("\r\n".join(lines), "utf-8", newline="")
@@ -159,3 +179,12 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert scratch_folder(named, "job").startswith("hdfs:///shared/job-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(_session("yarn", {}))
+
+
+def test_a_local_session_removes_only_the_folder_that_it_made(tmp_path, monkeypatch):
+    with ExitStack() as process:
+        monkeypatch.setattr(atexit, "register", process.callback)
+        named = Path(shared_folder(_session("local", {"spark.checkpoint.dir": str(tmp_path)})))
+        own = Path(shared_folder(_session("local", {})))
+        (own / "part").write_bytes(b"1")
+    assert named.exists() and not own.exists()
