@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.session import scratch_folder
+from claimloom.session import scratch_folder, sql_setting
 from claimloom.sources.hadoop import resolve
 
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -43,10 +43,6 @@ class Scratch:
 def _written(rows: DataFrame, path: str) -> DataFrame:
     """Nothing reads the shuffle files behind a written table again, so Spark is told to drop them."""
     spark = rows.sparkSession
-    before = spark.conf.get(DROP_SHUFFLE_FILES)
-    spark.conf.set(DROP_SHUFFLE_FILES, "true")
-    try:
+    with sql_setting(spark, DROP_SHUFFLE_FILES, True):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
