@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from claimloom.llm.arc import read_arc
 from claimloom.llm.ragged import rows_in
 from claimloom.llm.scratch import Scratch, saved
-from claimloom.llm.warc import Record, read_warc
+from claimloom.llm.warc import RECORD_FIELDS, Record, read_warc
 from claimloom.operators.joins import lookup
 from claimloom.sources.files import list_files, new_file, open_file
 from claimloom.sources.hadoop import qualified, touch
@@ -35,15 +35,6 @@ RECORDS = (
     "file_path string, record_id string, record_type string, url string, date string, refers_to string, "
     "payload_digest string, content_type string, http_head string, payload binary"
 )
-RECORD_FIELDS = (
-    "WARC-Record-ID",
-    "WARC-Type",
-    "WARC-Target-URI",
-    "WARC-Date",
-    "WARC-Refers-To",
-    "WARC-Payload-Digest",
-    "Content-Type",
-)
 
 
 def convert_archives(

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import uuid
+from base64 import b32encode
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import BinaryIO, Self
@@ -15,6 +16,21 @@ HTTP_RESPONSE = "application/http;msgtype=response"
 END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 UNSAFE_IN_URI = re.compile(r"[\x00-\x20]")
 
+# The block digests that are verified: SHA-1 and SHA-256, in base 16 or 32.
+KNOWN_DIGEST = re.compile(r"sha1:(?:[0-9a-f]{40}|[a-z2-7]{32})|sha256:(?:[0-9a-f]{64}|[a-z2-7]{52})")
+
+# The fields that say what a record is, and those that frame its block. A file may write their names in any case.
+RECORD_FIELDS = (
+    "WARC-Record-ID",
+    "WARC-Type",
+    "WARC-Target-URI",
+    "WARC-Date",
+    "WARC-Refers-To",
+    "WARC-Payload-Digest",
+    "Content-Type",
+)
+USUAL_NAMES = {name.lower().encode(): name for name in (*RECORD_FIELDS, "Content-Length", "WARC-Block-Digest")}
+
 
 @dataclass(frozen=True)
 class Record:
@@ -75,22 +91,43 @@ class Record:
 
 
 def read_warc(stream: BinaryIO) -> Iterator[Record]:
-    """The records of a file. One that is cut off, malformed or fails its SHA-256 digest is an error."""
+    """The records of a file, whoever wrote it. One that is cut off, malformed or fails its digest is an error."""
     while line := stream.readline():
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"a WARC record cannot start with {line[:40]!r}")
-        fields = {}
-        while line := stream.readline().strip():
-            name, _, value = line.partition(b":")
-            fields[name.decode()] = value.strip().decode(errors="replace")
+        fields = _read_fields(stream)
+        if not fields.get("Content-Length", "").isdecimal():
+            raise ValueError(f"record {fields.get('WARC-Record-ID')} does not declare its length")
         block = read_exactly(stream, int(fields["Content-Length"]))
-        declared = fields.get("WARC-Block-Digest", "")
-        if re.fullmatch("sha256:[0-9a-f]{64}", declared) and declared != _digest(block):
-            raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digest")
+        if _contradicts(block, fields.get("WARC-Block-Digest", "")):
+            raise ValueError(f"record {fields.get('WARC-Record-ID')} does not match its digest")
         yield Record.of_block(fields, block)
 
 
+def _read_fields(stream: BinaryIO) -> dict[str, str]:
+    """A record's header, in which a line that starts with white space continues the one before."""
+    fields, name = {}, None
+    while line := stream.readline().rstrip():
+        if name and line.startswith((b" ", b"\t")):
+            fields[name] = f"{fields[name]} {line.lstrip().decode(errors='replace')}".lstrip(" ")
+        else:
+            written, _, value = line.partition(b":")
+            name = USUAL_NAMES.get(written.lower()) or written.decode()
+            fields[name] = value.lstrip().decode(errors="replace")
+    return fields
+
+
+def _contradicts(block: bytes, declared: str) -> bool:
+    """Whether a digest is of a known kind and not the block's."""
+    declared = declared.lower().rstrip("=")
+    if not KNOWN_DIGEST.fullmatch(declared):
+        return False
+    algorithm, value = declared.split(":")
+    digest = hashlib.new(algorithm, block).digest()
+    return value != digest.hex() and value != b32encode(digest).decode().lower().rstrip("=")
+
+
 def _digest(content: bytes) -> str:
     return f"sha256:{hashlib.sha256(content).hexdigest()}"

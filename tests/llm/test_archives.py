@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+from base64 import b16encode, b32encode
 
 import pytest
 from hypothesis import given, settings
@@ -57,6 +58,30 @@ def test_headers_become_their_warc_fields(version):
         list(read_warc(io.BytesIO(Record.of_capture(capture, "a.arc", 1).encode().replace(b"\nabc", b"\nabd"))))
 
 
+@pytest.mark.parametrize("algorithm", ["sha1", "SHA256"])
+@pytest.mark.parametrize("spelled", [b16encode, b32encode])
+def test_records_of_other_writers_are_read_and_verified(algorithm, spelled):
+    block = response(b"payload")
+    header = (
+        "WARC/1.0\r\nwarc-type: response\r\nCONTENT-TYPE: application/http;\r\n\tmsgtype=response\r\nX-Own:\r\n a: b\r\n"
+        f"warc-block-digest: {algorithm}:{spelled(hashlib.new(algorithm, block).digest()).decode()}\r\n"
+        f"content-length: {len(block)}\r\n\r\n"
+    ).encode()
+    (record,) = read_warc(io.BytesIO(header + block + b"\r\n\r\n"))
+    assert [record.fields[name] for name in ("WARC-Type", "Content-Type", "X-Own")] == [
+        "response", "application/http; msgtype=response", "a: b"
+    ]
+    assert record.payload == b"payload"
+    with pytest.raises(ValueError, match="digest"):
+        list(read_warc(io.BytesIO(header + response(b"damaged"))))
+
+
+@pytest.mark.parametrize("length", [b"", b"Content-Length: -1\r\n", b"Content-Length: many\r\n"])
+def test_a_record_must_declare_its_length(length):
+    with pytest.raises(ValueError, match="declare its length"):
+        list(read_warc(io.BytesIO(b"WARC/1.1\r\nWARC-Type: resource\r\n" + length + b"\r\nabc")))
+
+
 def test_a_folder_is_converted_with_revisits_across_files_and_faults_reported(spark, tmp_path):
     huge, arcs = bytes(range(256)) * 40_000, tmp_path / "arcs"
     first = [
