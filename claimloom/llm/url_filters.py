@@ -24,12 +24,24 @@ TOKENS_PER_BUNDLE = 3
 
 @dataclass(frozen=True)
 class Listing:
-    """An entry of the hand-kept list. It fits its host and all subdomains, where the path starts with its own."""
+    """An entry of the hand-kept list. It fits its host and all subdomains, where the path starts with its own.
+
+    The case of A-Z matters in the path, but not in the host.
+    """
 
     verdict: str
     host: str
     path: str = "/"
 
+    def __post_init__(self):
+        if self.verdict not in (ALLOW, BLOCK):
+            raise ValueError(f"a listing's verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
+
+    def fits(self, host: Column, path: Column) -> Column:
+        """Whether the entry is about a URL with this `url_host` and `url_path`."""
+        domain = self.host.encode().lower().decode()
+        return F.concat(F.lit("."), host).endswith(f".{domain}") & path.startswith(self.path)
+
     def __str__(self) -> str:
         return self.host + self.path
 
@@ -113,7 +125,7 @@ def judge_urls(pages: DataFrame, listings: Sequence[Listing], rules: DataFrame)
     parsed = parsed.withColumns({"host": url_host("url"), "path": url_path("url")})
     rule = verdict = F.when(F.lit(False), F.lit(None).cast("string"))
     for listing in sorted(listings, key=lambda listing: -len(str(listing))):
-        fits = F.concat(F.lit("."), "host").endswith(f".{listing.host}") & F.col("path").startswith(listing.path)
+        fits = listing.fits(F.col("host"), F.col("path"))
         rule, verdict = rule.when(fits, str(listing)), verdict.when(fits, listing.verdict)
     verdict = verdict.when(F.col("mined_rule").isNotNull(), BLOCK).otherwise(ALLOW)
     return parsed.select("row.*", "host", "path", rule.alias("rule"), verdict.alias("verdict"), "mined_rule")

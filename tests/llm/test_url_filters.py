@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimloom.llm.url_filters import ALLOW, BLOCK, Listing, Mining, judge_urls, mine_block_rules
@@ -37,6 +38,14 @@ def test_the_longest_listing_decides_and_mined_rules_judge_the_rest(spark):
     assert rows_of(judged) == in_order((row[0], *CLASHING, *row[1:]) for row in expected)
 
 
+def test_a_listing_may_spell_its_host_in_capitals_but_not_misspell_its_verdict(spark):
+    pages = small_table(spark, [("http://ads.example.com/",), ("http://example.com/",)], "url string")
+    judged = judge_urls(pages, [Listing(BLOCK, "Ads.Example.COM")], small_table(spark, [], RULES))
+    assert rows_of(judged, "host", "verdict") == [("ads.example.com", BLOCK), ("example.com", ALLOW)]
+    with pytest.raises(ValueError, match="verdict"):
+        Listing("blocked", "example.com")
+
+
 def test_mined_rules_are_exactly_the_minimal_confident_sets(spark):
     draw, labelled = random.Random(6), []
     for _ in range(400):
