@@ -23,31 +23,26 @@ def assign_shards(rows: DataFrame, shards: int, size: ColumnOrName, order: Seque
     its middle lies. So a shard misses the mean size by at most one row's size, and may be empty. A null or
     negative size counts as 0. Nulls sort first; ties and repeated rows get slots of their own in some order.
 
-    Ranges of the order are summed side by side, and only one total per range is collected.
+    The rows are shuffled once, into ranges of the order, and are returned in that order. The ranges are
+    summed side by side, and only one total per range is collected.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     ranged = _in_ranges(rows, size, order)
-    totals = {part: rest for part, *rest in ranged.groupBy("part").agg(F.sum("size"), F.count("*")).collect()}
-    sizes, counts = zip(*[totals.get(part, (0, 0)) for part in range(max(totals, default=0) + 1)])
+    place = F.col("serial") - F.col("first_serial")
+    placed = ranged.join(F.broadcast(_stretches(ranged, shards)), "part").where(place.between(0, F.col("length") - 1))
+    return placed.select("row.*", "shard", (F.col("first_slot") + place).alias("slot"))
 
-    so_far = Window.partitionBy("part").orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = ranged.select(
-        "row",
-        (2 * (_before_part(sizes) + F.sum("size").over(so_far)) - F.col("size")).alias("twice_middle"),
-        (_before_part(counts) + F.count("*").over(so_far)).alias("number"),
-    )
-    share = F.expr(f"CAST(twice_middle AS DECIMAL(20)) * {shards} DIV {2 * max(sum(sizes), 1)}")
-    placed = placed.withColumn("shard", F.least(share, F.lit(shards - 1)).cast("int"))
-    firsts = placed.groupBy("shard").agg(F.min("number").alias("first"))
-    slot = (F.col("number") - F.col("first")).alias("slot")
-    return placed.join(F.broadcast(firsts), "shard").select("row.*", "shard", slot)
 
+def write_shards(
+    rows: DataFrame, folder: str, shards: int, size: ColumnOrName, order: Sequence[str] = ("doc_id",)
+) -> None:
+    """Write a new folder with a subfolder per shard, whose files in name order hold its rows in slot order.
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with a subfolder per shard, whose files in name order hold its rows in slot order."""
-    ranged = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ranged.write.partitionBy("shard").parquet(folder)
+    Each range writes its own share of a shard, so a large shard has many writers and no further shuffle is needed.
+    """
+    sharded = assign_shards(rows, shards, size, order)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _in_ranges(rows: DataFrame, size: ColumnOrName, order: Sequence[str]) -> DataFrame:
@@ -67,6 +62,24 @@ def _in_ranges(rows: DataFrame, size: ColumnOrName, order: Sequence[str]) -> Dat
     )
 
 
+def _stretches(ranged: DataFrame, shards: int) -> DataFrame:
+    """What each range gives each `shard`: so many rows (`length`) from a `first_serial` on, and their `first_slot`.
+
+    Ranges and shards cut the same line, so there are fewer stretches than ranges and shards together.
+    """
+    totals = dict(ranged.groupBy("part").agg(F.sum("size")).collect())
+    sizes = [totals.get(part, 0) for part in range(max(totals, default=0) + 1)]
+    so_far = Window.partitionBy("part").orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    twice_middle = 2 * (_before_part(sizes) + F.sum("size").over(so_far)) - F.col("size")
+    share = F.expr(f"CAST(twice_middle AS DECIMAL(20)) * {shards} DIV {2 * max(sum(sizes), 1)}")
+    return (
+        ranged.select("part", "serial", twice_middle.alias("twice_middle"))
+        .groupBy("part", F.least(share, F.lit(shards - 1)).cast("int").alias("shard"))
+        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("length"))
+        .withColumn("first_slot", F.sum("length").over(Window.partitionBy("shard").orderBy("part")) - F.col("length"))
+    )
+
+
 def _before_part(totals: Sequence[int]) -> Column:
     """The sum of the totals of all ranges before a row's own."""
     return F.get(F.expr(f"array({', '.join(f'{total}L' for total in accumulate(totals, initial=0))})"), "part")

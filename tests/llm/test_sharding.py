@@ -40,10 +40,25 @@ def test_odd_rows_keep_their_columns_and_are_written_in_order(spark, tmp_path):
     sizes = Counter(shard for shard, _ in places)
     assert places == [(shard, slot) for shard, rows in sizes.items() for slot in range(rows)]
 
-    write_shards(sharded, str(tmp_path / "shards"))
+    write_shards(docs, str(tmp_path / "shards"), 4, stored_size())
     files = sorted(tmp_path.glob("shards/*/*.parquet"))
     assert [value for file in files for value in pq.read_table(file)["doc_id"].to_pylist()] == [None, *range(10), 9]
 
 
+def test_many_ranges_write_one_shard_from_where_they_were_sorted(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id * 7 % 3000 AS doc_id", "repeat('x', int(id % 50)) AS text")
+    with sql_settings(spark, MANY_RANGES):
+        assert [row.doc_id for row in assign_shards(docs, 3, stored_size()).collect()] == list(range(3000))
+        write_shards(docs, str(tmp_path / "shards"), 3, stored_size())
+
+    files = [sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet")) for shard in range(3)]
+    shards = [[row for file in parts for row in pq.read_table(file).to_pylist()] for parts in files]
+    assert min(map(len, files)) > 1
+    assert [row["doc_id"] for rows in shards for row in rows] == list(range(3000))
+    assert all([row["slot"] for row in rows] == list(range(len(rows))) for rows in shards)
+    sizes = [sum(len(row["text"]) + 1 for row in rows) for rows in shards]
+    assert all(abs(size - sum(sizes) / 3) <= 50 for size in sizes)
+
+
 def test_no_rows(spark):
     assert assign_shards(documents(spark, []), 16, stored_size()).isEmpty()
