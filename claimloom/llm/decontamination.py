@@ -3,8 +3,12 @@
 A mask such as 1011000111 hashes the words under its ones and ignores the others (Ma, Tromp and Li, 2002).
 Documents and benchmark items are joined on these hashes, and the words around each hit are compared. A Bloom
 filter of the benchmark's hashes keeps nearly all of the corpus out of that join.
+
+A stock phrase of many items would pair each of them with every document that has it. Such a common seed is
+lengthened to full masks, which look at all the words that an overlap needs, so a hit meets one item per mask.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -25,6 +29,8 @@ BLOOM_PROBES = 4
 BLOOM_BITS_PER_SEED = 64
 BLOOM_MAX_BITS = 1 << 29
 
+FULL_MASKS = "array<array<struct<at: int, span: int, places: array<int>>>>"
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -32,11 +38,13 @@ class SpacedSeeds:
 
     Case, punctuation and spacing are ignored. An item shorter than the window must occur whole and unchanged,
     and one shorter than every mask is too short to tell from chance. Masks that could miss an overlap are refused.
+    A seed is common if the benchmark has it `common_from` times, which changes no result.
     """
 
     masks: tuple[str, ...] = ("1111101", "1011000111")
     window: int = 13
     substitutions: int = 2
+    common_from: int = 128
 
     def __post_init__(self):
         if not all(mask[:1] == mask[-1:] == "1" and len(mask) <= self.window for mask in self.masks):
@@ -56,23 +64,36 @@ class SpacedSeeds:
         """How many words before a hit a window around it can start."""
         return self.window - min(map(len, self.masks))
 
+    def full_masks(self, ones: list[int]) -> Iterator[dict]:
+        """Every way for an overlap to lie around a hit: its `span` from `at`, and the other `places` that agree."""
+        for span in range(ones[-1] + 1, self.window + 1):
+            for at in range(self.lead + ones[-1] + 1 - span, self.lead + 1):
+                unseen = [place for place in range(at, at + span) if place - self.lead not in ones]
+                needed = max(len(unseen) - self.substitutions, 0) if span == self.window else len(unseen)
+                yield from ({"at": at, "span": span, "places": places} for places in combinations(unseen, needed))
+
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Per text (`doc_id`, `text_hash`) and `item_id` that overlap: the text's words from `first_word` to `end_word`.
 
-    The benchmark has an `item_id` and a `text`; null texts overlap nothing. Where items have the same words, the
-    smallest id stands for them, so a passage that many items and many documents share is not paired each to each.
+    The benchmark has an `item_id` and a `text`; null texts overlap nothing. A window that matches several items
+    counts for the smallest id, null first, so a passage of many items and many documents is not paired each to each.
     """
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         items = _seeds_of(benchmark.select(F.col("item_id").cast("long"), F.col("text").alias("text")), seeds)
-        span = F.least("words", F.lit(seeds.window)).alias("span")
-        items = items.groupBy("seed", F.col("around").alias("in_item"), span).agg(F.min("item_id").alias("item_id"))
-        items = scratch.table(items)
+        items = scratch.table(items.withColumn("span", F.least("words", F.lit(seeds.window))))
+        common = items.groupBy("seed").agg((F.count("*") >= seeds.common_from).alias("common")).where("common")
+        common = scratch.table(common)
+        index = scratch.table(_index(_lengthened(items, common, seeds, F.col("span"))))
+
         hits = _seeds_of(docs.select(*text_key(), F.col("text").alias("text")), seeds, _bloom_filter(items))
-        windows = hits.join(items, "seed").withColumn("at", F.explode(_matching_windows(seeds)))
-        start = F.col("position") - seeds.lead + F.col("at")
-        overlaps = windows.groupBy(*TEXT_KEY, "item_id").agg(
-            F.min(start).alias("first_word"), F.max(start + F.col("span")).alias("end_word")
+        pairs = _lengthened(hits, common, seeds).join(index, "seed")
+        overlaps = (
+            pairs.withColumn("at", F.explode(_matching_windows(seeds)))
+            .groupBy(*TEXT_KEY, (F.col("position") - seeds.lead + F.col("at")).alias("start"), "span")
+            .agg(F.min(F.struct("item_id"))["item_id"].alias("item_id"))
+            .groupBy(*TEXT_KEY, "item_id")
+            .agg(F.min("start").alias("first_word"), F.max(F.col("start") + F.col("span")).alias("end_word"))
         )
         return saved(overlaps, "overlaps")
 
@@ -95,7 +116,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 
 def _seeds_of(texts: DataFrame, seeds: SpacedSeeds, bloom: np.ndarray | None = None) -> DataFrame:
-    """Per placing of a mask: its `seed`, its `position`, the word hashes `around` it and the text's count of `words`.
+    """Per placing of a `mask`: its `seed`, its `position`, the word hashes `around` it and the text's count of `words`.
 
     The texts' other columns come along. Around a seed, 0 stands for a place outside the text.
     """
@@ -104,13 +125,14 @@ def _seeds_of(texts: DataFrame, seeds: SpacedSeeds, bloom: np.ndarray | None = N
     def place_masks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words.of(batch["text"]).folded()
         hashes, starts = words.spaced_hashes(seeds.window)
-        for ones in seeds.ones:
+        for mask, ones in enumerate(seeds.ones):
             values = window_hashes(hashes, ones)
             at = np.flatnonzero((hashes[: len(values)] != 0) & (hashes[ones[-1] :] != 0))
             at = at if bloom is None else _passing(bloom, values, at)
             owners = np.searchsorted(starts, at, "right") - 1
             edges = np.arange(len(at) + 1, dtype=np.int32) * len(reach)
             columns = {
+                "mask": np.full(len(at), mask, np.int32),
                 "seed": values[at].view(np.int64),
                 "position": (at - starts[owners]).astype(np.int32),
                 "around": pa.ListArray.from_arrays(edges, hashes[at[:, None] + reach].ravel().view(np.int64)),
@@ -125,7 +147,29 @@ def _seeds_of(texts: DataFrame, seeds: SpacedSeeds, bloom: np.ndarray | None = N
                 yield from place_masks(batch[part])
 
     carried = texts.drop("text").schema.toDDL()
-    return texts.mapInArrow(place, f"{carried}, seed long, position int, around array<long>, words int")
+    return texts.mapInArrow(place, f"{carried}, mask int, seed long, position int, around array<long>, words int")
+
+
+def _lengthened(placings: DataFrame, common: DataFrame, seeds: SpacedSeeds, span: Column | None = None) -> DataFrame:
+    """The placings; one of a `common` seed once per full mask that fits its text and `span`, with that as `seed`."""
+    around = F.col("around")
+
+    def fits(full: Column) -> Column:
+        inside = (around[full["at"]] != 0) & (around[full["at"] + full["span"] - 1] != 0)
+        return inside if span is None else inside & (full["span"] == span)
+
+    def hashed(full: Column) -> Column:
+        return F.xxhash64("seed", "mask", full, F.transform(full["places"], lambda place: around[place]))
+
+    full_masks = F.from_json(F.lit(json.dumps([list(seeds.full_masks(ones)) for ones in seeds.ones])), FULL_MASKS)
+    longer = F.when(F.col("common"), F.transform(F.filter(full_masks[F.col("mask")], fits), hashed))
+    return lookup(placings, common, ["seed"]).withColumn("seed", F.explode(longer.otherwise(F.array("seed"))))
+
+
+def _index(items: DataFrame) -> DataFrame:
+    """Per `seed`, the words `in_item` to compare. A full mask proves an overlap, so its first item is enough."""
+    first = F.min(F.struct("item_id", F.col("around").alias("in_item"), "span")).alias("first")
+    return items.groupBy("seed", F.when(F.isnull("common"), F.col("around"))).agg(first).select("seed", "first.*")
 
 
 def _matching_windows(seeds: SpacedSeeds) -> Column:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from claimloom.llm import decontamination
 from claimloom.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated, mark_contaminated
 from claimloom.llm.queries import benchmark_contamination
 from claimloom.session import small_table
@@ -20,6 +21,8 @@ from tests.llm.corpora import (
 )
 from tests.support import rows_of, run_sql
 
+RARE_OR_COMMON = pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(common_from=1)], ids=["rare", "common"])
+
 
 def benchmark_of(spark, texts):
     return small_table(spark, list(enumerate(texts)), "item_id long, text string")
@@ -33,14 +36,16 @@ def test_the_sample_is_flagged_where_it_quotes_an_item(spark, sample_dir):
     assert rows_of(benchmark_contamination(spark, sample_dir), "doc_id", "contaminated") == expected
 
 
-def test_every_way_of_replacing_two_words_is_caught_and_no_way_of_replacing_three(spark):
+@RARE_OR_COMMON
+def test_every_way_of_replacing_two_words_is_caught_and_no_way_of_replacing_three(spark, seeds):
     item, changes = prose("item", 13), [*combinations(range(13), 2), *combinations(range(13), 3)]
     docs = documents(spark, [(n, f"ba ba ba {with_words_replaced(item, places)}") for n, places in enumerate(changes)])
-    found = benchmark_overlaps(docs, benchmark_of(spark, [item] * 3))
+    found = benchmark_overlaps(docs, benchmark_of(spark, [item] * 3), seeds)
     assert rows_of(found.drop("text_hash")) == [(n, 0, 3, 16) for n, places in enumerate(changes) if len(places) == 2]
 
 
-def test_excerpts_of_long_and_short_items_match_brute_force(spark):
+@RARE_OR_COMMON
+def test_excerpts_of_long_and_short_items_match_brute_force(spark, seeds):
     draw, items = random.Random(4), [*(prose(f"item{size}", size) for size in (3, 6, 7, 12, 13, 14, 40)), "", None]
     texts = [text for text in ODD_TEXTS if len(text or "") < 100_000]
     for number in range(300):
@@ -50,10 +55,34 @@ def test_excerpts_of_long_and_short_items_match_brute_force(spark):
         restyled = changed.upper().replace(" ", ",\n- ") if number % 3 == 0 else changed
         texts.append(f"{prose(number, draw.choice([0, 9]))} {restyled} {prose(-number, draw.choice([0, 9]))}")
     expected = [(n, sum(brute_force.overlaps(text, item) for item in items)) for n, text in enumerate(texts)]
-    marked = mark_contaminated(documents(spark, enumerate(texts)), benchmark_of(spark, items))
+    marked = mark_contaminated(documents(spark, enumerate(texts)), benchmark_of(spark, items), seeds)
     assert rows_of(marked, "doc_id", "n_items") == expected
 
 
+def test_a_stock_phrase_does_not_pair_every_item_with_every_document(spark, monkeypatch):
+    index, longest_lists = decontamination._index, []
+
+    def measured_index(items):
+        longest_lists.append(max(rows_of(index(items).groupBy("seed").count(), "count")))
+        return index(items)
+
+    monkeypatch.setattr(decontamination, "_index", measured_index)
+    phrase = "which one of the following statements is true of"
+    items = [f"a{n} b{n} {phrase} c{n} d{n}" for n in range(500)]
+    docs = [(n, f"so a{n} x {phrase} y {'d' if n % 50 == 0 else 'z'}{n}") for n in range(500)]
+    found = benchmark_overlaps(documents(spark, docs), benchmark_of(spark, items))
+    assert rows_of(found.drop("text_hash")) == [(n, n, 1, 14) for n in range(0, 500, 50)]
+    assert longest_lists == [(1,)]
+
+
+@RARE_OR_COMMON
+def test_a_window_counts_for_the_first_item_that_it_matches(spark, seeds):
+    opening, endings = prose("opening", 13), [prose(f"ending{n}", 10) for n in range(5)]
+    docs = documents(spark, [(1, opening), (2, f"{opening} {endings[3]}")])
+    found = benchmark_overlaps(docs, benchmark_of(spark, [f"{opening} {ending}" for ending in endings]), seeds)
+    assert rows_of(found.drop("text_hash")) == [(1, 0, 0, 13), (2, 0, 0, 15), (2, 3, 3, 23)]
+
+
 def test_rows_are_dropped_by_their_own_whole_text(spark):
     item = prose("item", 20)
     halves = [" ".join(item.split()[:10]), " ".join(item.split()[10:])]
