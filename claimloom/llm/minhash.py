@@ -160,7 +160,7 @@ def _neighbourhoods(mates: DataFrame, method: MinHash, scratch: Scratch) -> Data
     members = mates.select(F.explode("buckets").alias("group"), "node", F.col("signature").alias("items"), "centrality")
     roots = components(spanning_links(members, resembles, method.block_members, scratch), scratch)
     grouped = roots.select(F.explode(F.array("node", "component")).alias("node"), F.col("component").alias("group"))
-    return grouped.distinct().join(mates.select("node", *TEXT_KEY, "centrality"), "node")
+    return grouped.distinct().join(mates.drop("signature"), "node")
 
 
 def _confirmed_links(texts: DataFrame, neighbours: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
@@ -172,5 +172,5 @@ def _confirmed_links(texts: DataFrame, neighbours: DataFrame, method: MinHash, s
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([items.tobytes() for items in _shingle_sets(texts, method.shingle_words)], pa.binary())
 
-    members = texts.join(neighbours, TEXT_KEY).select("group", "node", shingles("text").alias("items"), "centrality")
+    members = texts.join(neighbours, TEXT_KEY).withColumn("items", shingles("text")).drop(*TEXT_KEY, "text")
     return spanning_links(members, is_similar, method.block_members, scratch)

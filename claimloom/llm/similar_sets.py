@@ -1,9 +1,10 @@
 """Which members of a group of sets are connected by similarity, found without a row per pair.
 
 A group that fits one block is settled by one matrix product. In a larger one, every member is first compared
-with the most central member, which settles a crowd of near copies in linear time. Where that leaves
-many loose, as shared boilerplate does, those go that have too many items of their own to resemble anyone. The
-loose ones that remain are compared with all members, a pair of blocks at a time, so no link is lost.
+with the most central member, which settles a crowd of near copies in linear time. A loose member with few bucket
+mates, as in a long chain of revisions, is compared with those alone. Where many stay loose, as shared boilerplate
+makes them, those go that have too many items of their own to resemble anyone. The loose ones that remain are
+compared with all members, a pair of blocks at a time, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.ragged import rows_in, run_starts
 from claimloom.llm.scratch import Scratch
-from claimloom.operators.joins import lookup
+from claimloom.operators.joins import having_match, lookup
 
 MEMBER_BYTES = 4096
 MATRIX_COLUMNS = 4096
 LINKS_PER_BATCH = 10_000
 
+# Meeting a bucket mate costs about this many times as much as meeting a member of a full block.
+MATE_COST = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -45,7 +49,8 @@ def spanning_links(members: DataFrame, similarity: Similarity, block_members: in
     """Links (`node`, `other`) that connect exactly what all similar pairs inside the groups would connect.
 
     A member has its `group`, `node`, `items` and `centrality`. A block holds about `block_members` of them;
-    a member of more than `MEMBER_BYTES` counts as several.
+    a member of more than `MEMBER_BYTES` counts as several. Members may also have `buckets`, of which similar ones
+    share at least one; `centrality` is then the total size of a member's buckets.
     """
     weight = F.greatest(F.length("items") / MEMBER_BYTES, F.lit(1.0)) / block_members
     members = scratch.table(members.withColumn("blocks", weight))
@@ -59,6 +64,8 @@ def spanning_links(members: DataFrame, similarity: Similarity, block_members: in
         return links
     crowded = scratch.table(_compare_with_centres(members, crowds, similarity))
     stars = crowded.where("settled").select("node", F.col("centre").alias("other"))
+    if "buckets" in members.columns:
+        crowded = _outliers_by_bucket(crowded, block_members, scratch)
     return links.union(stars).union(_link_tiles(_tiles(_without_loners(crowded, similarity, scratch)), similarity))
 
 
@@ -76,6 +83,22 @@ def _compare_with_centres(members: DataFrame, crowds: DataFrame, similarity: Sim
     return crowded.withColumn("settled", similar("items", "centre_items")).drop("centre_items")
 
 
+def _outliers_by_bucket(crowded: DataFrame, block_members: int, scratch: Scratch) -> DataFrame:
+    """Take loose members with few mates out of their crowd. Each of their buckets becomes a group of its own."""
+    member, bucket = ["group", "node"], F.explode("buckets").alias("bucket")
+    loose = lookup(crowded.where("NOT settled"), crowded.groupBy("group").count(), ["group"])
+    has_few_mates = F.size("buckets") * block_members + F.col("centrality") * MATE_COST < F.col("count")
+    outliers = scratch.table(loose.where(has_few_mates).select(*member, "buckets"))
+    if outliers.isEmpty():
+        return crowded
+    mates = having_match(crowded.select(*member, bucket), outliers.select("group", bucket), ["group", "bucket"])
+    mates = mates.join(outliers.select(*member, F.lit(True).alias("outlier")), member, "left")
+    # The other mates stay in the crowd as well, and are compared with each other there.
+    regrouped = {"group": F.xxhash64("group", "bucket"), "settled": F.isnull("outlier")}
+    in_buckets = crowded.join(mates, member).withColumns(regrouped).drop("bucket", "outlier")
+    return scratch.table(crowded.join(outliers, member, "left_anti").unionByName(in_buckets))
+
+
 def _without_loners(crowded: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Where loose members fill several blocks, drop those that all their shared items could not make similar to any."""
     loose = crowded.where("NOT settled").groupBy("group").agg(F.sum("blocks").alias("loose")).where("loose > 1")

@@ -23,6 +23,19 @@ from tests.llm.corpora import (
 from tests.support import assert_same_rows, rows_of
 
 
+@pytest.fixture
+def tiled(monkeypatch) -> list[tuple[int, int]]:
+    """For each comparison block by block, the number of members and of the copies made of them."""
+    counts, tiles = [], similar_sets._tiles
+
+    def counted_tiles(crowded):
+        counts.append((crowded.count(), tiles(crowded).count()))
+        return tiles(crowded)
+
+    monkeypatch.setattr(similar_sets, "_tiles", counted_tiles)
+    return counts
+
+
 def test_the_sample_matches_comparing_all_pairs(spark, sample_dir):
     expected = brute_force.near_duplicate_groups(sample_documents(sample_dir), 3, 85)
     assert not all(kept for *_, kept in expected)
@@ -61,13 +74,24 @@ def test_crowds_larger_than_a_block_lose_no_link(spark):
     assert_same_rows(groups, brute_force.near_duplicate_groups(docs, 5, 80))
 
 
-def test_a_crowd_that_only_shares_boilerplate_is_not_compared_block_by_block(spark, monkeypatch):
-    tiled, tiles = [], similar_sets._tiles
-    monkeypatch.setattr(similar_sets, "_tiles", lambda crowded: tiled.append(crowded.count()) or tiles(crowded))
+def test_a_crowd_that_only_shares_boilerplate_is_not_compared_block_by_block(spark, tiled):
     docs = [(n, f"{prose('boilerplate', 100)} {prose(n % 198, 28)} end{n}") for n in range(200)]
     groups = near_duplicate_groups(documents(spark, docs), MinHash(block_members=16))
     assert_same_rows(groups, brute_force.near_duplicate_groups(docs, 5, 80))
-    assert tiled[-1] == 4
+    members, _ = tiled[-1]
+    assert members == 4
+
+
+def test_a_long_chain_of_revisions_is_compared_only_with_bucket_mates(spark, tiled):
+    # Each revision moves on by 10 words, but every hundredth by 12, which falls just short of the threshold.
+    starts = [10 * n + 2 * (n // 100) for n in range(400)]
+    chain = [" ".join(f"w{word}" for word in range(start, start + 100)) for start in starts]
+    docs = list(enumerate([*chain, *(f"{chain[150]} end{n}" for n in range(40))]))
+    groups = near_duplicate_groups(documents(spark, docs), MinHash(block_members=4))
+    assert_same_rows(groups, brute_force.near_duplicate_groups(docs, 5, 80))
+    assert rows_of(groups.where("kept"), "doc_id") == [(0,), (100,), (200,), (300,)]
+    _, copies = tiled[-1]
+    assert copies < len(docs) ** 2 / 4 / 5
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
