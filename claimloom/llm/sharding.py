@@ -51,10 +51,12 @@ def _in_ranges(rows: DataFrame, size: ColumnOrName, order: Sequence[str]) -> Dat
         row_without(rows, "shard", "slot"),
         F.greatest(as_column(size).cast("long"), F.lit(0)).alias("size"),
         F.struct(*map(named, order)).alias("key"),
-        # With this, a range can end in the middle of a run of equal keys.
-        F.monotonically_increasing_id().alias("tie"),
     )
-    ranged = keyed.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie")
+    # Numbers let a range end amid equal keys. A task that runs again must give each row the same one, in
+    # whatever order the rows then arrive, or a row could reach two ranges or none.
+    in_fixed_order = keyed.sortWithinPartitions(F.xxhash64(F.col("row").cast("string")))
+    numbered = in_fixed_order.withColumn("tie", F.monotonically_increasing_id())
+    ranged = numbered.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie")
     return cut_lineage(
         ranged.select(
             "row", "size", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("serial")

@@ -24,6 +24,15 @@ def test_the_sample_matches_a_global_running_sum_without_leaving_the_jvm(spark,
     assert rows_of(shards, "doc_id", "text_crc32", "law", "grown_shard") == sorted(expected)
 
 
+def test_ties_get_the_same_slots_in_whatever_order_a_task_meets_them(spark):
+    rows = spark.range(200, numPartitions=2).selectExpr("7 AS doc_id", "id", "map('of', id) AS tags")
+    forwards, backwards = (
+        rows_of(assign_shards(rows.sortWithinPartitions("id", ascending=up), 4, "doc_id"), "id", "shard", "slot")
+        for up in (True, False)
+    )
+    assert forwards == backwards
+
+
 def test_a_key_with_a_third_of_the_rows_is_cut_like_any_other(spark):
     rows = spark.range(6000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
     with sql_settings(spark, MANY_RANGES):
