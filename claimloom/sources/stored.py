@@ -33,6 +33,10 @@ SNAPSHOT_AT_SHARE = 0.25
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 LISTING_TASKS_PER_CORE = 2
 
+# On a mounted share, Hadoop would put a checksum file beside each of the many small files of a partitioned report.
+# Parquet pages carry checksums of their own. Other file systems are not affected.
+WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 class Table(Protocol):
     """A load target that takes each named batch wholly or not at all, and only once."""
@@ -219,7 +223,9 @@ class Run:
 
 def _write_parquet(rows: DataFrame, path: str, partitioning: Sequence[str] = ()) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partitioning).parquet(path)
+    if partitioning:
+        writer = writer.partitionBy(*partitioning).options(**WITHOUT_CHECKSUM_FILES)
+    writer.parquet(path)
     if log.isEnabledFor(logging.INFO):
         log.info("wrote %d rows to %s", _read_back(rows, path).count(), path)
 
