@@ -1,12 +1,19 @@
 """Runs over claim reports that write their result."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimloom.operators.blocks import block_of
 from claimloom.plans.reports.audit import whole_audit
 from claimloom.plans.reports.claims import claim_states, merge_claim_states
-from claimloom.plans.reports.flatten import flatten_claims
+from claimloom.plans.reports.flatten import BLOCK_ROWS, flatten_claims
+from claimloom.session import measured
 from claimloom.sources.stored import KeyedTable, Run
 
+TASK_LINES = 100_000
+
 
 def flatten_reports(grid: DataFrame, output: str) -> DataFrame:
     """Audit and flatten claim reports, and return the claim lines.
@@ -18,12 +25,21 @@ def flatten_reports(grid: DataFrame, output: str) -> DataFrame:
     counts, mismatches = whole_audit(grid)
     run.save("audit", counts)
     run.save("audit_mismatches", mismatches)
-    lines = run.save("claim_lines", flatten_claims(grid), folder_per="source_file")
+    # Opening a small file per report costs far more than its rows do, so all reading is from one compact table.
+    lines = measured(flatten_claims(grid))
+    run.export("claim_lines", _spread_by_file(lines), folder_per="source_file")
     without_lines = lines.where("cptrownumber IS NULL").select("source_file", "rownumber", "claimdetails")
     run.save("claims_without_lines", without_lines.hint("rebalance"))
     return lines
 
 
+def _spread_by_file(lines: DataFrame) -> DataFrame:
+    """The lines in equally many tasks for every core. A report stays together unless it has several blocks."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(lines.count() / (cores * TASK_LINES)), 1)
+    return lines.repartition(tasks, "source_file", block_of(F.coalesce("cptrownumber", "rownumber"), BLOCK_ROWS))
+
+
 def current_claims_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table with the latest state of every claim ever reported."""
     return KeyedTable(spark, folder, merge_claim_states)

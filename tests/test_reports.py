@@ -1,10 +1,12 @@
 """Flattening of claim reports. All people and identity numbers are made up for the tests."""
 
+import logging
 from collections import defaultdict
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from claimloom.plans.reports import audit, duckdb_sql, flatten, jobs
@@ -97,6 +99,19 @@ def test_the_job_writes_a_folder_per_file_and_its_reports(spark, awkward_dir, tm
     assert_matches_sql(saved("claims_without_lines").drop("claimdetails"), without_lines, awkward_dir)
 
 
+def test_the_job_never_reads_its_folders_per_file_back(spark, tmp_path, monkeypatch, caplog):
+    opened, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, path: opened.append(path) or read(reader, path))
+    caplog.set_level(logging.INFO, "claimloom")
+    grid = grid_of(spark, REPORT).withColumn("source_file", F.explode(F.lit(["a.xls", "b.xls", "c.xls"])))
+
+    lines = jobs.flatten_reports(grid, str(tmp_path))
+
+    assert_same_rows(lines, rows_of(flatten.flatten_claims(grid)))
+    assert len(list(tmp_path.glob("claim_lines/*/source_file=*/*.parquet"))) == 3
+    assert [path for path in opened if "/claim_lines/" in path] == []
+
+
 def test_reports_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
     grid, table = read_table(spark, awkward_dir, "report_rows"), jobs.current_claims_table(spark, str(tmp_path))
     newest = F.col("source_file").contains("03-17")
