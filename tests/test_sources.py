@@ -34,6 +34,25 @@ def test_every_file_is_written_listed_and_read_back(spark, tmp_path, monkeypatch
     assert rows_of(direct, "file_path") == [("a/.y",), ("a/_x",), ("a/é 50%25+#?:*.pdf",)]
 
 
+def test_files_reach_their_writer_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    megabytes = spark.range(24, numPartitions=1).selectExpr(
+        "string(id) AS file_path", "binary(rpad(string(id), 1048576, 'x')) AS file_bytes"
+    )
+    map_in_arrow = type(megabytes).mapInArrow
+
+    def small_only(batch):
+        if batch.nbytes > 8 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, write, schema):
+        return map_in_arrow(rows, lambda batches: write(map(small_only, batches)), schema)
+
+    monkeypatch.setattr(type(megabytes), "mapInArrow", watched)
+    assert files.write_files(megabytes, str(tmp_path)) == 24
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [1 << 20] * 24
+
+
 def test_a_missing_share_is_an_error_and_not_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no share"):
         files.list_files(spark, str(tmp_path / "unmounted"))

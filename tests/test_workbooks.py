@@ -15,11 +15,12 @@ from claimloom.plans.workbooks.sheets import workbooks_in
 from claimloom.session import small_table
 from claimloom.sources import cell_dates, workbooks, xlsx
 from claimloom.sources.datasets import read_table
+from claimloom.sources.files import list_files
 from claimloom.sources.jdbc import DatabaseTable
 from claimloom.sources.stored import BatchTable
 from tests import brute_force
 from tests.sample_files import package, workbook
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, rows_of, stop_at, table_rows
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, final_plan, rows_of, stop_at, table_rows
 
 
 def grids(data_dir: str, *where: str) -> dict:
@@ -58,6 +59,14 @@ def test_a_file_that_breaks_late_gives_no_rows_at_all(spark):
     assert rows_of(counts, "file_path", "count(row_idx)", "count(error)") == [("broken", 0, 1), ("whole", 20_001, 0)]
 
 
+def test_workbooks_on_a_share_are_read_by_the_worker_that_decodes_them(spark, tmp_path):
+    for number in range(3):
+        (tmp_path / f"{number}.xlsx").write_bytes(xlsx.write_sheet([f"title {number}"], []))
+    cells = workbooks.sheet_cells(workbooks.scan_workbooks(list_files(spark, str(tmp_path))))
+    assert rows_of(cells) == [(f"{number}.xlsx", 0, 0, f"title {number}") for number in range(3)]
+    assert "file_bytes" not in final_plan(cells)
+
+
 def test_binary_workbooks_go_through_the_optional_reader(monkeypatch):
     # A stand-in for xlrd, which is not installed everywhere.
     rows = [[(0, "")], [(1, "1.0"), (0, ""), (2, 30.0), (2, 1.5), (4, 1)]]
